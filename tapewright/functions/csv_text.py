@@ -1,0 +1,52 @@
+"""Spark SQL expressions for the CSV dialect that lenders deliver.
+
+Fields are separated by commas and records by LF or CRLF; empty lines mean nothing. A field that
+starts with a quote may hold commas, line feeds and doubled quotes. Anywhere else a quote is plain
+text, as a backslash always is. Nothing is trimmed.
+
+All repetitions in the patterns are possessive, so they take linear time and constant stack on
+fields of any length.
+"""
+
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"{_INSIDE_QUOTES}"'
+
+# A proper field; one whose quote closes but may be followed by stray text; any field at all.
+_PROPER_FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
+_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+
+
+def records(text: str) -> str:
+    """The array of records in a text that begins with one, without their line ends."""
+    record = rf"({_ANY_FIELD}(?:,{_ANY_FIELD})*+)(?:\r?\n|\z)"
+    lines = rf"split(replace({text}, '\r\n', '\n'), '\n')"
+    found = f"""IF(contains({text}, '"'), regexp_extract_all({text}, r'{record}'), {lines})"""
+    return f"array_remove({found}, '')"
+
+
+def fields(record: str) -> str:
+    """The array of a record's values, without enclosing quotes and with doubled quotes as one."""
+    written = f"regexp_extract_all({record} || ',', r'((?:{_QUOTED})?+[^,]*+),')"
+    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    values = rf"transform({written}, field -> IF(field RLIKE r'^{_QUOTED}\z', {inner}, field))"
+    return f"""IF(contains({record}, '"'), {values}, split({record}, ','))"""
+
+
+def field_count(record: str) -> str:
+    """A record's number of fields, or 0 if a quote doesn't close right at its field's end."""
+    proper = rf"{record} RLIKE r'^{_PROPER_FIELD}(?:,{_PROPER_FIELD})*+\z'"
+    n_unquoted = f"octet_length({record}) - octet_length(replace({record}, ',', '')) + 1"
+    n_quoted = f"regexp_count({record} || ',', r'{_PROPER_FIELD},')"
+    return f"""IF(contains({record}, '"'), IF({proper}, {n_quoted}, 0), {n_unquoted})"""
+
+
+def ends_inside_quotes(text: str) -> str:
+    """Whether a text that begins with a record leaves a quoted field open."""
+    closed = rf"{text} RLIKE r'^{_CLOSED_FIELD}(?:[,\n]{_CLOSED_FIELD})*+\z'"
+    return f"""(contains({text}, '"') AND NOT {closed})"""
+
+
+def first_record_length(text: str) -> str:
+    """The length of a text's first record with its line end, or 0 if it has no line end."""
+    return rf"length(regexp_extract({text}, r'^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n', 0))"
