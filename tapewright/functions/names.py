@@ -71,8 +71,11 @@ def by_position(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 
     Names that come from data can then be looked up exactly and never end up in SQL text.
     """
-    places = {given_name(field): f"c{place}" for place, field in enumerate(rows.schema)}
-    return rows.toDF(*places.values()), places
+    numbered = [f"c{place}" for place in range(len(rows.schema))]
+    places: dict[str, str] = {}
+    for field, name in zip(rows.schema, numbered):
+        places.setdefault(given_name(field), name)
+    return rows.toDF(*numbered), places
 
 
 def _stored_names(names: Sequence[str]) -> list[str]:

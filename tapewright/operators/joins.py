@@ -28,11 +28,17 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
     copy of the key gives every lookup its own.
     """
     if rows.schema[key].dataType == IntegerType():
-        match = F.expr(f"CAST({quoted(key)} AS BIGINT)")
+        converted = f"CAST({quoted(key)} AS BIGINT)"
     else:
-        match = F.expr(f"CAST(CAST({quoted(key)} AS STRING) AS BINARY)")
-    right = per_key.withColumn("_match", match).drop(key)
-    return rows.withColumn("_match", match).join(right, "_match", how).drop("_match")
+        converted = f"CAST(CAST({quoted(key)} AS STRING) AS BINARY)"
+    added = [quoted(column) for column in per_key.columns if column != key]
+    left = rows.selectExpr("*", f"{converted} AS _sought")
+    right = per_key.selectExpr(*added, f"{converted} AS _found")
+    joined = left.join(right, F.expr("_sought = _found"), "left" if how == "inner" else how)
+    if how == "inner":
+        # In a real inner join Spark would broadcast `rows` itself if its files compress well.
+        joined = joined.where("coalesce(_sought = _found, false)")
+    return joined.drop("_sought", "_found")
 
 
 def with_key_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:

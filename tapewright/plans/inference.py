@@ -48,7 +48,7 @@ def infer_targets(
     links = discover_links(spark, mapped)
 
     def infer(schema: TargetSchema) -> Target:
-        main = _recipe(mapped, links, schema, best_base(mapped, schema))
+        main = _recipe(mapped, links, schema, best_base(mapped, schema, among=mapped.tables))
         others = [_recipe(mapped, links, schema, table) for table in _same_kind(mapped, main)]
         recipes = (main, *(recipe for recipe in others if recipe.key_column == main.key_column))
         return Target(recipes, infer_load_rule(mapped.tables, recipes))

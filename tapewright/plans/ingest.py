@@ -152,7 +152,7 @@ def rows_by_origin(database: Database) -> DataFrame:
     counts = [metadata_table(database.spark, [], _LEDGER_SCHEMA)]
     for table, rows in database.items():
         if origin := _origin_column(rows):
-            origins = rows.select(f"{quoted(origin)}.*", F.lit(table).alias("table_name"))
+            origins = rows.select(F.inline(F.array(quoted(origin))), F.lit(table).alias("table_name"))
             counts.append(origins.groupBy(origins.columns).agg(F.count("*").alias("n_rows")))
     return union_all(counts)
 

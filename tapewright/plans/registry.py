@@ -9,12 +9,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapewright.functions.json_text import parse_renames
 from tapewright.functions.names import text_columns
 from tapewright.operators.joins import lookup
 from tapewright.runtime import materialize, metadata_table
 from tapewright.sources.database import Database
+from tapewright.sources.snapshot import SCHEMAS
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +26,12 @@ SCHEMA_MAPPINGS = "schema_mappings"
 _IS_PROPER = "source_column != '' AND target_column != '' AND source_column != target_column"
 
 
+def open_registry(database: Database) -> DataFrame:
+    """A database's registry, which starts empty."""
+    database.create_if_absent(FIELD_MAPPINGS, StructType.fromDDL(SCHEMAS[FIELD_MAPPINGS]))
+    return database[FIELD_MAPPINGS]
+
+
 def store_requests(database: Database, requests: DataFrame) -> DataFrame:
     """Append the renames in each request's `payload` under new random ids; return the refused.
 

@@ -1,7 +1,7 @@
 """Building typed target tables from nothing but their definitions and the registry's renames."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewright.functions import casts
-from tapewright.functions.names import by_position, schema_of, with_names
+from tapewright.functions.names import by_position, given_name, schema_of, with_names
 from tapewright.operators.conform import TargetSchema
 from tapewright.operators.incremental import LoadRule, load_incrementally
 from tapewright.operators.joins import left_join, lookup, repeat_rows
@@ -134,6 +134,17 @@ def read_definitions(target_columns: DataFrame) -> dict[str, dict[str, str]]:
     return definitions
 
 
+def definitions_of(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, str]]:
+    """The schemas of typed tables that exist already, to be filled as targets."""
+    return {
+        table: {
+            given_name(field): casts.canonical_type(field.dataType.simpleString())
+            for field in rows.schema
+        }
+        for table, rows in tables.items()
+    }
+
+
 def create_targets(database: Database, definitions: Mapping[str, TargetSchema]) -> None:
     """Create each target that is absent as an empty table."""
     for table, schema in definitions.items():
@@ -141,11 +152,11 @@ def create_targets(database: Database, definitions: Mapping[str, TargetSchema])
         database.create_if_absent(table, schema_of(columns))
 
 
-def best_base(mapped: MappedTables, schema: TargetSchema) -> str:
-    """The raw table that supplies most of a target's columns; ties go to the first by name."""
-    if not mapped.tables:
+def best_base(mapped: MappedTables, schema: TargetSchema, among: Collection[str]) -> str:
+    """The table that supplies most of a target's columns; ties go to the first by name."""
+    if not among:
         raise ValueError("There are no raw tables to build from")
-    return max(sorted(mapped.tables), key=lambda table: len(mapped.suppliers[table].keys() & schema))
+    return max(sorted(among), key=lambda table: len(mapped.suppliers[table].keys() & schema))
 
 
 def recipe_for(
@@ -159,20 +170,22 @@ def recipe_for(
 ) -> Recipe:
     """Take each column from the base if it can, else from the first table by name that has it.
 
-    `pinned` names the table for a column outright. Other tables are joined to the base on `key`,
-    unless `join_keys` names another for them.
+    `pinned` names the table for a column outright. Tables are joined to the base on `key`, unless
+    `join_keys` names another for them; those that lack their key are not considered.
     """
-    base = base or best_base(mapped, schema)
+    keys = dict.fromkeys(sorted(mapped.tables), key) | dict(join_keys or {})
+    joinable = [table for table in keys if keys[table].column in mapped.columns[table]]
+    base = base or best_base(mapped, schema, among=joinable)
     sources = {}
     for column in schema:
-        tables = [pinned[column]] if pinned and column in pinned else [base, *sorted(mapped.tables)]
+        tables = [pinned[column]] if pinned and column in pinned else [base, *joinable]
         table = next((table for table in tables if column in mapped.suppliers[table]), None)
         if table is not None:
             sources[column] = Source(table, mapped.suppliers[table][column])
 
     links = []
     for table in sorted({source.table for source in sources.values()} - {base}):
-        column, type_name = (join_keys or {}).get(table, key)
+        column, type_name = keys[table]
         links.append(Link(Source(base, column), Source(table, column), type_name))
     return Recipe(schema, base, key, sources, tuple(links))
 

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tapewright.operators.data_tests import DataTest, DataTestReport, run_tests
 from tapewright.operators.incremental import load_incrementally
@@ -14,7 +15,7 @@ from tapewright.plans.ingest import IngestReport, ingest
 from tapewright.plans.models import MODEL_TESTS, MODELS, Model, ModelInputs
 from tapewright.plans.raw_rows import RawRows
 from tapewright.runtime import concurrently, metadata_table, union_all
-from tapewright.schemas import LOAN_ID, RAW_TABLES
+from tapewright.schemas import LOAN_ID, RAW_TABLES, raw_schema
 from tapewright.sources.bucket import Bucket
 from tapewright.sources.csv_files import CsvFiles
 from tapewright.sources.database import Database
@@ -84,12 +85,15 @@ class Warehouse:
         """Run declared tests on the cleansed tables."""
         return run_tests(self.spark, self.cleansed, tests)
 
-    def run(self, bucket_folder: str, *, keep_grain: bool = False) -> RunReport:
+    def run(self, bucket_folder: str, *, prefix: str = "", keep_grain: bool = False) -> RunReport:
         """Land the bucket's files for the raw tables, update every model, and test the result.
 
         Refused files and failed tests are reported; neither stops or undoes the load.
         """
-        delivery = CsvFiles(Bucket(self.spark, bucket_folder)).routed_to(*RAW_TABLES)
+        bucket = Bucket(self.spark, bucket_folder)
+        for table in RAW_TABLES:
+            self.raw.create_if_absent(table, StructType.fromDDL(raw_schema(table)))
+        delivery = CsvFiles(bucket, bucket.list_files(prefix)).routed_to(*RAW_TABLES)
         landed = ingest(delivery, self.raw)
         self.update(keep_grain=keep_grain)
         return RunReport(landed, self.test())

@@ -89,9 +89,10 @@ class CsvFiles:
         found = heads.selectExpr(*self.files.columns, f"{_header('records')} AS header")
         if self._volume.largest > head_bytes:
             found = materialize(found, "headers")
-            unsettled = found.where(f"header IS NULL AND n_bytes > {head_bytes}").drop("header")
-            if not unsettled.isEmpty():
-                found = found.union(self.narrowed_to(unsettled).inspected.select(found.columns))
+            may_go_on = F.expr(f"header IS NULL AND n_bytes > {head_bytes}")
+            if not found.where(may_go_on).isEmpty():
+                in_full = self.narrowed_to(found.where(may_go_on).drop("header")).inspected
+                found = found.where(~may_go_on).union(in_full.select(found.columns))
         return found.select("object_key", "header")
 
     def records(self, files: DataFrame, volume: Volume | None = None) -> DataFrame:

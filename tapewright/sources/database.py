@@ -132,10 +132,10 @@ class Database(Mapping[str, DataFrame]):
         are neither read nor rewritten. A partition in `values` that gets no rows ends up empty.
         """
         earlier = self._current_version(table)
+        if earlier and earlier.partition_column != column:
+            raise ValueError(f"{table} is not partitioned by {column}")
         partitions = {}
         if earlier and values is not None:
-            if earlier.partition_column != column:
-                raise ValueError(f"{table} is not partitioned by {column}")
             partitions = dict(earlier.partition_folders)
             for value in values:
                 partitions.pop(str(value), None)
@@ -147,6 +147,11 @@ class Database(Mapping[str, DataFrame]):
                 partitions[name.removeprefix(f"{column}=")] = f"{folder}/{name}"
         self._commit(_Version(table, folder, _stored(rows.schema), column, partitions), earlier)
 
+    def partition_values(self, table: str) -> list[int]:
+        """The partitions that hold rows; none if the table is absent."""
+        current = self._current_version(table)
+        return sorted(map(int, current.partition_folders)) if current else []
+
     def unused_folders(self, table: str) -> list[str]:
         """The folders of a table's earlier or abandoned versions that it no longer reads."""
         current = self._current_version(table)

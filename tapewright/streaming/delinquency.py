@@ -27,5 +27,6 @@ def upsert_statuses(feed: DataFrame, table: KeyedTable, checkpoint: str) -> None
 
 def _latest_reports(reports: DataFrame) -> DataFrame:
     """Each loan's report about the latest date, as last corrected; ties go to the worse status."""
-    latest = F.max(F.struct("last_reported_date", LOAD_TIME, "delinquency_status")).alias("latest")
-    return reports.groupBy(LOAN_ID).agg(latest).select(LOAN_ID, "latest.*").select(reports.columns)
+    precedence = F.struct("last_reported_date", LOAD_TIME, "delinquency_status")
+    latest = reports.groupBy(LOAN_ID).agg(F.inline(F.array(F.max(precedence))))
+    return latest.select(reports.columns)

@@ -58,10 +58,9 @@ def drain(
 
 
 def append_once(database: Database, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Store a batch as the partition of its id, so that a replayed batch takes its own place.
-
-    A stream that starts from nothing reads its whole source again, so its first batch starts the
-    table afresh.
-    """
-    replaced = [batch_id] if batch_id else None
-    database.replace_partitions(table, rows.withColumn(BATCH_ID, F.lit(batch_id)), BATCH_ID, replaced)
+    """Store a batch as the partition of its id, so that a replayed batch takes its own place."""
+    if any(stored > batch_id for stored in database.partition_values(table)):
+        raise RuntimeError(f"{table} holds later batches than its stream's checkpoint knows of")
+    database.replace_partitions(
+        table, rows.withColumn(BATCH_ID, F.lit(batch_id)), BATCH_ID, [batch_id]
+    )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.times import current_load_time
-from tapewright.runtime import materialize
-from tapewright.schemas import LOAD_TIME, RAW_TABLES
+from tapewright.runtime import materialize, metadata_table
+from tapewright.schemas import LOAD_TIME, RAW_TABLES, raw_schema
 from tapewright.sources.bucket import Bucket, route
 from tapewright.sources.csv_files import CsvFiles
 from tapewright.sources.database import Database
@@ -35,3 +35,6 @@ def land_new_files(bucket: Bucket, table: str, database: Database, checkpoint: s
         append_once(database, table, rows.withColumn(LOAD_TIME, F.lit(current_load_time())), batch_id)
 
     drain(files, checkpoint, land)
+    if table not in database:
+        no_rows = metadata_table(bucket.spark, [], f"object_key STRING, {raw_schema(table)}")
+        append_once(database, table, no_rows, batch_id=0)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewright.runtime import metadata_table
 from tapewright.schemas import LOAD_TIME, RAW_TABLES, raw_schema
+from tapewright.sources.bucket import Bucket
+from tapewright.sources.csv_files import CsvFiles
 from tapewright.sources.snapshot import SCHEMAS
 
 
@@ -48,6 +50,23 @@ def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
+def deliver(spark: SparkSession, folder: Path, files: Mapping[str, str]) -> CsvFiles:
+    """Add files to the bucket below a folder, and list all that it then holds."""
+    return CsvFiles(Bucket(spark, write_files(folder / "bucket", files)))
+
+
+def registry_of(spark: SparkSession, *pairs: tuple[str | None, str | None]) -> DataFrame:
+    """A registry that holds the given renames."""
+    rows = [(f"id-{number}", *pair) for number, pair in enumerate(pairs)]
+    return metadata_table(spark, rows, SCHEMAS["field_mappings"])
+
+
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """The rows, followed by a task that fails, as if the job were stopped while it wrote them."""
+    failure = [f"CAST(raise_error('stop ' || id) AS {kind})" for _, kind in rows.dtypes]
+    return rows.union(rows.sparkSession.range(0, 1, 1, 1).selectExpr(*failure))
+
+
 def bag(rows: DataFrame | pa.Table | Iterable[Sequence]) -> Counter:
     """Rows as tuples with their numbers of copies, in a form in which equal values are equal."""
     if isinstance(rows, DataFrame):
@@ -65,11 +84,10 @@ def run_in_duckdb(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and bag of rows."""
-    table = actual.toArrow()
-    assert _column_types(table) == _column_types(expected)
-    found, wanted = bag(table), bag(expected)
+    assert _column_types(actual) == _column_types(expected)
+    found, wanted = bag(actual), bag(expected)
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
 
 
