@@ -62,13 +62,26 @@ def strictly_typed(text: str, type_name: str, column: str) -> str:
 
 
 def is_valid(text: str, type_name: str) -> str:
-    """Whether the text has a value of the type. Null has none."""
-    return f"isnotnull({typed(text, type_name)})"
+    """Whether the text has a value of the type; null has none. Its shape often settles that."""
+    name = canonical_type(type_name)
+    if name == "STRING":
+        return f"isnotnull({text})"
+    if decimal := _DECIMAL.fullmatch(name):
+        n_whole = int(decimal[1]) - int(decimal[2])
+        is_small = rf"{text} RLIKE r'^-?(?=[0-9])[0-9]{{0,{n_whole}}}+(?:\.[0-9]*+)?\z'"
+        check = f"{is_small} OR isnotnull({typed(text, name)})"
+    elif name == "DOUBLE":
+        check = _has_shape(text, _SHAPES[name])
+    elif name == "UUID":
+        check = f"octet_length({text}) >= 36 AND {_has_shape(text, _SHAPES[name])}"
+    else:
+        check = f"isnotnull({typed(text, name)})"
+    return f"({text} IS NOT NULL AND ({check}))"
 
 
 def is_invalid(text: str, type_name: str) -> str:
     """Whether there is text that the type refuses. Null is missing, not invalid."""
-    return f"({text} IS NOT NULL AND isnull({typed(text, type_name)}))"
+    return f"({text} IS NOT NULL AND NOT {is_valid(text, type_name)})"
 
 
 def integer_as_uuid(number: str) -> str:

@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _CATALOG_NAME_LENGTH = 100
 _GIVEN_NAME = "given_name"
@@ -46,10 +46,11 @@ def text_columns(rows: DataFrame) -> list[str]:
 def schema_of(columns: Sequence[tuple[str, str]]) -> StructType:
     """The schema for some `(name, Spark type)`, with the same stand-ins as `with_names` gives."""
     names = [name for name, _ in columns]
+    typed = StructType.fromDDL(", ".join(f"c{n} {kind}" for n, (_, kind) in enumerate(columns)))
     return StructType(
         [
-            StructField(stored, DataType.fromDDL(kind), metadata=_label(stored, name))
-            for stored, (name, kind) in zip(_stored_names(names), columns)
+            StructField(stored, field.dataType, metadata=_label(stored, name))
+            for name, stored, field in zip(names, _stored_names(names), typed)
         ]
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tapewright.functions.names import by_position, text_columns
+from tapewright.functions.names import by_position, given_name, text_columns
 from tapewright.runtime import metadata_table, union_all
 
 
@@ -63,12 +63,9 @@ class Cells:
 
 
 def _stacked(rows: DataFrame, names: Sequence[str], first_id: int) -> DataFrame:
+    doubles = {given_name(field) for field in rows.schema if field.dataType == DoubleType()}
     rows, places = by_position(rows)
-    cells = []
-    for column_id, name in enumerate(names, first_id):
-        value = places[name]
-        if rows.schema[value].dataType == DoubleType():
-            # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-            value += " + 0.0D"
-        cells.append(f"{column_id}, CAST({value} AS STRING)")
-    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_id, value)")
+    # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
+    values = [f"string({places[name]}{' + 0D' if name in doubles else ''})" for name in names]
+    cells = rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (place, value)")
+    return cells.selectExpr(f"place + {first_id} AS column_id", "value")

@@ -31,20 +31,31 @@ def conform(
     return rows.selectExpr(*typed, *map(quoted, keep))
 
 
-def invalid_values(schema: TargetSchema, may_be_empty: Collection[str] = ()) -> Column:
-    """The array of a text row's `(column_name, raw_value)` that their types refuse.
+def invalid_flags(schema: TargetSchema, may_be_empty: Collection[str] = ()) -> dict[str, str]:
+    """For each typed column of a text row, the SQL condition that its type refuses its value.
 
-    In the `may_be_empty` columns the empty text means "none" and is not listed.
+    In the `may_be_empty` columns the empty text means "none" and is not refused.
     """
-    entries = ["CAST(array() AS ARRAY<STRUCT<column_name: STRING, raw_value: STRING>>)"]
+    flags = {}
     for column, type_name in schema.items():
-        if type_name == "STRING":
-            continue
-        text = quoted(column)
-        checked = f"nullif({text}, '')" if column in may_be_empty else text
-        entry = f"named_struct('column_name', {sql_string(column)}, 'raw_value', {text})"
-        entries.append(f"IF({casts.is_invalid(checked, type_name)}, array({entry}), array())")
-    return F.expr(f"concat({', '.join(entries)})")
+        if type_name != "STRING":
+            text = f"nullif({quoted(column)}, '')" if column in may_be_empty else quoted(column)
+            flags[column] = casts.is_invalid(text, type_name)
+    return flags
+
+
+def has_invalid_value(schema: TargetSchema, may_be_empty: Collection[str] = ()) -> Column:
+    """Whether any of a text row's `invalid_flags` is raised."""
+    return F.expr(" OR ".join(invalid_flags(schema, may_be_empty).values()) or "false")
+
+
+def invalid_values(schema: TargetSchema, may_be_empty: Collection[str] = ()) -> Column:
+    """The array of a text row's `(column_name, raw_value)` whose `invalid_flags` are raised."""
+    entries = ["CAST(NULL AS STRUCT<column_name: STRING, raw_value: STRING>)"]
+    for column, flag in invalid_flags(schema, may_be_empty).items():
+        entry = f"struct({sql_string(column)} AS column_name, {quoted(column)} AS raw_value)"
+        entries.append(f"IF({flag}, {entry}, NULL)")
+    return F.expr(f"array_compact(array({', '.join(entries)}))")
 
 
 def align_keys(tables: Mapping[str, DataFrame], key_types: TargetSchema) -> dict[str, DataFrame]:

@@ -9,34 +9,57 @@ from pyspark.sql import functions as F
 
 from tapewright.functions import casts
 from tapewright.functions.names import sql_string, text_columns
-from tapewright.operators.cells import Cells
+from tapewright.operators.cells import Cells, TableColumn
 from tapewright.runtime import metadata_table
 
-# The types that a column is tried as, narrowest first.
-CANDIDATE_TYPES = ("INT", "DECIMAL(18,2)", "DOUBLE", "DATE", "UUID")
+# The types that a column is tried as, narrowest first, each with the types whose values it takes.
+CANDIDATE_TYPES = {
+    "INT": ("INT",),
+    "DECIMAL(18,2)": ("INT", "DECIMAL(18,2)"),
+    "DOUBLE": ("INT", "DECIMAL(18,2)", "DOUBLE"),
+    "DATE": ("DATE",),
+    "UUID": ("UUID",),
+}
 LIKELY_PERCENT = 95
 
 
 def column_profile(cells: Cells) -> DataFrame:
     """Each column's `n_rows`, `n_null`, `n_empty`, `n_distinct` non-null values and `n_chars`."""
-    counts = {
-        "n_rows": "sum(count)",
-        "n_null": "sum(count) FILTER (WHERE value IS NULL)",
-        "n_empty": "sum(count) FILTER (WHERE value = '')",
-        "n_distinct": "count(value)",
-        "n_chars": "sum(count * length(value))",
-    }
-    distinct_values = cells.rows.groupBy("column_id", "value").count()
-    aggregates = [f"{count} AS {name}" for name, count in counts.items()]
-    return cells.measure(*aggregates, of=distinct_values).fillna(0, list(counts))
+    # A table's first column counts its rows. Elsewhere nulls, which fill a wide table, are skipped.
+    first_columns = [n for n, column in enumerate(cells.columns) if column.column_no == 1]
+    counted = cells.rows.where(F.col("value").isNotNull() | F.col("column_id").isin(first_columns))
+    measured = cells.measure(
+        "sum(count) AS n_counted",
+        "sum(count) FILTER (WHERE value IS NOT NULL) AS n_filled",
+        "sum(count) FILTER (WHERE value = '') AS n_empty",
+        "count(value) AS n_distinct",
+        "sum(count * length(value)) AS n_chars",
+        of=counted.groupBy("column_id", "value").count(),
+    )
+    return measured.fillna(0).selectExpr(
+        *TableColumn._fields,
+        "max(n_counted) OVER (PARTITION BY table_name) AS n_rows",
+        "max(n_counted) OVER (PARTITION BY table_name) - n_filled AS n_null",
+        "n_empty",
+        "n_distinct",
+        "n_chars",
+    )
 
 
-def type_validity(cells: Cells, types: Sequence[Collection[str]] | None = None) -> DataFrame:
-    """`n_valid`, `n_invalid` and `n_null` for each column and `type_name`, with no value shuffled.
+def castability(cells: Cells) -> DataFrame:
+    """`n_valid`, `n_invalid` and `n_null` for each column and each candidate `type_name`."""
+    valid = ", ".join(f"'{name}', {_n_valid(name)}" for name in CANDIDATE_TYPES)
+    measured = cells.measure(
+        "sum(count) AS n_rows",
+        "sum(count) FILTER (WHERE kind IS NOT NULL) AS n_filled",
+        f"map({valid}) AS valid",
+        of=_count_kinds(cells.rows, ["column_id"]),
+    )
+    return _validity(measured.withColumn("type_name", F.explode(F.lit(list(CANDIDATE_TYPES)))))
 
-    `types` lists the types to try for each of the columns; by default all try `CANDIDATE_TYPES`.
-    """
-    types = [CANDIDATE_TYPES] * len(cells.columns) if types is None else types
+
+def type_validity(cells: Cells, types: Sequence[Collection[str]]) -> DataFrame:
+    """Like `castability`, for any types. `types` lists those to try for each of the columns."""
     tried_by = defaultdict(list)
     for column_id, names in enumerate(types):
         for name in names:
@@ -53,14 +76,7 @@ def type_validity(cells: Cells, types: Sequence[Collection[str]] | None = None)
     )
     trials = [(column_id, name) for column_id, names in enumerate(types) for name in names]
     tried = metadata_table(cells.spark, trials, "column_id INT, type_name STRING")
-    return measured.join(tried, "column_id").selectExpr(
-        "table_name",
-        "column_name",
-        "type_name",
-        "coalesce(valid[type_name], 0) AS n_valid",
-        "coalesce(n_filled, 0) - n_valid AS n_invalid",
-        "coalesce(n_rows - n_filled, 0) AS n_null",
-    )
+    return _validity(measured.join(tried, "column_id"))
 
 
 def infer_types(values: DataFrame, column: Sequence[str]) -> DataFrame:
@@ -69,21 +85,23 @@ def infer_types(values: DataFrame, column: Sequence[str]) -> DataFrame:
     Blank values don't count. `safe_type` is the first candidate that takes all `n_values` others,
     and `likely_type` the first that takes `LIKELY_PERCENT` of them. Either may be STRING.
     """
-    valid = {name: f"n_valid{place}" for place, name in enumerate(CANDIDATE_TYPES)}
-    counted = values.groupBy(*column).agg(
-        F.expr(r"count_if(value RLIKE r'[^ \t\r\n]') AS n_values"),
-        *(F.expr(f"count_if({casts.is_valid('value', name)}) AS {n}") for name, n in valid.items()),
-    )
+    n_values = "sum(IF(kind != 'BLANK', count, 0))"
 
     def first_type_taking(percent: int) -> str:
-        cases = [f"WHEN {n} * 100 >= n_values * {percent} THEN '{name}'" for name, n in valid.items()]
-        return f"CASE WHEN n_values = 0 THEN 'STRING' {' '.join(cases)} ELSE 'STRING' END"
-
-    return counted.selectExpr(
-        *column,
-        "n_values",
-        f"{first_type_taking(100)} AS safe_type",
-        f"{first_type_taking(LIKELY_PERCENT)} AS likely_type",
+        cases = " ".join(
+            f"WHEN {_n_valid(name)} * 100 >= {n_values} * {percent} THEN '{name}'"
+            for name in CANDIDATE_TYPES
+        )
+        return f"CASE WHEN {n_values} = 0 THEN 'STRING' {cases} ELSE 'STRING' END"
+
+    return (
+        _count_kinds(values, column)
+        .groupBy(*column)
+        .agg(
+            F.expr(f"{n_values} AS n_values"),
+            F.expr(f"{first_type_taking(100)} AS safe_type"),
+            F.expr(f"{first_type_taking(LIKELY_PERCENT)} AS likely_type"),
+        )
     )
 
 
@@ -181,6 +199,29 @@ def key_alignment(
     )
 
 
+def _count_kinds(values: DataFrame, column: Sequence[str]) -> DataFrame:
+    """Count values by `kind`: their narrowest type, BLANK, or null. No value is shuffled."""
+    cheapest_first = ("UUID", "INT", "DATE", "DECIMAL(18,2)", "DOUBLE")
+    cases = " ".join(f"WHEN {casts.is_valid('value', name)} THEN '{name}'" for name in cheapest_first)
+    text = r"WHEN value RLIKE r'[^ \t\r\n]' THEN 'STRING' WHEN value IS NOT NULL THEN 'BLANK'"
+    return values.groupBy(*column, F.expr(f"CASE {cases} {text} END AS kind")).count()
+
+
+def _n_valid(type_name: str) -> str:
+    return f"sum(IF(kind IN ({', '.join(map(sql_string, CANDIDATE_TYPES[type_name]))}), count, 0))"
+
+
+def _validity(measured: DataFrame) -> DataFrame:
+    return measured.selectExpr(
+        "table_name",
+        "column_name",
+        "type_name",
+        "coalesce(valid[type_name], 0) AS n_valid",
+        "coalesce(n_filled, 0) - n_valid AS n_invalid",
+        "coalesce(n_rows - n_filled, 0) AS n_null",
+    )
+
+
 def _pair_figures(left: str, right: str) -> str:
     shared = f"{left} > 0 AND {right} > 0"
     return (

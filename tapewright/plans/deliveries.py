@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.functions.names import sql_string
 from tapewright.operators.joins import lookup
 from tapewright.operators.profiling import infer_types
-from tapewright.runtime import metadata_table
 from tapewright.sources.bucket import route
 from tapewright.sources.csv_files import CsvFiles
 
@@ -27,10 +27,14 @@ def judge_files(
     expects; by default that is its first sound file's header.
     """
     if columns is None:
-        expected = first_headers(inspected)
+        files = lookup(inspected, first_headers(inspected), "table_name")
     else:
-        schema = "table_name STRING, expected ARRAY<STRING>"
-        expected = metadata_table(inspected.sparkSession, columns.items(), schema)
+        entries = ", ".join(
+            f"{sql_string(table)}, array({', '.join(map(sql_string, names))})"
+            for table, names in columns.items()
+        )
+        by_table = f"CAST(map({entries}) AS MAP<STRING, ARRAY<STRING>>)"
+        files = inspected.selectExpr("*", f"{by_table}[table_name] AS expected")
     verdict = """
         CASE
             WHEN defect IS NOT NULL THEN 'malformed'
@@ -39,7 +43,7 @@ def judge_files(
             ELSE 'other_columns'
         END
     """
-    return lookup(inspected, expected, "table_name").withColumn("verdict", F.expr(verdict))
+    return files.withColumn("verdict", F.expr(verdict))
 
 
 def header_layouts(inspected: DataFrame) -> DataFrame:
@@ -86,7 +90,8 @@ def repeated_files(archive: DataFrame) -> DataFrame:
 def file_values(delivery: CsvFiles) -> DataFrame:
     """Every `value` of the sound files, with its file's columns, `column_no` and `column_name`."""
     files = delivery.sound()
-    values = delivery.records(files).selectExpr("*", "posexplode(fields) AS (place, value)")
+    # No record is without fields. A plain explode would split each twice, once just to check that.
+    values = delivery.records(files).selectExpr("*", "posexplode_outer(fields) AS (place, value)")
     return values.selectExpr(
         *files.columns, "place + 1 AS column_no", "header[place] AS column_name", "value"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewright.functions import casts
 from tapewright.functions.names import quoted, text_columns
-from tapewright.operators.conform import conform, invalid_values
+from tapewright.operators.conform import conform, has_invalid_value, invalid_values
 from tapewright.operators.joins import lookup
 from tapewright.runtime import concurrently, union_all
 from tapewright.schemas import BORROWERS, LOAD_TIME, RAW_TABLES
@@ -25,13 +25,11 @@ def quarantine(raw: Mapping[str, DataFrame], accepted: Database, quarantined: Da
     """
 
     def split(table: str) -> None:
-        offences = invalid_values(RAW_TABLES[table], MAY_BE_EMPTY.get(table, ()))
-        rows = raw[table].withColumn("offences", offences)
-        good = conform(rows.where("size(offences) = 0"), RAW_TABLES[table], keep=[LOAD_TIME])
-        parts = [
-            accepted.replace(table, good),
-            quarantined.replace(table, rows.where("size(offences) > 0")),
-        ]
+        rows, schema, may_be_empty = raw[table], RAW_TABLES[table], MAY_BE_EMPTY.get(table, ())
+        is_bad = has_invalid_value(schema, may_be_empty)
+        good = conform(rows.where(~is_bad), schema, keep=[LOAD_TIME])
+        bad = rows.where(is_bad).withColumn("offences", invalid_values(schema, may_be_empty))
+        parts = [accepted.replace(table, good), quarantined.replace(table, bad)]
         signs = [part.selectExpr("1 AS sign") for part in parts] + [rows.selectExpr("-1 AS sign")]
         if surplus := union_all(signs).agg(F.sum("sign")).collect()[0][0]:
             raise RuntimeError(f"The parts of {table} differ from it by {surplus} row(s)")
@@ -59,12 +57,11 @@ def check_not_null(raw: Mapping[str, DataFrame], failures: Database) -> DataFram
 
     def check(table: str) -> DataFrame:
         schema = RAW_TABLES[table]
-        nulls = ", ".join(
-            f"IF({casts.is_valid(column, kind)}, array(), array('{column}'))"
-            for column, kind in schema.items()
-        )
-        flagged = raw[table].selectExpr("*", f"concat({nulls}) AS null_columns")
-        failing = failures.replace(table, flagged.where("size(null_columns) > 0"))
+        has_value = {column: casts.is_valid(column, kind) for column, kind in schema.items()}
+        names = ", ".join(f"IF({test}, NULL, '{column}')" for column, test in has_value.items())
+        incomplete = raw[table].where(f"NOT ({' AND '.join(has_value.values())})")
+        flagged = incomplete.selectExpr("*", f"array_compact(array({names})) AS null_columns")
+        failing = failures.replace(table, flagged)
         counts = ", ".join(
             f"'{column}', count_if(array_contains(null_columns, '{column}')), "
             f"count(null_columns) - count({column})"
@@ -90,7 +87,7 @@ def gate_loads(rows: DataFrame, table: str, database: Database) -> DataFrame:
     whether it was `accepted`, and if not, an `offending_column` with its `offending_value`.
     """
     schema = RAW_TABLES[table]
-    offence = F.get(invalid_values(schema), 0).alias("offence")
+    offence = F.when(has_invalid_value(schema), invalid_values(schema)[0]).alias("offence")
     verdicts = (
         rows.groupBy(LOAD_TIME, offence)
         .count()

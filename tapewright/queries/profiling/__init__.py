@@ -17,7 +17,7 @@ AMOUNT_PERCENTS = (1, 25, 50, 75, 99)
 
 def castability_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each raw column each type would take, and whether it would take all."""
-    validity = profiling.type_validity(_raw_cells(spark, data_dir))
+    validity = profiling.castability(_raw_cells(spark, data_dir))
     return validity.selectExpr("*", "n_invalid = 0 AS castable")
 
 

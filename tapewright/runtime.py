@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 16
 
 # No result depends on these settings; they make the jobs faster or their storage tidier.
 RECOMMENDED_SETTINGS = {
@@ -25,6 +25,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
 }

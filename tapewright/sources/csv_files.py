@@ -192,7 +192,7 @@ def places_of(names: Column, header: str = "header") -> Column:
 
 def fields_in_place(n_columns: int) -> list[str]:
     """Expressions `c0`, `c1`, ... for a record's fields at its file's `places`; null at -1."""
-    return [f"get(fields, places[{place}]) AS c{place}" for place in range(n_columns)]
+    return [f"get(fields, get(places, {place})) AS c{place}" for place in range(n_columns)]
 
 
 def log_refusals(refused: DataFrame) -> None:

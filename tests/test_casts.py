@@ -42,10 +42,12 @@ def test_every_type_agrees_with_brute_force(spark, settings, ansi):
     chance = random.Random(1)
     numbers = ["".join(chance.choices("0019..e-+ ", k=chance.randint(1, 9))) for _ in range(4000)]
     values = ODD_TEXTS + numbers
-    read = texts(spark, *values).repartition(2)
-    read = read.selectExpr("text", *(casts.typed("text", name) for name in TYPES))
+    rows = texts(spark, *values).repartition(2)
+    read = rows.selectExpr("text", *(casts.typed("text", name) for name in TYPES))
     expected = [(text, *(brute_force.typed(text, name) for name in TYPES)) for text in values]
     assert bag(read) == bag(expected)
+    valid = rows.selectExpr("text", *(casts.is_valid("text", name) for name in TYPES))
+    assert bag(valid) == bag((row[0], *(v is not None for v in row[1:])) for row in expected)
 
 
 def test_decimals_are_cut_toward_zero(spark):
