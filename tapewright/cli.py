@@ -1,199 +1,136 @@
 """The command line: `python -m tapewright <command>`, or `spark-submit tapewright/__main__.py`."""
 
-import argparse
 import logging
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
-
-from tapewright.plans import deliveries, ingest, inventory, registry, targets
-from tapewright.plans.inference import infer_targets
+from tapewright import commands
 from tapewright.plans.models import MODELS
-from tapewright.plans.registry import FIELD_MAPPINGS, SCHEMA_MAPPINGS
-from tapewright.plans.renaming import MappedTables
 from tapewright.plans.warehouse import Warehouse
 from tapewright.runtime import start_session
-from tapewright.sources.bucket import Bucket
-from tapewright.sources.csv_files import CsvFiles
-from tapewright.sources.database import Database
+from tapewright.schemas import RAW_TABLES
 
-Options = argparse.Namespace
+AddCommand = Callable[[Callable], ArgumentParser]
 
 _ROWS_SHOWN = 100
 
 
-def check_files(warehouse: Warehouse, options: Options) -> bool:
-    """Judge a bucket's files without loading them; fails if any is malformed."""
-    judged = deliveries.judge_files(_delivery(warehouse, options).inspected)
-    _report(judged.select("object_key", "table_name", "verdict", "defect", "n_records"), options)
-    return judged.where("verdict = 'malformed'").isEmpty()
-
-
-def land(warehouse: Warehouse, options: Options) -> bool:
-    """Append a bucket's files to the raw tables, and report the refused ones."""
-    delivery = _delivery(warehouse, options)
-    if options.unified:
-        report = ingest.ingest_unified(delivery, warehouse.raw)
-    else:
-        report = ingest.ingest(delivery, warehouse.raw, by_position=options.by_position)
-    _report(report.refused, options)
-    return True
-
-
-def land_once(warehouse: Warehouse, options: Options) -> bool:
-    """Append only the files that no earlier run loaded; fails if it stops at a bad file."""
-    location = options.root and f"{options.root}/{options.audit}"
-    report = ingest.ingest_once(
-        _delivery(warehouse, options),
-        warehouse.raw,
-        Database(warehouse.spark, options.audit, location),
-        stop_at_bad_file=options.stop_at_bad_file,
-    )
-    _report(report.refused, options)
-    return report.stopped_at is None
-
-
-def build(warehouse: Warehouse, options: Options) -> bool:
-    """Rebuild cleansed models in full."""
-    warehouse.build(options.model or MODELS, keep_grain=options.keep_grain, strict=options.strict)
-    return True
-
-
-def update(warehouse: Warehouse, options: Options) -> bool:
-    """Load cleansed models by their incremental rules."""
-    warehouse.update(
-        options.model or MODELS,
-        full_refresh=options.full_refresh,
-        keep_grain=options.keep_grain,
-        strict=options.strict,
-    )
-    return True
-
-
-def test(warehouse: Warehouse, options: Options) -> bool:
-    """Run the models' data tests; fails if any test does."""
-    report = warehouse.test()
-    _report(report.to_table(warehouse.spark), options)
-    return report.passed
-
-
-def run(warehouse: Warehouse, options: Options) -> bool:
-    """Land a bucket, update all models and test them; fails if any test does."""
-    report = warehouse.run(options.bucket, prefix=options.prefix, keep_grain=options.keep_grain)
-    _report(report.tests.to_table(warehouse.spark), options)
-    return report.tests.passed
-
-
-def describe(warehouse: Warehouse, options: Options) -> bool:
-    """List the tables of a database with their columns and types."""
-    _report(inventory.describe_columns(warehouse.spark, options.database or options.raw), options)
-    return True
-
-
-def columns(warehouse: Warehouse, options: Options) -> bool:
-    """List the distinct column names of the raw tables."""
-    _report(inventory.column_choices(warehouse.spark, options.raw), options)
-    return True
-
-
-def add_mappings(warehouse: Warehouse, options: Options) -> bool:
-    """Store the renames in JSON files, one request in each; fails if any is refused."""
-    files = warehouse.spark.read.text(options.requests, wholetext=True)
-    requests = files.selectExpr("_metadata.file_path", "value AS payload")
-    refused = registry.store_requests(warehouse.raw, requests)
-    _report(refused, options)
-    return refused.isEmpty()
-
-
-def mappings(warehouse: Warehouse, options: Options) -> bool:
-    """List the registry's renames, each with its number of rows and whether it can be used."""
-    _report(registry.judge_pairs(registry.open_registry(warehouse.raw)), options)
-    return True
-
-
-def build_targets(warehouse: Warehouse, options: Options) -> bool:
-    """Fill defined target tables from the raw tables, and report where each column came from."""
-    spark = warehouse.spark
-    if options.definitions:
-        definitions = targets.read_definitions(spark.read.parquet(options.definitions))
-    else:
-        defined = {name: rows for name, rows in warehouse.cleansed.items() if name not in MODELS}
-        definitions = targets.definitions_of(defined)
-    not_feeds = (FIELD_MAPPINGS, SCHEMA_MAPPINGS, ingest.UNIFIED_TABLE)
-    feeds = {name: rows for name, rows in warehouse.raw.items() if name not in not_feeds}
-    mapped = MappedTables(feeds, registry.open_registry(warehouse.raw), options.strict)
-    if options.infer:
-        planned = infer_targets(spark, mapped, definitions)
-    else:
-        planned = targets.plan_targets(mapped, definitions)
-    targets.load_targets(planned, feeds, warehouse.cleansed)
-    _report(targets.lineage(spark, planned), options)
-    return True
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it finds what its description calls a failure."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tapewright").setLevel(logging.INFO)
     warehouse = Warehouse(start_session(), options.raw, options.cleansed, options.root)
-    return 0 if options.command(warehouse, options) else 1
+
+    report, succeeded = options.command(warehouse, options)
+    if report is not None and options.report:
+        report.write.parquet(options.report)
+    elif report is not None:
+        report.show(_ROWS_SHOWN, truncate=False)
+    return 0 if succeeded else 1
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tapewright")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tapewright")
     parser.add_argument("--root", help="folder for the databases (default: Spark's warehouse)")
     parser.add_argument("--raw", default="raw", help="name of the raw database")
     parser.add_argument("--cleansed", default="cleansed", help="name of the cleansed database")
     parser.add_argument("--report", help="write the whole report to this new Parquet folder")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable[[Warehouse, Options], bool], **flags: str) -> argparse.ArgumentParser:
+    def add(command: Callable) -> ArgumentParser:
         name = command.__name__.replace("_", "-")
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for flag, meaning in flags.items():
-            subparser.add_argument(f"--{flag.replace('_', '-')}", action="store_true", help=meaning)
         return subparser
 
-    grain = {"keep_grain": "don't repeat rows for matches that add no column"}
-    typing = {"strict": "fail on an invalid value instead of storing null"}
-    for reads_bucket in (
-        add(check_files),
-        add(land, by_position="match fields by position", unified="land all in one wide table"),
-        add(land_once, stop_at_bad_file="load only the files before the first bad one"),
-        add(run, **grain),
-    ):
-        reads_bucket.add_argument("bucket", help="folder of delivered CSV files")
-        reads_bucket.add_argument("--prefix", default="", help="only keys that start with this")
-    commands.choices["land-once"].add_argument("--audit", default="audit", help="ledger's database")
+    for add_group in (_add_landing, _add_models, _add_mapping, _add_inspection, _add_streams):
+        add_group(add)
+    return parser
 
-    for writes_models in (
-        add(build, **grain, **typing),
-        add(update, **grain, **typing, full_refresh="ignore what is stored"),
+
+def _add_landing(add: AddCommand) -> None:
+    _with_bucket(add(commands.check_files))
+
+    matching = _with_bucket(add(commands.land)).add_mutually_exclusive_group()
+    matching.add_argument("--by-position", action="store_true", help="match fields by position")
+    matching.add_argument("--unified", action="store_true", help="land all in one wide table")
+
+    once = _with_bucket(add(commands.land_once))
+    once.add_argument("--stop-at-bad-file", action="store_true", help="load only those before it")
+    once.add_argument("--audit", default="audit", help="database of the ledger of loaded files")
+
+
+def _add_models(add: AddCommand) -> None:
+    build, update, run = add(commands.build), add(commands.update), _with_bucket(add(commands.run))
+    for command in (build, update, run):
+        command.add_argument("--keep-grain", action="store_true", help="no copies for matches")
+    for command in (build, update):
+        command.add_argument("--strict", action="store_true", help="fail on an invalid value")
+        command.add_argument("--model", action="append", choices=MODELS, help="default: all")
+    update.add_argument("--full-refresh", action="store_true", help="ignore what is stored")
+    add(commands.test)
+
+
+def _add_mapping(add: AddCommand) -> None:
+    add(commands.add_mappings).add_argument("requests", help="a JSON file, or a folder of them")
+    add(commands.mappings)
+    _with_bucket(add(commands.suggest_mappings))
+
+    build = add(commands.build_targets)
+    build.add_argument("--infer", action="store_true", help="find keys, joins and load rules")
+    build.add_argument("--strict", action="store_true", help="fail on a rename that can't be used")
+    onboard = _with_bucket(add(commands.onboard))
+    onboard.add_argument("target", help="the target whose columns and name the table gets")
+    onboard.add_argument("--into", default="onboarded", help="database of the table")
+    for command in (add(commands.coverage), build, onboard):
+        command.add_argument(
+            "--definitions", help="Parquet table of target columns (default: the cleansed tables)"
+        )
+
+
+def _add_inspection(add: AddCommand) -> None:
+    for command in (commands.describe, commands.unused_folders):
+        add(command).add_argument("database", nargs="?", help="default: the raw database")
+    add(commands.columns)
+    add(commands.profile).add_argument("kind", choices=commands.PROFILES)
+    add(commands.join_keys)
+
+    quarantine = add(commands.quarantine)
+    quarantine.add_argument("--accepted", default="accepted", help="database of the good rows")
+    quarantine.add_argument("--quarantined", default="quarantined", help="database of the others")
+
+    report = add(commands.report)
+    report.add_argument("name", choices=commands.REPORTS)
+    report.add_argument("--landed-before", type=_utc_time, help="ignore loads from this time on")
+
+
+def _add_streams(add: AddCommand) -> None:
+    def add_stream(command: Callable, source: str) -> ArgumentParser:
+        stream = add(command)
+        stream.add_argument("folder", help=source)
+        stream.add_argument("--checkpoint", required=True, help="shared folder for the progress")
+        return stream
+
+    files = add_stream(commands.stream_files, "folder of delivered CSV files")
+    files.add_argument("table", choices=RAW_TABLES)
+    for command in (
+        commands.stream_payments,
+        commands.stream_monitor,
+        commands.stream_delinquency,
+        commands.stream_documents,
     ):
-        writes_models.add_argument("--model", action="append", choices=MODELS, help="default: all")
-
-    add(test)
-    add(describe).add_argument("database", nargs="?", help="default: the raw database")
-    add(columns)
-    add(add_mappings).add_argument("requests", help="a JSON file, or a folder of them")
-    add(mappings)
-    add(
-        build_targets,
-        infer="find keys, joins and load rules from the data",
-        strict="fail on renames that conflict, chain or collide",
-    ).add_argument("--definitions", help="Parquet table of target columns (default: the catalog)")
-    return parser
+        feed = add_stream(command, "folder in which Parquet files of raw rows arrive")
+        feed.add_argument("--into", default="live", help="database of the results")
 
 
-def _delivery(warehouse: Warehouse, options: Options) -> CsvFiles:
-    bucket = Bucket(warehouse.spark, options.bucket)
-    return CsvFiles(bucket, bucket.list_files(options.prefix))
+def _with_bucket(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("bucket", help="folder of delivered CSV files")
+    command.add_argument("--prefix", default="", help="only keys that start with this")
+    return command
 
 
-def _report(rows: DataFrame, options: Options) -> None:
-    if options.report:
-        rows.write.parquet(options.report)
-    else:
-        rows.show(_ROWS_SHOWN, truncate=False)
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)

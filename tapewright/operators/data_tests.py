@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ class DataTestReport:
         """One row per test."""
         return metadata_table(
             spark,
-            [(test.table, test.column, test.kind, n, n == 0) for test, n in self.n_failures.items()],
+            [(*astuple(test), n, n == 0) for test, n in self.n_failures.items()],
             "table_name STRING, column_name STRING, test_name STRING, "
             "n_failures BIGINT, passed BOOLEAN",
         )

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.names import quoted
-from tapewright.operators.joins import repeat_rows, with_key_in, with_key_not_in
+from tapewright.operators.joins import (
+    lookup,
+    match_counts,
+    repeat_rows,
+    with_key_in,
+    with_key_not_in,
+)
+from tapewright.runtime import materialize
 from tapewright.sources.database import Database
 
 
@@ -63,9 +70,20 @@ def load_incrementally(
         database.replace(table, repeat_rows(source))
         return
     stored = database[table]
-    admitted = admitted_rows(source, stored, key, rule)
+    admitted = repeat_rows(admitted_rows(source, stored, key, rule))
     if rule.only_appends:
-        database.append(table, repeat_rows(admitted))
+        database.append(table, admitted)
     else:
-        untouched = with_key_not_in(stored, source, key)
-        database.replace(table, untouched.unionByName(repeat_rows(admitted)))
+        database.replace(table, _untouched_rows(stored, source, key).unionByName(admitted))
+
+
+def _untouched_rows(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The stored rows that have no key, or one that the source lacks.
+
+    Usually there are few or none, yet an anti join would shuffle the whole table to find them. So
+    their keys are found first, from the key columns alone, and Spark plans by how many those are.
+    """
+    counts = match_counts({"_n_stored": stored, "_n_source": source}, key)
+    keys = materialize(counts.where("_n_source = 0").select(quoted(key)), "untouched-keys")
+    keyless = stored.where(F.col(quoted(key)).isNull())
+    return lookup(stored, keys, key, "left_semi").union(keyless)

@@ -17,6 +17,7 @@ from tapewright.runtime import task_count, union_all
 COPIES = "_copies"
 
 _COPIES_PER_RUN = 65_536
+_MATCHES_PER_SHARD = 1024
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -96,21 +97,29 @@ def chain_join(base: DataFrame, key: str, chain: Sequence[DataFrame]) -> DataFra
 def left_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """A counted left join that brings the other table's columns. `rows` may be counted already.
 
-    Either side may repeat the key. Equal rows of the other table are counted, and the rest of each
-    key's matches are salted into shards. A row goes to just the shards that its key uses, so that
-    a hot key is joined by many tasks and a rare one still by a single task.
+    Either side may repeat the key. Spark splits a key that is hot in `rows`, but never one on the
+    right of a left join. So there equal rows are counted, and a hot key's matches are salted into
+    shards. A row with that key goes to each of the shards; any other row is shuffled just once.
     """
+    hot = F.broadcast(_hot_keys(other, key))
     columns = [quoted(column) for column in other.columns]
-    shard = F.pmod(F.xxhash64(*columns), F.lit(task_count(rows.sparkSession)))
-    matches = other.groupBy(*columns).agg(F.count("*").alias("_matches"))
-    matches = matches.withColumn("_shard", shard)
-    shards = matches.groupBy(quoted(key)).agg(F.collect_set("_shard").alias("_shards"))
-
-    salted = lookup(rows, shards, key).withColumn("_shard", F.explode_outer("_shards"))
+    matches = (
+        other.groupBy(*columns)
+        .agg(F.count("*").alias("_matches"))
+        .join(hot, key, "left")
+        .withColumn("_shard", F.expr(f"pmod(hash({', '.join(columns)}), coalesce(_n_shards, 1))"))
+        .drop("_n_shards")
+    )
+    shards = F.expr("explode(sequence(0, coalesce(_n_shards, 1) - 1))")
     kept = [column for column in dict.fromkeys([*rows.columns, *other.columns]) if column != COPIES]
     before = COPIES if COPIES in rows.columns else "1"
-    return salted.join(matches, [key, "_shard"], "left").selectExpr(
-        *map(quoted, kept), f"{before} * coalesce(_matches, 1) AS {COPIES}"
+    return (
+        rows.join(hot, key, "left")
+        .withColumn("_shard", shards)
+        .join(matches, [key, "_shard"], "left")
+        # A hot key has matches, so a shard that got none of them is no miss.
+        .where("_matches IS NOT NULL OR _n_shards IS NULL")
+        .selectExpr(*map(quoted, kept), f"{before} * coalesce(_matches, 1) AS {COPIES}")
     )
 
 
@@ -132,6 +141,24 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
     )
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that have too many rows for one shard, each with its `_n_shards`.
+
+    There is at most one for each task, which makes the result safe to broadcast. That is enough:
+    a key that is not among so many largest ones holds less than a task's even share of the rows.
+    """
+    n_tasks = task_count(rows.sparkSession)
+    n_shards = f"CAST(least(ceil(_n_rows / {_MATCHES_PER_SHARD}), {n_tasks}) AS INT) AS _n_shards"
+    return (
+        rows.groupBy(quoted(key))
+        .agg(F.count(quoted(key)).alias("_n_rows"))
+        .where(f"_n_rows > {_MATCHES_PER_SHARD}")
+        .orderBy(F.desc("_n_rows"), quoted(key))
+        .limit(n_tasks)
+        .selectExpr(quoted(key), n_shards)
+    )
+
+
 def _multiplied(
     base: DataFrame, counts: DataFrame, key: str, factor: str, keep_unmatched: bool
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.functions.names import quoted
 from tapewright.operators.joins import with_key_not_in
 from tapewright.sources.database import Database
 
@@ -25,15 +26,22 @@ class KeyedTable:
         self.database = database
         self.name = name
         self.key = key
-        self._range = F.expr(f"CAST({key} DIV {keys_per_range} AS INT)")
+        self._range = F.expr(f"CAST({quoted(key)} DIV {keys_per_range} AS INT)")
 
     def exists(self) -> bool:
         """Whether anything was stored yet."""
         return self.name in self.database
 
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        return self.database[self.name].drop(KEY_RANGE)
+    def read(self, ranges: list[int] | None = None) -> DataFrame:
+        """The stored rows, by default all. Files outside the given ranges are not opened."""
+        rows = self.database[self.name]
+        if ranges is not None:
+            rows = rows.where(F.col(KEY_RANGE).isin(ranges))
+        return rows.drop(KEY_RANGE)
+
+    def ranges_of(self, keys: DataFrame) -> list[int]:
+        """The ranges that some keys fall into: at most 4,097 of the default width."""
+        return [row[0] for row in keys.select(self._range).distinct().collect()]
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -49,11 +57,8 @@ class KeyedTable:
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the ranges that `keys` fall into with `change` of the rows stored in them."""
-        # 32-bit keys make at most 4,097 ranges of the default width.
-        ranges = [row[0] for row in keys.select(self._range).distinct().collect()]
-        if ranges:
-            stored = self.database[self.name].where(F.col(KEY_RANGE).isin(ranges))
-            self._write(change(stored.drop(KEY_RANGE)), ranges)
+        if ranges := self.ranges_of(keys):
+            self._write(change(self.read(ranges)), ranges)
 
     def _write(self, rows: DataFrame, ranges: list[int] | None) -> None:
         # Rebalancing gives each task few ranges to write, and splits a large range over many.

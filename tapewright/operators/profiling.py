@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapewright.functions import casts
 from tapewright.functions.names import sql_string, text_columns
 from tapewright.operators.cells import Cells, TableColumn
-from tapewright.runtime import metadata_table
+from tapewright.runtime import metadata_table, union_all
 
 # The types that a column is tried as, narrowest first, each with the types whose values it takes.
 CANDIDATE_TYPES = {
@@ -23,6 +23,15 @@ CANDIDATE_TYPES = {
 LIKELY_PERCENT = 95
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Each table's number of rows, from one job that reads no column."""
+    counts = dict.fromkeys(tables, 0)
+    if counts:
+        names = union_all(tables[table].select(F.lit(table).alias("name")) for table in counts)
+        counts.update(names.groupBy("name").count().collect())
+    return counts
+
+
 def column_profile(cells: Cells) -> DataFrame:
     """Each column's `n_rows`, `n_null`, `n_empty`, `n_distinct` non-null values and `n_chars`."""
     # A table's first column counts its rows. Elsewhere nulls, which fill a wide table, are skipped.
@@ -174,11 +183,11 @@ def key_alignment(
         cases = [f"WHEN {sql_string(key)} THEN {result}" for key, result in results.items()]
         return f"CASE column_name {' '.join(cases)} END"
 
-    value = by_key({key: f"string({casts.typed('value', kind)})" for key, kind in key_types.items()})
+    readings = {key: f"string({casts.typed('value', kind)})" for key, kind in key_types.items()}
     spellings = cells.rows.where("value IS NOT NULL").groupBy("column_id", "value").count()
     keys = (
         spellings.join(cells.names(), "column_id")
-        .groupBy("column_id", F.expr(f"{value} AS key"))
+        .groupBy("column_id", F.expr(f"{by_key(readings)} AS key"))
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_spellings"))
     )
     measured = cells.measure(
@@ -201,10 +210,21 @@ def key_alignment(
 
 def _count_kinds(values: DataFrame, column: Sequence[str]) -> DataFrame:
     """Count values by `kind`: their narrowest type, BLANK, or null. No value is shuffled."""
-    cheapest_first = ("UUID", "INT", "DATE", "DECIMAL(18,2)", "DOUBLE")
-    cases = " ".join(f"WHEN {casts.is_valid('value', name)} THEN '{name}'" for name in cheapest_first)
-    text = r"WHEN value RLIKE r'[^ \t\r\n]' THEN 'STRING' WHEN value IS NOT NULL THEN 'BLANK'"
-    return values.groupBy(*column, F.expr(f"CASE {cases} {text} END AS kind")).count()
+    is_valid = {name: casts.is_valid("value", name) for name in CANDIDATE_TYPES}
+    # Text that begins with a letter, as most does, is spared the checks that it cannot pass.
+    kind = rf"""
+        CASE
+            WHEN {is_valid["UUID"]} THEN 'UUID'
+            WHEN value >= 'A' THEN IF({is_valid["DOUBLE"]}, 'DOUBLE', 'STRING')
+            WHEN {is_valid["INT"]} THEN 'INT'
+            WHEN {is_valid["DATE"]} THEN 'DATE'
+            WHEN {is_valid["DECIMAL(18,2)"]} THEN 'DECIMAL(18,2)'
+            WHEN {is_valid["DOUBLE"]} THEN 'DOUBLE'
+            WHEN value RLIKE r'[^ \t\r\n]' THEN 'STRING'
+            WHEN value IS NOT NULL THEN 'BLANK'
+        END AS kind
+    """
+    return values.groupBy(*column, F.expr(kind)).count()
 
 
 def _n_valid(type_name: str) -> str:

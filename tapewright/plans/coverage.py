@@ -22,7 +22,11 @@ def column_coverage(
     offers, wanted_types = [], defaultdict(set)
     for target, schema in definitions.items():
         for column, type_name in schema.items():
-            sources = [(t, names[column]) for t, names in mapped.suppliers.items() if column in names]
+            sources = [
+                (table, suppliers[column])
+                for table, suppliers in mapped.suppliers.items()
+                if column in suppliers
+            ]
             offers += [(target, column, *source, type_name) for source in sources or [(None, None)]]
             for source in sources:
                 wanted_types[source].add(type_name)

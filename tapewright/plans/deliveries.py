@@ -47,7 +47,7 @@ def judge_files(
 
 
 def header_layouts(inspected: DataFrame) -> DataFrame:
-    """Each header that a table's sound files have used, and the names it has `added` or `missing`."""
+    """Each header that a table's sound files have used, with its `added` and `missing` names."""
     layouts = (
         inspected.where("defect IS NULL")
         .groupBy("table_name", "header")

@@ -17,7 +17,7 @@ from tapewright.operators.conform import TargetSchema
 from tapewright.operators.incremental import LoadRule
 from tapewright.operators.profiling import infer_types, join_candidates, shared_columns
 from tapewright.plans.renaming import MappedTables
-from tapewright.plans.targets import Key, Link, Recipe, Source, Target, best_base
+from tapewright.plans.targets import Key, Link, Recipe, Source, Target, best_base, first_suppliers
 from tapewright.runtime import concurrently, union_all
 from tapewright.schemas import LOAD_TIME
 
@@ -133,12 +133,8 @@ def _recipe(
 ) -> Recipe:
     """Take each column from the supplier that is reached best, which is the base if it has it."""
     paths = best_paths(links, base)
-    sources, joins = {}, []
-    for column in schema:
-        table = next((table for table in paths if column in mapped.suppliers[table]), None)
-        if table is not None:
-            sources[column] = Source(table, mapped.suppliers[table][column])
-            joins += paths[table].links
+    sources = first_suppliers(mapped, schema, paths)
+    joins = [link for source in sources.values() for link in paths[source.table].links]
 
     # The base's key is the column that links it to the most tables.
     keys = [Key(link.left.column, link.type_name) for link in links if link.left.table == base]

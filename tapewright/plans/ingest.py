@@ -63,7 +63,8 @@ def ingest(
     columns = _table_columns(delivery, database)
     files = _with_reason(judge_files(delivery.inspected, columns), by_position)
     report = IngestReport(files.selectExpr("*", "reason IS NULL AS loaded"))
-    places = F.expr("sequence(0, size(header) - 1)") if by_position else places_of(F.col("expected"))
+    in_file_order = F.expr("sequence(0, size(header) - 1)")
+    places = in_file_order if by_position else places_of(F.col("expected"))
     chosen = report.files.where("loaded").withColumn("places", places)
     _append_files(delivery, chosen, database, columns, load_time or current_load_time())
     log_refusals(report.refused)
@@ -152,7 +153,7 @@ def rows_by_origin(database: Database) -> DataFrame:
     counts = [metadata_table(database.spark, [], _LEDGER_SCHEMA)]
     for table, rows in database.items():
         if origin := _origin_column(rows):
-            origins = rows.select(F.inline(F.array(quoted(origin))), F.lit(table).alias("table_name"))
+            origins = rows.select(f"{quoted(origin)}.*", F.lit(table).alias("table_name"))
             counts.append(origins.groupBy(origins.columns).agg(F.count("*").alias("n_rows")))
     return union_all(counts)
 

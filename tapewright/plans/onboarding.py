@@ -1,22 +1,25 @@
 """Turning a lender's files, with the lender's own headers, straight into a typed target."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewright.functions.names import quoted
 from tapewright.operators.conform import TargetSchema, conform
-from tapewright.operators.incremental import LoadRule, load_incrementally
 from tapewright.operators.joins import lookup
+from tapewright.operators.keyed_table import KeyedTable
 from tapewright.plans.renaming import Renames
 from tapewright.runtime import materialize
-from tapewright.schemas import LOAN_ID
 from tapewright.sources.csv_files import CsvFiles, fields_in_place, log_refusals, places_of
-from tapewright.sources.database import Database
 
 logger = logging.getLogger(__name__)
 
+# A record's file, in the order that makes one file later than another.
+_ORIGIN = ("last_modified", "object_key")
+
 
 @dataclass(frozen=True)
 class OnboardingReport:
@@ -27,39 +30,38 @@ class OnboardingReport:
 
 
 def onboard(
-    delivery: CsvFiles,
-    registry: DataFrame,
-    schema: TargetSchema,
-    database: Database,
-    table: str,
-    key: str = LOAN_ID,
+    delivery: CsvFiles, registry: DataFrame, schema: TargetSchema, table: KeyedTable
 ) -> OnboardingReport:
-    """Rename and type each sound file by its own header, and replace the target's rows by key.
+    """Rename and type each sound file by its own header, and replace the table's rows by key.
 
     A tape restates the loans on it, so each key keeps all of its records from the latest file that
     holds it. That file's `object_key` is stored after the schema's columns.
     """
     headers = delivery.header_names()
     renames = Renames.for_names(registry, headers)
-    mapped_names = [renames.mapped(header) for header in headers]
-    new_name = F.map_from_arrays(F.lit(headers), F.lit(mapped_names)).cast("MAP<STRING, STRING>")
-    files = delivery.sound().withColumn("mapped", F.transform("header", lambda name: new_name[name]))
-    files = files.withColumn("places", places_of(F.lit(list(schema)), header="mapped"))
+    new_names = {header: renames.mapped(header) for header in headers}
 
-    origin = ["last_modified", "object_key"]
-    text = delivery.records(files).selectExpr(*fields_in_place(len(schema)), *origin)
-    rows = materialize(conform(text.toDF(*schema, *origin), schema, keep=origin), "tape")
-    latest = rows.groupBy(key).agg(F.max(F.struct(*origin)).alias("latest"))
-    restated = lookup(rows, latest, key, "inner").where("object_key = latest.object_key")
-    restated = restated.drop("last_modified", "latest")
-    load_incrementally(database, table, restated, key, LoadRule.REPLACE_BY_KEY)
+    rows = materialize(_typed_records(delivery, new_names, schema), "tape")
+    latest = rows.groupBy(quoted(table.key)).agg(F.max(F.struct(*_ORIGIN)).alias("_latest"))
+    restated = lookup(rows, latest, table.key, "inner").where("object_key = _latest.object_key")
+    keys = rows.select(quoted(table.key)).dropna()
+    table.replace_keys(restated.drop("last_modified", "_latest"), keys)
 
     unsound = delivery.inspected.where("defect IS NOT NULL")
-    report = OnboardingReport(
-        refused=unsound.selectExpr("object_key", "defect AS reason"),
-        unmapped_headers=[header for header in headers if renames.mapped(header) not in schema],
-    )
-    log_refusals(report.refused)
-    if report.unmapped_headers:
-        logger.warning("These headers fill no column of %s: %s", table, report.unmapped_headers)
-    return report
+    refused = unsound.selectExpr("object_key", "defect AS reason")
+    log_refusals(refused)
+    if unmapped := [header for header in headers if new_names[header] not in schema]:
+        logger.warning("These headers fill no column of %s: %s", table.name, unmapped)
+    return OnboardingReport(refused, unmapped)
+
+
+def _typed_records(
+    delivery: CsvFiles, new_names: Mapping[str, str], schema: TargetSchema
+) -> DataFrame:
+    """The sound files' records in the shape of the schema, followed by their origin."""
+    renaming = F.map_from_arrays(F.lit(list(new_names)), F.lit(list(new_names.values())))
+    mapped = F.transform("header", lambda name: renaming.cast("MAP<STRING, STRING>")[name])
+    places = places_of(F.lit(list(schema)), header="mapped")
+    files = delivery.sound().withColumn("mapped", mapped).withColumn("places", places)
+    text = delivery.records(files).selectExpr(*fields_in_place(len(schema)), *_ORIGIN)
+    return conform(text.toDF(*schema, *_ORIGIN), schema, keep=_ORIGIN)

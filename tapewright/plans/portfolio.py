@@ -21,6 +21,8 @@ from tapewright.schemas import (
     PAYMENTS,
 )
 
+SERIOUS_DAYS_PAST_DUE = 90
+
 
 def label(column: str) -> Column:
     """A code such as a loan's type, trimmed and in lower case; `unknown` if there is none."""
@@ -33,7 +35,10 @@ def loan_activity(raw: RawRows) -> DataFrame:
         LOAN_ID, "'terms' AS activity", "origination_date AS activity_date", "loan_amount AS amount"
     )
     payments = raw.typed(PAYMENTS).selectExpr(
-        LOAN_ID, "'payment' AS activity", "payment_date AS activity_date", "payment_amount AS amount"
+        LOAN_ID,
+        "'payment' AS activity",
+        "payment_date AS activity_date",
+        "payment_amount AS amount",
     )
     reports = raw.typed(DELINQUENCY).selectExpr(
         LOAN_ID,
@@ -135,8 +140,41 @@ def roll_rates(raw: RawRows) -> DataFrame:
     return moves.withColumn("share", F.col("n_loans") / leaving)
 
 
+def vintage_curves(raw: RawRows) -> DataFrame:
+    """For each quarter's new loans, the share that had been seriously past due by each age.
+
+    The age, `months_on_book`, counts calendar months up to a loan's first such report. A curve has
+    a row for each age at which it rises.
+    """
+    first_reports = (
+        raw.typed(DELINQUENCY)
+        .where(F.col("delinquency_status") >= SERIOUS_DAYS_PAST_DUE)
+        .groupBy(LOAN_ID)
+        .agg(F.trunc(F.min("last_reported_date"), "month").alias("first_month"))
+    )
+    age = F.months_between("first_month", F.trunc("origination_date", "month")).cast("int")
+    steps = (
+        raw.current(LOANS, "origination_date")
+        .join(first_reports, LOAN_ID, "left")
+        .groupBy(
+            F.trunc("origination_date", "quarter").alias("vintage"),
+            F.when(age < 0, 0).otherwise(age).alias("months_on_book"),
+        )
+        .agg(F.count("*").alias("n_new"))
+    )
+    # A vintage has one row per age here, and a last one for the loans that never got so far.
+    cohort = Window.partitionBy("vintage")
+    so_far = cohort.orderBy(F.asc_nulls_last("months_on_book"))
+    return (
+        steps.withColumn("n_so_far", F.sum("n_new").over(so_far))
+        .withColumn("n_loans", F.sum("n_new").over(cohort))
+        .withColumn("share", F.col("n_so_far") / F.col("n_loans"))
+        .where("months_on_book IS NOT NULL")
+    )
+
+
 def loan_to_value(raw: RawRows) -> DataFrame:
-    """Each secured loan's current balance over the latest positive values of its distinct assets."""
+    """Each secured loan's current balance over its distinct assets' latest positive values."""
     assets = (
         raw.typed(COLLATERAL, LOAN_ID, "vin_or_property_id", "collateral_value", LOAD_TIME)
         .where("collateral_value > 0")

@@ -38,7 +38,7 @@ def quarantine(raw: Mapping[str, DataFrame], accepted: Database, quarantined: Da
 
 
 def offending_values(quarantined: Mapping[str, DataFrame]) -> DataFrame:
-    """Each distinct invalid text by table and column, with its `n_rows` and when it first landed."""
+    """Each distinct invalid text by table and column, with its `n_rows` and `first_seen`."""
     offences = union_all(
         rows.select(F.lit(table).alias("table_name"), F.inline("offences"), LOAD_TIME)
         for table, rows in quarantined.items()
@@ -75,9 +75,9 @@ def check_not_null(raw: Mapping[str, DataFrame], failures: Database) -> DataFram
             f"stack({len(schema)}, {counts}) AS (column_name, n_failures, n_raw_null)",
         )
 
-    return union_all(concurrently(failures.spark, check, raw)).selectExpr(
-        "table_name", "column_name", "n_rows", "n_failures", "n_raw_null", "n_failures = 0 AS passed"
-    )
+    tests = union_all(concurrently(failures.spark, check, raw))
+    figures = ["n_rows", "n_failures", "n_raw_null", "n_failures = 0 AS passed"]
+    return tests.selectExpr("table_name", "column_name", *figures)
 
 
 def gate_loads(rows: DataFrame, table: str, database: Database) -> DataFrame:

@@ -46,11 +46,14 @@ class RawRows:
         """Like `typed`, with only the row of each loan that landed last.
 
         Ties go to the greatest text, column by column, so that the order of rows never matters.
+        Columns behind the last one that is asked for cannot change the answer and are not read.
         """
+        in_order = list(RAW_TABLES[table])
+        others = [column for column in columns or in_order if column != LOAN_ID]
+        compared = in_order[: max(map(in_order.index, others), default=0) + 1]
         loan = F.expr(casts.typed(LOAN_ID, RAW_TABLES[table][LOAN_ID])).alias("loan")
-        latest = F.expr(f"max(struct({', '.join([LOAD_TIME, *RAW_TABLES[table]])})) AS latest")
+        latest = F.expr(f"max(struct({', '.join([LOAD_TIME, *compared])})) AS latest")
         rows = self.text(table).groupBy(loan).agg(latest).where("loan IS NOT NULL")
-        others = [column for column in columns or RAW_TABLES[table] if column != LOAN_ID]
         typed = self._conformed(rows.select("loan", "latest.*"), table, [*others, "loan"])
         return typed.selectExpr(f"loan AS {LOAN_ID}", *others)
 

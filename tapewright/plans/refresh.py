@@ -33,11 +33,12 @@ def refresh_payments(raw: RawRows, table: KeyedTable, since: datetime) -> DataFr
     has its loan rebuilt. Returns each such loan's number of rows and total, before and after.
     """
     touched = materialize(touched_loans(raw, (PAYMENTS, LOANS, BORROWERS), since), "touched-loans")
-    before = materialize(_with_totals(touched, table.read(), "before"), "totals-before")
+    ranges = table.ranges_of(touched)
+    before = materialize(_with_totals(touched, table.read(ranges), "before"), "totals-before")
     required = [touched, *raw.loan_ids(LOANS, BORROWERS)]
     rebuilt = ModelInputs(raw, keep_grain=True).star(raw.typed(PAYMENTS), inner=required)
     table.replace_keys(rebuilt, touched)
-    both = _with_totals(before, table.read(), "after")
+    both = _with_totals(before, table.read(ranges), "after")
     return both.select(LOAN_ID, "rows_before", "rows_after", "total_before", "total_after")
 
 
@@ -67,8 +68,8 @@ def loans_by_load_year(raw: RawRows) -> DataFrame:
 
 
 def backfill_by_year(loans: DataFrame, table: KeyedTable, audit: Database) -> list[int]:
-    """Apply each `batch_year` that is not finished yet, so a loan ends with its last year's rows."""
-    years = [year for year, in loans.select("batch_year").distinct().collect()]
+    """Apply each unfinished `batch_year`, so that a loan ends with its last year's rows."""
+    years = [row.batch_year for row in loans.select("batch_year").distinct().collect()]
     if not years and not table.exists():
         table.rebuild(loans)
     return apply_batches(table, audit, years, lambda year: loans.where(F.col("batch_year") == year))

@@ -152,6 +152,7 @@ def unpack_table_mappings(stored: DataFrame, registry: DataFrame) -> DataFrame:
         .where("renames IS NULL OR place IS NOT NULL")
         .selectExpr("raw_table", "internal_table", "place + 1 AS entry_no", "entry.*")
     )
-    known = read_renames(registry).selectExpr("source", "target", "'registered' AS found").distinct()
+    pairs = read_renames(registry).select("source", "target").distinct()
+    known = pairs.withColumn("found", F.lit("registered"))
     verdict = "coalesce(found, IF(entry_no IS NULL, 'unreadable', 'unregistered')) AS verdict"
     return entries.join(known, ["source", "target"], "left").selectExpr(*entries.columns, verdict)

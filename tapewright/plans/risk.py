@@ -9,14 +9,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.plans.portfolio import label
+from tapewright.plans.portfolio import SERIOUS_DAYS_PAST_DUE, label
 from tapewright.plans.raw_rows import RawRows
 from tapewright.runtime import materialize
 from tapewright.schemas import BORROWERS, DELINQUENCY, LOAN_ID, LOANS
 
 logger = logging.getLogger(__name__)
 
-SERIOUS_DAYS_PAST_DUE = 90
 HELD_OUT_EVERY = 5
 
 _LOAN_TYPE_BUCKETS = 32
@@ -49,7 +48,8 @@ def score_loans(raw: RawRows) -> RiskScores:
     Features are only what is known at origination: the terms, and the borrower's income and score.
     """
     examples = materialize(_examples(raw), "risk-examples")
-    n_loans = {(row[0], row[1]): row[2] for row in examples.groupBy("held_out", "label").count().collect()}
+    groups = examples.groupBy("held_out", "label").count().collect()
+    n_loans = {(held_out, is_bad): n for held_out, is_bad, n in groups}
     n_bad, n_good = n_loans.get((False, True), 0), n_loans.get((False, False), 0)
 
     examples = examples.withColumns(

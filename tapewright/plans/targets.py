@@ -90,8 +90,8 @@ class Recipe:
             else:
                 rows = left_join(rows, part, key)
         values = [
-            f"value{place}" if column in self.sources else f"CAST(NULL AS {casts.storage_type(kind)})"
-            for place, (column, kind) in enumerate(self.schema.items())
+            f"value{place}" if name in self.sources else f"CAST(NULL AS {casts.storage_type(kind)})"
+            for place, (name, kind) in enumerate(self.schema.items())
         ]
         return with_names(repeat_rows(rows).selectExpr(*values), list(self.schema))
 
@@ -159,29 +159,36 @@ def best_base(mapped: MappedTables, schema: TargetSchema, among: Collection[str]
     return max(sorted(among), key=lambda table: len(mapped.suppliers[table].keys() & schema))
 
 
+def first_suppliers(
+    mapped: MappedTables, schema: TargetSchema, tables: Collection[str]
+) -> dict[str, Source]:
+    """The source of each target column that any of the tables supplies: the first that does."""
+    sources: dict[str, Source] = {}
+    for column in schema:
+        for table in tables:
+            if column in mapped.suppliers[table]:
+                sources.setdefault(column, Source(table, mapped.suppliers[table][column]))
+    return sources
+
+
 def recipe_for(
     mapped: MappedTables,
     schema: TargetSchema,
     *,
     base: str | None = None,
     key: Key = LOAN_KEY,
-    pinned: Mapping[str, str] | None = None,
+    pinned: Mapping[str, Source] | None = None,
     join_keys: Mapping[str, Key] | None = None,
 ) -> Recipe:
     """Take each column from the base if it can, else from the first table by name that has it.
 
-    `pinned` names the table for a column outright. Tables are joined to the base on `key`, unless
+    `pinned` names a column's source outright. Tables are joined to the base on `key`, unless
     `join_keys` names another for them; those that lack their key are not considered.
     """
     keys = dict.fromkeys(sorted(mapped.tables), key) | dict(join_keys or {})
     joinable = [table for table in keys if keys[table].column in mapped.columns[table]]
     base = base or best_base(mapped, schema, among=joinable)
-    sources = {}
-    for column in schema:
-        tables = [pinned[column]] if pinned and column in pinned else [base, *joinable]
-        table = next((table for table in tables if column in mapped.suppliers[table]), None)
-        if table is not None:
-            sources[column] = Source(table, mapped.suppliers[table][column])
+    sources = first_suppliers(mapped, schema, [base, *joinable]) | dict(pinned or {})
 
     links = []
     for table in sorted({source.table for source in sources.values()} - {base}):

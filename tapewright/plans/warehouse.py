@@ -40,10 +40,16 @@ class Warehouse:
         root: str | None = None,
     ):
         self.spark = spark
-        self.raw = Database(spark, raw, root and f"{root}/{raw}")
-        self.cleansed = Database(spark, cleansed, root and f"{root}/{cleansed}")
-        if self.raw.location == self.cleansed.location:
-            raise ValueError("Models must not be written to the database of their raw inputs")
+        self._root = root
+        self.raw = self._open(raw)
+        self.cleansed = self.database(cleansed)
+
+    def database(self, name: str) -> Database:
+        """A database for results. Many have their input's name, so it cannot be the raw one."""
+        database = self._open(name)
+        if database.location == self.raw.location:
+            raise ValueError("Results must not be written to the database of their raw inputs")
+        return database
 
     def build(
         self,
@@ -105,6 +111,9 @@ class Warehouse:
         self.update(full_refresh=True)
         return model_drift(self.spark, before, self.cleansed)
 
+    def _open(self, name: str) -> Database:
+        return Database(self.spark, name, f"{self._root}/{name}" if self._root else None)
+
     def _in_dependency_order(self, write: Callable[[Model], None], models: Iterable[str]) -> None:
         def write_after_upstream(name: str) -> None:
             if MODELS[name].upstream:
@@ -150,8 +159,11 @@ def model_drift(
     def loans(model: str) -> DataFrame:
         earlier = before[model].selectExpr("*", "true AS is_before")
         later = after[model].selectExpr("*", "false AS is_before")
-        rows = earlier.unionByName(later).groupBy(before[model].columns)
-        copies = rows.agg(F.expr("count_if(is_before) AS was"), F.expr("count_if(!is_before) AS now"))
+        copies = (
+            earlier.unionByName(later)
+            .groupBy(before[model].columns)
+            .agg(F.expr("count_if(is_before) AS was"), F.expr("count_if(NOT is_before) AS now"))
+        )
         return copies.groupBy(F.lit(model).alias("model"), LOAN_ID).agg(
             F.expr("sum(was) AS rows_before"),
             F.expr("sum(now) AS rows_after"),

@@ -1,15 +1,13 @@
 """Looking at the bucket's files, and landing them in raw tables."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewright.operators.cells import Cells
-from tapewright.operators.profiling import column_profile
+from tapewright.operators.profiling import column_profile, row_counts
 from tapewright.plans import deliveries, ingest
 from tapewright.queries.workspace import Workspace
-from tapewright.runtime import metadata_table, union_all
+from tapewright.runtime import metadata_table
 from tapewright.schemas import BORROWERS, RAW_TABLES
 from tapewright.sources.snapshot import Snapshot
 
@@ -72,13 +70,13 @@ def ingest_rerun_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = workspace.database_with("raw", RAW_TABLES)
     delivery = workspace.delivery()
 
-    before = _row_counts(raw)
+    before = row_counts(raw)
     report = ingest.ingest(delivery, raw)
-    after_first = _row_counts(raw)
+    after_first = row_counts(raw)
     ingest.ingest(delivery, raw)
     rows = metadata_table(
         spark,
-        [(name, before.get(name, 0), after_first[name], n) for name, n in _row_counts(raw).items()],
+        [(name, before.get(name, 0), after_first[name], n) for name, n in row_counts(raw).items()],
         "table_name STRING, rows_before BIGINT, rows_after_first BIGINT, rows_after_second BIGINT",
     )
     files = report.files.groupBy("table_name").agg(
@@ -97,9 +95,11 @@ def ingest_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     runs = audit[ingest.LEDGER].selectExpr("object_key", "run_no AS loaded_in")
     stored = ingest.rows_by_origin(raw).groupBy("object_key").agg(F.sum("n_rows").alias("n_rows"))
-    files = delivery.files.select("object_key", "table_name")
-    return files.join(runs, "object_key", "left").join(stored, "object_key", "left").fillna(
-        {"n_rows": 0}
+    return (
+        delivery.files.select("object_key", "table_name")
+        .join(runs, "object_key", "left")
+        .join(stored, "object_key", "left")
+        .fillna({"n_rows": 0})
     )
 
 
@@ -118,8 +118,3 @@ def _land_and_profile(workspace: Workspace, by_position: bool) -> DataFrame:
     return column_profile(Cells(workspace.spark, raw)).select(
         "table_name", "column_name", "column_no", "n_rows", "n_empty", "n_distinct", "n_chars"
     )
-
-
-def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    names = union_all(rows.select(F.lit(table).alias("name")) for table, rows in tables.items())
-    return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapewright.functions.names import text_columns
 from tapewright.operators.cells import Cells
 from tapewright.operators.conform import conform, invalid_values
+from tapewright.operators.keyed_table import KeyedTable
 from tapewright.operators.profiling import column_profile
 from tapewright.plans import inventory, registry, targets
 from tapewright.plans.coverage import column_coverage
@@ -20,7 +21,7 @@ from tapewright.plans.renaming import MappedTables
 from tapewright.plans.suggestions import ColumnClassifier
 from tapewright.queries.workspace import Workspace
 from tapewright.runtime import concurrently, metadata_table, union_all
-from tapewright.schemas import BORROWERS, COLLATERAL, LOANS, RAW_TABLES
+from tapewright.schemas import BORROWERS, COLLATERAL, LOAN_ID, LOANS, RAW_TABLES
 from tapewright.sources.database import Database
 from tapewright.sources.snapshot import Snapshot
 
@@ -158,7 +159,13 @@ def build_secured_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     raw = {table: workspace.snapshot[table] for table in (COLLATERAL, LOANS)}
     mapped = MappedTables(raw, workspace.snapshot[FIELD_MAPPINGS])
-    recipe = targets.recipe_for(mapped, SECURED_ASSETS, base=COLLATERAL, key=targets.LOAN_KEY)
+    recipe = targets.recipe_for(
+        mapped,
+        SECURED_ASSETS,
+        base=COLLATERAL,
+        key=targets.LOAN_KEY,
+        pinned={LOAN_ID: targets.Source(COLLATERAL, LOAN_ID)},
+    )
     cleansed = workspace.database("cleansed")
     targets.load_targets({"secured_assets": targets.Target((recipe,))}, raw, cleansed)
     return cleansed["secured_assets"]
@@ -192,9 +199,10 @@ def build_targets_inferred_joins(spark: SparkSession, data_dir: str) -> DataFram
 def onboard_lender_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored loan terms from one lender's tapes, each loan as its latest tape states it."""
     workspace = Workspace(spark, data_dir)
-    tapes, cleansed = workspace.dated_delivery().routed_to(LENDER_TAPE), workspace.database("cleansed")
-    onboard(tapes, workspace.snapshot[FIELD_MAPPINGS], LOAN_TERMS, cleansed, "loan_terms")
-    return cleansed["loan_terms"]
+    tapes = workspace.dated_delivery().routed_to(LENDER_TAPE)
+    table = KeyedTable(workspace.database("cleansed"), "loan_terms", LOAN_ID)
+    onboard(tapes, workspace.snapshot[FIELD_MAPPINGS], LOAN_TERMS, table)
+    return table.read()
 
 
 def suggest_column_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +233,10 @@ def _load_and_describe(
     targets.load_targets(planned, mapped.tables, cleansed)
     columns = {table: list(target.recipes[0].schema) for table, target in planned.items()}
     stored = column_profile(Cells(cleansed.spark, cleansed, columns)).selectExpr(
-        "table_name AS target_table", "column_name AS target_column", "n_rows", "n_null", "n_distinct"
+        "table_name AS target_table",
+        "column_name AS target_column",
+        "n_rows",
+        "n_null",
+        "n_distinct",
     )
     return targets.lineage(cleansed.spark, planned).join(stored, ["target_table", "target_column"])

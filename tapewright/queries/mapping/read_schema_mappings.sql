@@ -13,7 +13,9 @@ WITH parsed AS (
 )
 SELECT *,
     IF(
-        EXISTS (SELECT 1 FROM field_mappings WHERE source_column = source AND target_column = target),
+        EXISTS (
+            SELECT 1 FROM field_mappings WHERE source_column = source AND target_column = target
+        ),
         'registered',
         'unregistered'
     ) AS verdict

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewright.operators.profiling import row_counts
 from tapewright.plans import models, portfolio
 from tapewright.plans.raw_rows import RawRows
 from tapewright.plans.warehouse import model_summary
 from tapewright.queries.workspace import EARLIER_RUN, Workspace
-from tapewright.runtime import materialize
+from tapewright.runtime import metadata_table
 from tapewright.schemas import LOANS, RAW_TABLES
 
 
@@ -70,8 +71,8 @@ def bucket_to_tested_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace.database_with("raw", RAW_TABLES)
     warehouse = workspace.warehouse(attached=())
     warehouse.update()
-    before = model_summary(spark, warehouse.cleansed).selectExpr("model", "n_rows AS rows_before")
-    before = materialize(before, "rows-before")
+    counts = row_counts(warehouse.cleansed)
+    before = metadata_table(spark, counts.items(), "model STRING, rows_before BIGINT")
 
     warehouse.run(workspace.bucket().location)
     return before.join(model_summary(spark, warehouse.cleansed), "model").selectExpr(
@@ -91,8 +92,8 @@ def active_loans_view(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     cleansed = workspace.database("cleansed")
     cleansed.replace("typed_loans", RawRows(workspace.snapshot, EARLIER_RUN).typed(LOANS))
-    typed_loans = cleansed.identifier("typed_loans")
-    cleansed.create_view("active_loans", f"SELECT * FROM {typed_loans} WHERE loan_status = 'active'")
+    active = f"SELECT * FROM {cleansed.identifier('typed_loans')} WHERE loan_status = 'active'"
+    cleansed.create_view("active_loans", active)
     cleansed.replace("typed_loans", workspace.raw.typed(LOANS))
     return cleansed["active_loans"]
 

@@ -7,6 +7,7 @@ or from `early_<name>`, which is any of those as it stood before the earlier run
 
 import re
 from pathlib import Path
+from string import Template
 
 from tapewright import schemas
 from tapewright.queries.workspace import EARLIER_RUN
@@ -21,8 +22,42 @@ _TYPED_TABLES = {
     "payments": schemas.PAYMENTS,
     "papers": schemas.DOCUMENTS,
 }
+
+# A raw table's typed rows, with their UTC `load_day` and whether each is its loan's current one.
+TYPED_ROWS_SQL = """
+    SELECT {columns}, ingestion_timestamp,
+        CAST(make_timestamp(epoch_us(ingestion_timestamp)) AS DATE) AS load_day,
+        row_number() OVER (PARTITION BY typed(r.loan_id AS INT) ORDER BY {order}) = 1 AS is_current
+    FROM {table} r
+"""
+EARLY_ROWS_SQL = "SELECT * FROM {table} WHERE epoch(ingestion_timestamp) < {cutoff}"
+
+# These are stacked for every text column of every raw table.
+PER_COLUMN_SQL = {
+    "raw_columns": "SELECT '{table}' AS table_name, '{column}' AS column_name, {n} AS column_no",
+    "raw_cells": """
+        SELECT '{table}' AS table_name, '{column}' AS column_name, {n} AS column_no,
+            {column} AS value, '{kind}' AS own_type, ingestion_timestamp
+        FROM {table}
+    """,
+}
+
+# `typed(text AS type)` stands for the value of trimmed text that has the type's shape.
+TYPED_VALUE_SQL = "CASE WHEN regexp_full_match($text, '$shape') THEN $value END"
+TRIMMED_TEXT_SQL = "trim({column}, ' ' || chr(9) || chr(10) || chr(13))"
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+SHAPE_AND_VALUE_SQL = {
+    "INT": ("[+-]?[0-9]+", "TRY_CAST($text AS INT)"),
+    "DOUBLE": (f"{_NUMBER}|(?i:nan|[+-]?inf(inity)?)", "TRY_CAST($text AS DOUBLE)"),
+    "DECIMAL": (_NUMBER, "TRY_CAST(trunc(TRY_CAST($text AS DECIMAL(38,20)), 2) AS $type)"),
+    "DATE": (
+        "(?s)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T].*)?",
+        "IF($text LIKE '0000%', NULL, TRY_CAST(regexp_extract($text, '[0-9-]+') AS DATE))",
+    ),
+    "UUID": ("(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "lower($text)"),
+}
+
 _SOURCE = re.compile(r"\b(FROM|JOIN)(\s+)(\w+)")
-# `typed(text AS type)` stands for the expression that reads a text column as that type.
 _TYPED = re.compile(r"\btyped\(([\w.]+) AS (\w+(?:\(\d+,\d+\))?)\)")
 
 
@@ -32,7 +67,7 @@ def has_plain_sql(name: str) -> bool:
 
 
 def plain_sql(name: str) -> str:
-    """One self-contained statement for a query."""
+    """One self-contained statement for a query, with all that it selects from as WITH clauses."""
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
@@ -40,7 +75,7 @@ def plain_sql(name: str) -> str:
             definition = _definition(step)
             for _, _, source in _SOURCE.findall(definition):
                 add(source)
-            steps[step] = _TYPED.sub(lambda call: _typed(*call.groups()), definition)
+            steps[step] = _TYPED.sub(lambda call: _typed_value(*call.groups()), definition)
 
     add(name)
     clauses = ",\n".join(f"{step} AS (\n{sql}\n)" for step, sql in steps.items())
@@ -48,56 +83,45 @@ def plain_sql(name: str) -> str:
 
 
 def _is_defined(name: str) -> bool:
-    return name.removeprefix("early_") in {*_FILES, *_TYPED_TABLES, "raw_columns", "raw_cells"}
+    return name.removeprefix("early_") in {*_FILES, *_TYPED_TABLES, *PER_COLUMN_SQL}
 
 
 def _definition(name: str) -> str:
     if name in _FILES:
         return _FILES[name].read_text(encoding="utf-8").strip()
     if name in _TYPED_TABLES:
-        return _typed_table(_TYPED_TABLES[name])
-    if name in ("raw_columns", "raw_cells"):
+        return _typed_rows(_TYPED_TABLES[name])
+    if name in PER_COLUMN_SQL:
         return "\nUNION ALL ".join(
-            f"SELECT '{table}' AS table_name, '{column}' AS column_name, {place} AS column_no"
-            + (f", {column} AS value, '{kind}' AS own_type, ingestion_timestamp FROM {table}")
-            * (name == "raw_cells")
+            PER_COLUMN_SQL[name].format(table=table, column=column, n=n, kind=kind)
             for table, types in schemas.RAW_TABLES.items()
-            for place, (column, kind) in enumerate(types.items(), 1)
+            for n, (column, kind) in enumerate(types.items(), 1)
         )
-    full = name.removeprefix("early_")
-    if full in _TYPED_TABLES:
-        return f"SELECT * FROM {full} WHERE epoch(ingestion_timestamp) < {EARLIER_RUN.timestamp()}"
+    return _before_earlier_run(name.removeprefix("early_"))
+
+
+def _before_earlier_run(name: str) -> str:
+    if name in _TYPED_TABLES:
+        return EARLY_ROWS_SQL.format(table=name, cutoff=EARLIER_RUN.timestamp())
     return _SOURCE.sub(
-        lambda use: use.expand(r"\1\2early_\3") if _is_defined(use[3]) else use[0], _definition(full)
+        lambda use: use.expand(r"\1\2early_\3") if _is_defined(use[3]) else use[0],
+        _definition(name),
     )
 
 
-def _typed_table(table: str) -> str:
-    """A raw table's typed rows, with their UTC `load_day` and whether each `is_current`."""
+def _typed_rows(table: str) -> str:
     types = schemas.RAW_TABLES[table]
-    columns = ", ".join(f"typed(r.{column} AS {kind}) AS {column}" for column, kind in types.items())
-    order = ", ".join(f"r.{column} DESC NULLS LAST" for column in ["ingestion_timestamp", *types])
-    return f"""
-        SELECT {columns}, ingestion_timestamp,
-            CAST(make_timestamp(epoch_us(ingestion_timestamp)) AS DATE) AS load_day,
-            row_number() OVER (PARTITION BY typed(r.loan_id AS INT) ORDER BY {order}) = 1
-                AS is_current
-        FROM {table} r
-    """
-
-
-def _typed(column: str, type_name: str) -> str:
-    text = f"trim({column}, ' ' || chr(9) || chr(10) || chr(13))"
-    number = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    shape, value = {
-        "STRING": (None, column),
-        "INT": ("[+-]?[0-9]+", f"TRY_CAST({text} AS INT)"),
-        "DOUBLE": (f"{number}|(?i:nan|[+-]?inf(inity)?)", f"TRY_CAST({text} AS DOUBLE)"),
-        "UUID": ("(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", f"lower({text})"),
-        "DATE": (
-            "(?s)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T].*)?",
-            f"IF({text} LIKE '0000%', NULL, TRY_CAST(regexp_extract({text}, '[0-9-]+') AS DATE))",
-        ),
-        "DECIMAL": (number, f"TRY_CAST(trunc(TRY_CAST({text} AS DECIMAL(38,20)), 2) AS {type_name})"),
-    }[type_name.partition("(")[0]]
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN {value} END" if shape else value
+    return TYPED_ROWS_SQL.format(
+        table=table,
+        columns=", ".join(f"typed(r.{name} AS {kind}) AS {name}" for name, kind in types.items()),
+        order=", ".join(f"r.{name} DESC NULLS LAST" for name in [schemas.LOAD_TIME, *types]),
+    )
+
+
+def _typed_value(column: str, type_name: str) -> str:
+    if type_name == "STRING":
+        return column
+    shape, value = SHAPE_AND_VALUE_SQL[type_name.partition("(")[0]]
+    text = TRIMMED_TEXT_SQL.format(column=column)
+    value = Template(value).substitute(text=text, type=type_name)
+    return Template(TYPED_VALUE_SQL).substitute(text=text, shape=shape, value=value)

@@ -28,6 +28,11 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.roll_rates(raw_rows(spark, data_dir))
 
 
+def vintage_delinquency_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each quarter's new loans became 90 days past due, which compares their quality."""
+    return portfolio.vintage_curves(raw_rows(spark, data_dir))
+
+
 def loan_to_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each secured loan's balance against its collateral, with every asset counted once."""
     return portfolio.loan_to_value(raw_rows(spark, data_dir))

@@ -9,7 +9,8 @@ WITH monthly AS (
     ) = 1
 )
 SELECT a.report_month AS from_month, a.status AS from_status, b.status AS to_status,
-    count(*) AS n_loans, count(*) / sum(count(*)) OVER (PARTITION BY from_month, from_status) AS share
+    count(*) AS n_loans,
+    count(*) / sum(count(*)) OVER (PARTITION BY from_month, from_status) AS share
 FROM monthly a
 JOIN monthly b ON b.loan_id = a.loan_id AND b.report_month = a.report_month + INTERVAL 1 MONTH
 GROUP BY from_month, from_status, to_status

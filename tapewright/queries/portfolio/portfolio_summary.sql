@@ -3,7 +3,8 @@ SELECT coalesce(loan_type, 'unknown') AS loan_type, coalesce(loan_status, 'unkno
     coalesce(sum(remaining_balance), 0) AS balance_total,
     sum(interest_rate * weight) / sum(weight) AS weighted_rate
 FROM (
-    SELECT *, IF(remaining_balance > 0 AND isfinite(interest_rate), remaining_balance, NULL) AS weight
+    SELECT *,
+        IF(remaining_balance > 0 AND isfinite(interest_rate), remaining_balance, NULL) AS weight
     FROM labelled_loans
     WHERE is_current
 )

@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT table_name, column_name, value, count(*) AS n FROM raw_cells WHERE value != '' GROUP BY ALL
+    SELECT table_name, column_name, value, count(*) AS n
+    FROM raw_cells WHERE value != '' GROUP BY ALL
 ), sides AS (
     SELECT table_name, column_name, count(value) AS n_distinct
     FROM raw_columns LEFT JOIN counts USING (table_name, column_name)

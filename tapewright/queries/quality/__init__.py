@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tapewright.functions.casts import money_total
 from tapewright.operators.data_tests import repeated_values
-from tapewright.plans import audits, quality
+from tapewright.plans import audits, consistency, quality
 from tapewright.queries.workspace import Workspace, raw_rows
 from tapewright.runtime import union_all
 from tapewright.schemas import (
@@ -57,7 +57,7 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store only the payment loads without any invalid value; give each load's verdict and total."""
+    """Store only the payment loads without invalid values; give each load's verdict and total."""
     workspace = Workspace(spark, data_dir)
     gated = workspace.database("gated")
     loads = quality.gate_loads(workspace.snapshot[PAYMENTS], PAYMENTS, gated)
@@ -88,3 +88,18 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw payment by load month, as kept or as dropped for a stated reason."""
     return audits.reconcile_payments(raw_rows(spark, data_dir))
+
+
+def loan_tape_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans whose terms contradict each other, or that lack a borrower, agreement or asset."""
+    return consistency.broken_rules(raw_rows(spark, data_dir))
+
+
+def shared_collateral(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assets that are pledged for several open loans, against all that is owed on them."""
+    return consistency.shared_assets(raw_rows(spark, data_dir))
+
+
+def unmatched_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reversals that no payment explains, which point to a lost or doubled delivery."""
+    return consistency.excess_reversals(raw_rows(spark, data_dir))

@@ -1,5 +1,6 @@
 SELECT CAST(date_trunc('month', load_day) AS DATE) AS load_month, outcome, count(*) AS n_rows,
-    count(*) - count(payment_amount) AS n_no_amount, coalesce(sum(payment_amount), 0) AS amount_total
+    count(*) - count(payment_amount) AS n_no_amount,
+    coalesce(sum(payment_amount), 0) AS amount_total
 FROM (
     SELECT *,
         CASE

@@ -7,7 +7,8 @@ WITH landed (table_name, landed_at, content) AS (
     UNION ALL SELECT 'payment_history', ingestion_timestamp, to_json(r) FROM payment_history r
     UNION ALL SELECT 'loan_documents', ingestion_timestamp, to_json(r) FROM loan_documents r
 ), marked AS (
-    SELECT table_name, CAST(json_merge_patch(content, '{"ingestion_timestamp": 0}') AS TEXT) AS texts,
+    SELECT table_name,
+        CAST(json_merge_patch(content, '{"ingestion_timestamp": 0}') AS TEXT) AS texts,
         landed_at = min(landed_at) OVER (PARTITION BY table_name, texts) AS stays
     FROM landed
 )

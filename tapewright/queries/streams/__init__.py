@@ -51,7 +51,7 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's latest delinquency status, as the stream of reports leaves it."""
     workspace = Workspace(spark, data_dir)
-    table = KeyedTable(workspace.database("cleansed"), "latest_delinquency", LOAN_ID)
+    table = KeyedTable(workspace.database("cleansed"), delinquency.LATEST_DELINQUENCY, LOAN_ID)
 
     def job(feed: DataFrame, checkpoint: str) -> None:
         delinquency.upsert_statuses(feed, table, checkpoint)

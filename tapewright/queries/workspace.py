@@ -68,7 +68,7 @@ class Workspace:
         return CsvFiles(self.bucket())
 
     def dated_delivery(self) -> CsvFiles:
-        """Like `delivery`, with the archived times, since a store dates each file as it is written."""
+        """Like `delivery`, with the archived times in place of those of the restoring."""
         bucket = self.bucket()
         times = self.snapshot["bucket_objects"].select("object_key", "last_modified")
         return CsvFiles(bucket, bucket.list_files().drop("last_modified").join(times, "object_key"))

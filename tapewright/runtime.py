@@ -18,10 +18,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
-# No result depends on these settings; they make the jobs faster or their storage tidier.
+# No result depends on these settings; they make the jobs faster or their files more portable.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -58,8 +57,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tapewright/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses.
+
+    All such paths of one Spark application have one parent, which can go once it has ended.
+    """
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/tapewright/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -74,8 +77,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks share work whose size Spark cannot see in the bytes that it shuffles."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def concurrently(

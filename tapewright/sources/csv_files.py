@@ -1,8 +1,11 @@
 """Reading delivered CSV files as text, each by its own header.
 
 A file is taken whole or not at all, so it is read twice: once to judge it, and once more if its
-records are wanted. Large files are cut into chunks of whole records for many tasks,
-even where quoted fields hold line feeds.
+records are wanted. Large files are cut into chunks of whole records for many tasks, even where
+quoted fields hold line feeds.
+
+Spark's CSV source does not fit this job. It gives all files one header, mends broken quotes instead
+of reporting them, and reads a file with quoted line feeds in a single task.
 """
 
 import logging

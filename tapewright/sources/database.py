@@ -154,11 +154,11 @@ class Database(Mapping[str, DataFrame]):
 
     def unused_folders(self, table: str) -> list[str]:
         """The folders of a table's earlier or abandoned versions that it no longer reads."""
-        current = self._current_version(table)
+        folders = self._version_folders(catalog_name(table))
+        current = self._current_version(table) if folders else None
         if current is None:
             return []
         used = {folder.rpartition("/")[0] for folder in current.partition_folders.values()}
-        folders = self._version_folders(catalog_name(table))
         older = folders[: folders.index(current.folder)]
         return [self._root.path(folder) for folder in older if folder not in used]
 
@@ -212,7 +212,9 @@ class Database(Mapping[str, DataFrame]):
         """Point the catalog at a version.
 
         The catalog can move only one partition at a time, and cannot change columns together with
-        the location. Such versions are prepared under another name and then take the table's.
+        the location. Such versions are prepared under another name and then take the table's. For
+        that moment the name is absent; if the job dies in it, reopening the database restores it.
+        The tables are external, so dropping one removes no file.
         """
         table = self.identifier(version.table)
         if earlier and version.only_adds_to(earlier):

@@ -19,7 +19,7 @@ SCHEMAS = {
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """The tables at `<folder>/<name>.parquet`, each read with its declared schema when asked for."""
+    """The tables at `<folder>/<name>.parquet`, each read with its declared schema."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark

@@ -8,6 +8,8 @@ from tapewright.operators.keyed_table import KeyedTable
 from tapewright.schemas import DELINQUENCY, LOAD_TIME, LOAN_ID, RAW_TABLES
 from tapewright.streaming.feeds import drain
 
+LATEST_DELINQUENCY = "latest_delinquency"
+
 
 def upsert_statuses(feed: DataFrame, table: KeyedTable, checkpoint: str) -> None:
     """Merge each batch of complete reports into a table with one row per loan.

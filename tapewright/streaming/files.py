@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.times import current_load_time
-from tapewright.runtime import materialize, metadata_table
+from tapewright.runtime import materialize, metadata_table, task_count
 from tapewright.schemas import LOAD_TIME, RAW_TABLES, raw_schema
 from tapewright.sources.bucket import Bucket, route
 from tapewright.sources.csv_files import CsvFiles
@@ -29,12 +29,18 @@ def land_new_files(bucket: Bucket, table: str, database: Database, checkpoint: s
         F.col("modificationTime").alias("last_modified"),
         route(object_key).alias("table_name"),
     ).where((F.col("table_name") == table) & (F.col("n_bytes") > 0))
+    n_tasks = task_count(bucket.spark)
 
     def land(new_files: DataFrame, batch_id: int) -> None:
-        rows = CsvFiles(bucket, materialize(new_files, "arrivals")).scan(list(RAW_TABLES[table]))
-        append_once(database, table, rows.withColumn(LOAD_TIME, F.lit(current_load_time())), batch_id)
-
-    drain(files, checkpoint, land)
+        # Spark sizes the tasks by the files' bytes, although this batch holds only their names.
+        delivery = CsvFiles(bucket, materialize(new_files.coalesce(n_tasks), "arrivals"))
+        rows = delivery.scan(list(RAW_TABLES[table]))
+        stamped = rows.withColumn(LOAD_TIME, F.lit(current_load_time()))
+        append_once(database, table, stamped, batch_id)
+
+    # Spark would otherwise start a task of its own to look up each new file.
+    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}
+    drain(files, checkpoint, land, defaults=lookups)
     if table not in database:
         no_rows = metadata_table(bucket.spark, [], f"object_key STRING, {raw_schema(table)}")
         append_once(database, table, no_rows, batch_id=0)

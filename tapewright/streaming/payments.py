@@ -1,5 +1,7 @@
 """Cleansing and watching the payment feed as it lands. No row is ever dropped for being late."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tapewright.functions.times import utc_day
 from tapewright.operators.conform import conform
 from tapewright.plans.audits import KEPT, loan_outcomes, with_outcome
 from tapewright.plans.raw_rows import RawRows
-from tapewright.runtime import concurrently
+from tapewright.runtime import concurrently, materialize
 from tapewright.schemas import LOAD_TIME, PAYMENTS, RAW_TABLES
 from tapewright.sources.database import Database
 from tapewright.streaming.feeds import append_once, drain
@@ -25,19 +27,19 @@ def cleanse_payments(feed: DataFrame, raw: RawRows, database: Database, checkpoi
 
     Rejected rows are stored as they were landed, with the `reason`.
     """
-    outcomes = loan_outcomes(raw)
+
+    @cache
+    def outcomes() -> DataFrame:
+        """Worked out for a run's first batch, and shared by both tables and all later batches."""
+        return materialize(loan_outcomes(raw), "loan-outcomes")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        judged = with_outcome(_typed_with_text(batch), outcomes)
-        parts = {
-            ACCEPTED_PAYMENTS: judged.where(F.col("outcome") == KEPT).drop("text", "outcome"),
-            REJECTED_PAYMENTS: judged.where(F.col("outcome") != KEPT).selectExpr(
-                "text.*", LOAD_TIME, "outcome AS reason"
-            ),
-        }
-        concurrently(
-            database.spark, lambda table: append_once(database, table, parts[table], batch_id), parts
-        )
+        judged = with_outcome(_typed_with_text(batch), outcomes())
+        is_kept = F.col("outcome") == KEPT
+        accepted = judged.where(is_kept).drop("text", "outcome")
+        rejected = judged.where(~is_kept).selectExpr("text.*", LOAD_TIME, "outcome AS reason")
+        parts = [(ACCEPTED_PAYMENTS, accepted), (REJECTED_PAYMENTS, rejected)]
+        concurrently(database.spark, lambda part: append_once(database, *part, batch_id), parts)
 
     drain(feed, checkpoint, store)
 

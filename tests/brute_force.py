@@ -47,7 +47,7 @@ def _decimal(text, precision, scale):
 
 def read_csv(text):
     """A file's records, or None if a quote is misplaced or never closes."""
-    rest = text.removeprefix("﻿")
+    rest = text.removeprefix("\ufeff")
     records, fields = [], []
     while rest or fields:
         if not fields and _line_end(rest):

@@ -28,24 +28,25 @@ _VALUES = {
 }
 _LOADS = [at(2021, 6), at(2023, 12, 31, 23), at(2024), at(2024, 11, 30, 23), at(2024, 12)]
 
+_ODD_NAME = 'rate "%"\\\t€'
 _RENAMES = [
     *[("loan_type", "product"), ("loan_type", "product"), ("loan_amount", "principal")],
     *[("collateral_value", "asset_value"), ("collateral_type", "product"), ("No.", "loan_id")],
     *[("email", "contact"), ("address", "contact"), ("last_name", "Contact")],
-    *[("ssn", "ingestion_timestamp"), ("interest_rate", 'rate "%"\\\t€'), ("Sum", "balance")],
+    *[("ssn", "ingestion_timestamp"), ("interest_rate", _ODD_NAME), ("Sum", "balance")],
     *[("dob", "born"), ("dob", "birth_date"), ("income", "a"), ("a", "b"), ("b", "c"), ("c", "a")],
     *[("before", "dob"), ("loan_id", "loan_id"), ("", "x"), (None, None), ("first_name", None)],
 ]
 _TARGETS = {
-    "terms": {"loan_id": "INT", 'rate "%"\\\t€': "DOUBLE", "principal": "DECIMAL(4,2)", "gap": "DATE"},
+    "terms": {"loan_id": "INT", _ODD_NAME: "DOUBLE", "principal": "DECIMAL(4,2)", "gap": "DATE"},
     "People (all)": {"contact": "STRING", "Contact": "STRING", "borrower_id": "UUID"},
     "paid": {"loan_id": "INT", "payment_date": "DATE", "product": "STRING", "credit_score": "INT"},
 }
 _ENTRY = '{"source": "dob", "target": "born"}'
 _JSON_LISTS = [
     *[f"[{_ENTRY}, {_ENTRY}]", '[{"target": "\\u20ac", "source": "", "other": [1]}]', " [] "],
-    *[None, "", "null", _ENTRY, f"[{_ENTRY}", f"[{_ENTRY}] x", f"[{_ENTRY}, null]", f"[[{_ENTRY}]]"],
-    *['[{"source": 1, "target": "b"}]', '[{"Source": "a", "target": "b"}]'],
+    *[None, "", "null", _ENTRY, f"[{_ENTRY}", f"[{_ENTRY}] x", f"[{_ENTRY}, null]"],
+    *[f"[[{_ENTRY}]]", '[{"source": 1, "target": "b"}]', '[{"Source": "a", "target": "b"}]'],
 ]
 _SPECIAL_FILES = {
     "_done": "",
@@ -99,9 +100,10 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
 def write_snapshot(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Store the tables as a snapshot, in which those not given are empty, and return its folder."""
     types = {"STRING": "string", "INT": "int32", "BIGINT": "int64"}
+    types["TIMESTAMP"] = pa.timestamp("us", "UTC")
     for table, ddl in SCHEMAS.items():
         columns = [column.split() for column in ddl.split(", ")]
-        schema = pa.schema((name, types.get(kind, pa.timestamp("us", "UTC"))) for name, kind in columns)
+        schema = pa.schema((name, types[kind]) for name, kind in columns)
         rows = [dict(zip(schema.names, row)) for row in tables.get(table, ())]
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet")
     return str(folder)

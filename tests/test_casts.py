@@ -7,7 +7,9 @@ from pyspark.errors import SparkRuntimeException
 
 from tapewright.functions import casts
 from tapewright.functions.times import utc_day, utc_month
+from tapewright.operators.cells import Cells
 from tapewright.operators.conform import align_keys, conform, invalid_values
+from tapewright.operators.profiling import CANDIDATE_TYPES, castability
 from tapewright.runtime import metadata_table
 from tests import brute_force
 from tests.support import at, bag
@@ -50,6 +52,15 @@ def test_every_type_agrees_with_brute_force(spark, settings, ansi):
     assert bag(valid) == bag((row[0], *(v is not None for v in row[1:])) for row in expected)
 
 
+def test_the_castability_profile_agrees_with_brute_force(spark):
+    profile = castability(Cells(spark, {"t": texts(spark, *ODD_TEXTS)}))
+    expected = [
+        (name, sum(brute_force.typed(text, name) is not None for text in ODD_TEXTS), 1)
+        for name in CANDIDATE_TYPES
+    ]
+    assert bag(profile.select("type_name", "n_valid", "n_null")) == bag(expected)
+
+
 def test_decimals_are_cut_toward_zero(spark):
     rows = texts(spark, "1.239", "-1.239", "1.999e0", "9999999.999")
     cut = [(Decimal(text),) for text in ("1.23", "-1.23", "1.99", "9999999.99")]
@@ -69,14 +80,16 @@ def test_integer_keys_become_uuids(spark):
 
 
 def test_conform_selects_orders_and_types(spark):
-    rows = metadata_table(spark, [("x", " 7", "y", "z")], "a STRING, `b.c` STRING, d STRING, e STRING")
+    schema = "a STRING, `b.c` STRING, d STRING, e STRING"
+    rows = metadata_table(spark, [("x", " 7", "y", "z")], schema)
     conformed = conform(rows, {"b.c": "INT", "a": "STRING"}, keep=["e"])
     assert conformed.dtypes == [("b.c", "int"), ("a", "string"), ("e", "string")]
     assert bag(conformed) == bag([(7, "x", "z")])
 
 
 def test_strict_mode_names_the_invalid_value_and_lets_nulls_pass(spark):
-    assert bag(conform(texts(spark, "7", None), {"text": "INT"}, strict=True)) == bag([(7,), (None,)])
+    valid = conform(texts(spark, "7", None), {"text": "INT"}, strict=True)
+    assert bag(valid) == bag([(7,), (None,)])
     with pytest.raises(SparkRuntimeException, match=r"Invalid INT in text: \[12.0\]"):
         conform(texts(spark, "7", "12.0"), {"text": "INT"}, strict=True).collect()
 

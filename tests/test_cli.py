@@ -9,8 +9,8 @@ import pytest
 from tapewright.cli import main
 from tapewright.plans.targets import create_targets
 from tapewright.plans.warehouse import Warehouse
-from tapewright.schemas import RAW_TABLES
-from tests.support import bag, write_files
+from tapewright.schemas import BORROWERS, DELINQUENCY, DOCUMENTS, LOANS, PAYMENTS, RAW_TABLES
+from tests.support import at, bag, raw_tables, write_files
 
 
 @pytest.fixture
@@ -22,8 +22,20 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def tapewright(warehouse, tmp_path):
     """A function that runs a command on the warehouse and returns its exit status."""
-    place = ["--root", str(tmp_path), "--raw", warehouse.raw.name, "--cleansed", warehouse.cleansed.name]
-    return lambda *arguments: main([*place, *arguments])
+    names = ["--raw", warehouse.raw.name, "--cleansed", warehouse.cleansed.name]
+    return lambda *arguments: main(["--root", str(tmp_path), *names, *map(str, arguments)])
+
+
+@pytest.fixture
+def report_of(spark, tapewright, tmp_path):
+    """A function that runs a command, which must succeed, and returns its report."""
+
+    def run(*arguments):
+        folder = str(tmp_path / uuid.uuid4().hex)
+        assert tapewright("--report", folder, *arguments) == 0
+        return spark.read.parquet(folder)
+
+    return run
 
 
 def test_a_run_from_nothing_passes_until_a_rerun_repeats_rows(tapewright, warehouse, tmp_path):
@@ -43,17 +55,22 @@ def test_a_run_from_nothing_passes_until_a_rerun_repeats_rows(tapewright, wareho
     assert warehouse.cleansed["payments_cleansed"].count() == 2
 
 
-def test_posted_mappings_fill_a_target_that_the_catalog_defines(spark, tapewright, warehouse, tmp_path):
-    bucket = write_files(tmp_path / "bucket", {"fees.csv": "loan_id,Sum\n07,1.239\n", "z": "a,b\n1"})
-    assert tapewright("land-once", bucket, "--stop-at-bad-file", "--audit", f"a{uuid.uuid4().hex}") == 1
+def test_posted_mappings_fill_a_target(tapewright, report_of, warehouse, database, tmp_path):
+    files = {"fees.csv": "loan_id,Sum\n07,1.239\n", "z": "a,b\n1"}
+    bucket = write_files(tmp_path / "bucket", files)
+    assert tapewright("land-once", bucket, "--stop-at-bad-file", "--audit", database.name) == 1
     request = json.dumps({"mappings": [{"source": "Sum", "target": "fee"}]}, indent=2)
     assert tapewright("add-mappings", write_files(tmp_path / "requests", {"1.json": request})) == 0
 
     create_targets(warehouse.cleansed, {"loan_fees": {"loan_id": "INT", "fee": "DECIMAL(9,2)"}})
-    assert tapewright("--report", str(tmp_path / "lineage"), "build-targets") == 0
+    lineage = report_of("build-targets").select("target_column", "source_column")
     assert bag(warehouse.cleansed["loan_fees"]) == bag([(7, Decimal("1.23"))])
-    lineage = spark.read.parquet(str(tmp_path / "lineage")).select("target_column", "source_column")
     assert bag(lineage) == bag([("loan_id", "loan_id"), ("fee", "Sum")])
+    assert bag(report_of("coverage").select(lineage.columns)) == bag(lineage)
+
+    refused = report_of("onboard", bucket, "loan_fees", "--into", database.name)
+    assert bag(refused) == bag([("z", "ragged_record")])
+    assert bag(database["loan_fees"].drop("key_range")) == bag([(7, Decimal("1.23"), "fees.csv")])
 
 
 @pytest.mark.parametrize("command", ["describe", "columns", "mappings"])
@@ -63,3 +80,66 @@ def test_listings_show_what_is_stored(spark, tapewright, warehouse, capsys, comm
     warehouse.raw.append("field_mappings", spark.sql(renames))
     assert tapewright(command) == 0
     assert "some_name" in capsys.readouterr().out
+
+
+def test_raw_tables_are_profiled_and_quarantined(spark, report_of, warehouse, new_database):
+    tables = raw_tables(spark, payment_history=[{"loan_id": "7", "payment_amount": "$5"}])
+    for table in (PAYMENTS, DELINQUENCY):
+        warehouse.raw.append(table, tables[table])
+    integers = report_of("profile", "types").where("type_name = 'INT' AND n_valid > 0")
+    assert bag(integers.select("column_name")) == bag([("loan_id",)])
+    assert bag(report_of("join-keys").select("column_name", "n_shared")) == bag([("loan_id", 0)])
+
+    set_aside = ["--quarantined", new_database().name]
+    offences = report_of("quarantine", "--accepted", new_database().name, *set_aside)
+    assert bag(offences.select("raw_value")) == bag([("$5",)])
+    with pytest.raises(ValueError, match="raw inputs"):
+        report_of("quarantine", "--accepted", warehouse.raw.name, *set_aside)
+
+
+def test_a_report_can_turn_the_clock_back(spark, report_of, warehouse):
+    loans = [{"loan_id": "1"}, {"loan_id": "2", "ingestion_timestamp": at(2024)}]
+    warehouse.raw.append(LOANS, raw_tables(spark, loan_master_data=loans)[LOANS])
+    assert report_of("report", "summary").first().n_loans == 2
+    assert report_of("report", "summary", "--landed-before", "2024-01-01").first().n_loans == 1
+
+
+def test_only_replaced_versions_are_listed_as_unused(spark, report_of, database):
+    for _ in range(2):
+        database.replace("t", spark.range(1))
+    database.create_view("v", f"SELECT * FROM {database.identifier('t')}")
+    unused = report_of("unused-folders", database.name)
+    assert bag(unused) == bag([("t", f"{database.location}/t/v000001")])
+
+
+def test_streamed_files_teach_the_suggestions(tapewright, report_of, tmp_path):
+    files = {
+        "payment_history.csv": "loan_id,payment_date,payment_amount\n7,2024-01-05,1.50\n",
+        "new.csv": "When\n2024-02-06\n",
+    }
+    bucket = write_files(tmp_path / "bucket", files)
+    assert tapewright("stream-files", bucket, PAYMENTS, "--checkpoint", tmp_path / "saved") == 0
+    suggested = report_of("suggest-mappings", bucket, "--prefix", "new").first()
+    assert (suggested.column_name, suggested.suggested_column) == ("When", "payment_date")
+
+
+@pytest.mark.parametrize(
+    ("command", "feed", "result"),
+    [
+        ("stream-payments", PAYMENTS, "accepted_payments"),
+        ("stream-monitor", PAYMENTS, "daily_payment_loads"),
+        ("stream-delinquency", DELINQUENCY, "latest_delinquency"),
+        ("stream-documents", DOCUMENTS, "distinct_documents"),
+    ],
+)
+def test_each_stream_stores_its_result(
+    spark, tapewright, warehouse, database, tmp_path, command, feed, result
+):
+    row = {"loan_id": "7", "delinquency_status": "30", "last_reported_date": "2024-01-31"}
+    tables = raw_tables(spark, **dict.fromkeys(RAW_TABLES, [row]))
+    for table in (LOANS, BORROWERS):
+        warehouse.raw.append(table, tables[table])
+    tables[feed].write.parquet(str(tmp_path / "feed"))
+    options = ["--checkpoint", tmp_path / "saved", "--into", database.name]
+    assert tapewright(command, tmp_path / "feed", *options) == 0
+    assert database[result].count() == 1

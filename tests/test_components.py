@@ -15,7 +15,11 @@ SHAPES = {
     "no links": [(1, None), (1, None), (2, 5), (None, 5)],
     "rising chain": [(member, link) for member in range(130) for link in (member, member + 1)],
     "shuffled chain": [(member, n + step) for n, member in enumerate(_shuffled) for step in (0, 1)],
-    "hot link and hot member": [(n, -1) for n in range(500)] + [(499, n) for n in range(500)] + [(-7, 3)],
+    "hot link and hot member": [
+        *((member, -1) for member in range(500)),
+        *((499, link) for link in range(500)),
+        (-7, 3),
+    ],
     "random": [(_chance.randrange(400), _chance.randrange(400)) for _ in range(450)],
 }
 

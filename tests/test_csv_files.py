@@ -31,14 +31,15 @@ def random_file(chance):
     """A file that is usually sound, with every awkward thing that fields and line ends may hold."""
 
     def field():
-        text = "".join(chance.choices(["a", "é", " ", "\\", '"', ",", "\n", "\r"], k=chance.randint(0, 4)))
-        needs_quotes = text.startswith('"') or {",", "\n"} & set(text)
-        return '"' + text.replace('"', '""') + '"' if needs_quotes or chance.random() < 0.2 else text
+        text = "".join(chance.choices('aé \\",\n\r', k=chance.randint(0, 4)))
+        if text.startswith('"') or {",", "\n"} & set(text) or chance.random() < 0.2:
+            return '"' + text.replace('"', '""') + '"'
+        return text
 
     width = chance.randint(1, 3)
     lines = [",".join(f"h{place}" for place in range(width))]
     lines += [",".join(field() for _ in range(width)) for _ in range(chance.randint(0, 12))]
-    text = chance.choice(["", "", "﻿", "\n\r\n" * 4])
+    text = chance.choice(["", "", "\ufeff", "\n\r\n" * 4])
     text += "".join(line + chance.choice(["\n", "\n", "\r\n", "\n\n"]) for line in lines)
     cut = chance.randrange(len(text))
     damaged = [text[: cut + 1], text[:cut] + chance.choice('",\n') + text[cut:]]
@@ -46,7 +47,8 @@ def random_file(chance):
 
 
 def test_every_name_counts_at_every_depth(spark, tmp_path):
-    folder = write_files(tmp_path / "a b%20", {**dict.fromkeys(AWKWARD_KEYS, "é\n1"), "empty.csv": ""})
+    files = {**dict.fromkeys(AWKWARD_KEYS, "é\n1"), "empty.csv": ""}
+    folder = write_files(tmp_path / "a b%20", files)
     delivery = CsvFiles(Bucket(spark, folder))
     listed = delivery.files.select("object_key", "n_bytes", "table_name")
     assert bag(listed) == bag((key, 4, table) for key, table in AWKWARD_KEYS.items())
@@ -61,7 +63,7 @@ def test_a_prefix_narrows_the_listing(spark, tmp_path):
 
 
 def test_an_archive_is_restored_byte_for_byte(spark, tmp_path):
-    objects = [(key, "﻿a\r\né") for key in AWKWARD_KEYS]
+    objects = [(key, "\ufeffa\r\né") for key in AWKWARD_KEYS]
     schema = "object_key STRING, csv_text STRING"
     bucket = Bucket(spark, str(tmp_path / "bucket"))
     bucket.restore(metadata_table(spark, objects, schema))
@@ -74,7 +76,7 @@ def test_an_archive_is_restored_byte_for_byte(spark, tmp_path):
 def test_random_files_read_as_by_brute_force_however_they_are_cut(spark, tmp_path, chunk_bytes):
     chance = random.Random(chunk_bytes)
     files = {f"t.{number}.csv": random_file(chance) for number in range(300)}
-    sound = {key: found for key, text in files.items() if (found := brute_force.sound_records(text))}
+    sound = {key: rows for key, text in files.items() if (rows := brute_force.sound_records(text))}
     assert 100 < len(sound) < len(files)
 
     delivery = open_files(spark, tmp_path, files, chunk_bytes)
@@ -86,7 +88,7 @@ def test_random_files_read_as_by_brute_force_however_they_are_cut(spark, tmp_pat
 
 def test_each_defect_is_named(spark, tmp_path):
     files = {
-        "no_header": "﻿\n\r\n",
+        "no_header": "\ufeff\n\r\n",
         "broken_quotes.open": 'a,b\n1,"2\n',
         "broken_quotes.stray": 'a,b\n"1"x,2\n',
         "empty_name": "a,,b\n1,2,3\n",
@@ -96,14 +98,15 @@ def test_each_defect_is_named(spark, tmp_path):
         "ragged_record.long": "a,b\n1,2,3\n",
         "not_utf8": b"a\n\xe9\n",
     }
-    judged = open_files(spark, tmp_path, files).inspected.select("object_key", "defect", "n_records")
+    inspected = open_files(spark, tmp_path, files).inspected
+    judged = inspected.select("object_key", "defect", "n_records")
     assert bag(judged) == bag((key, key.partition(".")[0], None) for key in files)
 
 
 @pytest.mark.parametrize("chunk_bytes", [4, CHUNK_BYTES])
 def test_headers_are_read_whatever_follows_them(spark, tmp_path, chunk_bytes):
     cases = {
-        "repeats": ("﻿a,a,, B\r\n1", ["a", "a", "", " B"]),
+        "repeats": ("\ufeffa,a,, B\r\n1", ["a", "a", "", " B"]),
         "quoted": ('\n\n\n\n\n"x,y","line\nfeed","q""q"', ["x,y", "line\nfeed", 'q"q']),
         "broken_later": ('a,b\n"never closes', ["a", "b"]),
         "never_closes": ('a,"b\n1,2\n', None),
@@ -115,7 +118,12 @@ def test_headers_are_read_whatever_follows_them(spark, tmp_path, chunk_bytes):
 
 
 def test_a_scan_matches_by_name_and_reports_the_rest(spark, tmp_path):
-    files = {"one": 'a,b\n007,""\n', "two": "b,a\n\\, x\n", "wider": "a,b,c\n1,2,3", "cut": "a,b\n1"}
+    files = {
+        "one": 'a,b\n007,""\n',
+        "two": "b,a\n\\, x\n",
+        "wider": "a,b,c\n1,2,3",
+        "cut": "a,b\n1",
+    }
     delivery = open_files(spark, tmp_path, files)
     assert bag(delivery.scan(["a", "b"])) == bag([("one", "007", ""), ("two", " x", "\\")])
     refused = [("wider", "other_columns"), ("cut", "ragged_record")]

@@ -88,7 +88,8 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, snapshot):
     expected = [(m, pct, len(months[m])) for m in months for pct in profiling.AMOUNT_PERCENTS]
     assert bag(row[:3] for row in rows) == bag(expected)
     for month, pct, n, estimate in rows:
-        places = [place for place, amount in enumerate(sorted(months[month]), 1) if amount == estimate]
+        ranked = enumerate(sorted(months[month]), 1)
+        places = [place for place, amount in ranked if amount == estimate]
         assert any(abs(place - n * pct / 100) <= 0.005 * n + 1 for place in places)
 
 
@@ -108,7 +109,8 @@ def test_risk_ranks_held_out_loans_and_never_learns_from_them(spark):
     tables = Snapshot(spark, data_dir("sf0.01")).raw_tables()
     scores = score_loans(RawRows(tables))
     rows = scores.loans.collect()
-    bad, good = ([r.risk for r in rows if r.held_out and r.label is label] for label in (True, False))
+    bad = [row.risk for row in rows if row.held_out and row.label is True]
+    good = [row.risk for row in rows if row.held_out and row.label is False]
     area = sum((b > g) + (b == g) / 2 for b in bad for g in good) / (len(bad) * len(good))
     assert area >= 0.65
     assert scores.held_out_auc == pytest.approx(area, abs=0.01)
@@ -131,6 +133,7 @@ def test_values_never_seen_still_get_a_label_with_little_confidence(spark):
     known = metadata_table(spark, [("12", "a@example.com"), ("34", None)], "n STRING, mail STRING")
     values = [(1, "56"), (1, "78"), (2, "b@example.org"), (3, "?" * 900)]
     values = metadata_table(spark, values, "id INT, value STRING")
-    found = ColumnClassifier.train(spark, {"t": known}).suggest(values, ["id"]).orderBy("id").collect()
+    classifier = ColumnClassifier.train(spark, {"t": known})
+    found = classifier.suggest(values, ["id"]).orderBy("id").collect()
     assert [row.suggested_column for row in found] == ["n", "mail", "mail"]
     assert found[0].confidence > 0.9 and found[2].confidence == 0.5

@@ -41,6 +41,13 @@ def test_an_empty_table_admits_everything_unless_keys_must_be_known(spark, datab
     assert database["t"].count() == (0 if rule is LoadRule.KNOWN_KEYS_ONLY else 2)
 
 
+@pytest.mark.parametrize("rule", [LoadRule.REPLACE_BY_KEY, LoadRule.KNOWN_KEYS_ONLY])
+def test_stored_rows_without_a_key_outlast_a_replacement(spark, database, rule):
+    database.replace("t", keyed(spark, "1a 2b 2b _x"))
+    load_incrementally(database, "t", keyed(spark, "1p _y"), "id", rule)
+    assert bag(database["t"]) == bag(keyed(spark, "1p 2b 2b _x"))
+
+
 def test_a_backfill_restarts_at_the_batch_that_failed(spark, database, new_database):
     table, audit = KeyedTable(database, "t", "id", keys_per_range=2), new_database()
     batches = {1: keyed(spark, "1a 2a 3a"), 2: keyed(spark, "1b 3b 3b"), 3: keyed(spark, "1c")}

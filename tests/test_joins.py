@@ -4,7 +4,7 @@ import pytest
 
 from tapewright.operators import joins
 from tapewright.operators.joins import COPIES, repeat_rows
-from tapewright.runtime import metadata_table
+from tapewright.runtime import metadata_table, task_count
 from tests.support import bag
 
 # Sizes at which a few thousand rows behave as a large table does on a cluster.
@@ -22,17 +22,18 @@ def tables(spark):
     """Four tables whose keys repeat, are null, and miss each other."""
     chance = random.Random(2)
     keys = [None, *range(8)]
-    return [
-        metadata_table(
-            spark, [(chance.choice(keys), chance.randrange(3)) for _ in range(12)], f"k INT, v{n} INT"
-        )
-        for n in range(4)
-    ]
+
+    def table(number):
+        rows = [(chance.choice(keys), chance.randrange(3)) for _ in range(12)]
+        return metadata_table(spark, rows, f"k INT, v{number} INT")
+
+    return [table(number) for number in range(4)]
 
 
 def with_hot_key(spark, column):
     """60,000 rows, a third of them under key 0."""
-    return spark.range(0, 60_000, 1, 16).selectExpr("int(IF(id % 3 = 0, 0, id)) AS k", f"id AS {column}")
+    numbers = spark.range(0, 60_000, 1, 16)
+    return numbers.selectExpr("int(IF(id % 3 = 0, 0, id)) AS k", f"id AS {column}")
 
 
 def largest_task_share(rows):
@@ -62,7 +63,8 @@ def test_a_chain_join_carries_a_miss_forward(tables):
 def test_left_joins_bring_every_combination_of_matches(tables):
     first, second, third, _ = tables
     counted = joins.left_join(joins.left_join(first, second, "k"), third, "k")
-    assert bag(repeat_rows(counted)) == bag(first.join(second, "k", "left").join(third, "k", "left"))
+    plain = first.join(second, "k", "left").join(third, "k", "left")
+    assert bag(repeat_rows(counted)) == bag(plain)
 
 
 def test_null_keys_match_nothing_and_hide_nothing(spark):
@@ -96,6 +98,22 @@ def test_a_left_join_spreads_a_key_that_is_hot_on_its_right(spark, settings):
     assert largest_task_share(joins.left_join(keys, with_hot_key(spark, "v"), "k")) < 0.15
 
 
+def test_salting_neither_loses_nor_invents_rows(spark, settings):
+    """There are more large keys than tasks, and each has fewer distinct matches than shards."""
+    settings({"spark.sql.shuffle.partitions": "1"})
+    n_keys = task_count(spark) + 2
+    other = spark.range(4000 * n_keys).selectExpr("nullif(int(id DIV 4000), 0) AS k", "id % 2 AS v")
+    rows = metadata_table(spark, zip([None, 1, *range(n_keys + 1)]), "k INT")
+    plain = rows.join(other, "k", "left").groupBy("k", "v").count()
+    assert bag(joins.left_join(rows, other, "k").groupBy("k", "v").sum(COPIES)) == bag(plain)
+
+
+def test_a_left_join_spreads_a_key_that_is_hot_on_its_left(spark, settings):
+    settings(SMALL_CLUSTER)
+    other = spark.range(60_000).selectExpr("int(id) AS k", "id AS w")
+    assert largest_task_share(joins.left_join(with_hot_key(spark, "v"), other, "k")) < 0.15
+
+
 def test_the_copies_of_a_single_row_are_made_by_many_tasks(spark):
     counted = metadata_table(spark, [("a", 1_000_003), ("b", 1)], f"v STRING, {COPIES} BIGINT")
     rows = repeat_rows(counted)

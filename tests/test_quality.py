@@ -10,7 +10,8 @@ def test_each_row_is_either_accepted_typed_or_quarantined_raw(spark, new_databas
     accepted, quarantined = new_database(), new_database()
     raw = {BORROWERS: raw_tables(spark, borrowers_data=people)[BORROWERS]}
     quality.quarantine(raw, accepted, quarantined)
-    assert bag(accepted[BORROWERS].select("loan_id", "co_borrower_id")) == bag([(7, None), (None, None)])
+    typed = accepted[BORROWERS].select("loan_id", "co_borrower_id")
+    assert bag(typed) == bag([(7, None), (None, None)])
     set_aside = quarantined[BORROWERS].select("loan_id", "offences")
     assert bag(set_aside) == bag([(" x", [("loan_id", " x"), ("dob", "")])])
 
@@ -20,16 +21,21 @@ def test_rows_that_fail_a_not_null_test_are_kept(spark, database):
     payments = [complete, {**complete, "loan_id": None, "payment_amount": ""}]
     raw = {PAYMENTS: raw_tables(spark, payment_history=payments)[PAYMENTS]}
     counts = quality.check_not_null(raw, database).drop("table_name", "n_rows")
-    expected = [("loan_id", 1, 1, False), ("payment_date", 0, 0, True), ("payment_amount", 1, 0, False)]
+    expected = [
+        ("loan_id", 1, 1, False),
+        ("payment_date", 0, 0, True),
+        ("payment_amount", 1, 0, False),
+    ]
     assert bag(counts) == bag(expected)
     failing = [(None, "2024-01-05", "", at(2023), ["loan_id", "payment_amount"])]
     assert bag(database[PAYMENTS]) == bag(failing)
 
 
 def test_one_invalid_value_refuses_its_whole_load_and_is_named(spark, database):
-    bad_load = {"ingestion_timestamp": at(2024)}
-    payments = [{"loan_id": "1"}] * 2 + [{"loan_id": "2", **bad_load}, {"payment_date": "?", **bad_load}]
-    loads = quality.gate_loads(raw_tables(spark, payment_history=payments)[PAYMENTS], PAYMENTS, database)
+    bad_load = [{"loan_id": "2"}, {"payment_date": "?"}]
+    rows = [{"loan_id": "1"}] * 2 + [{**row, "ingestion_timestamp": at(2024)} for row in bad_load]
+    payments = raw_tables(spark, payment_history=rows)[PAYMENTS]
+    loads = quality.gate_loads(payments, PAYMENTS, database)
     verdicts = [(at(2023), 2, 0, True, None, None), (at(2024), 2, 1, False, "payment_date", "?")]
     assert bag(loads) == bag(verdicts)
     assert bag(database[PAYMENTS]) == bag([(1, None, None, at(2023))] * 2)

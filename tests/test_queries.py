@@ -39,8 +39,12 @@ def results(request, spark, snapshot):
     """The selected queries' results to come. They run side by side, as each leaves cores idle."""
     selected = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def run(name):
+        return QUERIES[name](spark, snapshot).toArrow()
+
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda q: q(spark, snapshot).toArrow(), QUERIES[name]) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -77,5 +77,6 @@ def test_chains_end_where_a_walk_by_hand_ends(spark):
             return "conflict", None, None
         return walk(*targets[name], (*visited, name))
 
-    found = registry.follow_chains(registry_of(spark, *pairs, *pairs[:5], ("long70", ""), (None, "x")))
+    repeated_or_incomplete = [*pairs[:5], ("long70", ""), (None, "x")]
+    found = registry.follow_chains(registry_of(spark, *pairs, *repeated_or_incomplete))
     assert bag(found) == bag((source, *walk(source)) for source in targets)

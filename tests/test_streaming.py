@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from tapewright.operators.keyed_table import KeyedTable
 from tapewright.plans.raw_rows import RawRows
-from tapewright.schemas import DELINQUENCY, DOCUMENTS, PAYMENTS
+from tapewright.schemas import DELINQUENCY, DOCUMENTS, LOAD_TIME, PAYMENTS, RAW_TABLES
 from tapewright.sources.bucket import Bucket
 from tapewright.streaming import delinquency, documents, feeds, files, payments
 from tests.support import at, bag, raw_tables, write_files
@@ -30,8 +30,8 @@ def checkpoint(tmp_path):
 
 
 @pytest.fixture
-def run_with_replay(monkeypatch):
-    """A function that runs a job twice: first it dies after its writes, before progress is saved."""
+def replayed(monkeypatch):
+    """A function that runs a job twice: first it dies between its writes and saving progress."""
 
     def dying_drain(stream, checkpoint, write_batch, **options):
         def write_and_die(batch, batch_id):
@@ -41,15 +41,16 @@ def run_with_replay(monkeypatch):
         feeds.drain(stream, checkpoint, write_and_die, **options)
 
     def run(module, job):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+        with monkeypatch.context() as patch:
             patch.setattr(module, "drain", dying_drain)
-            job()
+            with pytest.raises(StreamingQueryException, match="Interrupted"):
+                job()
         job()
 
     return run
 
 
-def test_each_file_lands_once_however_old_it_is(spark, tmp_path, database, checkpoint, run_with_replay):
+def test_each_file_lands_once_however_old_it_is(spark, tmp_path, database, checkpoint, replayed):
     def trigger(new_files):
         bucket = Bucket(spark, write_files(tmp_path / "the bucket", new_files))
         for key in new_files:
@@ -60,18 +61,18 @@ def test_each_file_lands_once_however_old_it_is(spark, tmp_path, database, check
     assert database[PAYMENTS].isEmpty()
     text = "payment_amount,payment_date,loan_id\n1,,7\n"
     trigger({"Payment History.%41 [1].csv": text, "other.csv": text, "payment_history.x": "a\n1\n"})
-    run_with_replay(files, lambda: trigger({"payment/history.old": text}))
+    replayed(files, lambda: trigger({"payment/history.old": text}))
     trigger({})
     landed = [(key, "7", "", "1") for key in ("Payment History.%41 [1].csv", "payment/history.old")]
     assert bag(database[PAYMENTS].drop("ingestion_timestamp", "batch_id")) == bag(landed)
 
 
-def test_a_replayed_batch_doubles_no_payment(spark, arrive, database, checkpoint, run_with_replay):
+def test_a_replayed_batch_doubles_no_payment(spark, arrive, database, checkpoint, replayed):
     loans = [{"loan_id": "1"}, {"loan_id": "1"}, {"loan_id": "2"}]
     raw = RawRows(raw_tables(spark, loan_master_data=loans, borrowers_data=loans[:2]))
     payments.cleanse_payments(arrive(PAYMENTS, {"loan_id": "01"}), raw, database, checkpoint)
     feed = arrive(PAYMENTS, *({"loan_id": key} for key in "123x"))
-    run_with_replay(payments, lambda: payments.cleanse_payments(feed, raw, database, checkpoint))
+    replayed(payments, lambda: payments.cleanse_payments(feed, raw, database, checkpoint))
 
     assert bag(database[payments.ACCEPTED_PAYMENTS].select("loan_id")) == bag([(1,), (1,)])
     rejected = database[payments.REJECTED_PAYMENTS].select("loan_id", "reason")
@@ -80,31 +81,34 @@ def test_a_replayed_batch_doubles_no_payment(spark, arrive, database, checkpoint
         payments.cleanse_payments(feed, raw, database, f"{checkpoint}-of-another-stream")
 
 
-def test_daily_figures_are_current_after_each_batch(arrive, database, checkpoint, run_with_replay):
+def test_daily_figures_are_current_after_each_batch(arrive, database, checkpoint, replayed):
     feed = arrive(PAYMENTS, {"payment_date": "2022-12-02", "payment_amount": "2"})
     payments.monitor_loads(feed, database, checkpoint)
     assert bag(database[payments.DAILY_PAYMENT_LOADS]) == bag([(date(2023, 1, 1), 1, 0, 0, 2)])
     feed = arrive(PAYMENTS, {"loan_id": "", "payment_date": "2022-12-01", "payment_amount": "3"})
-    run_with_replay(payments, lambda: payments.monitor_loads(feed, database, checkpoint))
+    replayed(payments, lambda: payments.monitor_loads(feed, database, checkpoint))
     assert bag(database[payments.DAILY_PAYMENT_LOADS]) == bag([(date(2023, 1, 1), 2, 1, 1, 5)])
 
 
-def test_corrections_replace_a_status_and_late_reports_do_not(arrive, database, checkpoint, run_with_replay):
+def test_corrections_count_and_late_reports_do_not(arrive, database, checkpoint, replayed):
     def report(loan, status, day, year):
         values = loan, status, f"2023-01-{day}", at(year)
-        return dict(zip(["loan_id", "delinquency_status", "last_reported_date", "ingestion_timestamp"], values))
+        return dict(zip([*RAW_TABLES[DELINQUENCY], LOAD_TIME], values))
 
     table = KeyedTable(database, "latest", "loan_id", keys_per_range=2)
     feed = arrive(DELINQUENCY, *(report(loan, "60", 20, 2023) for loan in "125"))
     delinquency.upsert_statuses(feed, table, checkpoint)
-    feed = arrive(DELINQUENCY, report("1", "90", 10, 2024), report("2", "0", 20, 2024), report("5", "", 30, 2024))
-    run_with_replay(delinquency, lambda: delinquency.upsert_statuses(feed, table, checkpoint))
-    assert bag(table.read().select("loan_id", "delinquency_status")) == bag([(1, 60), (2, 0), (5, 60)])
+    late, correction = report("1", "90", 10, 2024), report("2", "0", 20, 2024)
+    feed = arrive(DELINQUENCY, late, correction, report("5", "", 30, 2024))
+    replayed(delinquency, lambda: delinquency.upsert_statuses(feed, table, checkpoint))
+    statuses = table.read().select("loan_id", "delinquency_status")
+    assert bag(statuses) == bag([(1, 60), (2, 0), (5, 60)])
 
 
-def test_seen_documents_are_remembered_across_restarts(arrive, database, checkpoint, run_with_replay):
+def test_seen_documents_are_remembered_across_restarts(arrive, database, checkpoint, replayed):
     first = {"loan_id": "7", "document_type": "deed"}
     documents.land_distinct_documents(arrive(DOCUMENTS, first, first), database, checkpoint)
     feed = arrive(DOCUMENTS, {**first, "loan_id": "007"}, {**first, "document_link": ""}, {})
-    run_with_replay(documents, lambda: documents.land_distinct_documents(feed, database, checkpoint))
-    assert bag(database[documents.DISTINCT_DOCUMENTS]) == bag([(7, "deed", None, 0), (7, "deed", "", 1)])
+    replayed(documents, lambda: documents.land_distinct_documents(feed, database, checkpoint))
+    expected = [(7, "deed", None, 0), (7, "deed", "", 1)]
+    assert bag(database[documents.DISTINCT_DOCUMENTS]) == bag(expected)

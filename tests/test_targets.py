@@ -5,13 +5,14 @@ import pytest
 from tapewright.functions.names import given_name
 from tapewright.operators.incremental import LoadRule
 from tapewright.operators.joins import repeat_rows
+from tapewright.operators.keyed_table import KeyedTable
 from tapewright.plans import inference, models, targets
 from tapewright.plans.onboarding import onboard
 from tapewright.plans.raw_rows import RawRows
 from tapewright.plans.renaming import MappedTables, MappingError
 from tapewright.queries import mapping
 from tapewright.runtime import metadata_table
-from tapewright.schemas import BORROWERS, CO_BORROWERS, RAW_TABLES
+from tapewright.schemas import BORROWERS, CO_BORROWERS, LOAD_TIME, RAW_TABLES
 from tapewright.sources.snapshot import Snapshot
 from tests import brute_force
 from tests.odd_snapshot import odd_tables, write_snapshot
@@ -20,14 +21,15 @@ from tests.support import at, bag, data_dir, deliver, registry_of
 
 def text_table(spark, columns, rows):
     """A raw table from rows of values and, last, the year of their load."""
-    schema = "".join(f"{column} STRING, " for column in columns.split()) + "ingestion_timestamp TIMESTAMP"
+    schema = "".join(f"{column} STRING, " for column in columns.split()) + f"{LOAD_TIME} TIMESTAMP"
     return metadata_table(spark, [(*map(str, row[:-1]), at(row[-1])) for row in rows], schema)
 
 
 def target_by_hand(tables, suppliers, schema):
     """A target's source table for each column, and its rows from nested loops."""
     base = min(suppliers, key=lambda table: (-len(suppliers[table].keys() & schema), table))
-    origins = [next((t for t in [base, *sorted(suppliers)] if c in suppliers[t]), None) for c in schema]
+    in_turn = [base, *sorted(suppliers)]
+    origins = [next((t for t in in_turn if c in suppliers[t]), None) for c in schema]
     joined = sorted(set(origins) - {base, None})
     records = {t: [dict(zip(RAW_TABLES[t], row)) for row in tables[t]] for t in RAW_TABLES}
 
@@ -36,7 +38,7 @@ def target_by_hand(tables, suppliers, schema):
 
     rows = []
     for record in records[base]:
-        matches = [[other for other in records[t] if loan(other) == loan(record)] or [{}] for t in joined]
+        matches = [[row for row in records[t] if loan(row) == loan(record)] or [{}] for t in joined]
         for combination in product(*matches) if loan(record) is not None else ():
             chosen = {base: record, **dict(zip(joined, combination))}
             texts = [t and chosen[t].get(suppliers[t][c]) for c, t in zip(schema, origins)]
@@ -69,11 +71,12 @@ def test_a_recipe_with_a_pinned_column_rebuilds_the_borrowers_model(spark):
     recipe = targets.recipe_for(
         MappedTables(snapshot.raw_tables(), registry_of(spark)),
         RAW_TABLES[BORROWERS],
-        pinned={relationship: CO_BORROWERS},
+        pinned={relationship: targets.Source(CO_BORROWERS, relationship)},
         join_keys={CO_BORROWERS: targets.Key("co_borrower_id", "UUID")},
     )
     model = repeat_rows(models.borrowers(models.ModelInputs(RawRows(snapshot))))
-    assert bag(recipe.rows(snapshot).fillna({relationship: ""})) == bag(model.dropna(subset="loan_id"))
+    rebuilt = recipe.rows(snapshot).fillna({relationship: ""})
+    assert bag(rebuilt) == bag(model.dropna(subset="loan_id"))
 
 
 def test_nothing_is_built_without_definitions(spark):
@@ -102,24 +105,24 @@ def test_strict_renaming_fails_on_what_is_otherwise_reported(spark, pairs, probl
 def test_a_later_tape_replaces_only_the_loans_on_it(spark, tmp_path, database):
     renames = registry_of(spark, ("No", "loan_id"), ("Kind", "product"))
     schema = {"loan_id": "INT", "product": "STRING"}
-    onboard(deliver(spark, tmp_path / "1", {"a": "No,Kind\n1,x\n2,x\n"}), renames, schema, database, "t")
+    table = KeyedTable(database, "t", "loan_id")
+    onboard(deliver(spark, tmp_path / "1", {"a": "No,Kind\n1,x\n2,x\n"}), renames, schema, table)
     later = deliver(spark, tmp_path / "2", {"b": "Fax,No\n5,02\n5,2\n", "cut": "No,Kind\n1"})
-    report = onboard(later, renames, schema, database, "t")
-    assert bag(database["t"]) == bag([(1, "x", "a"), (2, None, "b"), (2, None, "b")])
+    report = onboard(later, renames, schema, table)
+    assert bag(table.read()) == bag([(1, "x", "a"), (2, None, "b"), (2, None, "b")])
     assert report.unmapped_headers == ["Fax"]
     assert bag(report.refused) == bag([("cut", "ragged_record")])
 
 
 def test_joins_are_inferred_over_two_hops_and_past_false_friends(spark, database):
+    charges = [(f"0{n % 40}", n, "2024-01-05", "open", 2023 + n // 60) for n in range(90)]
+    accounts = [(n, f"B{n % 5}", "open", 2023) for n in range(40)] + [(3, "B0", "open", 2024)]
+    branches = [(f"B{n}", f"T{n}", "open", 2023) for n in range(5)]
     raw = {
-        "fees": text_table(
-            spark, "acct fee charged_on state", [(f"0{n % 40}", n, "2024-01-05", "open", 2023 + n // 60) for n in range(90)]
-        ),
+        "fees": text_table(spark, "acct fee charged_on state", charges),
         "more_fees": text_table(spark, "number fee charged_on", [(3, 1000, "2025-01-05", 2025)]),
-        "accounts": text_table(
-            spark, "acct branch state", [(n, f"B{n % 5}", "open", 2023) for n in range(40)] + [(3, "B0", "open", 2024)]
-        ),
-        "branches": text_table(spark, "branch town state", [(f"B{n}", f"T{n}", "open", 2023) for n in range(5)]),
+        "accounts": text_table(spark, "acct branch state", accounts),
+        "branches": text_table(spark, "branch town state", branches),
         "strangers": text_table(spark, "acct town", [(n, "wrong", 2023) for n in range(39, 99)]),
     }
     schema = {"acct": "INT", "fee": "INT", "charged_on": "DATE", "town": "STRING", "gap": "DATE"}
@@ -148,7 +151,8 @@ def test_joins_are_inferred_over_two_hops_and_past_false_friends(spark, database
     ],
 )
 def test_the_load_rule_follows_how_keys_have_arrived(spark, arrivals, rule):
-    recipe = targets.Recipe({"id": "INT"}, "t", targets.Key("id", "INT"), {"id": targets.Source("t", "id")})
+    sources = {"id": targets.Source("t", "id")}
+    recipe = targets.Recipe({"id": "INT"}, "t", targets.Key("id", "INT"), sources)
     assert inference.infer_load_rule({"t": text_table(spark, "id", arrivals)}, [recipe]) is rule
 
 

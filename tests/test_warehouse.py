@@ -61,11 +61,13 @@ def test_empty_models_are_summarized_and_pass_their_tests(spark, warehouse_of):
     warehouse = warehouse_of()
     warehouse.build(strict=True)
     assert warehouse.test().passed
-    assert bag(model_summary(spark, warehouse.cleansed)) == bag((m, 0, 0, 0, 0, None) for m in MODELS)
+    summary = model_summary(spark, warehouse.cleansed)
+    assert bag(summary) == bag((model, 0, 0, 0, 0, None) for model in MODELS)
 
 
 def test_a_null_fails_only_the_not_null_test_of_the_table_that_holds_it(spark, database):
-    database.replace("first", spark.sql("SELECT 1 AS id UNION ALL SELECT NULL UNION ALL SELECT NULL"))
+    ids = spark.sql("SELECT 1 AS id UNION ALL SELECT NULL UNION ALL SELECT NULL")
+    database.replace("first", ids)
     database.create_view("second", f"SELECT * FROM {database.identifier('first')} WHERE id = 1")
     tests = [DataTest(table, "id", kind) for table in database for kind in (UNIQUE, NOT_NULL)]
     report = run_tests(spark, database, tests)
