@@ -106,14 +106,14 @@ def land_once(warehouse: Warehouse, options: Namespace) -> Outcome:
 
 def build(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Rebuild cleansed models in full."""
-    warehouse.build(options.model or MODELS, keep_grain=options.keep_grain, strict=options.strict)
+    warehouse.build(options.model, keep_grain=options.keep_grain, strict=options.strict)
     return Outcome()
 
 
 def update(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Load cleansed models by their incremental rules."""
     warehouse.update(
-        options.model or MODELS,
+        options.model,
         full_refresh=options.full_refresh,
         keep_grain=options.keep_grain,
         strict=options.strict,
@@ -264,9 +264,7 @@ def _delivery(warehouse: Warehouse, options: Namespace) -> CsvFiles:
 
 
 def _named(warehouse: Warehouse, options: Namespace) -> Database:
-    if options.database in (None, warehouse.raw.name):
-        return warehouse.raw
-    return warehouse.database(options.database)
+    return warehouse.existing_database(options.database or options.raw)
 
 
 def _feeds(warehouse: Warehouse) -> dict[str, DataFrame]:

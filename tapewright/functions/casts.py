@@ -11,14 +11,15 @@ import re
 
 from tapewright.functions.names import sql_string
 
-_BLANKS = r"[ \t\r\n]*+"
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_BLANKS = r"[ \t\r\n]*"
+_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
-# What valid text looks like for each type. A date may be followed by a time, which is ignored.
+# What valid text looks like for each type, as Java patterns, in which digits are ASCII. A date may
+# be followed by a time, which is ignored.
 _SHAPES = {
-    "INT": r"[+-]?[0-9]++",
+    "INT": r"[+-]?\d+",
     "DOUBLE": rf"{_NUMBER}|(?i:nan|[+-]?inf(?:inity)?)",
-    "DATE": r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?s:[ T].*+)?",
+    "DATE": r"(?!0000)\d{4}-\d\d?-\d\d?(?s:[ T].*)?",
     "UUID": r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
 }
 _DECIMAL = re.compile(r"DECIMAL\((\d+),(\d+)\)")
@@ -68,7 +69,7 @@ def is_valid(text: str, type_name: str) -> str:
         return f"isnotnull({text})"
     if decimal := _DECIMAL.fullmatch(name):
         n_whole = int(decimal[1]) - int(decimal[2])
-        is_small = rf"{text} RLIKE r'^-?(?=[0-9])[0-9]{{0,{n_whole}}}+(?:\.[0-9]*+)?\z'"
+        is_small = rf"{text} RLIKE r'^-?(?=\d)\d{{0,{n_whole}}}(?:\.\d*)?\z'"
         check = f"{is_small} OR isnotnull({typed(text, name)})"
     elif name == "DOUBLE":
         check = _has_shape(text, _SHAPES[name])
@@ -106,12 +107,12 @@ def _cut_decimal(text: str, precision: int, scale: int) -> str:
     length and exponent. One digit more than the type holds is enough for the cast to refuse it.
     """
     target = f"DECIMAL({precision},{scale})"
-    fits = rf"{text} RLIKE r'^-?[0-9]++(?:\.[0-9]{{0,{scale}}})?\z'"
+    fits = rf"{text} RLIKE r'^-?\d+(?:\.\d{{0,{scale}}})?\z'"
 
-    sign = f"IF({text} RLIKE r'^{_BLANKS}-', '-0', '0')"
-    digits = f"regexp_replace({text}, r'^[^1-9eE]++|[eE][+-]?[0-9]++|[^0-9]', '')"
-    n_decimals = rf"length(regexp_extract({text}, r'\.([0-9]*+)'))"
-    exponent = f"CAST(regexp_extract({text}, r'[eE]([+-]?[0-9]++)') || '.0' AS DOUBLE)"
+    sign = f"IF(startswith({trimmed(text)}, '-'), '-0', '0')"
+    digits = rf"regexp_replace({text}, r'^[^1-9eE]+|[eE][+-]?\d+|\D', '')"
+    n_decimals = rf"length(regexp_extract({text}, r'\.(\d*)'))"
+    exponent = rf"CAST(regexp_extract({text}, r'[eE]([+-]?\d+)') || '.0' AS DOUBLE)"
     n_kept = f"length({digits}) - {n_decimals} + {exponent} + {scale}"
     kept = f"rpad({digits}, CAST(greatest(0, least({n_kept}, {precision + 1})) AS INT), '0')"
     cut = f"concat({sign}, {kept}, 'e-{scale}')"

@@ -31,17 +31,33 @@ def conform(
     return rows.selectExpr(*typed, *map(quoted, keep))
 
 
+def conform_valid_rows(
+    rows: DataFrame,
+    schema: TargetSchema,
+    may_be_empty: Collection[str] = (),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Like `conform`, for just the rows that raise none of the `invalid_flags`."""
+    values, checks = [], []
+    for column, type_name in schema.items():
+        values.append(f"{casts.typed(quoted(column), type_name)} AS {quoted(column)}")
+        is_missing = f"{_text(column, may_be_empty)} IS NULL"
+        checks.append(f"({is_missing} OR _row.{quoted(column)} IS NOT NULL)")
+    # Spark would move the filter below a plain projection, and so read every value twice.
+    typed = rows.selectExpr("*", f"explode(array(struct({', '.join(values)}))) AS _row")
+    return typed.where(" AND ".join(checks)).select("_row.*", *map(quoted, keep))
+
+
 def invalid_flags(schema: TargetSchema, may_be_empty: Collection[str] = ()) -> dict[str, str]:
     """For each typed column of a text row, the SQL condition that its type refuses its value.
 
     In the `may_be_empty` columns the empty text means "none" and is not refused.
     """
-    flags = {}
-    for column, type_name in schema.items():
-        if type_name != "STRING":
-            text = f"nullif({quoted(column)}, '')" if column in may_be_empty else quoted(column)
-            flags[column] = casts.is_invalid(text, type_name)
-    return flags
+    return {
+        column: casts.is_invalid(_text(column, may_be_empty), type_name)
+        for column, type_name in schema.items()
+        if type_name != "STRING"
+    }
 
 
 def has_invalid_value(schema: TargetSchema, may_be_empty: Collection[str] = ()) -> Column:
@@ -65,3 +81,7 @@ def align_keys(tables: Mapping[str, DataFrame], key_types: TargetSchema) -> dict
         name: rows.withColumns({key: value for key, value in keys.items() if key in rows.columns})
         for name, rows in tables.items()
     }
+
+
+def _text(column: str, may_be_empty: Collection[str]) -> str:
+    return f"nullif({quoted(column)}, '')" if column in may_be_empty else quoted(column)

@@ -211,13 +211,13 @@ def key_alignment(
 def _count_kinds(values: DataFrame, column: Sequence[str]) -> DataFrame:
     """Count values by `kind`: their narrowest type, BLANK, or null. No value is shuffled."""
     is_valid = {name: casts.is_valid("value", name) for name in CANDIDATE_TYPES}
-    # Text that begins with a letter, as most does, is spared the checks that it cannot pass.
+    # A look at the first character or for a separator spares most values all patterns but one.
     kind = rf"""
         CASE
             WHEN {is_valid["UUID"]} THEN 'UUID'
             WHEN value >= 'A' THEN IF({is_valid["DOUBLE"]}, 'DOUBLE', 'STRING')
-            WHEN {is_valid["INT"]} THEN 'INT'
-            WHEN {is_valid["DATE"]} THEN 'DATE'
+            WHEN contains(value, '-') AND {is_valid["DATE"]} THEN 'DATE'
+            WHEN NOT contains(value, '.') AND {is_valid["INT"]} THEN 'INT'
             WHEN {is_valid["DECIMAL(18,2)"]} THEN 'DECIMAL(18,2)'
             WHEN {is_valid["DOUBLE"]} THEN 'DOUBLE'
             WHEN value RLIKE r'[^ \t\r\n]' THEN 'STRING'

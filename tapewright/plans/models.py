@@ -55,13 +55,17 @@ class ModelInputs:
 
 @dataclass(frozen=True)
 class Model:
-    """A named table, the function that gives its rows, which may be counted, and its load rule."""
+    """A named table and the function that gives its rows, which may be counted.
+
+    An update loads it by its `rule`, or rebuilds it if it has none. `upstream` names the models
+    whose stored tables it reads, and `amount_column` the column that summaries add up.
+    """
 
     name: str
     rows: Callable[[ModelInputs], DataFrame]
-    rule: LoadRule
+    rule: LoadRule | None = None
     amount_column: str | None = None
-    upstream: str | None = None
+    upstream: Sequence[str] = ()
 
 
 def borrowers(inputs: ModelInputs) -> DataFrame:
@@ -128,7 +132,7 @@ MODELS = {
             loan_master,
             LoadRule.NEW_KEYS_ONLY,
             "loan_amount",
-            upstream=COLLATERAL_CLEANSED,
+            upstream=[COLLATERAL_CLEANSED],
         ),
         Model(PAYMENTS_CLEANSED, payments, LoadRule.REPLACE_BY_KEY, "payment_amount"),
     )

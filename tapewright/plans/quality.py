@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from tapewright.functions import casts
 from tapewright.functions.names import quoted, text_columns
-from tapewright.operators.conform import conform, has_invalid_value, invalid_values
+from tapewright.operators.conform import (
+    conform,
+    conform_valid_rows,
+    has_invalid_value,
+    invalid_values,
+)
 from tapewright.operators.joins import lookup
+from tapewright.operators.profiling import row_counts
 from tapewright.runtime import concurrently, union_all
 from tapewright.schemas import BORROWERS, LOAD_TIME, RAW_TABLES
 from tapewright.sources.database import Database
@@ -21,18 +27,17 @@ def quarantine(raw: Mapping[str, DataFrame], accepted: Database, quarantined: Da
     """Store each raw table's good rows, typed, and apart from them its rows with invalid values.
 
     Quarantined rows stay as they were landed, with their `offences`. The job fails if the two parts
-    don't add up to the input, as when a load lands while it runs.
+    don't add up to the input.
     """
 
     def split(table: str) -> None:
         rows, schema, may_be_empty = raw[table], RAW_TABLES[table], MAY_BE_EMPTY.get(table, ())
-        is_bad = has_invalid_value(schema, may_be_empty)
-        good = conform(rows.where(~is_bad), schema, keep=[LOAD_TIME])
-        bad = rows.where(is_bad).withColumn("offences", invalid_values(schema, may_be_empty))
-        parts = [accepted.replace(table, good), quarantined.replace(table, bad)]
-        signs = [part.selectExpr("1 AS sign") for part in parts] + [rows.selectExpr("-1 AS sign")]
-        if surplus := union_all(signs).agg(F.sum("sign")).collect()[0][0]:
-            raise RuntimeError(f"The parts of {table} differ from it by {surplus} row(s)")
+        good = accepted.replace(table, conform_valid_rows(rows, schema, may_be_empty, [LOAD_TIME]))
+        flagged = rows.withColumn("offences", invalid_values(schema, may_be_empty))
+        bad = quarantined.replace(table, flagged.where(has_invalid_value(schema, may_be_empty)))
+        counts = row_counts({"raw": rows, "accepted": good, "quarantined": bad})
+        if counts["accepted"] + counts["quarantined"] != counts["raw"]:
+            raise RuntimeError(f"The rows of {table} don't add up: {counts}")
 
     concurrently(accepted.spark, split, raw)
 

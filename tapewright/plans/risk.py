@@ -74,8 +74,9 @@ def score_loans(raw: RawRows) -> RiskScores:
 def _examples(raw: RawRows) -> DataFrame:
     serious = F.max("delinquency_status") >= SERIOUS_DAYS_PAST_DUE
     labels = raw.typed(DELINQUENCY).groupBy(LOAN_ID).agg(serious.alias("label"))
+    terms = ["loan_type", "loan_amount", "interest_rate", "origination_date", "maturity_date"]
     return (
-        raw.current(LOANS)
+        raw.current(LOANS, *terms)
         .join(raw.current(BORROWERS, "income", "credit_score"), LOAN_ID, "left")
         .join(labels, LOAN_ID, "left")
         .withColumn("type_bucket", F.pmod(F.hash(label("loan_type")), F.lit(_LOAN_TYPE_BUCKETS)))
@@ -90,9 +91,10 @@ def _examples(raw: RawRows) -> DataFrame:
 
 def _features() -> Column:
     """Each measure around the middle of its range, a flag for its absence, and the loan's type."""
-    features = [f"IF(type_bucket = {bucket}, 1D, 0D)" for bucket in range(_LOAN_TYPE_BUCKETS)]
+    is_type = f"transform(sequence(0, {_LOAN_TYPE_BUCKETS - 1}), n -> IF(type_bucket = n, 1D, 0D))"
+    features = []
     for measure, low, high in _MEASURES:
         is_known = f"{measure} BETWEEN {low} AND {high}"
         features.append(f"IF({is_known}, double({measure}) - {(low + high) / 2}D, 0D)")
         features.append(f"IF({is_known}, 0D, 1D)")
-    return F.expr(f"array({', '.join(features)})")
+    return F.expr(f"concat({is_type}, array({', '.join(features)}))")

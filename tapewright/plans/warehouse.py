@@ -1,6 +1,6 @@
 """The warehouse: a raw database, a cleansed one, and the runs that lead from one to the other."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,11 +14,12 @@ from tapewright.operators.joins import repeat_rows
 from tapewright.plans.ingest import IngestReport, ingest
 from tapewright.plans.models import MODEL_TESTS, MODELS, Model, ModelInputs
 from tapewright.plans.raw_rows import RawRows
-from tapewright.runtime import concurrently, metadata_table, union_all
+from tapewright.runtime import in_dependency_order, metadata_table, union_all
 from tapewright.schemas import LOAN_ID, RAW_TABLES, raw_schema
 from tapewright.sources.bucket import Bucket
 from tapewright.sources.csv_files import CsvFiles
 from tapewright.sources.database import Database
+from tapewright.sources.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,10 @@ class RunReport:
 
 
 class Warehouse:
-    """Two databases, given by name. With a `root`, each is kept in a folder of its name there."""
+    """Two databases, given by name. With a `root`, each is kept in a folder of its name there.
+
+    `models` and `tests` are by default the ready-made ones.
+    """
 
     def __init__(
         self,
@@ -38,8 +42,13 @@ class Warehouse:
         raw: str = "raw",
         cleansed: str = "cleansed",
         root: str | None = None,
+        *,
+        models: Iterable[Model] = tuple(MODELS.values()),
+        tests: Iterable[DataTest] = tuple(MODEL_TESTS),
     ):
         self.spark = spark
+        self.models = {model.name: model for model in models}
+        self.tests = list(tests)
         self._root = root
         self.raw = self._open(raw)
         self.cleansed = self.database(cleansed)
@@ -51,25 +60,28 @@ class Warehouse:
             raise ValueError("Results must not be written to the database of their raw inputs")
         return database
 
+    def existing_database(self, name: str) -> Database:
+        """A database that the catalog or the root folder holds already."""
+        is_stored = self._root and name in Folder(self.spark, self._root).names()
+        if not is_stored and not self.spark.catalog.databaseExists(name):
+            raise ValueError(f"There is no database {name!r}")
+        return self._open(name)
+
     def build(
         self,
-        models: Iterable[str] = tuple(MODELS),
+        models: Iterable[str] | None = None,
         *,
         keep_grain: bool = False,
         strict: bool = False,
         landed_before: datetime | None = None,
     ) -> None:
-        """Replace the models' tables in full, and first those of the models that they read."""
+        """Replace the tables of some models, by default all, and first those that they read."""
         inputs = ModelInputs(RawRows(self.raw, landed_before, strict), self.cleansed, keep_grain)
-
-        def rebuild(model: Model) -> None:
-            self.cleansed.replace(model.name, repeat_rows(model.rows(inputs)))
-
-        self._in_dependency_order(rebuild, models)
+        self._write_each(models, lambda model: self._rebuild(model, inputs))
 
     def update(
         self,
-        models: Iterable[str] = tuple(MODELS),
+        models: Iterable[str] | None = None,
         *,
         full_refresh: bool = False,
         keep_grain: bool = False,
@@ -80,16 +92,19 @@ class Warehouse:
         inputs = ModelInputs(RawRows(self.raw, landed_before, strict), self.cleansed, keep_grain)
 
         def load(model: Model) -> None:
+            if model.rule is None:
+                self._rebuild(model, inputs)
+                return
             rows = model.rows(inputs)
             load_incrementally(
                 self.cleansed, model.name, rows, LOAN_ID, model.rule, full_refresh=full_refresh
             )
 
-        self._in_dependency_order(load, models)
+        self._write_each(models, load)
 
-    def test(self, tests: Sequence[DataTest] = tuple(MODEL_TESTS)) -> DataTestReport:
-        """Run declared tests on the cleansed tables."""
-        return run_tests(self.spark, self.cleansed, tests)
+    def test(self) -> DataTestReport:
+        """Run the declared tests on the cleansed tables."""
+        return run_tests(self.spark, self.cleansed, self.tests)
 
     def run(self, bucket_folder: str, *, prefix: str = "", keep_grain: bool = False) -> RunReport:
         """Land the bucket's files for the raw tables, update every model, and test the result.
@@ -104,25 +119,26 @@ class Warehouse:
         self.update(keep_grain=keep_grain)
         return RunReport(landed, self.test())
 
-    def refresh_and_compare(self) -> DataFrame:
+    def refresh_and_compare(self, *, keep_grain: bool = False) -> DataFrame:
         """Refresh every model in full, and return what the incremental rules had left wrong."""
         # A replaced table's files stay where they are, so the earlier rows remain readable.
-        before = {model: self.cleansed[model] for model in MODELS}
-        self.update(full_refresh=True)
+        before = {name: self.cleansed[name] for name, model in self.models.items() if model.rule}
+        self.update(full_refresh=True, keep_grain=keep_grain)
         return model_drift(self.spark, before, self.cleansed)
 
     def _open(self, name: str) -> Database:
         return Database(self.spark, name, f"{self._root}/{name}" if self._root else None)
 
-    def _in_dependency_order(self, write: Callable[[Model], None], models: Iterable[str]) -> None:
-        def write_after_upstream(name: str) -> None:
-            if MODELS[name].upstream:
-                write_after_upstream(MODELS[name].upstream)
-            write(MODELS[name])
+    def _rebuild(self, model: Model, inputs: ModelInputs) -> None:
+        self.cleansed.replace(model.name, repeat_rows(model.rows(inputs)))
 
-        names = set(models)
-        last_in_line = names - {MODELS[name].upstream for name in names}
-        concurrently(self.spark, write_after_upstream, sorted(last_in_line))
+    def _write_each(self, names: Iterable[str] | None, write: Callable[[Model], None]) -> None:
+        in_dependency_order(
+            self.spark,
+            lambda name: write(self.models[name]),
+            self.models if names is None else names,
+            needs=lambda name: self.models[name].upstream,
+        )
 
 
 def model_summary(spark: SparkSession, cleansed: Mapping[str, DataFrame]) -> DataFrame:
@@ -138,6 +154,7 @@ def model_summary(spark: SparkSession, cleansed: Mapping[str, DataFrame]) -> Dat
     )
     return _per_model(
         spark,
+        MODELS,
         loans,
         n_rows="sum(n_rows)",
         n_loans="count(loan_id)",
@@ -172,7 +189,8 @@ def model_drift(
 
     return _per_model(
         spark,
-        union_all(map(loans, MODELS)),
+        before,
+        union_all(map(loans, before)),
         rows_before="sum(rows_before)",
         rows_after="sum(rows_after)",
         missing_loans="count_if(rows_before = 0)",
@@ -180,8 +198,11 @@ def model_drift(
     ).fillna(0)
 
 
-def _per_model(spark: SparkSession, rows: DataFrame, **aggregates: str) -> DataFrame:
+def _per_model(
+    spark: SparkSession, names: Iterable[str], rows: DataFrame, **aggregates: str
+) -> DataFrame:
     """Aggregates by `model`, with a row of nulls for a model that has no rows."""
-    models = metadata_table(spark, [(model,) for model in MODELS], "model STRING")
+    models = metadata_table(spark, [(name,) for name in names], "model STRING")
     figures = rows.groupBy("model").agg(*(F.expr(sql).alias(n) for n, sql in aggregates.items()))
+    # The broadcast side has one row per model.
     return models.join(F.broadcast(figures), "model", "left")

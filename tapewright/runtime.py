@@ -3,8 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache, reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +25,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
 }
@@ -90,6 +91,29 @@ def concurrently(
         return [job.result() for job in jobs]
 
 
+def in_dependency_order(
+    spark: SparkSession,
+    action: Callable[[str], None],
+    names: Iterable[str],
+    needs: Callable[[str], Iterable[str]],
+) -> None:
+    """Like `concurrently`, for some names and all they need: each once, and after what it needs."""
+
+    def run(name: str, earlier: list[Future]) -> None:
+        for job in earlier:
+            job.result()
+        action(name)
+
+    @cache
+    def submit(name: str) -> Future:
+        earlier = [submit(needed) for needed in needs(name)]
+        return pool.submit(inheritable_thread_target(spark)(run), name, earlier)
+
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        for job in [submit(name) for name in names]:
+            job.result()
+
+
 def metadata_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of names or definitions. Going through Arrow spares it a Python job."""
     struct = StructType.fromDDL(schema)

@@ -190,7 +190,12 @@ def has_names(names: Column) -> Column:
 
 def places_of(names: Column, header: str = "header") -> Column:
     """For each name, the index of the leftmost header field that has it, or -1."""
-    return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
+
+    def place(name: Column) -> Column:
+        # Places that cannot be null keep the code for a wide table small enough to be compiled.
+        return F.coalesce(F.array_position(header, name).cast("int") - 1, F.lit(-1))
+
+    return F.transform(names, place)
 
 
 def fields_in_place(n_columns: int) -> list[str]:

@@ -41,7 +41,7 @@ def drain(
     """Process all that has arrived since the progress saved in `checkpoint`, and then stop.
 
     After a failure Spark hands over the unfinished batch again, so `write_batch` must be safe to
-    repeat. `defaults` are settings for this stream alone, used where the session has none.
+    repeat. `defaults` are settings that hold while the stream runs, where the session has none.
     """
     spark = stream.sparkSession
     wanted = {"spark.sql.shuffle.partitions": str(task_count(spark)), **(defaults or {})}
@@ -50,11 +50,10 @@ def drain(
     try:
         for name in unset:
             spark.conf.set(name, wanted[name])
-        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+        writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
     finally:
         for name in unset:
             spark.conf.unset(name)
-    query.awaitTermination()
 
 
 def append_once(database: Database, table: str, rows: DataFrame, batch_id: int) -> None:

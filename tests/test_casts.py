@@ -67,6 +67,13 @@ def test_decimals_are_cut_toward_zero(spark):
     assert bag(conform(rows, {"text": "decimal(9, 2)"})) == bag(cut)
 
 
+def test_very_long_texts_are_judged_whole(spark):
+    long = 300_000
+    rows = texts(spark, "0" * long + "7", " " * long + "7" + " " * long, "7" * long + "x")
+    read = rows.selectExpr(*(casts.typed("text", name) for name in ("INT", "DECIMAL(9,2)", "DATE")))
+    assert bag(read) == bag([(7, 7, None), (7, 7, None), (None, None, None)])
+
+
 def test_unknown_types_are_refused():
     with pytest.raises(ValueError, match="BLOB"):
         casts.typed("text", "BLOB")

@@ -110,6 +110,8 @@ def test_only_replaced_versions_are_listed_as_unused(spark, report_of, database)
     database.create_view("v", f"SELECT * FROM {database.identifier('t')}")
     unused = report_of("unused-folders", database.name)
     assert bag(unused) == bag([("t", f"{database.location}/t/v000001")])
+    with pytest.raises(ValueError, match="no database"):
+        report_of("unused-folders", "misspelt")
 
 
 def test_streamed_files_teach_the_suggestions(tapewright, report_of, tmp_path):

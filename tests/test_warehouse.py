@@ -10,9 +10,11 @@ from tapewright.plans.models import (
     LOAN_MASTER_CLEANSED,
     MODELS,
     PAYMENTS_CLEANSED,
+    Model,
 )
 from tapewright.plans.warehouse import Warehouse, model_summary
-from tests.support import bag, raw_tables
+from tapewright.runtime import union_all
+from tests.support import bag, failing_midway, raw_tables
 
 
 @pytest.fixture
@@ -45,6 +47,35 @@ def test_the_loan_master_reads_the_collateral_model_that_is_built_first(warehous
         assert sizes == {COLLATERAL_CLEANSED: 6, LOAN_MASTER_CLEANSED: 12}
 
 
+def test_own_models_are_written_once_each_and_after_what_they_read(spark, new_database):
+    written = []
+
+    def model(name, *upstream):
+        def rows(inputs):
+            written.append(name)
+            return union_all([spark.range(1), *(inputs.cleansed[other] for other in upstream)])
+
+        return Model(name, rows, upstream=upstream)
+
+    diamond = [model("last", "a", "b"), model("a", "first"), model("b", "first"), model("first")]
+    tests = [DataTest("last", "id", NOT_NULL)]
+    names = new_database().name, new_database().name
+    warehouse = Warehouse(spark, *names, models=diamond, tests=tests)
+    warehouse.update()
+    assert sorted(written) == ["a", "b", "first", "last"]
+    assert warehouse.cleansed["last"].count() == 5
+    assert warehouse.test().passed
+
+
+def test_a_model_is_not_written_if_one_that_it_reads_fails(spark, new_database):
+    broken = Model("broken", lambda inputs: failing_midway(spark.range(1)))
+    after = Model("after", lambda inputs: spark.range(1), upstream=["broken"])
+    warehouse = Warehouse(spark, new_database().name, new_database().name, models=[broken, after])
+    with pytest.raises(PySparkException):
+        warehouse.build(["after"])
+    assert list(warehouse.cleansed) == []
+
+
 def test_a_strict_build_fails_and_keeps_the_earlier_table(warehouse_of):
     warehouse = warehouse_of(
         loan_master_data=[{"loan_id": "7"}],
