@@ -1,5 +1,6 @@
 """The rules by which a stored table takes in a newer result, and the load that applies them."""
 
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from tapewright.operators.joins import (
     with_key_in,
     with_key_not_in,
 )
+from tapewright.operators.skew import hot_keys
 from tapewright.runtime import materialize
 from tapewright.sources.database import Database
 
@@ -38,12 +40,14 @@ class LoadRule(Enum):
         return self in (LoadRule.NEW_KEYS_ONLY, LoadRule.ABOVE_HIGHEST_KEY)
 
 
-def admitted_rows(source: DataFrame, stored: DataFrame, key: str, rule: LoadRule) -> DataFrame:
+def admitted_rows(
+    source: DataFrame, stored: DataFrame, key: str, rule: LoadRule, hot: Sequence = ()
+) -> DataFrame:
     """The rows of the source that the rule lets into the stored table."""
     if rule is LoadRule.KNOWN_KEYS_ONLY:
-        return with_key_in(source, stored, key)
+        return with_key_in(source, stored, key, hot)
     if rule is LoadRule.NEW_KEYS_ONLY:
-        return with_key_not_in(source, stored, key)
+        return with_key_not_in(source, stored, key, hot)
     if rule is LoadRule.ABOVE_HIGHEST_KEY:
         highest = stored.agg(F.max(quoted(key))).scalar()
         # An empty table has no highest key and admits everything.
@@ -59,18 +63,20 @@ def load_incrementally(
     rule: LoadRule,
     *,
     full_refresh: bool = False,
+    hot: Sequence = (),
 ) -> None:
     """Build the table from the source if it is absent or to be refreshed, else apply the rule.
 
     Rows without a key are left out, as no later run could recognize them. With that, repeating a
-    run changes nothing. The source may be counted; only admitted rows are then written out.
+    run changes nothing. The source may be counted; only admitted rows are then written out. Its
+    `hot` keys, if they are known, are salted.
     """
     source = source.dropna(subset=[quoted(key)])
     if full_refresh or table not in database:
         database.replace(table, repeat_rows(source))
         return
     stored = database[table]
-    admitted = repeat_rows(admitted_rows(source, stored, key, rule))
+    admitted = repeat_rows(admitted_rows(source, stored, key, rule, hot))
     if rule.only_appends:
         database.append(table, admitted)
     else:
@@ -86,4 +92,4 @@ def _untouched_rows(stored: DataFrame, source: DataFrame, key: str) -> DataFrame
     counts = match_counts({"_n_stored": stored, "_n_source": source}, key)
     keys = materialize(counts.where("_n_source = 0").select(quoted(key)), "untouched-keys")
     keyless = stored.where(F.col(quoted(key)).isNull())
-    return lookup(stored, keys, key, "left_semi").union(keyless)
+    return lookup(stored, keys, key, "left_semi", hot_keys(stored, key)).union(keyless)

@@ -3,6 +3,9 @@
 Joins between tables without keys multiply rows. Here they only multiply a number: the result is a
 *counted* table, whose `COPIES` column says how often each row occurs. `repeat_rows` writes the
 copies out at the very end, evenly over the cluster. A null key matches nothing.
+
+Each join takes the `hot` keys of its first table, from `skew.hot_keys`, and salts them. Spark
+splits other hot keys at run time, which is enough for a table of distinct rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tapewright.functions.names import quoted
+from tapewright.operators.skew import SALT, salted
 from tapewright.runtime import task_count, union_all
 
 COPIES = "_copies"
@@ -20,7 +24,9 @@ _COPIES_PER_RUN = 65_536
 _MATCHES_PER_SHARD = 1024
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, key: str, how: str = "left", hot: Sequence = ()
+) -> DataFrame:
     """Join a table that has at most one row per key.
 
     Spark broadcasts that side if it measures small enough, and otherwise splits the hot partitions
@@ -28,28 +34,36 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "left") ->
     for one that shares them with an aggregate or another join on the key. Joining on a converted
     copy of the key gives every lookup its own.
     """
+    if rows.schema[key].dataType != per_key.schema[key].dataType:
+        raise ValueError(f"{key} must have the same type on both sides of a join")
     if rows.schema[key].dataType == IntegerType():
         converted = f"CAST({quoted(key)} AS BIGINT)"
     else:
         converted = f"CAST(CAST({quoted(key)} AS STRING) AS BINARY)"
+
+    condition = "_sought = _found"
+    if hot:
+        rows, per_key = salted(rows, per_key, key, hot)
+        per_key = per_key.withColumnRenamed(SALT, "_found_salt")
+        condition += f" AND {SALT} = _found_salt"
     added = [quoted(column) for column in per_key.columns if column != key]
     left = rows.selectExpr("*", f"{converted} AS _sought")
     right = per_key.selectExpr(*added, f"{converted} AS _found")
-    joined = left.join(right, F.expr("_sought = _found"), "left" if how == "inner" else how)
+    joined = left.join(right, F.expr(condition), "left" if how == "inner" else how)
     if how == "inner":
         # In a real inner join Spark would broadcast `rows` itself if its files compress well.
         joined = joined.where("coalesce(_sought = _found, false)")
-    return joined.drop("_sought", "_found")
+    return joined.drop("_sought", "_found", SALT, "_found_salt")
 
 
-def with_key_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+def with_key_in(rows: DataFrame, other: DataFrame, key: str, hot: Sequence = ()) -> DataFrame:
     """The rows whose key occurs in the other table, however often."""
-    return lookup(rows, other.select(quoted(key)).distinct(), key, "left_semi")
+    return lookup(rows, other.select(quoted(key)).distinct(), key, "left_semi", hot)
 
 
-def with_key_not_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+def with_key_not_in(rows: DataFrame, other: DataFrame, key: str, hot: Sequence = ()) -> DataFrame:
     """The rows whose key the other table lacks. Unlike with SQL's NOT IN, its nulls hide none."""
-    return lookup(rows, other.select(quoted(key)).distinct(), key, "left_anti")
+    return lookup(rows, other.select(quoted(key)).distinct(), key, "left_anti", hot)
 
 
 def match_counts(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -73,16 +87,22 @@ def keys_in_all(tables: Sequence[DataFrame], key: str) -> DataFrame:
 
 
 def star_join(
-    base: DataFrame, key: str, inner: Sequence[DataFrame] = (), left: Sequence[DataFrame] = ()
+    base: DataFrame,
+    key: str,
+    inner: Sequence[DataFrame] = (),
+    left: Sequence[DataFrame] = (),
+    hot: Sequence = (),
 ) -> DataFrame:
     """The base's columns, counted, after inner and left joins that all use the base's key."""
     required = {f"inner{place}": rows for place, rows in enumerate(inner)}
     optional = {f"left{place}": rows for place, rows in enumerate(left)}
     factor = " * ".join([*required, *(f"greatest({count}, 1)" for count in optional)])
-    return _multiplied(base, match_counts(required | optional, key), key, factor, not inner)
+    return _multiplied(base, match_counts(required | optional, key), key, factor, hot, not inner)
 
 
-def chain_join(base: DataFrame, key: str, chain: Sequence[DataFrame]) -> DataFrame:
+def chain_join(
+    base: DataFrame, key: str, chain: Sequence[DataFrame], hot: Sequence = ()
+) -> DataFrame:
     """The base's columns, counted, after left joins that each use the previous table's key.
 
     A miss carries forward: the tables behind it match nothing, even if they hold the key.
@@ -91,33 +111,34 @@ def chain_join(base: DataFrame, key: str, chain: Sequence[DataFrame]) -> DataFra
     factor = "1"
     for count in reversed(links):
         factor = f"greatest({count} * {factor}, 1)"
-    return _multiplied(base, match_counts(links, key), key, factor, keep_unmatched=True)
+    return _multiplied(base, match_counts(links, key), key, factor, hot, keep_unmatched=True)
 
 
-def left_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+def left_join(rows: DataFrame, other: DataFrame, key: str, hot: Sequence = ()) -> DataFrame:
     """A counted left join that brings the other table's columns. `rows` may be counted already.
 
-    Either side may repeat the key. Spark splits a key that is hot in `rows`, but never one on the
-    right of a left join. So there equal rows are counted, and a hot key's matches are salted into
-    shards. A row with that key goes to each of the shards; any other row is shuffled just once.
+    Either side may repeat the key, and Spark never splits the right side of a left join. So there
+    equal rows are counted, and the matches of a key that has very many are dealt into shards. A row
+    with such a key goes to each of its shards; any other row is shuffled just once.
     """
-    hot = F.broadcast(_hot_keys(other, key))
+    sharded = F.broadcast(_sharded_keys(other, key))
     columns = [quoted(column) for column in other.columns]
+    kept = [column for column in dict.fromkeys([*rows.columns, *other.columns]) if column != COPIES]
+    before = COPIES if COPIES in rows.columns else "1"
+
     matches = (
         other.groupBy(*columns)
         .agg(F.count("*").alias("_matches"))
-        .join(hot, key, "left")
+        .join(sharded, key, "left")
         .withColumn("_shard", F.expr(f"pmod(hash({', '.join(columns)}), coalesce(_n_shards, 1))"))
         .drop("_n_shards")
     )
-    shards = F.expr("explode(sequence(0, coalesce(_n_shards, 1) - 1))")
-    kept = [column for column in dict.fromkeys([*rows.columns, *other.columns]) if column != COPIES]
-    before = COPIES if COPIES in rows.columns else "1"
+    every_shard = F.expr("explode(sequence(0, coalesce(_n_shards, 1) - 1))")
+    rows = rows.join(sharded, key, "left").withColumn("_shard", every_shard)
+    rows, matches = salted(rows, matches, key, hot)
     return (
-        rows.join(hot, key, "left")
-        .withColumn("_shard", shards)
-        .join(matches, [key, "_shard"], "left")
-        # A hot key has matches, so a shard that got none of them is no miss.
+        rows.join(matches, [key, "_shard", SALT], "left")
+        # A sharded key has matches, so a shard that got none of them is no miss.
         .where("_matches IS NOT NULL OR _n_shards IS NULL")
         .selectExpr(*map(quoted, kept), f"{before} * coalesce(_matches, 1) AS {COPIES}")
     )
@@ -141,7 +162,7 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
     )
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def _sharded_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that have too many rows for one shard, each with its `_n_shards`.
 
     There is at most one for each task, which makes the result safe to broadcast. That is enough:
@@ -160,9 +181,9 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _multiplied(
-    base: DataFrame, counts: DataFrame, key: str, factor: str, keep_unmatched: bool
+    base: DataFrame, counts: DataFrame, key: str, factor: str, hot: Sequence, keep_unmatched: bool
 ) -> DataFrame:
     factors = counts.selectExpr(quoted(key), f"{factor} AS {COPIES}")
     if keep_unmatched:
-        return lookup(base, factors.where(f"{COPIES} > 1"), key).fillna({COPIES: 1})
-    return lookup(base, factors.where(f"{COPIES} > 0"), key, "inner")
+        return lookup(base, factors.where(f"{COPIES} > 1"), key, "left", hot).fillna({COPIES: 1})
+    return lookup(base, factors.where(f"{COPIES} > 0"), key, "inner", hot)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewright.functions.names import quoted
 from tapewright.operators.joins import with_key_not_in
+from tapewright.operators.skew import hot_keys
 from tapewright.sources.database import Database
 
 KEY_RANGE = "key_range"
@@ -50,8 +51,13 @@ class KeyedTable:
     def replace_keys(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Remove the stored rows of `keys`, by default those of `rows`, and add all of `rows`."""
         keys = rows if keys is None else keys
+
+        def replace(stored: DataFrame) -> DataFrame:
+            untouched = with_key_not_in(stored, keys, self.key, hot_keys(stored, self.key))
+            return untouched.unionByName(rows)
+
         if self.exists():
-            self.rewrite(keys, lambda old: with_key_not_in(old, keys, self.key).unionByName(rows))
+            self.rewrite(keys, replace)
         else:
             self.rebuild(rows)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapewright.functions.casts import money_total
 from tapewright.functions.times import utc_month
 from tapewright.operators.joins import lookup, match_counts, with_key_not_in
+from tapewright.operators.skew import hot_keys
 from tapewright.plans.raw_rows import RawRows
 from tapewright.runtime import union_all
 from tapewright.schemas import (
@@ -73,7 +74,8 @@ def loan_outcomes(raw: RawRows) -> DataFrame:
 def with_outcome(payments: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add the `outcome` from `loan_outcomes`; without one it is `no_loan` or `bad_key`."""
     outcome = F.expr(f"coalesce(outcome, IF({LOAN_ID} IS NULL, 'bad_key', 'no_loan'))")
-    return lookup(payments, outcomes, LOAN_ID).withColumn("outcome", outcome)
+    known = lookup(payments, outcomes, LOAN_ID, hot=hot_keys(payments, LOAN_ID))
+    return known.withColumn("outcome", outcome)
 
 
 def reconcile_payments(raw: RawRows) -> DataFrame:

@@ -13,7 +13,14 @@ from tapewright.functions.names import quoted, schema_of, text_columns
 from tapewright.functions.times import current_load_time
 from tapewright.operators.joins import with_key_not_in
 from tapewright.plans.deliveries import first_headers, judge_files
-from tapewright.runtime import concurrently, materialize, metadata_table, union_all
+from tapewright.runtime import (
+    COMPILABLE_CODE,
+    concurrently,
+    materialize,
+    metadata_table,
+    session_defaults,
+    union_all,
+)
 from tapewright.schemas import LOAD_TIME
 from tapewright.sources.bucket import Volume
 from tapewright.sources.csv_files import CsvFiles, fields_in_place, log_refusals, places_of
@@ -135,7 +142,8 @@ def ingest_unified(
     )
     records = delivery.records(files.where("loaded"))
     rows = _landed_rows(records, database[table].schema, load_time or current_load_time())
-    database.append(table, rows.sortWithinPartitions(LOAD_TIME))
+    with session_defaults(database.spark, COMPILABLE_CODE):
+        database.append(table, rows.sortWithinPartitions(LOAD_TIME))
     report = IngestReport(files)
     log_refusals(report.refused)
     return report
@@ -191,7 +199,8 @@ def _append_files(
         records = delivery.records(own_files, Volume(*volumes[table]))
         database.append(table, _landed_rows(records, schema, load_time, run_no))
 
-    concurrently(database.spark, append, volumes)
+    with session_defaults(database.spark, COMPILABLE_CODE):
+        concurrently(database.spark, append, volumes)
 
 
 def _landing_schema(names: list[str], with_origin: bool = False) -> StructType:

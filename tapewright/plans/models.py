@@ -14,6 +14,7 @@ from tapewright.functions import casts
 from tapewright.operators import joins
 from tapewright.operators.data_tests import NOT_NULL, UNIQUE, DataTest
 from tapewright.operators.incremental import LoadRule
+from tapewright.operators.skew import hot_keys
 from tapewright.plans.raw_rows import RawRows
 from tapewright.schemas import (
     BORROWERS,
@@ -43,27 +44,31 @@ class ModelInputs:
     keep_grain: bool = False
 
     def star(
-        self, base: DataFrame, inner: Sequence[DataFrame] = (), left: Sequence[DataFrame] = ()
+        self, base: str, inner: Sequence[DataFrame] = (), left: Sequence[DataFrame] = ()
     ) -> DataFrame:
-        """The base's rows after joins on its loan id that add no column."""
+        """A raw table's typed rows after joins on their loan id that add no column."""
+        rows = self.raw.typed(base)
         if not self.keep_grain:
-            return joins.star_join(base, LOAN_ID, inner, left)
+            return joins.star_join(rows, LOAN_ID, inner, left, self.raw.hot_loans(base))
         if inner:
-            return joins.lookup(base, joins.keys_in_all(inner, LOAN_ID), LOAN_ID, "left_semi")
-        return base
+            matched = joins.keys_in_all(inner, LOAN_ID)
+            return joins.lookup(rows, matched, LOAN_ID, "left_semi", self.raw.hot_loans(base))
+        return rows
 
 
 @dataclass(frozen=True)
 class Model:
     """A named table and the function that gives its rows, which may be counted.
 
-    An update loads it by its `rule`, or rebuilds it if it has none. `upstream` names the models
-    whose stored tables it reads, and `amount_column` the column that summaries add up.
+    An update loads it by its `rule`, or rebuilds it if it has none. `base` names the raw table that
+    its rows come from, `amount_column` the column that summaries add up, and `upstream` the models
+    whose stored tables it reads.
     """
 
     name: str
     rows: Callable[[ModelInputs], DataFrame]
     rule: LoadRule | None = None
+    base: str | None = None
     amount_column: str | None = None
     upstream: Sequence[str] = ()
 
@@ -73,7 +78,8 @@ def borrowers(inputs: ModelInputs) -> DataFrame:
     relationship = "relationship_to_borrower"
     own = inputs.raw.typed(BORROWERS).drop(relationship)
     partners = inputs.raw.typed(CO_BORROWERS, "co_borrower_id", relationship)
-    return joins.left_join(own, partners, "co_borrower_id").fillna({relationship: ""})
+    matched = joins.left_join(own, partners, "co_borrower_id", hot_keys(own, "co_borrower_id"))
+    return matched.fillna({relationship: ""})
 
 
 def collateral(inputs: ModelInputs) -> DataFrame:
@@ -81,14 +87,15 @@ def collateral(inputs: ModelInputs) -> DataFrame:
     assets = inputs.raw.typed(COLLATERAL)
     if inputs.keep_grain:
         return assets
-    return joins.chain_join(assets, LOAN_ID, inputs.raw.loan_ids(LOANS, BORROWERS, CO_BORROWERS))
+    chain = inputs.raw.loan_ids(LOANS, BORROWERS, CO_BORROWERS)
+    return joins.chain_join(assets, LOAN_ID, chain, inputs.raw.hot_loans(COLLATERAL))
 
 
 def delinquency(inputs: ModelInputs) -> DataFrame:
     """Typed delinquency reports of the loans that have terms and a borrower."""
     raw = inputs.raw
     return inputs.star(
-        raw.typed(DELINQUENCY),
+        DELINQUENCY,
         inner=raw.loan_ids(LOANS, BORROWERS),
         left=raw.loan_ids(CO_BORROWERS, COLLATERAL),
     )
@@ -96,45 +103,48 @@ def delinquency(inputs: ModelInputs) -> DataFrame:
 
 def documents(inputs: ModelInputs) -> DataFrame:
     """Typed documents, with the loan id also in UUID form for systems that file by it."""
-    raw = inputs.raw
+    others = inputs.raw.loan_ids(BORROWERS, CO_BORROWERS, COLLATERAL, DELINQUENCY, LOANS)
     loan_uuid = f"{casts.integer_as_uuid(LOAN_ID)} AS loan_uuid"
-    return inputs.star(
-        raw.typed(DOCUMENTS).selectExpr(LOAN_ID, loan_uuid, "document_type", "document_link"),
-        left=raw.loan_ids(BORROWERS, CO_BORROWERS, COLLATERAL, DELINQUENCY, LOANS),
-    )
+    matched = inputs.star(DOCUMENTS, left=others)
+    return matched.selectExpr(LOAN_ID, loan_uuid, f"* EXCEPT ({LOAN_ID})")
 
 
 def loan_master(inputs: ModelInputs) -> DataFrame:
     """Typed loan terms, matched to the cleansed collateral table and the other raw tables."""
     raw = inputs.raw
     children = raw.loan_ids(BORROWERS, CO_BORROWERS, DELINQUENCY, PAYMENTS, DOCUMENTS)
-    return inputs.star(raw.typed(LOANS), left=[inputs.cleansed[COLLATERAL_CLEANSED], *children])
+    return inputs.star(LOANS, left=[inputs.cleansed[COLLATERAL_CLEANSED], *children])
 
 
 def payments(inputs: ModelInputs) -> DataFrame:
     """Typed payments of the loans that have terms and a borrower."""
     raw = inputs.raw
     optional = () if inputs.keep_grain else (CO_BORROWERS, COLLATERAL, DELINQUENCY)
-    return inputs.star(
-        raw.typed(PAYMENTS), inner=raw.loan_ids(LOANS, BORROWERS), left=raw.loan_ids(*optional)
-    )
+    return inputs.star(PAYMENTS, inner=raw.loan_ids(LOANS, BORROWERS), left=raw.loan_ids(*optional))
 
 
 MODELS = {
     model.name: model
     for model in (
-        Model(BORROWERS_CLEANSED, borrowers, LoadRule.REPLACE_BY_KEY, "income"),
-        Model(COLLATERAL_CLEANSED, collateral, LoadRule.ABOVE_HIGHEST_KEY, "collateral_value"),
-        Model(DELINQUENCY_CLEANSED, delinquency, LoadRule.KNOWN_KEYS_ONLY),
-        Model(DOCUMENTS_CLEANSED, documents, LoadRule.NEW_KEYS_ONLY),
+        Model(BORROWERS_CLEANSED, borrowers, LoadRule.REPLACE_BY_KEY, BORROWERS, "income"),
+        Model(
+            COLLATERAL_CLEANSED,
+            collateral,
+            LoadRule.ABOVE_HIGHEST_KEY,
+            COLLATERAL,
+            "collateral_value",
+        ),
+        Model(DELINQUENCY_CLEANSED, delinquency, LoadRule.KNOWN_KEYS_ONLY, DELINQUENCY),
+        Model(DOCUMENTS_CLEANSED, documents, LoadRule.NEW_KEYS_ONLY, DOCUMENTS),
         Model(
             LOAN_MASTER_CLEANSED,
             loan_master,
             LoadRule.NEW_KEYS_ONLY,
+            LOANS,
             "loan_amount",
             upstream=[COLLATERAL_CLEANSED],
         ),
-        Model(PAYMENTS_CLEANSED, payments, LoadRule.REPLACE_BY_KEY, "payment_amount"),
+        Model(PAYMENTS_CLEANSED, payments, LoadRule.REPLACE_BY_KEY, PAYMENTS, "payment_amount"),
     )
 }
 

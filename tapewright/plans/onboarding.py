@@ -11,6 +11,7 @@ from tapewright.functions.names import quoted
 from tapewright.operators.conform import TargetSchema, conform
 from tapewright.operators.joins import lookup
 from tapewright.operators.keyed_table import KeyedTable
+from tapewright.operators.skew import hot_keys
 from tapewright.plans.renaming import Renames
 from tapewright.runtime import materialize
 from tapewright.sources.csv_files import CsvFiles, fields_in_place, log_refusals, places_of
@@ -43,9 +44,9 @@ def onboard(
 
     rows = materialize(_typed_records(delivery, new_names, schema), "tape")
     latest = rows.groupBy(quoted(table.key)).agg(F.max(F.struct(*_ORIGIN)).alias("_latest"))
-    restated = lookup(rows, latest, table.key, "inner").where("object_key = _latest.object_key")
-    keys = rows.select(quoted(table.key)).dropna()
-    table.replace_keys(restated.drop("last_modified", "_latest"), keys)
+    dated = lookup(rows, latest, table.key, "inner", hot_keys(rows, table.key))
+    restated = dated.where("object_key = _latest.object_key").drop("last_modified", "_latest")
+    table.replace_keys(restated, keys=rows.select(quoted(table.key)).dropna())
 
     unsound = delivery.inspected.where("defect IS NOT NULL")
     refused = unsound.selectExpr("object_key", "defect AS reason")

@@ -15,6 +15,7 @@ from tapewright.operators.conform import (
 )
 from tapewright.operators.joins import lookup
 from tapewright.operators.profiling import row_counts
+from tapewright.operators.skew import SALT, hot_keys, salted
 from tapewright.runtime import concurrently, union_all
 from tapewright.schemas import BORROWERS, LOAD_TIME, RAW_TABLES
 from tapewright.sources.database import Database
@@ -106,7 +107,8 @@ def gate_loads(rows: DataFrame, table: str, database: Database) -> DataFrame:
         )
     )
     loads = database.replace(f"{table}_loads", verdicts)
-    passed = lookup(rows, loads.where("accepted"), LOAD_TIME, "left_semi")
+    large_loads = hot_keys(rows, LOAD_TIME)
+    passed = lookup(rows, loads.where("accepted"), LOAD_TIME, "left_semi", large_loads)
     database.replace(table, conform(passed, schema, keep=[LOAD_TIME]))
     return loads
 
@@ -117,12 +119,21 @@ def without_redeliveries(rows: DataFrame) -> DataFrame:
     Copies within the earliest load all stay, as they may be real repeats. Only the rows that came
     in several loads are joined back, which are few unless a whole bucket was loaded again.
     """
-    columns = [quoted(field.name) for field in rows.schema if field.name != LOAD_TIME]
-    loads = rows.groupBy(columns).agg(F.min(LOAD_TIME), F.max(LOAD_TIME))
-    texts = [f"text{place}" for place in range(len(columns))]
-    repeated = loads.toDF(*texts, "first_load", "last_load").where("first_load < last_load")
-    same_row = [rows[column].eqNullSafe(repeated[text]) for column, text in zip(columns, texts)]
-    return rows.join(repeated, [*same_row, rows[LOAD_TIME] > repeated.first_load], "left_anti")
+    columns = [quoted(column) for column in rows.columns if column != LOAD_TIME]
+    digest = F.xxhash64(*columns)
+    repeated = (
+        rows.groupBy(columns)
+        .agg(F.min(LOAD_TIME).alias("_first_load"), F.max(LOAD_TIME).alias("_last_load"))
+        .where("_first_load < _last_load")
+        .withColumn("_digest", digest)
+    )
+    # The digest only finds the rows that have very many copies. The join compares whole texts.
+    landed = rows.withColumn("_digest", digest)
+    landed, repeated = salted(landed, repeated, "_digest", hot_keys(landed, "_digest"))
+    same_row = " AND ".join(f"landed.{name} <=> repeated.{name}" for name in [*columns, SALT])
+    came_again = F.expr(f"{same_row} AND {LOAD_TIME} > _first_load")
+    kept = landed.alias("landed").join(repeated.alias("repeated"), came_again, "left_anti")
+    return kept.drop("_digest", SALT)
 
 
 def repair_reruns(raw: Mapping[str, DataFrame], repaired: Database) -> DataFrame:

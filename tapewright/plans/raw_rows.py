@@ -1,7 +1,7 @@
 """Typed readings of the raw loan tables, which models and reports start from."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapewright.functions import casts
 from tapewright.operators.conform import conform
+from tapewright.operators.skew import hot_keys
 from tapewright.schemas import LOAD_TIME, LOAN_ID, RAW_TABLES
 
 
@@ -23,6 +24,7 @@ class RawRows:
     tables: Mapping[str, DataFrame]
     landed_before: datetime | None = None
     strict: bool = False
+    _hot_loans: dict[str, list] = field(default_factory=dict, init=False, repr=False)
 
     def text(self, table: str) -> DataFrame:
         """A table's rows as they were landed."""
@@ -42,6 +44,12 @@ class RawRows:
         """The typed loan id of every row, for each of the tables."""
         return [self.typed(table, LOAN_ID) for table in tables]
 
+    def hot_loans(self, table: str) -> list:
+        """The loan ids to salt when a table's rows are joined. They are looked for only once."""
+        if table not in self._hot_loans:
+            self._hot_loans[table] = hot_keys(self.typed(table, LOAN_ID), LOAN_ID)
+        return self._hot_loans[table]
+
     def current(self, table: str, *columns: str) -> DataFrame:
         """Like `typed`, with only the row of each loan that landed last.
 

@@ -36,7 +36,7 @@ def refresh_payments(raw: RawRows, table: KeyedTable, since: datetime) -> DataFr
     ranges = table.ranges_of(touched)
     before = materialize(_with_totals(touched, table.read(ranges), "before"), "totals-before")
     required = [touched, *raw.loan_ids(LOANS, BORROWERS)]
-    rebuilt = ModelInputs(raw, keep_grain=True).star(raw.typed(PAYMENTS), inner=required)
+    rebuilt = ModelInputs(raw, keep_grain=True).star(PAYMENTS, inner=required)
     table.replace_keys(rebuilt, touched)
     both = _with_totals(before, table.read(ranges), "after")
     return both.select(LOAN_ID, "rows_before", "rows_after", "total_before", "total_after")

@@ -13,6 +13,7 @@ from tapewright.functions.names import by_position, given_name, schema_of, with_
 from tapewright.operators.conform import TargetSchema
 from tapewright.operators.incremental import LoadRule, load_incrementally
 from tapewright.operators.joins import left_join, lookup, repeat_rows
+from tapewright.operators.skew import hot_keys
 from tapewright.plans.renaming import MappedTables
 from tapewright.runtime import concurrently, metadata_table, union_all
 from tapewright.schemas import LOAD_TIME, LOAN_ID
@@ -85,10 +86,11 @@ class Recipe:
             rows = rows.where("base_key IS NOT NULL")
         for place, link in enumerate(self.links):
             part, key = self._typed_part(raw, link.right.table), f"key{place}"
+            hot = hot_keys(self._typed_part(raw, link.left.table), key)
             if self.latest_match_only:
-                rows = lookup(rows, _latest_per_key(part, key), key)
+                rows = lookup(rows, _latest_per_key(part, key), key, hot=hot)
             else:
-                rows = left_join(rows, part, key)
+                rows = left_join(rows, part, key, hot)
         values = [
             f"value{place}" if name in self.sources else f"CAST(NULL AS {casts.storage_type(kind)})"
             for place, (name, kind) in enumerate(self.schema.items())

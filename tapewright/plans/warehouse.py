@@ -95,9 +95,14 @@ class Warehouse:
             if model.rule is None:
                 self._rebuild(model, inputs)
                 return
-            rows = model.rows(inputs)
             load_incrementally(
-                self.cleansed, model.name, rows, LOAN_ID, model.rule, full_refresh=full_refresh
+                self.cleansed,
+                model.name,
+                model.rows(inputs),
+                LOAN_ID,
+                model.rule,
+                full_refresh=full_refresh,
+                hot=inputs.raw.hot_loans(model.base) if model.base else (),
             )
 
         self._write_each(models, load)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tapewright.operators.joins import lookup
 from tapewright.operators.keyed_table import KeyedTable
+from tapewright.operators.skew import hot_keys
 from tapewright.plans import models, refresh
 from tapewright.plans.raw_rows import RawRows
 from tapewright.plans.warehouse import Warehouse
@@ -108,4 +109,5 @@ def _updated_and_marked(spark: SparkSession, data_dir: str, model: str) -> DataF
     # A replaced table's files stay where they are, so this goes on reading the earlier rows.
     known = warehouse.cleansed[model].select(LOAN_ID, F.lit(True).alias("replaced")).distinct()
     warehouse.update([model])
-    return lookup(warehouse.cleansed[model], known, LOAN_ID).fillna({"replaced": False})
+    rows = warehouse.cleansed[model]
+    return lookup(rows, known, LOAN_ID, hot=hot_keys(rows, LOAN_ID)).fillna({"replaced": False})

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewright.runtime import task_count
+from tapewright.runtime import session_defaults, task_count
 from tapewright.schemas import raw_schema
 from tapewright.sources.database import Database
 
@@ -44,16 +44,10 @@ def drain(
     repeat. `defaults` are settings that hold while the stream runs, where the session has none.
     """
     spark = stream.sparkSession
-    wanted = {"spark.sql.shuffle.partitions": str(task_count(spark)), **(defaults or {})}
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    state_partitions = {"spark.sql.shuffle.partitions": str(task_count(spark))}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
-    try:
-        for name in unset:
-            spark.conf.set(name, wanted[name])
+    with session_defaults(spark, state_partitions | (defaults or {})):
         writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def append_once(database: Database, table: str, rows: DataFrame, batch_id: int) -> None:

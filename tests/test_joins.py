@@ -4,6 +4,8 @@ import pytest
 
 from tapewright.operators import joins
 from tapewright.operators.joins import COPIES, repeat_rows
+from tapewright.operators.skew import hot_keys
+from tapewright.plans.quality import without_redeliveries
 from tapewright.runtime import metadata_table, task_count
 from tests.support import bag
 
@@ -84,6 +86,43 @@ def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, settings, key_type):
     assert largest_task_share(joins.lookup(rows, counts, "k")) < 0.1
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_gives_the_same_whichever_keys_are_salted(tables, how):
+    rows, per_key = tables[0], tables[1].groupBy("k").count()
+    salted = joins.lookup(rows, per_key, "k", how, hot=[None, 0, 2, 4, 6, 99])
+    assert bag(salted) == bag(rows.join(per_key, "k", how))
+
+
+def test_a_left_join_gives_the_same_whichever_keys_are_salted(tables):
+    counted = joins.left_join(tables[0], tables[1], "k", hot=[None, 0, 2, 4, 6, 99])
+    assert bag(repeat_rows(counted)) == bag(tables[0].join(tables[1], "k", "left"))
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_copies_of_one_row_are_spread_although_spark_cannot_see_them(spark, settings, hot_key):
+    settings(SMALL_CLUSTER)
+    key = "nullif(k, 0) AS k" if hot_key is None else "k"
+    rows = with_hot_key(spark, "v").selectExpr(key, "sha2(string(k), 256) AS text")
+    counts, hot = rows.groupBy("k").count(), hot_keys(rows, "k")
+    assert hot == [hot_key]
+    assert largest_task_share(joins.lookup(rows, counts, "k")) > 0.33
+    assert largest_task_share(joins.lookup(rows, counts, "k", hot=hot)) < 0.15
+
+
+def test_removing_redeliveries_spreads_the_copies_of_one_row(spark, settings):
+    settings(SMALL_CLUSTER)
+    load_time = "timestamp_seconds(int(v = 0)) AS ingestion_timestamp"
+    rows = with_hot_key(spark, "v").selectExpr("sha2(string(k), 256) AS text", load_time)
+    kept = without_redeliveries(rows)
+    assert kept.count() == 59_999
+    assert largest_task_share(kept) < 0.15
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(ValueError, match="same type"):
+        joins.lookup(spark.range(1), spark.sql("SELECT '0' AS id"), "id")
+
+
 def test_a_lookup_never_broadcasts_the_rows(spark, capsys):
     rows = spark.range(10).selectExpr("int(id) AS k")
     found = joins.lookup(rows, spark.range(5, 1000).selectExpr("int(id) AS k", "id"), "k", "inner")
