@@ -1 +1 @@
-"""Column expressions: typed reading of text, CSV and JSON splitting, names and UTC dates."""
+"""Column expressions: typed reading of text and JSON, names and UTC dates."""

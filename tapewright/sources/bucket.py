@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from tapewright.runtime import materialize, metadata_table, task_count
@@ -77,14 +78,17 @@ class Bucket:
         )
         return materialize(files, "listing")
 
-    def read_lines(self, ranges: DataFrame, volume: Volume) -> DataFrame:
-        """Add the `content` and `first_byte` of the lines in each `(object_key, start, stop)`.
+    def read_lines(
+        self, ranges: DataFrame, volume: Volume, parse: object_store.Parser
+    ) -> DataFrame:
+        """Add the `first_byte` and the `parsed` content of each `(object_key, start, stop)`.
 
         Only the ranges are shuffled. Whatever else their rows hold stays beside the content, so
         facts about a file never have to be joined to its records.
         """
-        schema = StructType([*ranges.schema]).add("first_byte", "long").add("content", "binary")
-        read = partial(object_store.read_lines, location=self.location)
+        parsed_type = from_arrow_type(parse([]).type)
+        schema = StructType([*ranges.schema]).add("first_byte", "long").add("parsed", parsed_type)
+        read = partial(object_store.read_lines, location=self.location, parse=parse)
         return ranges.repartition(volume.n_tasks(self.spark)).mapInArrow(read, schema)
 
     def restore(self, archive: DataFrame) -> None:

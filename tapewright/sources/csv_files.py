@@ -15,14 +15,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewright.functions import csv_text
 from tapewright.runtime import materialize
 from tapewright.schemas import LOAD_TIME
+from tapewright.sources import csv_chunks
 from tapewright.sources.bucket import Bucket, Volume
 
 logger = logging.getLogger(__name__)
 
-CHUNK_BYTES = 8 * 2**20
+CHUNK_BYTES = 4 * 2**20
 _HEAD_BYTES = 64 * 2**10
 
 # Why a file is not sound; null if it is.
@@ -30,7 +30,7 @@ _DEFECT = f"""
     CASE
         WHEN NOT is_utf8 THEN 'not_utf8'
         WHEN n_records = 0 THEN 'no_header'
-        WHEN fewest_fields = 0 THEN 'broken_quotes'
+        WHEN has_broken_quotes THEN 'broken_quotes'
         WHEN array_contains(header, '') THEN 'empty_name'
         WHEN size(array_union(transform(header, name -> lower(name)), array('{LOAD_TIME}')))
             <= size(header) THEN 'repeated_name'
@@ -88,8 +88,9 @@ class CsvFiles:
         head_bytes = min(_HEAD_BYTES, self._chunk_bytes)
         ranges = self.files.selectExpr("*", "0L AS start", f"{head_bytes}L AS stop")
         n_files, n_bytes = self._volume.n_files, self._volume.n_bytes
-        heads = self._split(ranges, Volume(n_files, min(n_bytes, n_files * head_bytes), head_bytes))
-        found = heads.selectExpr(*self.files.columns, f"{_header('records')} AS header")
+        volume = Volume(n_files, min(n_bytes, n_files * head_bytes), head_bytes)
+        heads = self.bucket.read_lines(ranges, volume, csv_chunks.summaries)
+        found = heads.selectExpr(*self.files.columns, "parsed.first_record AS header")
         if self._volume.largest > head_bytes:
             found = materialize(found, "headers")
             may_go_on = F.expr(f"header IS NULL AND n_bytes > {head_bytes}")
@@ -103,11 +104,12 @@ class CsvFiles:
 
         The caller may pass the files' `volume` if it has measured that already.
         """
-        after_header = "slice(records, IF(start = header_start, 2, 1), size(records))"
+        volume = volume or Volume.of(files)
         return (
-            self._split(self._chunks(files), volume or Volume.of(files))
-            .selectExpr(*files.columns, f"explode({after_header}) AS record")
-            .selectExpr(*files.columns, f"{csv_text.fields('record')} AS fields")
+            self.bucket.read_lines(self._chunks(files), volume, csv_chunks.records)
+            .selectExpr(*files.columns, "start", "posexplode(parsed) AS (record_no, fields)")
+            .where("record_no > 0 OR start != header_start")
+            .drop("start", "record_no")
         )
 
     def scan(self, columns: Sequence[str]) -> DataFrame:
@@ -128,21 +130,20 @@ class CsvFiles:
         return self.inspected.where(refused).selectExpr("object_key", reason)
 
     def _inspect(self) -> DataFrame:
-        counts = f"transform(records, record -> {csv_text.field_count('record')})"
-        chunks = self._split(self._chunks(self.files), self._volume).selectExpr(
+        ranges = self._chunks(self.files)
+        chunks = self.bucket.read_lines(ranges, self._volume, csv_chunks.summaries).selectExpr(
             *self.files.columns,
-            "is_utf8",
-            "size(records) AS n_records",
-            f"array_distinct({counts}) AS field_counts",
-            f"IF(size(records) > 0, struct(start, {_header('records')} AS header), NULL) AS head",
+            "parsed.*",
+            "IF(parsed.n_records > 0, struct(start, parsed.first_record), NULL) AS head",
         )
         whole = chunks.groupBy(*self.files.columns).agg(
             F.expr("bool_and(is_utf8) AS is_utf8"),
+            F.expr("bool_or(has_broken_quotes) AS has_broken_quotes"),
             F.expr("sum(n_records) AS n_records"),
-            F.expr("min(array_min(field_counts)) AS fewest_fields"),
-            F.expr("max(array_max(field_counts)) AS most_fields"),
+            F.expr("min(array_min(widths)) AS fewest_fields"),
+            F.expr("max(array_max(widths)) AS most_fields"),
             F.expr("min(head).start AS header_start"),
-            F.expr("min(head).header AS header"),
+            F.expr("min(head).first_record AS header"),
         )
         return whole.selectExpr(
             *self.files.columns,
@@ -156,14 +157,6 @@ class CsvFiles:
     def _volume(self) -> Volume:
         return Volume.of(self.files)
 
-    def _split(self, ranges: DataFrame, volume: Volume) -> DataFrame:
-        text = "CAST(content AS STRING)"
-        return self.bucket.read_lines(ranges, volume).selectExpr(
-            *ranges.columns,
-            f"is_valid_utf8({text}) AS is_utf8",
-            f"{csv_text.records(text)} AS records",
-        )
-
     def _chunks(self, files: DataFrame) -> DataFrame:
         """The files' rows, once for each `start` and `stop` of a run of whole records."""
         if self._volume.largest <= self._chunk_bytes:
@@ -179,7 +172,7 @@ class CsvFiles:
         blocks = large.selectExpr(
             "object_key", "n_bytes", f"explode(sequence(0L, n_bytes - 1, {size}L)) AS start"
         ).selectExpr("*", f"start + {size} AS stop")
-        lines = self.bucket.read_lines(blocks, Volume.of(large))
+        lines = self.bucket.read_lines(blocks, Volume.of(large), csv_chunks.quote_effects)
         return materialize(_cut_between_records(lines, size), "chunks")
 
 
@@ -218,16 +211,13 @@ def _cut_between_records(blocks: DataFrame, block_bytes: int) -> DataFrame:
     assumptions. It then either fixes the state that follows, whatever came before, or keeps or
     flips it, and running totals over these few flags per block give the true state everywhere.
     """
-    # One character per byte, so that lengths are file offsets.
-    text = "decode(content, 'ISO-8859-1')"
-    continued = f"""concat('"', {text})"""
     effects = blocks.selectExpr(
         "object_key",
         "n_bytes",
         "start",
-        f"{csv_text.ends_inside_quotes(text)} AS open_if_closed",
-        f"{csv_text.ends_inside_quotes(continued)} AS open_if_open",
-        f"first_byte + nullif({csv_text.first_record_length(continued)}, 0) - 1 AS cut_if_open",
+        "parsed.open_if_closed",
+        "parsed.open_if_open",
+        "first_byte + parsed.rest_if_open AS cut_if_open",
     )
 
     in_order = Window.partitionBy("object_key").orderBy("start")

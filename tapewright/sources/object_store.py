@@ -8,7 +8,7 @@ file systems. They know nothing of what the bytes mean.
 
 import codecs
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,13 +19,14 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
+Parser = Callable[[list[bytes]], pa.Array]
 
 ENTRY_SCHEMA = "object_key STRING, n_bytes BIGINT, last_modified TIMESTAMP, is_folder BOOLEAN"
 
 # Hadoop's names for the file systems that Arrow calls differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ENTRIES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 16 * 2**20
+_BYTES_PER_BATCH = 2 * 2**20
 _LINE_SEARCH_BYTES = 64 * 2**10
 
 
@@ -42,11 +43,11 @@ def list_folders(batches: Batches, location: str, recursive: bool) -> Batches:
                 yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
-def read_lines(batches: Batches, location: str) -> Batches:
-    """Add to each `(object_key, start, stop)` the whole lines that begin in that byte range.
+def read_lines(batches: Batches, location: str, parse: Parser) -> Batches:
+    """Read for each `(object_key, start, stop)` the whole lines that begin in that byte range.
 
-    The new columns are `first_byte`, where those lines begin, and their `content`. Adjacent ranges
-    thus share no line and miss none. A byte-order mark at the start of a file is left out.
+    Adjacent ranges thus share no line and miss none. A byte-order mark at the start of a file is
+    left out. The new columns are `first_byte`, where the lines begin, and what was `parsed`.
     """
     store, root = _connect(location)
     for batch in batches:
@@ -62,7 +63,7 @@ def read_lines(batches: Batches, location: str) -> Batches:
                 yield (
                     batch.slice(n_read - len(contents), len(contents))
                     .append_column("first_byte", pa.array(first_bytes, pa.int64()))
-                    .append_column("content", pa.array(contents, pa.binary()))
+                    .append_column("parsed", parse(contents))
                 )
                 first_bytes, contents, n_bytes = [], [], 0
 
