@@ -59,19 +59,24 @@ def _add_landing(add: AddCommand) -> None:
 
     once = _with_bucket(add(commands.land_once))
     once.add_argument("--stop-at-bad-file", action="store_true", help="load only those before it")
-    once.add_argument("--audit", default="audit", help="database of the ledger of loaded files")
+    _with_ledger(once)
 
 
 def _add_models(add: AddCommand) -> None:
     build, update, run = add(commands.build), add(commands.update), _with_bucket(add(commands.run))
-    for command in (build, update, run):
+    refresh = add(commands.refresh)
+    for command in (build, update, run, refresh):
         command.add_argument("--keep-grain", action="store_true", help="no copies for matches")
     for command in (build, update):
         command.add_argument("--strict", action="store_true", help="fail on an invalid value")
         command.add_argument("--model", action="append", choices=MODELS, help="default: all")
     update.add_argument("--full-refresh", action="store_true", help="ignore what is stored")
+    _with_ledger(run).add_argument("--once", action="store_true", help="land only new files")
     add(commands.test)
 
+    refresh.add_argument("--since", type=_utc_time, help="time of the last refresh (default: none)")
+    refresh.add_argument("--into", default="current", help="database of the refreshed models")
+
 
 def _add_mapping(add: AddCommand) -> None:
     add(commands.add_mappings).add_argument("requests", help="a JSON file, or a folder of them")
@@ -131,6 +136,11 @@ def _with_bucket(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
+def _with_ledger(command: ArgumentParser) -> ArgumentParser:
+    command.add_argument("--audit", default="audit", help="database of the ledger of loaded files")
+    return command
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)

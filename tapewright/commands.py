@@ -31,6 +31,7 @@ from tapewright.plans.coverage import column_coverage
 from tapewright.plans.inference import infer_targets
 from tapewright.plans.models import MODELS
 from tapewright.plans.raw_rows import RawRows
+from tapewright.plans.refresh import refresh_models
 from tapewright.plans.renaming import MappedTables
 from tapewright.plans.suggestions import ColumnClassifier
 from tapewright.plans.warehouse import Warehouse
@@ -121,6 +122,13 @@ def update(warehouse: Warehouse, options: Namespace) -> Outcome:
     return Outcome()
 
 
+def refresh(warehouse: Warehouse, options: Namespace) -> Outcome:
+    """Keep all models equal to a full build by rebuilding only the loans that new rows touch."""
+    into = warehouse.database(options.into)
+    refresh_models(RawRows(warehouse.raw), into, options.since, keep_grain=options.keep_grain)
+    return Outcome()
+
+
 def test(warehouse: Warehouse, _options: Namespace) -> Outcome:
     """Run the models' data tests; fails if any test does."""
     tests = warehouse.test()
@@ -129,7 +137,12 @@ def test(warehouse: Warehouse, _options: Namespace) -> Outcome:
 
 def run(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Land a bucket, update all models and test them; fails if any test does."""
-    done = warehouse.run(options.bucket, prefix=options.prefix, keep_grain=options.keep_grain)
+    done = warehouse.run(
+        options.bucket,
+        prefix=options.prefix,
+        keep_grain=options.keep_grain,
+        audit=warehouse.database(options.audit) if options.once else None,
+    )
     return Outcome(done.tests.to_table(warehouse.spark), done.tests.passed)
 
 

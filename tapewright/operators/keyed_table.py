@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tapewright.functions.names import quoted
 from tapewright.operators.joins import with_key_not_in
-from tapewright.operators.skew import hot_keys
+from tapewright.operators.skew import SALT, hot_keys
 from tapewright.sources.database import Database
 
 KEY_RANGE = "key_range"
 KEYS_PER_RANGE = 2**20
 
+_WRITERS_PER_RANGE = 16
+
 
 class KeyedTable:
     """A table that is partitioned into ranges of a non-null INT key.
@@ -67,6 +69,9 @@ class KeyedTable:
             self._write(change(self.read(ranges)), ranges)
 
     def _write(self, rows: DataFrame, ranges: list[int] | None) -> None:
-        # Rebalancing gives each task few ranges to write, and splits a large range over many.
-        ranged = rows.withColumn(KEY_RANGE, self._range).hint("rebalance", KEY_RANGE)
+        # Rebalancing gives each task few ranges to write, and splits a large range over many. The
+        # salt also splits a range full of copies, which compress too well to look large.
+        salt = F.spark_partition_id() % _WRITERS_PER_RANGE
+        ranged = rows.withColumns({KEY_RANGE: self._range, SALT: salt})
+        ranged = ranged.hint("rebalance", KEY_RANGE, SALT).drop(SALT)
         self.database.replace_partitions(self.name, ranged, KEY_RANGE, ranges)

@@ -1,7 +1,7 @@
 """Landing delivered CSV files in all-text raw tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -134,7 +134,7 @@ def ingest_unified(
         names = text_columns(database[table])
     else:
         names = delivery.header_names()
-        database.create_if_absent(table, _landing_schema(names))
+        database.create_if_absent(table, landing_schema(names))
     places = places_of(F.lit(names).cast("ARRAY<STRING>"))
     reason = "coalesce(defect, IF(n_placed < size(header), 'other_columns', NULL)) AS reason"
     files = delivery.inspected.withColumn("places", places).selectExpr(
@@ -153,7 +153,13 @@ def create_missing_tables(delivery: CsvFiles, database: Database) -> None:
     """Create the empty table of each route that has a sound file but no table yet."""
     unknown = delivery.narrowed_to(delivery.files.where(~F.col("table_name").isin(list(database))))
     for table, names in _table_columns(unknown, database).items():
-        database.create_if_absent(table, _landing_schema(names))
+        database.create_if_absent(table, landing_schema(names))
+
+
+def landing_schema(names: Iterable[str], with_origin: bool = False) -> StructType:
+    """A raw table's schema: text columns, the load time and, for `ingest_once`, the origin."""
+    origin = [(_ORIGIN, _ORIGIN_TYPE.simpleString())] if with_origin else []
+    return schema_of([*((name, "STRING") for name in names), (LOAD_TIME, "TIMESTAMP"), *origin])
 
 
 def rows_by_origin(database: Database) -> DataFrame:
@@ -194,7 +200,7 @@ def _append_files(
         if table in database:
             schema = database[table].schema
         else:
-            schema = _landing_schema(columns[table], with_origin=run_no is not None)
+            schema = landing_schema(columns[table], with_origin=run_no is not None)
         own_files = files.where(F.col("table_name") == table)
         records = delivery.records(own_files, Volume(*volumes[table]))
         database.append(table, _landed_rows(records, schema, load_time, run_no))
@@ -203,11 +209,6 @@ def _append_files(
         concurrently(database.spark, append, volumes)
 
 
-def _landing_schema(names: list[str], with_origin: bool = False) -> StructType:
-    origin = [(_ORIGIN, _ORIGIN_TYPE.simpleString())] if with_origin else []
-    return schema_of([*((name, "STRING") for name in names), (LOAD_TIME, "TIMESTAMP"), *origin])
-
-
 def _landed_rows(
     records: DataFrame, schema: StructType, load_time: datetime, run_no: int | None = None
 ) -> DataFrame:

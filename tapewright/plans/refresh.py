@@ -7,14 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapewright.functions.casts import money_total
+from tapewright.functions.casts import money_total, typed
 from tapewright.functions.times import utc_day
-from tapewright.operators.joins import lookup
+from tapewright.operators.joins import lookup, repeat_rows, with_key_in
 from tapewright.operators.keyed_table import KeyedTable
-from tapewright.plans.models import ModelInputs
+from tapewright.plans.models import MODELS, ModelInputs
 from tapewright.plans.raw_rows import RawRows
-from tapewright.runtime import materialize, metadata_table, union_all
-from tapewright.schemas import BORROWERS, LOAD_TIME, LOAN_ID, LOANS, PAYMENTS, RAW_TABLES
+from tapewright.runtime import (
+    concurrently,
+    in_dependency_order,
+    materialize,
+    metadata_table,
+    union_all,
+)
+from tapewright.schemas import (
+    BORROWERS,
+    CO_BORROWERS,
+    LOAD_TIME,
+    LOAN_ID,
+    LOANS,
+    PAYMENTS,
+    RAW_TABLES,
+)
 from tapewright.sources.database import Database
 
 FINISHED_BATCHES = "finished_batches"
@@ -42,6 +56,34 @@ def refresh_payments(raw: RawRows, table: KeyedTable, since: datetime) -> DataFr
     return both.select(LOAN_ID, "rows_before", "rows_after", "total_before", "total_after")
 
 
+def refresh_models(
+    raw: RawRows, database: Database, since: datetime | None = None, *, keep_grain: bool = False
+) -> None:
+    """Keep the six models, as keyed tables, equal to a full build without its keyless rows.
+
+    Without `since` they are built anew. With it, just the loans that later loads touch are rebuilt.
+    Unlike the models' own load rules this misses nothing, and it joins no other loan's rows.
+    """
+    touched = None
+    if since is not None:
+        if absent := [name for name in MODELS if name not in database]:
+            raise ValueError(f"{database.name} needs a full build first, as it lacks {absent}")
+        keys = touched_loans(raw, RAW_TABLES, since).union(_loans_of_new_partners(raw, since))
+        touched = materialize(keys.distinct(), "touched-loans")
+        raw = _rows_of_loans(raw, touched)
+    inputs = ModelInputs(raw, database, keep_grain)
+
+    def write(name: str) -> None:
+        table = KeyedTable(database, name, LOAN_ID)
+        rows = repeat_rows(MODELS[name].rows(inputs).dropna(subset=[LOAN_ID]))
+        if touched is None:
+            table.rebuild(rows)
+        else:
+            table.replace_keys(rows, touched)
+
+    in_dependency_order(database.spark, write, MODELS, needs=lambda name: MODELS[name].upstream)
+
+
 def apply_batches(
     table: KeyedTable, audit: Database, batches: Iterable[int], rows_of: Callable[[int], DataFrame]
 ) -> list[int]:
@@ -75,6 +117,31 @@ def backfill_by_year(loans: DataFrame, table: KeyedTable, audit: Database) -> li
     return apply_batches(table, audit, years, lambda year: loans.where(F.col("batch_year") == year))
 
 
+def _loans_of_new_partners(raw: RawRows, since: datetime) -> DataFrame:
+    """The loans whose borrower names a co-borrower that a later row, on any loan, describes."""
+    partners = raw.typed(CO_BORROWERS, "co_borrower_id", LOAD_TIME)
+    new_partners = partners.where(F.col(LOAD_TIME) >= F.lit(since))
+    named = raw.typed(BORROWERS, "co_borrower_id", LOAN_ID).distinct().dropna()
+    return with_key_in(named, new_partners, "co_borrower_id").select(LOAN_ID)
+
+
+def _rows_of_loans(raw: RawRows, loans: DataFrame) -> RawRows:
+    """The raw rows of some loans, found in one pass over each table.
+
+    Co-borrowers all stay, since a borrower finds them by their own id.
+    """
+
+    def narrow(table: str) -> DataFrame:
+        if table == CO_BORROWERS:
+            return raw.text(table)
+        rows = raw.text(table).withColumn("_loan", F.expr(typed(LOAN_ID, "INT")))
+        found = lookup(rows, loans.toDF("_loan"), "_loan", "left_semi", raw.hot_loans(table))
+        return materialize(found.drop("_loan"), "touched-rows")
+
+    narrowed = concurrently(loans.sparkSession, narrow, RAW_TABLES)
+    return RawRows(dict(zip(RAW_TABLES, narrowed)), strict=raw.strict)
+
+
 def _with_totals(loans: DataFrame, payments: DataFrame, suffix: str) -> DataFrame:
     n_rows, total = f"rows_{suffix}", f"total_{suffix}"
     totals = payments.groupBy(LOAN_ID).agg(

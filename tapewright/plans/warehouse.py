@@ -6,16 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tapewright.operators.data_tests import DataTest, DataTestReport, run_tests
 from tapewright.operators.incremental import load_incrementally
 from tapewright.operators.joins import repeat_rows
-from tapewright.plans.ingest import IngestReport, ingest
+from tapewright.plans.ingest import IngestReport, ingest, ingest_once, landing_schema
 from tapewright.plans.models import MODEL_TESTS, MODELS, Model, ModelInputs
 from tapewright.plans.raw_rows import RawRows
 from tapewright.runtime import in_dependency_order, metadata_table, union_all
-from tapewright.schemas import LOAN_ID, RAW_TABLES, raw_schema
+from tapewright.schemas import LOAN_ID, RAW_TABLES
 from tapewright.sources.bucket import Bucket
 from tapewright.sources.csv_files import CsvFiles
 from tapewright.sources.database import Database
@@ -111,16 +110,25 @@ class Warehouse:
         """Run the declared tests on the cleansed tables."""
         return run_tests(self.spark, self.cleansed, self.tests)
 
-    def run(self, bucket_folder: str, *, prefix: str = "", keep_grain: bool = False) -> RunReport:
+    def run(
+        self,
+        bucket_folder: str,
+        *,
+        prefix: str = "",
+        keep_grain: bool = False,
+        audit: Database | None = None,
+    ) -> RunReport:
         """Land the bucket's files for the raw tables, update every model, and test the result.
 
-        Refused files and failed tests are reported; neither stops or undoes the load.
+        Refused files and failed tests are reported; neither stops or undoes the load. If all runs
+        are given the same `audit` database, each file is landed only once.
         """
+        once = audit is not None
+        for table, columns in RAW_TABLES.items():
+            self.raw.create_if_absent(table, landing_schema(columns, with_origin=once))
         bucket = Bucket(self.spark, bucket_folder)
-        for table in RAW_TABLES:
-            self.raw.create_if_absent(table, StructType.fromDDL(raw_schema(table)))
         delivery = CsvFiles(bucket, bucket.list_files(prefix)).routed_to(*RAW_TABLES)
-        landed = ingest(delivery, self.raw)
+        landed = ingest_once(delivery, self.raw, audit) if once else ingest(delivery, self.raw)
         self.update(keep_grain=keep_grain)
         return RunReport(landed, self.test())
 

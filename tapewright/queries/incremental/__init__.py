@@ -11,7 +11,7 @@ from tapewright.operators.keyed_table import KeyedTable
 from tapewright.operators.skew import hot_keys
 from tapewright.plans import models, refresh
 from tapewright.plans.raw_rows import RawRows
-from tapewright.plans.warehouse import Warehouse
+from tapewright.plans.warehouse import Warehouse, model_summary
 from tapewright.queries.models import with_copies
 from tapewright.queries.workspace import EARLIER_RUN, Workspace, utc_date
 from tapewright.schemas import LOAN_ID
@@ -67,6 +67,15 @@ def payments_refresh_touched_loans(spark: SparkSession, data_dir: str) -> DataFr
     return refresh.refresh_payments(workspace.raw, table, since=LAST_REFRESH)
 
 
+def models_refresh_touched_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarize all six models, each row kept once, after only the touched loans were rebuilt."""
+    workspace = Workspace(spark, data_dir)
+    current = workspace.database("current")
+    refresh.refresh_models(RawRows(workspace.snapshot, LAST_REFRESH), current, keep_grain=True)
+    refresh.refresh_models(workspace.raw, current, since=LAST_REFRESH, keep_grain=True)
+    return model_summary(spark, current).select("model", "n_rows", "n_loans", "amount_total")
+
+
 def upsert_loads_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the loans after a yearly backfill was stopped in its second write.
 

@@ -1,13 +1,4 @@
-WITH kept AS (
-    SELECT 'borrowers_cleansed' AS model, loan_id, income AS amount FROM borrowers_cleansed
-    UNION ALL SELECT 'collateral_cleansed', loan_id, collateral_value FROM collateral
-    UNION ALL SELECT 'documents_cleansed', loan_id, NULL FROM papers
-    UNION ALL SELECT 'loan_master_cleansed', loan_id, loan_amount FROM loans
-    UNION ALL SELECT 'payments_cleansed', loan_id, payment_amount FROM payments_keep_grain
-    UNION ALL SELECT 'delinquency_cleansed', loan_id, NULL
-    FROM reports SEMI JOIN loans USING (loan_id) SEMI JOIN borrowers USING (loan_id)
-)
 SELECT m.model, count(k.model) AS n_rows, count(DISTINCT loan_id) AS n_loans,
     count(k.model) - count(loan_id) AS n_null_keys, sum(amount) AS amount_total
-FROM model_names m LEFT JOIN kept k ON k.model = m.model
+FROM model_names m LEFT JOIN rows_kept_once k ON k.model = m.model
 GROUP BY m.model

@@ -199,11 +199,6 @@ def log_refusals(refused: DataFrame) -> None:
         logger.warning("Refused %d file(s) for %s, such as %r", n_files, reason, example)
 
 
-def _header(records: str) -> str:
-    first = f"get({records}, 0)"
-    return f"IF({csv_text.ends_inside_quotes(first)}, NULL, {csv_text.fields(first)})"
-
-
 def _cut_between_records(blocks: DataFrame, block_bytes: int) -> DataFrame:
     """Turn blocks of whole lines into `(object_key, start, stop)` ranges of whole records.
 

@@ -38,18 +38,31 @@ def report_of(spark, tapewright, tmp_path):
     return run
 
 
-def test_a_run_from_nothing_passes_until_a_rerun_repeats_rows(tapewright, warehouse, tmp_path):
+@pytest.fixture
+def one_loan(tmp_path):
+    """A bucket with one row about loan 7 for every raw table but one."""
     files = {
         f"{table}.csv": ",".join(columns) + "\n" + ",".join("7" * len(columns))
         for table, columns in RAW_TABLES.items()
         if table != "co_borrowers_data"
     }
-    bucket = write_files(tmp_path / "bucket", files)
-    assert tapewright("check-files", bucket) == 0
-    assert tapewright("run", bucket) == 0
+    return write_files(tmp_path / "bucket", files)
+
+
+def test_files_that_a_run_landed_once_are_not_landed_again(tapewright, database, one_loan):
+    ledger = ["--audit", f"audit_{uuid.uuid4().hex}"]
+    assert tapewright("run", "--once", one_loan, *ledger) == 0
+    assert tapewright("land-once", one_loan, *ledger) == 0
+    assert tapewright("refresh", "--keep-grain", "--into", database.name) == 0
+    assert database["payments_cleansed"].count() == 1
+
+
+def test_a_run_from_nothing_passes_until_a_rerun_repeats_rows(tapewright, warehouse, one_loan):
+    assert tapewright("check-files", one_loan) == 0
+    assert tapewright("run", one_loan) == 0
     assert bag(warehouse.cleansed["payments_cleansed"]) == bag([(7, None, 7)])
 
-    assert tapewright("land", bucket, "--prefix", "pay") == 0
+    assert tapewright("land", one_loan, "--prefix", "pay") == 0
     assert tapewright("update", "--model", "payments_cleansed") == 0
     assert tapewright("test") == 1
     assert warehouse.cleansed["payments_cleansed"].count() == 2

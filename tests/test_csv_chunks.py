@@ -1,4 +1,4 @@
-"""Every short text of the characters that matter, against a reader that goes letter by letter."""
+"""Every short, made-up text of the characters that matter, against a letter-by-letter reader."""
 
 from itertools import product
 

@@ -1,11 +1,15 @@
+from uuid import UUID
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tapewright.operators.incremental import LoadRule, load_incrementally
+from tapewright.operators.joins import repeat_rows
 from tapewright.operators.keyed_table import KeyedTable
 from tapewright.plans import models, refresh
 from tapewright.plans.raw_rows import RawRows
 from tapewright.runtime import metadata_table
+from tapewright.schemas import COLLATERAL, DELINQUENCY, DOCUMENTS, LOANS, PAYMENTS
 from tests.support import at, bag, failing_midway, raw_tables
 
 
@@ -79,3 +83,24 @@ def test_refreshing_touched_loans_equals_a_full_build(spark, database):
     assert bag(changes) == bag([(2, 0, 1, 0, 1), (3, 1, 2, 1, 3.5), (4, 0, 0, 0, 0)])
     refresh.refresh_payments(RawRows(tables), table, since=at(2025))
     assert bag(table.read()) == bag(full_build())
+
+
+def test_refreshed_models_equal_a_full_build(spark, database):
+    """Loan 1 gets a late borrower, and loan 3 a co-borrower whom the borrower of loan 2 names."""
+    late, partner = {"ingestion_timestamp": at(2025)}, {"co_borrower_id": str(UUID(int=1))}
+    loans = [{"loan_id": key} for key in "1124x"]
+    tables = raw_tables(
+        spark,
+        **dict.fromkeys([LOANS, COLLATERAL, DELINQUENCY, PAYMENTS, DOCUMENTS], loans),
+        borrowers_data=[{"loan_id": "01", **late}, {"loan_id": "2", **partner}, {"loan_id": "4"}],
+        co_borrowers_data=[{"loan_id": "3", "relationship_to_borrower": "aunt", **partner, **late}],
+    )
+    with pytest.raises(ValueError, match="full build first"):
+        refresh.refresh_models(RawRows(tables), database, since=at(2025))
+    refresh.refresh_models(RawRows(tables, landed_before=at(2025)), database)
+    refresh.refresh_models(RawRows(tables), database, since=at(2025))
+
+    inputs = models.ModelInputs(RawRows(tables), database)
+    for name, model in models.MODELS.items():
+        full_build = repeat_rows(model.rows(inputs)).dropna(subset="loan_id")
+        assert bag(KeyedTable(database, name, "loan_id").read()) == bag(full_build), name
