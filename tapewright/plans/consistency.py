@@ -56,14 +56,14 @@ def shared_assets(raw: RawRows) -> DataFrame:
     """Each asset that secures several loans with a balance, and their `combined_ltv`.
 
     Loan by loan such an asset counts in full each time, which hides the risk. Its value here is the
-    latest positive one on any of those loans. References compare without case or outer blanks, and
+    latest positive one on any of those loans. Asset ids compare without case or outer blanks, and
     one without a digit above zero, such as `n/a` or `000`, is a placeholder.
     """
-    reference = F.expr(f"upper({trimmed('vin_or_property_id')}) AS asset_ref")
+    asset = F.expr(f"upper({trimmed('vin_or_property_id')}) AS asset_ref")
     pledges = (
         raw.typed(COLLATERAL, LOAN_ID, "vin_or_property_id", "collateral_value", LOAD_TIME)
         .where("collateral_value > 0 AND vin_or_property_id RLIKE '[1-9]'")
-        .groupBy(reference, LOAN_ID)
+        .groupBy(asset, LOAN_ID)
         .agg(F.max(F.struct(LOAD_TIME, "collateral_value")).alias("valuation"))
     )
     owed = raw.current(LOANS, "remaining_balance").where("remaining_balance > 0")

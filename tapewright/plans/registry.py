@@ -118,13 +118,12 @@ def follow_chains(registry: DataFrame) -> DataFrame:
     )
 
 
-def table_mappings(
+def implied_renames(
     registry: DataFrame, raw: Mapping[str, DataFrame], target_columns: DataFrame
 ) -> DataFrame:
-    """One table-level mapping for each raw table and target that usable renames link.
+    """The usable renames that lead from a column of a raw table to a column of a target.
 
-    Its `mappings` are those renames as a JSON list, ordered by source. A source is usable only
-    once, so the list is at most as long as the raw table is wide.
+    The columns are `raw_table`, `internal_table`, `source` and `target`.
     """
     sources = metadata_table(
         registry.sparkSession,
@@ -132,13 +131,20 @@ def table_mappings(
         "raw_table STRING, source_column STRING",
     )
     usable = judge_pairs(registry).where("verdict = 'usable'")
-    rename = F.expr("struct(source_column AS source, target_column AS target)")
-    return (
-        usable.join(sources, "source_column")
-        .join(target_columns, "target_column")
-        .groupBy("raw_table", F.col("target_table").alias("internal_table"))
-        .agg(F.to_json(F.sort_array(F.collect_set(rename))).alias("mappings"))
-    )
+    targets = target_columns.selectExpr("target_table AS internal_table", "target_column")
+    linked = usable.join(sources, "source_column").join(targets, "target_column")
+    return read_renames(linked).select("raw_table", "internal_table", "source", "target")
+
+
+def store_table_mappings(database: Database, renames: DataFrame) -> None:
+    """Append one mapping for each `raw_table` and `internal_table` among some renames.
+
+    Its `mappings` are the distinct `(source, target)` as a JSON list, ordered by source. The list
+    grows with the widths of the two tables, not with their rows.
+    """
+    entries = F.sort_array(F.collect_set(F.struct("source", "target")))
+    pairs = renames.groupBy("raw_table", "internal_table")
+    database.append(SCHEMA_MAPPINGS, pairs.agg(F.to_json(entries).alias("mappings")))
 
 
 def unpack_table_mappings(stored: DataFrame, registry: DataFrame) -> DataFrame:

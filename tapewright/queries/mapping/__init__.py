@@ -89,10 +89,10 @@ def store_schema_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = workspace.snapshot
     raw = workspace.database_with("raw", [SCHEMA_MAPPINGS])
     earlier_files = raw[SCHEMA_MAPPINGS].inputFiles()
-    implied = registry.table_mappings(
+    implied = registry.implied_renames(
         snapshot[FIELD_MAPPINGS], snapshot.raw_tables(), snapshot["target_columns"]
     )
-    raw.append(SCHEMA_MAPPINGS, implied)
+    registry.store_table_mappings(raw, implied)
     return _marked_new(raw[SCHEMA_MAPPINGS], earlier_files)
 
 

@@ -43,10 +43,11 @@ class Volume:
         return cls(*files.agg(cls.aggregate()).collect()[0][0])
 
     def n_tasks(self, spark: SparkSession) -> int:
-        """Enough tasks to use every core, unless each would have too little or too much to read."""
+        """Whole waves of one task per core, unless the tasks would have too little to read."""
         cost = self.n_bytes + self.n_files * _OPEN_COST_BYTES
-        share = cost / spark.sparkContext.defaultParallelism
-        return max(1, math.ceil(cost / min(max(share, _MIN_TASK_BYTES), _MAX_TASK_BYTES)))
+        n_cores = spark.sparkContext.defaultParallelism
+        n_waves = math.ceil(cost / (n_cores * _MAX_TASK_BYTES))
+        return max(1, min(n_waves * n_cores, math.ceil(cost / _MIN_TASK_BYTES)))
 
 
 class Bucket:

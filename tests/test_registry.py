@@ -58,6 +58,16 @@ def test_new_rows_get_lasting_random_ids_beside_the_old_rows(spark, tmp_path):
     assert bag(result.where("is_new")) == bag(new)
 
 
+def test_a_stored_table_mapping_reads_back_as_the_same_pairs(spark, database):
+    odd, plain = ('a "b"\\\n€', "x"), ("c", "")
+    schema = "raw_table STRING, internal_table STRING, source STRING, target STRING"
+    renames = metadata_table(spark, [("r", "t", *pair) for pair in (plain, odd, plain)], schema)
+    registry.store_table_mappings(database, renames)
+    stored = database[registry.SCHEMA_MAPPINGS]
+    expected = [("r", "t", 1, *odd, "registered"), ("r", "t", 2, *plain, "unregistered")]
+    assert bag(registry.unpack_table_mappings(stored, registry_of(spark, odd))) == bag(expected)
+
+
 def test_chains_end_where_a_walk_by_hand_ends(spark):
     chance = random.Random(3)
     pairs = [(f"long{step}", f"long{step + 1}") for step in range(70)]

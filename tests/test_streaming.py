@@ -60,10 +60,11 @@ def test_each_file_lands_once_however_old_it_is(spark, tmp_path, database, check
     trigger({})
     assert database[PAYMENTS].isEmpty()
     text = "payment_amount,payment_date,loan_id\n1,,7\n"
-    trigger({"Payment History.%41 [1].csv": text, "other.csv": text, "payment_history.x": "a\n1\n"})
+    odd_key = "Payment History.%41 [1] 10:30.csv"
+    trigger({odd_key: text, "other.csv": text, "payment_history.x": "a\n1\n"})
     replayed(files, lambda: trigger({"payment/history.old": text}))
     trigger({})
-    landed = [(key, "7", "", "1") for key in ("Payment History.%41 [1].csv", "payment/history.old")]
+    landed = [(key, "7", "", "1") for key in (odd_key, "payment/history.old")]
     assert bag(database[PAYMENTS].drop("ingestion_timestamp", "batch_id")) == bag(landed)
 
 
