@@ -5,9 +5,6 @@ import pytest
 from tapewright.runtime import start_session
 from tapewright.sources.database import Database
 
-# The tests' jobs end before the JVM's optimizing compiler would pay off.
-SHORT_JOBS_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +13,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": SHORT_JOBS_JVM_OPTIONS,
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
