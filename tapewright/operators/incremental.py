@@ -10,6 +10,7 @@ from tapewright.functions.names import quoted
 from tapewright.operators.joins import (
     lookup,
     match_counts,
+    repeat_measured_rows,
     repeat_rows,
     with_key_in,
     with_key_not_in,
@@ -76,11 +77,12 @@ def load_incrementally(
         database.replace(table, repeat_rows(source))
         return
     stored = database[table]
-    admitted = repeat_rows(admitted_rows(source, stored, key, rule, hot))
+    admitted = admitted_rows(source, stored, key, rule, hot)
     if rule.only_appends:
-        database.append(table, admitted)
+        database.append(table, repeat_measured_rows(admitted))
     else:
-        database.replace(table, _untouched_rows(stored, source, key).unionByName(admitted))
+        untouched = _untouched_rows(stored, source, key)
+        database.replace(table, untouched.unionByName(repeat_rows(admitted)))
 
 
 def _untouched_rows(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:

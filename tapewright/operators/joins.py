@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType
 
 from tapewright.functions.names import quoted
 from tapewright.operators.skew import SALT, salted
-from tapewright.runtime import task_count, union_all
+from tapewright.runtime import materialize, task_count, union_all
 
 COPIES = "_copies"
 
@@ -144,7 +144,7 @@ def left_join(rows: DataFrame, other: DataFrame, key: str, hot: Sequence = ()) -
     )
 
 
-def repeat_rows(counted: DataFrame) -> DataFrame:
+def repeat_rows(counted: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Write out each row of a counted table as often as it occurs. Other tables pass unchanged.
 
     Copies are cut into runs of bounded length and dealt out before they are made, so the work is
@@ -156,12 +156,22 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
     return (
         counted.selectExpr("*", f"explode(sequence({COPIES}, 1L, -{_COPIES_PER_RUN}L)) AS _left")
         .selectExpr(*columns, f"CAST(least(_left, {_COPIES_PER_RUN}) AS INT) AS _run")
-        .repartition(task_count(counted.sparkSession))
+        .repartition(n_tasks or task_count(counted.sparkSession))
         .selectExpr(*columns, "explode(array_repeat(true, _run)) AS _copy")
         .drop("_copy")
     )
 
 
+def repeat_measured_rows(counted: DataFrame) -> DataFrame:
+    """Like `repeat_rows`, with no more tasks than the rows need, so few rows make few files."""
+    if COPIES not in counted.columns:
+        return counted
+    counted = materialize(counted, "counted-rows")
+    n_rows = counted.agg(F.sum(COPIES)).collect()[0][0] or 0
+    n_needed = n_rows // _COPIES_PER_RUN + 1
+    return repeat_rows(counted, min(n_needed, task_count(counted.sparkSession)))
+
+
 def _sharded_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that have too many rows for one shard, each with its `_n_shards`.
 

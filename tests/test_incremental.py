@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tapewright.operators.incremental import LoadRule, load_incrementally
-from tapewright.operators.joins import repeat_rows
+from tapewright.operators.joins import COPIES, repeat_rows
 from tapewright.operators.keyed_table import KeyedTable
 from tapewright.plans import models, refresh
 from tapewright.plans.raw_rows import RawRows
@@ -52,6 +52,14 @@ def test_stored_rows_without_a_key_outlast_a_replacement(spark, database, rule):
     assert bag(database["t"]) == bag(keyed(spark, "1p 2b 2b _x"))
 
 
+def test_a_small_append_of_counted_rows_adds_one_file(spark, database):
+    n_files = len(database.replace("t", spark.range(1)).inputFiles())
+    source = spark.range(100).selectExpr("id", f"3L AS {COPIES}")
+    load_incrementally(database, "t", source, "id", LoadRule.NEW_KEYS_ONLY)
+    assert database["t"].count() == 1 + 99 * 3
+    assert len(database["t"].inputFiles()) == n_files + 1
+
+
 def test_a_backfill_restarts_at_the_batch_that_failed(spark, database, new_database):
     table, audit = KeyedTable(database, "t", "id", keys_per_range=2), new_database()
     batches = {1: keyed(spark, "1a 2a 3a"), 2: keyed(spark, "1b 3b 3b"), 3: keyed(spark, "1c")}
