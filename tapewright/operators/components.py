@@ -1,9 +1,13 @@
-"""Groups of things that are connected through shared values, over any number of links."""
+"""Groups of things that are connected through shared values, over any number of links.
+
+Every pass counts the edges of each member as it goes, and salts the joins on the largest hubs.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.operators.joins import lookup
+from tapewright.operators.joins import counted_lookup, lookup
+from tapewright.operators.skew import largest_keys
 from tapewright.runtime import materialize
 
 
@@ -14,48 +18,49 @@ def connected_groups(mentions: DataFrame) -> DataFrame:
     is tied only to the link's smallest member, so a link with n members costs n edges, not n².
     """
     mentions = materialize(mentions.dropna(subset=["member"]).distinct(), "mentions")
-    smallest = mentions.groupBy("link").agg(F.min("member").alias("low"), F.count("*").alias("n"))
-    edges = lookup(mentions, smallest.where("n > 1"), "link", "inner").where("member > low")
-    stars = _contract(edges.selectExpr("member AS high", "low").distinct())
+    linked = mentions.dropna(subset=["link"])
+    smallest = linked.groupBy("link").agg(F.min("member").alias("low"), F.count("*").alias("n"))
+    shared = materialize(smallest.where("n > 1"), "links")
+    edges = counted_lookup(linked, shared, "link", "n").where("member > low")
+    stars = contract(edges.selectExpr("member AS high", "low").distinct())
 
-    sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("size"))
+    sizes = materialize(stars.groupBy("low").agg((F.count("*") + 1).alias("size")), "sizes")
     members = mentions.selectExpr("member AS high").distinct()
     grouped = lookup(members, stars, "high").selectExpr("high", "coalesce(low, high) AS low")
-    return lookup(grouped, sizes, "low").selectExpr(
+    return lookup(grouped, sizes, "low", hot=largest_keys(sizes, "low", "size")).selectExpr(
         "high AS member", "low AS group", "coalesce(size, 1) AS size"
     )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def contract(edges: DataFrame) -> DataFrame:
     """Rewire `(high, low)` edges until every member points straight at its group's smallest.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). They never add edges, and shorten long chains geometrically.
     """
-    edges = materialize(edges, "edges")
-    while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges
+    while True:
+        edges = materialize(edges, "edges")
+        members = materialize(_members(edges), "members")
+        if members.where("lowest IS NOT NULL AND degree > 1").isEmpty():
+            return edges
+        hubs = largest_keys(members, "member", "degree")
+        edges = _small_star(_large_star(edges, members, hubs), hubs)
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _members(edges: DataFrame) -> DataFrame:
+    """Each `member` with its `degree` and its `lowest` smaller neighbour, if it has one."""
+    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (member, lower)")
+    return ends.groupBy("member").agg(F.min("lower").alias("lowest"), F.count("*").alias("degree"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, members: DataFrame, hubs: list) -> DataFrame:
     """Move the low end of each edge on to that end's own lowest neighbour."""
-    onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, "low").selectExpr("high", "coalesce(lowest, low) AS low")
+    onward = members.dropna(subset=["lowest"]).selectExpr("member AS low", "lowest")
+    return lookup(edges, onward, "low", hot=hubs).selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: list) -> DataFrame:
     """Keep each member's edge to its lowest neighbour, and tie its other ones to that one too."""
-    known = lookup(edges, _lowest_neighbours(edges), "high")
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    known = lookup(edges, lowest, "high", hot=hubs)
     return known.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
-
-
-def _forms_stars(edges: DataFrame) -> bool:
-    """Whether every member that is the high end of an edge is on no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (member, is_high)")
-    members = ends.groupBy("member").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled"))
-    return members.where("unsettled").isEmpty()

@@ -12,10 +12,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, LongType
 
 from tapewright.functions.names import quoted
-from tapewright.operators.skew import SALT, salted
+from tapewright.operators.skew import SALT, largest_keys, salted
 from tapewright.runtime import materialize, task_count, union_all
 
 COPIES = "_copies"
@@ -38,6 +38,8 @@ def lookup(
         raise ValueError(f"{key} must have the same type on both sides of a join")
     if rows.schema[key].dataType == IntegerType():
         converted = f"CAST({quoted(key)} AS BIGINT)"
+    elif rows.schema[key].dataType == LongType():
+        converted = f"~{quoted(key)}"
     else:
         converted = f"CAST(CAST({quoted(key)} AS STRING) AS BINARY)"
 
@@ -56,6 +58,16 @@ def lookup(
     return joined.drop("_sought", "_found", SALT, "_found_salt")
 
 
+def counted_lookup(
+    rows: DataFrame, per_key: DataFrame, key: str, count: str, how: str = "inner"
+) -> DataFrame:
+    """A `lookup` in a stored table whose column `count` tells how many of the rows have each key.
+
+    The largest keys are salted. The count is not among the result's columns.
+    """
+    return lookup(rows, per_key.drop(count), key, how, largest_keys(per_key, key, count))
+
+
 def with_key_in(rows: DataFrame, other: DataFrame, key: str, hot: Sequence = ()) -> DataFrame:
     """The rows whose key occurs in the other table, however often."""
     return lookup(rows, other.select(quoted(key)).distinct(), key, "left_semi", hot)

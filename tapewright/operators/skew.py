@@ -17,6 +17,7 @@ SALT = "_salt"
 
 _MOST_HOT_KEYS = 100
 _FEWEST_HOT_ROWS = 5000
+_FEWEST_COUNTED_ROWS = 500
 _PROBED_SHARE = 0.01
 
 
@@ -33,19 +34,30 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row.key for row in large.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
 
+def largest_keys(counts: DataFrame, key: str, count: str) -> list:
+    """Like `hot_keys`, from a stored table that has each key's exact number of rows.
+
+    There is at most one for each task: any further key holds less than a task's even share.
+    """
+    large = counts.where(F.col(count) >= _FEWEST_COUNTED_ROWS).orderBy(F.desc(count), quoted(key))
+    return [row[0] for row in large.select(quoted(key)).take(task_count(counts.sparkSession))]
+
+
 def salted(
     rows: DataFrame, matches: DataFrame, key: str, hot: Sequence
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join with a `SALT` column, on which they are to be joined too.
 
-    A hot key's rows stay as spread out as they were read, and its matches go to all of them. The
-    salt doesn't depend on the order of rows, so a task that is run again gives the same.
+    A hot key's rows are dealt by their values and by the task that read them, so only equal rows
+    of one input split stay together. Its matches go to all of them. The salt doesn't depend on the
+    order of rows, so a task that is run again gives the same.
     """
     if not hot:
         return rows.withColumn(SALT, F.lit(0)), matches.withColumn(SALT, F.lit(0))
     is_hot = F.col(quoted(key)).isin(*hot) | F.col(quoted(key)).isNull()
     n_salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
+    dealt = F.hash(*map(quoted, rows.columns)).cast("long") + F.spark_partition_id()
     return (
-        rows.withColumn(SALT, F.spark_partition_id() % n_salts),
+        rows.withColumn(SALT, F.pmod(dealt, n_salts).cast("int")),
         matches.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )
