@@ -10,9 +10,9 @@
 What is collected and broadcast is bounded by the templates. Texts are never shuffled.
 """
 
+import json
 import math
 import re
-import string
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,9 +22,7 @@ from tapewright.llm.frames import store, texts
 from tapewright.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
 from tapewright.runtime import metadata_table
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _MOST_POSTINGS = 63
 
 
@@ -38,7 +36,7 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row: `doc_id`, `n_words`, `base_places`, `notices`, `labels` and `score`.
 
-    Words are runs of ASCII letters, taken in lower case, digits and characters beyond ASCII, and
+    Words are runs of ASCII letters, digits and characters beyond ASCII, taken in lower case, and
     are numbered from 0. `base_places` lists the `start` and `label` of every base phrase. A
     sighting's score is the share, by IDF, of the template's `rare_words` that stand within `slack`
     words of their place. `notices` lists the `label`, `score` and `start` of each template's best
@@ -51,15 +49,14 @@ def scan_licenses(
     keys = {" ".join(_split(phrase)) for template in templates for phrase in template.key_phrases}
     vocabulary = {word for text in [*base, *(t.text for t in templates)] for word in _split(text)}
 
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    words = F.array_remove(F.split(F.lower("text"), _BETWEEN_WORDS), "")
     worded = texts(docs).select("doc_id", words.alias("words"))
     idf = _inverse_document_frequencies(worded, sorted(vocabulary))
     postings = [list(_postings(template, idf, rare_words)) for template in templates]
     terms = {term for posted in postings for term, _, _ in posted}
     located = store(_locate(worded, sorted({*terms, *keys, *base}), idf), "licence-words")
 
-    label_of = F.create_map(*(F.lit(part) for entry in base.items() for part in entry))
+    label_of = _constant(base, "map<string, string>")
     labelled = F.transform(
         "places", lambda at: F.struct(at.start.alias("start"), label_of[at.term].alias("label"))
     )
@@ -77,14 +74,20 @@ def scan_licenses(
     )
 
 
+def _constant(value: list | dict, data_type: str) -> Column:
+    """A nested literal, built with one call to the JVM instead of several for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def _split(text: str) -> list[str]:
-    return re.findall(WORD, text.translate(_LOWER_CASE))
+    return [word for word in re.split(_BETWEEN_WORDS, text.lower()) if word]
 
 
 def _inverse_document_frequencies(worded: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """Each word's IDF. The empty word, which is added to every document, counts those."""
-    present = F.array_append(F.array_intersect("words", F.lit(vocabulary)), "")
-    counts = dict(worded.select(F.explode(present).alias("word")).groupBy("word").count().collect())
+    present = F.array_intersect("words", _constant(vocabulary, "array<string>"))
+    mentions = worded.select(F.explode_outer(F.array_append(present, "")).alias("word"))
+    counts = dict(mentions.groupBy("word").count().collect())
     n_docs = counts.get("", 0)
     return {word: math.log1p((n_docs + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
@@ -107,14 +110,13 @@ def _postings(
 
 def _locate(worded: DataFrame, terms: Iterable[str], idf: Mapping[str, float]) -> DataFrame:
     """Each row's `doc_id`, `n_words` and `places`: where which word or phrase starts."""
-    anchored: dict[str, list[Column]] = {}
+    anchored: dict[str, list[dict]] = {}
     for term in terms:
         words = term.split(" ")
         rarest = max(words, key=idf.get)
-        fields = {"term": term, "lead": words.index(rarest), "width": len(words)}
-        entry = F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+        entry = {"term": term, "lead": words.index(rarest), "width": len(words)}
         anchored.setdefault(rarest, []).append(entry)
-    terms_at = F.map_from_arrays(F.lit(list(anchored)), F.array(*map(F.array, anchored.values())))
+    terms_at = _constant(anchored, "map<string, array<struct<term string, lead int, width int>>>")
 
     def places_around(anchor: Column) -> Column:
         def stands(entry: Column) -> Column:

@@ -92,6 +92,16 @@ def mix_sources(
     )
 
 
+def in_stream_order(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows that `mix_sources` keeps, with all their columns and in the order of the stream.
+
+    All repeats of a row stand at the first of their places.
+    """
+    first = places.where("kept").groupBy("doc_id").agg(F.min(F.struct("slot", "offset")).alias("at"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return rows.join(store(first, "stream"), "doc_id").orderBy("at", "doc_id").select("row.*")
+
+
 def even_weights(supply: Mapping[Source, int], budget: float) -> dict[Source, int]:
     """How many blocks each source gives to a mixture of a share `budget` of all of them.
 

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from tapewright.llm.frames import only
 from tapewright.llm.importance import resample
+from tapewright.llm.jaccard_join import near_duplicate_groups
 from tapewright.llm.license_scan import scan_licenses
 from tapewright.llm.mixing import mix_sources
+from tapewright.llm.neighbours import nearest_neighbours
+from tapewright.llm.packing import pack_documents
 from tapewright.llm.quality_rules import judge_quality
 from tapewright.llm.secret_scan import BASE_RULES, find_secrets
+from tapewright.llm.substring_dedup import remove_repeated_spans
+from tapewright.llm.toxicity import score_toxicity, train_toxicity
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +26,14 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier passages of 50, and a digest of the rest."""
+    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"), window=50)
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names a licence, and which notices it carries."""
     return scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
@@ -74,6 +87,17 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents"))
 
 
+def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 1024 tokens, each with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), window=1024, end_id=0)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 85% of their four-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
 def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeness to those labelled good, and whether the resampling keeps it.
 
@@ -84,3 +108,19 @@ def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     [share] = labels.selectExpr("coalesce(avg(CAST(quality = 1 AS INT)), 1)").first()
     drawn = resample(docs, only(docs, labels.where("quality = 1")), share)
     return drawn.withColumn("held_out", is_held_out())
+
+
+def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, among all, of each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that saw none of the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )

@@ -1,11 +1,13 @@
 """The words of a chunk of texts, found and hashed without a Python object for each of them."""
 
 import string
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import SparkSession
 
 from tapewright.llm.arrays import owners, ranges, scramble
 
@@ -16,6 +18,7 @@ AT_PUNCTUATION = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 WITH_PUNCTUATION = bytes(map(sum, zip(AT_BLANKS, AT_PUNCTUATION)))
 
 _BASE = 0x9E3779B97F4A7C15
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def utf8(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,39 +35,53 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def distinct(values: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """The distinct ones of some binary values, and each value's number among them."""
+    encoded = values.dictionary_encode()
+    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
+
+
 class Words:
     """All words of some texts, in order.
 
-    `values` holds their bytes and `starts` their places in `utf8(texts)`. Text `i` has `counts[i]`
-    words, from number `offsets[i]` on, and `rows` gives the text of each word.
+    `starts` and `ends` are their places in `data`, the bytes of the texts. Text `i` has `counts[i]`
+    words, from number `offsets[i]` on.
     """
 
     def __init__(self, texts: pa.Array, classes: bytes = AT_BLANKS):
-        data, bounds = utf8(texts)
-        kinds = np.frombuffer(data.tobytes().translate(classes), np.uint8)
-        is_edge = np.ones(len(data) + 1, bool)
+        self.data, bounds = utf8(texts)
+        kinds = np.frombuffer(self.data.tobytes().translate(classes), np.uint8)
+        is_edge = np.ones(len(kinds) + 1, bool)
         is_edge[1:-1] = kinds[1:] != kinds[:-1]
         is_edge[bounds] = True
-        edges = np.flatnonzero(is_edge)
-        is_word = kinds[edges[:-1]] != 0
-
-        self.values = cut(data, edges).filter(is_word)
-        self.starts = edges[:-1][is_word]
+        in_word = kinds != 0
+        self.starts = np.flatnonzero(is_edge[:-1] & in_word)
+        self.ends = np.flatnonzero(is_edge[1:] & in_word) + 1
         self.offsets = np.searchsorted(self.starts, bounds)
         self.counts = np.diff(self.offsets)
-        self.rows = owners(self.counts)
 
-    def encoded(self) -> tuple[list[bytes], np.ndarray]:
-        """The distinct words, and each word's number among them."""
-        encoded = self.values.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return distinct, encoded.indices.to_numpy()
+    @cached_property
+    def rows(self) -> np.ndarray:
+        """The text of each word."""
+        return owners(self.counts)
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        distinct, numbers = self.encoded()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[numbers]
+        """A 64-bit hash of each word. One of up to 16 bytes is just its first and its last 8."""
+        padded, lengths = self.data.tobytes() + bytes(8), self.ends - self.starts
+        eights = np.ndarray(len(self.data), "<u8", padded, strides=1)
+        own = _LOW_BYTES.take(lengths, mode="clip")
+        head, tail = eights[self.starts] & own, eights[np.maximum(self.starts, self.ends - 8)] & own
+        hashes = scramble(scramble(head) + tail + lengths.view(np.uint64) * np.uint64(_BASE))
+        long = np.flatnonzero(lengths > 16)
+        places = zip(self.starts[long].tolist(), self.ends[long].tolist())
+        hashes[long] = [xxhash.xxh3_64_intdigest(padded[start:end]) for start, end in places]
+        return hashes
+
+    def values(self) -> pa.Array:
+        """The bytes of each word."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        return cut(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
 
     def window_starts(self, width: int) -> np.ndarray:
         """The first word of each run of `width` consecutive words of one text."""
@@ -72,12 +89,39 @@ class Words:
 
     def fingerprints(self, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
         """A 64-bit rolling hash of the so many words from each start on."""
-        hashes = self.hashes
-        sums = np.zeros(len(hashes) + 1, np.uint64)
-        np.cumsum(hashes * _powers(_BASE, len(hashes)), out=sums[1:])
-        unshift = _powers(pow(_BASE, -1, 1 << 64), len(hashes))
+        count = len(self.starts)
+        sums = np.zeros(count + 1, np.uint64)
+        np.cumsum(self.hashes * _powers(_BASE, count), out=sums[1:])
+        unshift = _powers(pow(_BASE, -1, 1 << 64), count)
         return scramble((sums[starts + widths] - sums[starts]) * unshift[starts])
 
 
+class WordCache:
+    """Remembers, in each Python worker, what a costly function gave for a bounded number of words.
+
+    The store is a broadcast value only because a worker keeps those from task to task. When it is
+    full, the later half goes, as frequent words tend to come first.
+    """
+
+    def __init__(self, spark: SparkSession, capacity: int = 1 << 20, longest_word: int = 64):
+        self._store = spark.sparkContext.broadcast({})
+        self._capacity = capacity
+        self._longest_word = longest_word
+
+    def map(self, compute: Callable[[list[bytes]], Iterable], words: list[bytes]) -> list:
+        """The result for each of the distinct words. `compute` gets those that are new."""
+        known = self._store.value
+        if len(known) > self._capacity:
+            for _ in range(len(known) - self._capacity // 2):
+                known.popitem()
+        results = list(map(known.get, words))
+        new = [number for number, result in enumerate(results) if result is None]
+        for number, result in zip(new, compute([words[number] for number in new])):
+            results[number] = result
+            if len(words[number]) <= self._longest_word:
+                known[words[number]] = result
+        return results
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
