@@ -26,9 +26,14 @@ def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     )
 
 
+def beside(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a few facts for each `doc_id`. A task hashes its share of them, so no text is sorted."""
+    return docs.join(facts.hint("shuffle_hash"), "doc_id", how)
+
+
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `doc_id` is among the chosen."""
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
+    return beside(docs, chosen.select("doc_id"), "left_semi").select(docs["*"])
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:

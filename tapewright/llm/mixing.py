@@ -18,7 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewright.llm.frames import store
+from tapewright.llm.frames import beside, store
 from tapewright.operators.running_totals import total_before
 from tapewright.runtime import metadata_table
 
@@ -97,9 +97,9 @@ def in_stream_order(docs: DataFrame, places: DataFrame) -> DataFrame:
 
     All repeats of a row stand at the first of their places.
     """
-    first = places.where("kept").groupBy("doc_id").agg(F.min(F.struct("slot", "offset")).alias("at"))
+    first = places.where("kept").groupBy("doc_id").agg(F.expr("min(struct(slot, offset)) AS at"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(store(first, "stream"), "doc_id").orderBy("at", "doc_id").select("row.*")
+    return beside(rows, store(first, "stream")).orderBy("at", "doc_id").select("row.*")
 
 
 def even_weights(supply: Mapping[Source, int], budget: float) -> dict[Source, int]:

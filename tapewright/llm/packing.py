@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import offsets_of, run_starts
 from tapewright.llm.bm25 import TERM_BITS, InvertedIndex, Postings, Weighting
-from tapewright.llm.frames import arrow_schema, chunks, map_chunks, store, texts
+from tapewright.llm.frames import arrow_schema, beside, chunks, map_chunks, store, texts
 from tapewright.llm.tokenization import TextEncoder
 from tapewright.llm.words import cut
 from tapewright.operators.running_totals import total_before
@@ -72,7 +72,7 @@ def pack_documents(
             schema=schema,
         )
 
-    sharded = rows.join(_shards(rows, weighting, shard_bytes), "doc_id")
+    sharded = beside(rows, _shards(rows, weighting, shard_bytes))
     return sharded.groupBy("shard").applyInArrow(pack, _PIECES)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import offsets_of, owners, ranges, run_starts
-from tapewright.llm.frames import map_chunks, store, texts
+from tapewright.llm.frames import beside, map_chunks, store, texts
 from tapewright.llm.words import Words, cut, utf8
 from tapewright.operators.joins import counted_lookup
 
@@ -42,7 +42,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     walks = _walks(suspects, window)
     paths = store(compact(store(repeated_edges(walks), "edges")), "paths")
     occurrences = counted_lookup(walks.drop("follower"), paths, "edge", "n")
-    read_back = _digests(suspects.drop("runs").join(_runs(occurrences), "doc_id"), window)
+    read_back = _digests(beside(suspects.drop("runs"), _runs(occurrences)), window)
     read_back = store(read_back, "occurrences")
     repeats = counted_lookup(read_back, _shared(read_back, "digest"), "digest", "n")
     end = F.col("start") + F.col("n_edges") + window - 1
@@ -57,7 +57,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     spans = repeated_spans(docs, window).groupBy("doc_id")
     spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = texts(docs).join(store(spans, "spans"), "doc_id", "left")
+    marked = beside(texts(docs), store(spans, "spans"), "left")
     schema = "doc_id long, text string, n_words long, n_removed long"
     return map_chunks(marked, _without_spans, schema)
 
@@ -102,7 +102,7 @@ def _suspects(rows: DataFrame, window: int) -> DataFrame:
     marks = map_chunks(rows, minimizers, "minimizer long, doc_id long, start int, n_edges int")
     marks = store(marks, "minimizers")
     suspect = counted_lookup(marks, _shared(marks, "minimizer"), "minimizer", "n", "left_semi")
-    return rows.join(_runs(suspect), "doc_id")
+    return beside(rows, _runs(suspect))
 
 
 def _walks(suspects: DataFrame, window: int) -> DataFrame:
