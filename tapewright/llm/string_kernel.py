@@ -6,22 +6,51 @@ String Kernels" (2002), and Williams and Seeger, "Using the Nyström Method to S
 Machines" (2001).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from tapewright.llm.arrays import owners, ranges, run_starts, scramble
+from tapewright.llm.arrays import offsets_of, owners, ranges, run_starts, scramble
 
 GAP_DECAY = 0.6
 MOST_GAPS = 3
 
 # The normalized kernel is raised to this power, which keeps it a kernel and mutes chance likeness.
 DEGREE = 4
+# What is under a thousandth after that is taken as 0, so a word has few landmarks to deal with.
+_LEAST_COSINE = 0.001 ** (1 / DEGREE)
+_LEAST_EIGENVALUE = 0.01
 
-_WORDS_AT_ONCE = 512
+_WORDS_AT_ONCE = 128
 _FEATURE_BITS = 40
 
 
+class KernelRows(NamedTuple):
+    """A sparse matrix with a row for each of some words, and `width` landmarks as its columns."""
+
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    def times(self, coefficients: np.ndarray) -> np.ndarray:
+        """The product with a vector."""
+        terms = self.values * coefficients[self.columns]
+        return np.bincount(owners(self.lengths), terms, len(self.lengths)).astype(float)
+
+    def sums(self, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The dense sums of some groups of rows, which are listed end to end."""
+        entries = ranges(offsets_of(self.lengths)[rows], self.lengths[rows])
+        cells = np.repeat(owners(sizes), self.lengths[rows]) * self.width + self.columns[entries]
+        totals = np.bincount(cells, self.values[entries], len(sizes) * self.width)
+        return totals.astype(np.float32).reshape(-1, self.width)
+
+    def dense(self) -> np.ndarray:
+        """All rows, with their zeros."""
+        return self.sums(np.arange(len(self.lengths)), np.ones_like(self.lengths))
+
+
 class Landmarks:
     """Some words, with which any other is compared."""
 
@@ -34,32 +63,29 @@ class Landmarks:
         self._features = features[order][self._firsts]
         self._lengths = np.diff(self._firsts, append=len(order))
 
-    def kernel(self, words: Sequence[bytes]) -> np.ndarray:
+    def kernel(self, words: Sequence[bytes]) -> KernelRows:
         """The kernel between each of the words and each landmark, from 0 to 1."""
-        return np.concatenate([np.empty((0, len(self.words)), np.float32), *self._parts(words)])
-
-    def combine(self, words: Sequence[bytes], coefficients: np.ndarray) -> np.ndarray:
-        """`kernel(words) @ coefficients`, in bounded memory."""
-        sums = ((part * coefficients).sum(axis=1) for part in self._parts(words))
-        return np.concatenate([[], *sums])
+        firsts = range(0, max(len(words), 1), _WORDS_AT_ONCE)
+        parts = [self._compare(words[first : first + _WORDS_AT_ONCE]) for first in firsts]
+        return KernelRows(*map(np.concatenate, zip(*parts)), len(self.words))
 
     def nystrom_map(self) -> np.ndarray:
         """The matrix that turns kernel values into features whose products approximate it."""
-        values, vectors = np.linalg.eigh(self.kernel(self.words).astype(float))
-        return vectors[:, values > 1e-5] / np.sqrt(values[values > 1e-5])
-
-    def _parts(self, words: Sequence[bytes]) -> Iterator[np.ndarray]:
-        width = len(self.words)
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            part = words[first : first + _WORDS_AT_ONCE]
-            rows, features, weights = subsequences(part)
-            known = np.searchsorted(self._features[:-1], features)
-            lengths = self._lengths[known] * (self._features[known] == features)
-            matches = ranges(self._firsts[known], lengths)
-            cells = np.repeat(rows * width, lengths) + self._rows[matches]
-            products = np.repeat(weights, lengths) * self._weights[matches]
-            cosines = np.bincount(cells, products, len(part) * width).astype(np.float32)
-            yield np.prod([cosines] * DEGREE, axis=0).reshape(len(part), width)
+        values, vectors = np.linalg.eigh(self.kernel(self.words).dense())
+        sound = values > _LEAST_EIGENVALUE
+        return vectors[:, sound] / np.sqrt(values[sound])
+
+    def _compare(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows, features, weights = subsequences(words)
+        known = np.searchsorted(self._features[:-1], features)
+        shared = np.flatnonzero(self._features[known] == features)
+        lengths = self._lengths[known[shared]]
+        matches = ranges(self._firsts[known[shared]], lengths)
+        cells = np.repeat(rows[shared] * len(self.words), lengths) + self._rows[matches]
+        cosines = np.bincount(cells, np.repeat(weights[shared], lengths) * self._weights[matches])
+        cells = np.flatnonzero(cosines > _LEAST_COSINE)
+        rows, columns = np.divmod(cells, len(self.words))
+        return np.bincount(rows, minlength=len(words)), columns, cosines[cells] ** DEGREE
 
 
 def subsequences(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,24 +111,26 @@ def subsequences(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     return rows, features, weights / np.sqrt(np.bincount(rows, np.square(weights)))[rows]
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """The weights and bias of a linear SVM with squared hinge loss, by Newton's method.
+def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, start: np.ndarray) -> np.ndarray:
+    """The weights, and last the bias, of a linear SVM with squared hinge loss, by Newton's method.
 
     See Keerthi and DeCoste, "A Modified Finite Newton Method for Fast Solution of Large Scale
     Linear SVMs" (2005).
     """
-    signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
+    signed = np.pad(features, [(0, 0), (0, 1)], constant_values=1)
+    signed *= signs[:, None]
     penalty = np.append(np.ones(features.shape[1]), 1e-6) / cost
+    steps = 0.7 ** np.arange(16)[:, None]
 
-    def loss(weights: np.ndarray) -> float:
-        return penalty @ np.square(weights) + np.square(np.maximum(1 - signed @ weights, 0)).sum()
-
-    weights = np.zeros(len(penalty))
+    weights, margins = start, signed @ start.astype(signed.dtype)
+    loss = np.inf
     for _ in range(50):
-        support = signed[signed @ weights < 1]
-        aim = np.linalg.solve(support.T @ support + np.diag(penalty), support.sum(axis=0))
-        better = min((weights + (aim - weights) / 2**halving for halving in range(6)), key=loss)
-        if loss(better) > loss(weights) * (1 - 1e-5):
+        support = signed[margins < 1]
+        aim = np.linalg.solve(support.T @ support + np.diag(penalty), support.sum(0, dtype=float))
+        tried = weights + steps * (aim - weights)
+        reached = margins + steps * (signed @ aim.astype(signed.dtype) - margins)
+        losses = np.square(tried) @ penalty + np.square(np.maximum(1 - reached, 0)).sum(axis=1)
+        if losses.min() > loss * (1 - 1e-3):
             break
-        weights = better
-    return weights[:-1], float(weights[-1])
+        weights, margins, loss = (values[losses.argmin()] for values in (tried, reached, losses))
+    return weights

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewright.llm.arrays import offsets_of, ranges, run_starts
+from tapewright.llm.arrays import owners, ranges, run_starts
 from tapewright.llm.frames import map_chunks, texts
 from tapewright.llm.string_kernel import Landmarks, fit_svm
 from tapewright.llm.words import WordCache, Words, cut, distinct, utf8
@@ -30,11 +30,11 @@ _PUNCTUATION = string.punctuation.encode()
 _TURNS = 4
 _BLAMED_WORDS = 3
 _NEGATIVES_PER_TURN = 2000
-_MOST_POSITIVES = 6000
+_MOST_POSITIVES = 4000
 
 
 class Sentences:
-    """The sentences of some texts, as numbers in a `vocabulary` of plain lower-case words.
+    """The sentences of some texts, as sets of numbers in a `vocabulary` of lower-case words.
 
     Punctuation is dropped, also inside words, and spaced-out letters are joined. Sentence `i` has
     `lengths[i]` of the `words`, from `starts[i]` on, and belongs to the text `rows[i]`.
@@ -43,14 +43,21 @@ class Sentences:
     def __init__(self, values: pa.Array):
         lowered = pc.utf8_lower(values).cast(pa.large_binary()).to_pylist()
         words = Words(_join_letters(pa.array(map(_plain_lines, lowered), pa.large_binary())))
-        self.vocabulary, self.words = distinct(words.values())
+        self.vocabulary, numbers = distinct(words.values())
         line_ends = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
         line_lengths = np.diff(line_ends, prepend=0)
         places = ranges(np.zeros_like(line_lengths), line_lengths)
-        self.starts = np.flatnonzero(places % LONGEST_SENTENCE == 0)
-        self.lengths = np.diff(self.starts, append=len(places))
-        self.rows = words.rows[self.starts]
-        self.n_texts = len(values)
+        firsts = np.flatnonzero(places % LONGEST_SENTENCE == 0)
+        self.rows, self.n_texts = words.rows[firsts], len(values)
+
+        pairs = np.sort(owners(np.diff(firsts, append=len(places))) << 32 | numbers)
+        pairs = pairs[run_starts(pairs)]
+        self.words, self.starts = pairs.astype(np.int32), run_starts(pairs >> 32)
+        self.lengths = np.diff(self.starts, append=len(pairs))
+
+    def pick(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words of some of the sentences, end to end, and how many each has."""
+        return self.words[ranges(self.starts[chosen], self.lengths[chosen])], self.lengths[chosen]
 
     def sums(self, by_word: np.ndarray) -> np.ndarray:
         """Add up, for each sentence, a number that is given for each word of the vocabulary."""
@@ -64,7 +71,7 @@ class Sentences:
 
 
 class ToxicityModel(NamedTuple):
-    """Landmarks with their coefficients, and the logistic curve from a sentence's sum to a score."""
+    """Landmarks, their coefficients, and the logistic curve from a sentence's sum to a score."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
@@ -89,9 +96,7 @@ def train_toxicity(
     labels = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     n_toxic, n_labels = labels.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     lot = [F.xxhash64("doc_id"), "doc_id"]
-    clean, toxic = (
-        labels.where(F.col("toxic") == label).orderBy(*lot).limit(max_texts // 2) for label in (0, 1)
-    )
+    clean, toxic = (labels.where(f"toxic = {n}").sort(*lot).limit(max_texts // 2) for n in (0, 1))
     sample = (
         texts(docs)
         .where(F.octet_length("text") <= max_bytes // 2)
@@ -115,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     cache = WordCache(docs.sparkSession)
 
     def weigh(words: list[bytes]) -> list[float]:
-        return model.landmarks.combine(words, model.coefficients).tolist()
+        return model.landmarks.kernel(words).times(model.coefficients).tolist()
 
     def score(chunk: pa.RecordBatch) -> list:
         sentences = Sentences(chunk["text"])
@@ -136,24 +141,43 @@ def fit_toxicity(
 
     suspicion = _suspicion(sentences, is_toxic)
     landmarks = _choose_landmarks(sentences, suspicion, in_toxic, n_landmarks)
-    to_features = landmarks.nystrom_map()
+    to_features, kernel = landmarks.nystrom_map(), landmarks.kernel(sentences.vocabulary)
     clean = np.flatnonzero(~in_toxic)
     negatives = random.permutation(clean)[:_NEGATIVES_PER_TURN]
-    sums, bias = sentences.sums(suspicion), 0.0
+    disguises = _disguises(sentences.vocabulary, suspicion, is_toxic.sum(), random)
+    disguises = landmarks.kernel(disguises).dense()
+    sums, weights = sentences.sums(suspicion), np.zeros(to_features.shape[1] + 1)
     for _ in range(_TURNS):
         is_worst = (sums == sentences.worst(sums)[sentences.rows]) & (sums > 0)
-        blamed = np.flatnonzero(in_toxic & (is_worst | (sums + bias > 0)))
+        blamed = np.flatnonzero(in_toxic & (is_worst | (sums + weights[-1] > 1)))
         chosen = np.append(random.permutation(blamed)[:_MOST_POSITIVES], negatives)
-        features = _kernel_sums(sentences, chosen, landmarks) @ to_features
-        weights, bias = fit_svm(features, np.where(in_toxic[chosen], 1, -1), cost)
-        coefficients = to_features @ weights
-        sums = sentences.sums(landmarks.combine(sentences.vocabulary, coefficients))
+        examples = np.concatenate([kernel.sums(*sentences.pick(chosen)), disguises])
+        signs = np.append(np.where(in_toxic[chosen], 1, -1), np.ones(len(disguises)))
+        weights = fit_svm(examples @ to_features, signs, cost, start=weights)
+        coefficients = to_features @ weights[:-1]
+        sums = sentences.sums(kernel.times(coefficients))
         hardest = clean[np.argsort(-sums[clean], kind="stable")[:_NEGATIVES_PER_TURN]]
         negatives = np.union1d(negatives, hardest)
-    curve = _calibrate(sentences.worst(sums), is_toxic, prior)
+
+    worst = np.append(sentences.worst(sums), disguises @ coefficients)
+    curve = _calibrate(worst, np.append(is_toxic, np.ones(len(disguises), bool)), prior)
     return ToxicityModel(landmarks, coefficients, *curve)
 
 
+def _disguises(
+    vocabulary: Sequence[bytes], suspicion: np.ndarray, count: int, random: np.random.Generator
+) -> list[bytes]:
+    """Suspect words with a letter put in. As toxic sentences they teach how near is near."""
+    if not suspicion.any():
+        return []
+    disguised = []
+    for number in random.choice(len(vocabulary), count, p=suspicion / suspicion.sum()):
+        letters = list(vocabulary[number].decode(errors="replace"))
+        letters.insert(random.integers(len(letters)) + 1, chr(ord("a") + random.integers(26)))
+        disguised.append("".join(letters).encode())
+    return disguised
+
+
 def _plain_lines(text: bytes) -> bytes:
     for end in b". ", b"! ", b"? ":
         text = text.replace(end, b"\n")
@@ -181,8 +205,9 @@ def _suspicion(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
     usual = is_toxic[rows].mean()
     n_toxic, n_all = np.bincount(words, is_toxic[rows], size), np.bincount(words, minlength=size)
     share = (n_toxic + usual) / (n_all + 1)
-    strength = n_toxic * np.log(share / usual) + (n_all - n_toxic) * np.log((1 - share) / (1 - usual))
-    strength *= share >= (1 + usual) / 2
+    strength = n_toxic * np.log(share / usual)
+    strength += (n_all - n_toxic) * np.log((1 - share) / (1 - usual))
+    strength = np.maximum(strength, 0) * (share >= (1 + usual) / 2)
 
     rows, words = rows[is_toxic[rows]], words[is_toxic[rows]]
     words = words[np.lexsort((-strength[words], rows))]
@@ -201,24 +226,12 @@ def _choose_landmarks(
         return [sentences.vocabulary[word] for word in np.argsort(-scores, kind="stable")[:count]]
 
     suspects = top(suspicion, np.clip(np.count_nonzero(suspicion), 1, count // 2))
-    likeness = Landmarks(suspects).combine(sentences.vocabulary, np.ones(len(suspects)))
+    likeness = Landmarks(suspects).kernel(sentences.vocabulary).times(np.ones(len(suspects)))
     clean_words = sentences.words[np.repeat(~in_toxic, sentences.lengths)]
     n_clean = np.bincount(clean_words, minlength=len(suspicion))
     return Landmarks([*suspects, *top(likeness * np.log1p(n_clean), count - len(suspects))])
 
 
-def _kernel_sums(sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
-    """The kernel between some of the sentences and each landmark."""
-    lengths = sentences.lengths[chosen]
-    words = sentences.words[ranges(sentences.starts[chosen], lengths)]
-    used, words = np.unique(words, return_inverse=True)
-    kernel = landmarks.kernel([sentences.vocabulary[word] for word in used])
-    sums, firsts = np.zeros((len(chosen), kernel.shape[1])), offsets_of(lengths)[:-1]
-    for place in range(lengths.max()):
-        sums[lengths > place] += kernel[words[firsts[lengths > place] + place]]
-    return sums
-
-
 def _calibrate(worst: np.ndarray, is_toxic: np.ndarray, prior: float) -> tuple[float, float]:
     """Platt's logistic curve, with the classes weighted back to their shares outside the sample."""
     n_toxic, n_clean = is_toxic.sum(), (~is_toxic).sum()
