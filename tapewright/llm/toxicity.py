@@ -144,38 +144,47 @@ def fit_toxicity(
     to_features, kernel = landmarks.nystrom_map(), landmarks.kernel(sentences.vocabulary)
     clean = np.flatnonzero(~in_toxic)
     negatives = random.permutation(clean)[:_NEGATIVES_PER_TURN]
-    disguises = _disguises(sentences.vocabulary, suspicion, is_toxic.sum(), random)
-    disguises = landmarks.kernel(disguises).dense()
+    variants, is_disguise = _variants(sentences.vocabulary, suspicion, is_toxic.sum(), random)
+    around = sentences.pick(random.choice(clean, len(variants)))
+    invented = landmarks.kernel(variants).dense() + kernel.sums(*around)
     sums, weights = sentences.sums(suspicion), np.zeros(to_features.shape[1] + 1)
     for _ in range(_TURNS):
         is_worst = (sums == sentences.worst(sums)[sentences.rows]) & (sums > 0)
         blamed = np.flatnonzero(in_toxic & (is_worst | (sums + weights[-1] > 1)))
         chosen = np.append(random.permutation(blamed)[:_MOST_POSITIVES], negatives)
-        examples = np.concatenate([kernel.sums(*sentences.pick(chosen)), disguises])
-        signs = np.append(np.where(in_toxic[chosen], 1, -1), np.ones(len(disguises)))
+        examples = np.concatenate([kernel.sums(*sentences.pick(chosen)), invented])
+        signs = np.where(np.append(in_toxic[chosen], is_disguise), 1, -1)
         weights = fit_svm(examples @ to_features, signs, cost, start=weights)
         coefficients = to_features @ weights[:-1]
         sums = sentences.sums(kernel.times(coefficients))
         hardest = clean[np.argsort(-sums[clean], kind="stable")[:_NEGATIVES_PER_TURN]]
         negatives = np.union1d(negatives, hardest)
 
-    worst = np.append(sentences.worst(sums), disguises @ coefficients)
-    curve = _calibrate(worst, np.append(is_toxic, np.ones(len(disguises), bool)), prior)
+    worst = np.append(sentences.worst(sums), invented @ coefficients)
+    curve = _calibrate(worst, np.append(is_toxic, is_disguise), prior)
     return ToxicityModel(landmarks, coefficients, *curve)
 
 
-def _disguises(
+def _variants(
     vocabulary: Sequence[bytes], suspicion: np.ndarray, count: int, random: np.random.Generator
-) -> list[bytes]:
-    """Suspect words with a letter put in. As toxic sentences they teach how near is near."""
-    if not suspicion.any():
-        return []
-    disguised = []
-    for number in random.choice(len(vocabulary), count, p=suspicion / suspicion.sum()):
-        letters = list(vocabulary[number].decode(errors="replace"))
-        letters.insert(random.integers(len(letters)) + 1, chr(ord("a") + random.integers(26)))
-        disguised.append("".join(letters).encode())
-    return disguised
+) -> tuple[list[bytes], np.ndarray]:
+    """Suspect words with a letter put in, which are toxic, and their halves, which are not.
+
+    Put into clean sentences, they teach the machine how near to an insult is near enough.
+    """
+    disguises, halves = [], []
+    if suspicion.any():
+        for number in random.choice(len(vocabulary), count, p=suspicion / suspicion.sum()):
+            word = vocabulary[number].decode(errors="replace")
+            at, letter = random.integers(len(word)) + 1, chr(ord("a") + random.integers(26))
+            disguises.append((word[:at] + letter + word[at:]).encode())
+            halves.append(_halves(vocabulary[number])[random.integers(2)])
+    return disguises + halves, np.repeat([True, False], len(halves))
+
+
+def _halves(word: bytes) -> tuple[bytes, bytes]:
+    letters = word.decode(errors="replace")
+    return letters[: len(letters) // 2].encode(), letters[(len(letters) + 1) // 2 :].encode()
 
 
 def _plain_lines(text: bytes) -> bytes:
@@ -220,7 +229,7 @@ def _suspicion(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
 def _choose_landmarks(
     sentences: Sentences, suspicion: np.ndarray, in_toxic: np.ndarray, count: int
 ) -> Landmarks:
-    """The most suspect words, and then the words of clean texts that are most like those."""
+    """The most suspect words, halves of some, and the words of clean texts most like them."""
 
     def top(scores: np.ndarray, count: int) -> Sequence[bytes]:
         return [sentences.vocabulary[word] for word in np.argsort(-scores, kind="stable")[:count]]
@@ -229,7 +238,8 @@ def _choose_landmarks(
     likeness = Landmarks(suspects).kernel(sentences.vocabulary).times(np.ones(len(suspects)))
     clean_words = sentences.words[np.repeat(~in_toxic, sentences.lengths)]
     n_clean = np.bincount(clean_words, minlength=len(suspicion))
-    return Landmarks([*suspects, *top(likeness * np.log1p(n_clean), count - len(suspects))])
+    chosen = [*suspects, *(half for word in suspects[: count // 16] for half in _halves(word))]
+    return Landmarks([*chosen, *top(likeness * np.log1p(n_clean), count - len(chosen))])
 
 
 def _calibrate(worst: np.ndarray, is_toxic: np.ndarray, prior: float) -> tuple[float, float]:
