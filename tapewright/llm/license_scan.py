@@ -141,11 +141,11 @@ def _notices(
     index = metadata_table(
         located.sparkSession,
         [
-            (term, number, position, 1 << bit)
+            (term, number, position, 1 << bit, not weight)
             for number, posted in enumerate(postings)
-            for bit, (term, position, _) in enumerate(posted)
+            for bit, (term, position, weight) in enumerate(posted)
         ],
-        "term string, template int, position int, posting long",
+        "term string, template int, position int, posting long, is_key boolean",
     )
     scoring = metadata_table(
         located.sparkSession,
@@ -158,7 +158,8 @@ def _notices(
     aligned = Window.partitionBy("doc_id", "template").orderBy("origin").rangeBetween(0, slack)
     missing = F.filter("weights", lambda _, bit: F.getbit("seen", bit) == 0)
     score = 1 - _total(missing) / _total(F.col("weights"))
-    best = F.min(F.struct((-score).alias("loss"), F.greatest("origin", F.lit(0)).alias("start")))
+    start = F.expr("greatest(coalesce(key_origin, origin), 0) AS start")
+    best = F.min(F.struct((-score).alias("loss"), start))
     notice = F.struct("label", (-F.col("best.loss")).alias("score"), "best.start")
     return (
         located.selectExpr("doc_id", "inline(places)")
@@ -166,6 +167,7 @@ def _notices(
         .withColumn("origin", F.col("start") - F.col("position"))
         .repartition("doc_id")
         .withColumn("seen", F.bit_or("posting").over(aligned))
+        .withColumn("key_origin", F.expr("min(IF(is_key, origin, NULL))").over(aligned))
         .join(F.broadcast(scoring), "template")
         .where(~F.array_contains(missing, 0.0))
         .groupBy("doc_id", "template", "label")
