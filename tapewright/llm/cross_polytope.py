@@ -32,7 +32,6 @@ class CrossPolytopeHash:
         self.n_tables = n_tables
         self._width = 1 << (dimension - 1).bit_length()
         whole = self._width.bit_length()
-        self.n_buckets = 1 << max(n_bits, whole)
         self._axes = [1 << min(left, whole) - 1 for left in range(max(n_bits, whole), 0, -whole)]
         shape = (n_tables, len(self._axes), _ROUNDS, self._width, 1)
         self._signs = np.random.default_rng(seed).choice([-1.0, 1.0], shape)

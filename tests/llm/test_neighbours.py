@@ -25,7 +25,7 @@ def brute_force(vectors, query_ids, k):
 
 
 def recall(found, vectors, query_ids, k):
-    """The share of the true neighbours, after checking that the lists are full, sorted and exact."""
+    """The share of true neighbours, after checking that the lists are full, sorted and exact."""
     found = sorted(found.collect())
     assert [row[:2] for row in found] == [(q, r + 1) for q in query_ids for r in range(k)]
     assert found == sorted(found, key=lambda row: (row.query_id, row.score, row.vec_id))

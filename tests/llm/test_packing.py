@@ -58,7 +58,8 @@ def test_cached_words_give_the_ids_of_whole_texts(spark, name):
     rng = random.Random(4)
     parts = [*"ab.,'s1é  \n\n\t\r\x85\xa0 　\x1c字😀", "'ll", "...", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(20_000)]
-    encoder, plain = TextEncoder(spark, tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
+    path = tokenizer_path(name)
+    encoder, plain = TextEncoder(spark, path), Tokenizer.from_file(path)
     for batch in texts[:9000], texts[9000:], ["", ""]:
         ids, offsets = encoder.encode(pa.array(batch))
         expected = [each.ids for each in plain.encode_batch(batch, add_special_tokens=False)]
