@@ -6,8 +6,7 @@ principle a similar set then equals it in a segment that got 1, or is within one
 a segment that got 2. See Deng et al., "An Efficient Partition Based Method for Exact Set Similarity
 Joins" (2015).
 
-1. Most documents have enough subsets that no other has, and are done. Of the rest, equal sets
-   become one.
+1. Equal sets become one. Most have enough subsets that no other document has, and are done.
 2. Subsets and their one-deletion neighbourhoods are indexed, and each set spends its budget where
    the posting lists are shortest.
 3. Each set is verified against its most central candidate, its leader. Those that pass are a party
@@ -52,22 +51,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     least = Fraction(threshold).limit_denominator(1_000_000)
     rows, bands = texts(docs), Bands(least)
 
-    loners = store(_loners(rows, width, bands), "loners")
-    others = store(_sets(rows.join(loners, "doc_id", "left_anti"), width), "shingled")
-    sets = others.groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("n"), F.first("shingles").alias("shingles")
-    )
-    sets = store(sets.where("length(shingles) > 0"), "sets")
-    stars = contract(_links(sets.select("id", "shingles"), bands, least))
+    members = store(_digests(rows, width), "digests")
+    classes = members.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    classes = store(classes, "classes")
+    firsts = classes.selectExpr("id AS doc_id")
+    joined = store(firsts.join(_loners(rows, width, bands), "doc_id", "left_anti"), "joined")
+    stars = contract(_links(store(_sets(only(rows, joined), width), "sets"), bands, least))
 
-    members = others.drop("shingles")
-    members = counted_lookup(members, sets.drop("shingles"), "digest", "n", "left")
-    grouped = members.withColumn("high", F.coalesce("id", "doc_id"))
-    grouped = lookup(grouped, stars, "high", hot=largest_keys(sets, "id", "n")).groupBy("doc_id")
-    return grouped.agg(
-        F.max("n_shingles").alias("n_shingles"),
-        F.min(F.coalesce("low", "high")).alias("component_id"),
-    ).union(loners.select("doc_id", F.col("size").cast("long"), "doc_id"))
+    groups = lookup(classes, stars.toDF("id", "low"), "id").drop("n")
+    return (
+        lookup(members, groups, "digest", hot=largest_keys(classes, "digest", "n"))
+        .groupBy("doc_id")
+        .agg(
+            F.max("n_shingles").alias("n_shingles"),
+            F.expr("min(IF(n_shingles > 0, coalesce(low, id), doc_id)) AS component_id"),
+        )
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -103,31 +102,37 @@ def _loners(rows: DataFrame, width: int, bands: Bands) -> DataFrame:
     )
 
 
+def _digests(rows: DataFrame, width: int) -> DataFrame:
+    def digest(chunk: pa.RecordBatch) -> list:
+        shingles, sizes = shingle_sets(chunk["text"], width)
+        sets = np.split(shingles, np.cumsum(sizes)[:-1])
+        return [chunk["doc_id"], sizes, [hashlib.sha256(own).hexdigest()[:32] for own in sets]]
+
+    return map_chunks(rows, digest, "doc_id long, n_shingles long, digest string")
+
+
 def _sets(rows: DataFrame, width: int) -> DataFrame:
-    def shingled(chunk: pa.RecordBatch) -> list:
+    def shingle(chunk: pa.RecordBatch) -> list:
         shingles, sizes = shingle_sets(chunk["text"], width)
-        sets = cut(shingles, offsets_of(sizes))
-        digests = [hashlib.sha256(value).hexdigest() for value in sets.to_pylist()]
-        return [chunk["doc_id"], sizes, digests, sets]
+        return [chunk["doc_id"], cut(shingles, offsets_of(sizes))]
 
-    schema = "doc_id long, n_shingles long, digest string, shingles binary"
-    return map_chunks(rows, shingled, schema)
+    return map_chunks(rows, shingle, "id long, shingles binary")
 
 
 def _links(sets: DataFrame, bands: Bands, threshold: Fraction) -> DataFrame:
     """Verified `(high, low)` links that connect what all similar pairs of the sets connect."""
-    subsets = store(_subsets(sets, bands), "subsets")
+    subsets = _subsets(sets, bands)
     plans = store(_allocate(subsets, store(_costs(subsets), "costs")), "allocations")
-    parties, large = _parties(sets, plans, threshold)
-    to_leaders = parties.where("linked AND id != leader").selectExpr(
+    followers, large = _followers(sets, plans, threshold)
+    to_leaders = followers.where("linked AND id != leader").selectExpr(
         "greatest(id, leader) AS high", "least(id, leader) AS low"
     )
-    meetings = meet_in_blocks(_meetings(plans, parties, large), sets)
+    meetings = meet_in_blocks(_meetings(plans, followers, large), sets)
     return to_leaders.union(_verify_blocks(meetings, threshold))
 
 
 def _subsets(sets: DataFrame, bands: Bands) -> DataFrame:
-    """Each set's subsets. `spare` is how much more than its budget the set could spend in a band."""
+    """Each set's subsets. `spare` is how much more than its budget it could spend in a band."""
 
     def split(chunk: pa.RecordBatch) -> list:
         data, offsets = utf8(chunk["shingles"])
@@ -150,8 +155,9 @@ def _costs(subsets: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.first("members").alias("members")
     )
     counted = store(counted, "distinct-subsets")
-    deletions = counted.selectExpr("signature AS larger", "n AS n_larger", "explode(members) AS out")
-    deletions = deletions.selectExpr("larger", "n_larger", "larger ^ out AS signature")
+    deletions = counted.withColumn("deleted", F.explode("members")).selectExpr(
+        "signature AS larger", "n AS n_larger", "signature ^ deleted AS signature"
+    )
     neighbours = lookup(deletions, counted.drop("members"), "signature", "inner").selectExpr(
         "stack(2, larger, n_larger, n, signature, signature, n, n_larger, NULL)"
         " AS (signature, n, n_near, smaller)"
@@ -178,11 +184,10 @@ def _allocate(subsets: DataFrame, costs: DataFrame) -> DataFrame:
         )
     )"""
     entries = counted_lookup(subsets.drop("members"), costs, "signature", "n")
-    entries = entries.groupBy("id", "band", "spare").agg(
+    postings = "array_append(transform(smaller, subset -> ~subset), signature)"
+    entries = entries.repartition("id").groupBy("id", "band", "spare").agg(
         F.expr(f"sort_array(flatten(collect_list({steps}))) AS steps"),
-        F.expr("flatten(collect_list(array_append(transform(smaller, s -> ~s), signature)))").alias(
-            "postings"
-        ),
+        F.expr(f"flatten(collect_list({postings})) AS postings"),
         F.expr("sum(n_equal) / spare AS centrality"),
     )
     taken = "filter(steps, (step, place) -> place < size(steps) - spare AND step.cost > 0)"
@@ -190,7 +195,7 @@ def _allocate(subsets: DataFrame, costs: DataFrame) -> DataFrame:
     return plans.where("size(probes) > 0")
 
 
-def _parties(sets: DataFrame, plans: DataFrame, threshold: Fraction) -> tuple[DataFrame, list]:
+def _followers(sets: DataFrame, plans: DataFrame, threshold: Fraction) -> tuple[DataFrame, list]:
     """Each set's `leader` and whether it is `linked` to that, and the most followed leaders."""
 
     @F.arrow_udf("boolean")
@@ -198,43 +203,53 @@ def _parties(sets: DataFrame, plans: DataFrame, threshold: Fraction) -> tuple[Da
         pairs = ((own.as_py(), other.as_py()) for own, other in zip(ours, theirs))
         return pa.array([a == b or are_similar([a], [b], threshold).item() for a, b in pairs])
 
-    best = plans.select(F.explode("postings").alias("list"), F.struct("centrality", "id").alias("of"))
-    best = best.groupBy("list").agg(F.max("of").alias("best"), F.count("*").alias("n"))
+    best = plans.selectExpr("explode(postings) AS list", "struct(centrality, id) AS member")
+    best = best.groupBy("list").agg(F.max("member").alias("best"), F.count("*").alias("n"))
     probes = plans.select("id", F.explode("probes").alias("list"))
     led = counted_lookup(probes, store(best, "list-leaders"), "list", "n").groupBy("id")
     led = store(led.agg(F.max("best")["id"].alias("leader")), "leaders")
 
-    large = largest_keys(led.groupBy("leader").count(), "leader", "count")
-    paired = lookup(led.join(sets, "id"), sets.toDF("leader", "theirs"), "leader", hot=large)
+    followed = led.groupBy("leader").agg(F.count("*").alias("n_followers"))
+    large = largest_keys(followed, "leader", "n_followers")
+    leaders = sets.toDF("leader", "theirs").join(followed.hint("shuffle_hash"), "leader")
+    paired = lookup(sets.join(led.hint("shuffle_hash"), "id"), leaders, "leader", hot=large)
     load = F.greatest(F.length("shingles") / (8 * _SHINGLES_PER_BLOCK), F.lit(1 / _SETS_PER_BLOCK))
-    parties = paired.select(
+    followers = paired.select(
         "id",
         "leader",
+        "n_followers",
         similar("shingles", "theirs").alias("linked"),
         F.least(load, F.lit(1.0)).alias("load"),
     )
-    return store(parties, "parties"), large
+    return store(followers, "followers"), large
 
 
-def _meetings(plans: DataFrame, parties: DataFrame, large: list) -> DataFrame:
-    """The members of each two parties of which one probes a list that the other is posted in.
+def _meetings(plans: DataFrame, followers: DataFrame, large: list) -> DataFrame:
+    """For each party, its members on one side, and those of all its guests on the other.
 
-    Similar sets find each other from both sides, so one order of the parties is enough.
+    Sets that failed against their leader gather, unconnected, under that one's leader, so that the
+    fringe of a large group is one party. A guest probes a list that the host is posted in. Similar
+    sets find each other from both sides, so the larger party is the host, and is never copied.
     """
-    plans = plans.join(parties, "id").withColumn("party", F.struct("leader", "linked"))
-
-    def in_lists(column: str, side: str) -> DataFrame:
-        return plans.selectExpr(f"explode({column}) AS list", f"party AS {side}").distinct()
-
-    pairs = in_lists("probes", "ours").join(in_lists("postings", "theirs"), "list")
-    pairs = pairs.where("ours < theirs OR (ours = theirs AND NOT ours.linked)")
-    sides = pairs.select("ours", "theirs").distinct()
-    sides = sides.selectExpr(
-        "CAST(struct(ours, theirs) AS STRING) AS key",
-        "stack(2, true, ours.leader, ours.linked, false, theirs.leader, theirs.linked)"
-        " AS (is_left, leader, linked)",
+    above = followers.selectExpr("id AS leader", "struct(n_followers, leader, false linked) AS up")
+    party = "IF(linked, struct(n_followers, leader, linked), up) AS party"
+    members = lookup(followers, above, "leader", hot=large).selectExpr("id", "load", party)
+    members = store(members, "parties")
+    plans = plans.join(members.hint("shuffle_hash"), "id")
+
+    def in_lists(column: str, role: str) -> DataFrame:
+        return plans.selectExpr(f"explode({column}) AS list", f"party AS {role}").distinct()
+
+    pairs = in_lists("probes", "guest").join(in_lists("postings", "host"), "list")
+    sides = (
+        pairs.where("guest < host OR (guest = host AND NOT host.linked)")
+        .select("guest", "host")
+        .distinct()
+        .selectExpr("string(host) AS key", "stack(2, true, guest, false, host) AS (is_left, party)")
+        .select("key", "is_left", "party.leader", "party.linked")
+        .distinct()
     )
-    members, sides = salted(parties, sides, "leader", large)
+    members, sides = salted(members.select("id", "load", "party.*"), sides, "leader", large)
     return members.join(sides, ["leader", "linked", SALT]).select("key", "is_left", "id", "load")
 
 

@@ -65,7 +65,7 @@ class Bands:
         return np.minimum(sizes, self._tops[bands]) * (total - shared) // shared + 1
 
     def entered(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest band that each set enters, and how many it enters. An empty one enters none."""
+        """The lowest band that each set enters, and how many in all: none if it is empty."""
         shared, total = self._threshold.as_integer_ratio()
         lowest = np.searchsorted(self._tops, -(-sizes.astype(np.int64) * shared // total))
         return lowest, (np.searchsorted(self._tops, sizes) - lowest + 1) * (sizes > 0)
@@ -88,9 +88,7 @@ class Bands:
         return Segments(np.repeat(rows, n_segments), bands, signatures, offsets, shingles)
 
 
-def are_similar(
-    left: Sequence[bytes], right: Sequence[bytes], threshold: Fraction
-) -> np.ndarray:
+def are_similar(left: Sequence[bytes], right: Sequence[bytes], threshold: Fraction) -> np.ndarray:
     """Whether each set of one block reaches the threshold with each of another, in integers."""
     sides = [np.frombuffer(b"".join(block), np.uint64) for block in (left, right)]
     sizes = [np.array([len(value) // 8 for value in block]) for block in (left, right)]
