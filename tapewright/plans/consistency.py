@@ -55,23 +55,25 @@ def broken_rules(raw: RawRows, rules: Mapping[str, str] = LOAN_RULES) -> DataFra
 def shared_assets(raw: RawRows) -> DataFrame:
     """Each asset that secures several loans with a balance, and their `combined_ltv`.
 
-    Loan by loan such an asset counts in full each time, which hides the risk. Its value here is the
-    latest positive one on any of those loans. Asset ids compare without case or outer blanks, and
-    one without a digit above zero, such as `n/a` or `000`, is a placeholder.
+    Loan by loan such an asset counts in full each time, which hides the risk. A pledge counts
+    whatever value it states. The asset's value is the latest positive one on any of its pledges,
+    paid off or not; without one, value and ratio are null. Asset ids compare without case or outer
+    blanks, and one without a digit above zero, such as `n/a` or `000`, is a placeholder.
     """
     asset = F.expr(f"upper({trimmed('vin_or_property_id')}) AS asset_ref")
+    valuation = f"max(struct({LOAD_TIME}, collateral_value)) FILTER (WHERE collateral_value > 0)"
     pledges = (
         raw.typed(COLLATERAL, LOAN_ID, "vin_or_property_id", "collateral_value", LOAD_TIME)
-        .where("collateral_value > 0 AND vin_or_property_id RLIKE '[1-9]'")
+        .where("vin_or_property_id RLIKE '[1-9]'")
         .groupBy(asset, LOAN_ID)
-        .agg(F.max(F.struct(LOAD_TIME, "collateral_value")).alias("valuation"))
+        .agg(F.expr(valuation).alias("valuation"))
     )
     owed = raw.current(LOANS, "remaining_balance").where("remaining_balance > 0")
     return (
-        lookup(pledges, owed, LOAN_ID, "inner")
+        lookup(pledges, owed, LOAN_ID)
         .groupBy("asset_ref")
         .agg(
-            F.expr("count(*) AS n_loans"),
+            F.expr("count(remaining_balance) AS n_loans"),
             F.expr(f"{money_total('remaining_balance')} AS balance_total"),
             F.expr("max(valuation).collateral_value AS asset_value"),
         )

@@ -144,33 +144,39 @@ def vintage_curves(raw: RawRows) -> DataFrame:
     """For each quarter's new loans, the share that had been seriously past due by each age.
 
     The age, `months_on_book`, counts calendar months up to a loan's first such report. A curve has
-    a row for each age at which it rises.
+    a row for every age from 0 to the greatest at which any of its loans was reported on at all.
     """
-    first_reports = (
-        raw.typed(DELINQUENCY)
-        .where(F.col("delinquency_status") >= SERIOUS_DAYS_PAST_DUE)
-        .groupBy(LOAN_ID)
-        .agg(F.trunc(F.min("last_reported_date"), "month").alias("first_month"))
+    is_serious = F.col("delinquency_status") >= SERIOUS_DAYS_PAST_DUE
+    reports = raw.typed(DELINQUENCY).groupBy(LOAN_ID).agg(
+        F.min(F.when(is_serious, F.col("last_reported_date"))).alias("first_serious"),
+        F.max("last_reported_date").alias("last_report"),
     )
-    age = F.months_between("first_month", F.trunc("origination_date", "month")).cast("int")
+
+    def age_at(day: str) -> Column:
+        months = F.months_between(F.trunc(day, "month"), F.trunc("origination_date", "month"))
+        return F.when(months < 0, 0).otherwise(months).cast("int")
+
     steps = (
         raw.current(LOANS, "origination_date")
-        .join(first_reports, LOAN_ID, "left")
+        .where("origination_date IS NOT NULL")
+        .join(reports, LOAN_ID, "left")
         .groupBy(
             F.trunc("origination_date", "quarter").alias("vintage"),
-            F.when(age < 0, 0).otherwise(age).alias("months_on_book"),
+            F.coalesce(age_at("first_serious"), F.lit(-1)).alias("age"),
         )
-        .agg(F.count("*").alias("n_new"))
-    )
-    # A vintage has one row per age here, and a last one for the loans that never got so far.
-    cohort = Window.partitionBy("vintage")
-    so_far = cohort.orderBy(F.asc_nulls_last("months_on_book"))
-    return (
-        steps.withColumn("n_so_far", F.sum("n_new").over(so_far))
-        .withColumn("n_loans", F.sum("n_new").over(cohort))
-        .withColumn("share", F.col("n_so_far") / F.col("n_loans"))
-        .where("months_on_book IS NOT NULL")
-    )
+        .agg(F.count("*").alias("n"), F.max(age_at("last_report")).alias("observed"))
+    )
+    # A vintage has one row per age here, and one at -1 for the loans that never got so far.
+    vintages = steps.groupBy("vintage").agg(
+        F.expr("map_from_entries(collect_list(struct(age, n))) AS by_age"),
+        F.expr("sum(n) AS n_loans"),
+        F.expr("explode(sequence(0, coalesce(max(observed), 0))) AS months_on_book"),
+    )
+    curves = vintages.withColumn("n_new", F.expr("coalesce(by_age[months_on_book], 0)"))
+    so_far = F.sum("n_new").over(Window.partitionBy("vintage").orderBy("months_on_book"))
+    return curves.select(
+        "vintage", "months_on_book", "n_new", so_far.alias("n_so_far"), "n_loans"
+    ).withColumn("share", F.col("n_so_far") / F.col("n_loans"))
 
 
 def loan_to_value(raw: RawRows) -> DataFrame:

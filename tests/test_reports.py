@@ -62,6 +62,23 @@ def test_a_shared_asset_counts_once_and_placeholders_are_no_asset(spark):
     assert bag(consistency.shared_assets(RawRows(tables))) == bag([("A1", 2, 150, 100, 1.5)])
 
 
+def test_a_pledge_counts_whatever_its_value_and_a_paid_off_one_still_values_its_asset(spark):
+    tables = raw_tables(
+        spark,
+        loan_master_data=rows("loan_id remaining_balance", ("1", "60"), ("2", "90"), ("3", "0")),
+        collateral_details=rows(
+            f"loan_id vin_or_property_id collateral_value {LOAD_TIME}",
+            ("1", "A1", "500", at(2021)),
+            ("3", "A1", "300", at(2022)),
+            ("2", "A1", "#N/A", at(2023)),
+            ("1", "B2", "0"),
+            ("2", "B2", None),
+        ),
+    )
+    expected = [("A1", 2, 150, 300, 0.5), ("B2", 2, 150, None, None)]
+    assert bag(consistency.shared_assets(RawRows(tables))) == bag(expected)
+
+
 def test_a_payment_explains_only_one_reversal_on_its_own_loan(spark):
     amounts = {"1": ["5", "-5", "-5.009", "7", "-7"], "2": ["-7"], "x": ["-1"]}
     payments = [(loan, amount) for loan in amounts for amount in amounts[loan]]
@@ -73,15 +90,24 @@ def test_a_payment_explains_only_one_reversal_on_its_own_loan(spark):
 def test_a_vintage_curve_counts_each_loan_at_its_first_serious_report(spark):
     tables = raw_tables(
         spark,
-        loan_master_data=rows("loan_id origination_date", *[(n, "2023-02-28") for n in "1234"]),
+        loan_master_data=rows(
+            "loan_id origination_date",
+            *[(n, "2023-02-28") for n in "1234"],
+            ("5", "2023-04-01"),
+            ("6", "2023-12-31"),
+        ),
         delinquency_status=rows(
             "loan_id delinquency_status last_reported_date",
             ("1", "90", "2023-05-01"),
             ("1", "120", "2023-06-30"),
             ("2", "60", "2023-04-30"),
             ("2", "90", "2024-02-01"),
-            ("3", "60", "2023-04-30"),
+            ("3", "60", "2024-04-30"),
+            ("5", "0", "2023-06-30"),
         ),
     )
-    expected = [(date(2023, 1, 1), 3, 1, 1, 4, 0.25), (date(2023, 1, 1), 12, 1, 2, 4, 0.5)]
+    so_far = enumerate([0] * 3 + [1] * 9 + [2] * 3)
+    expected = [(date(2023, 1, 1), age, int(age in (3, 12)), n, 4, n / 4) for age, n in so_far]
+    expected += [(date(2023, 4, 1), age, 0, 0, 1, 0) for age in range(3)]
+    expected += [(date(2023, 10, 1), 0, 0, 0, 1, 0)]
     assert bag(portfolio.vintage_curves(RawRows(tables))) == bag(expected)
