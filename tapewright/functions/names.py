@@ -1,18 +1,21 @@
 """Table and column names.
 
 Lenders choose their own file names and headers, and those compare exactly. Spark's catalog allows
-few characters and ignores case, so a name it cannot hold is stored under a stand-in.
+few characters and ignores case, so a name it cannot hold is stored under a stand-in. What Spark
+cannot know of a column, its given name or that its strings are UUIDs, is JSON in its comment.
 """
 
 import hashlib
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import starmap, zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 _CATALOG_NAME_LENGTH = 100
-_GIVEN_NAME = "given_name"
+_GIVEN_NAME, _GIVEN_TYPE = "given_name", "given_type"
 
 
 def quoted(name: str) -> str:
@@ -35,7 +38,12 @@ def catalog_name(table: str) -> str:
 
 def given_name(field: StructField) -> str:
     """A column's name as it was delivered or defined, even if it is stored under a stand-in."""
-    return field.metadata.get(_GIVEN_NAME, field.name)
+    return _notes(field).get(_GIVEN_NAME, field.name)
+
+
+def given_type(field: StructField) -> str:
+    """A column's type as it was defined, even if it is stored as another."""
+    return _notes(field).get(_GIVEN_TYPE, field.dataType.simpleString())
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -44,27 +52,32 @@ def text_columns(rows: DataFrame) -> list[str]:
 
 
 def schema_of(columns: Sequence[tuple[str, str]]) -> StructType:
-    """The schema for some `(name, Spark type)`, with the same stand-ins as `with_names` gives."""
-    names = [name for name, _ in columns]
-    typed = StructType.fromDDL(", ".join(f"c{n} {kind}" for n, (_, kind) in enumerate(columns)))
+    """The schema for some `(name, Spark type or UUID)`, with the stand-ins of `with_names`."""
+    names, kinds = zip(*columns)
+    stored_as = ["STRING" if kind == "UUID" else kind for kind in kinds]
+    typed = StructType.fromDDL(", ".join(f"c{n} {kind}" for n, kind in enumerate(stored_as)))
     return StructType(
         [
-            StructField(stored, field.dataType, metadata=_label(stored, name))
-            for name, stored, field in zip(names, _stored_names(names), typed)
+            StructField(stored, field.dataType, metadata=_label(stored, name, kind))
+            for name, kind, stored, field in zip(names, kinds, _stored_names(names), typed)
         ]
     )
 
 
-def with_names(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Name the columns by position. Of names that differ only in case, the later ones get a `_`."""
-    rows = rows.toDF(*_stored_names(names))
-    if [given_name(field) for field in rows.schema] == list(names):
+def with_names(rows: DataFrame, names: Sequence[str], types: Iterable[str] = ()) -> DataFrame:
+    """Name the columns by position. Of names that differ only in case, the later ones get a `_`.
+
+    `types` may give the defined types of the leading columns.
+    """
+    stored = _stored_names(names)
+    rows, labels = rows.toDF(*stored), list(starmap(_label, zip_longest(stored, names, types)))
+    if [field.metadata for field in rows.schema] == labels:
         return rows
-    labelled = [
-        rows[quoted(stored)].alias(stored, metadata={_GIVEN_NAME: name})
-        for stored, name in zip(rows.columns, names)
-    ]
-    return rows.select(labelled)
+    # Spark would keep a column's earlier label in place of an empty one.
+    labels = [label or {_GIVEN_NAME: name} for name, label in zip(stored, labels)]
+    return rows.select(
+        [rows[quoted(name)].alias(name, metadata=label) for name, label in zip(stored, labels)]
+    )
 
 
 def by_position(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
@@ -88,5 +101,12 @@ def _stored_names(names: Sequence[str]) -> list[str]:
     return list(stored.values())
 
 
-def _label(stored: str, name: str) -> dict[str, str]:
-    return {} if stored == name else {_GIVEN_NAME: name}
+def _label(stored: str, name: str, type_name: str | None) -> dict[str, str]:
+    notes = {} if stored == name else {_GIVEN_NAME: name}
+    notes |= {_GIVEN_TYPE: type_name} if type_name == "UUID" else {}
+    return {"comment": json.dumps(notes)} if notes else {}
+
+
+def _notes(field: StructField) -> dict[str, str]:
+    comment = field.metadata.get("comment", "")
+    return json.loads(comment) if comment.startswith('{"given_') else field.metadata

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 
 from tapewright.functions.names import quoted
 from tapewright.operators.joins import (
-    lookup,
-    match_counts,
     repeat_measured_rows,
     repeat_rows,
     with_key_in,
     with_key_not_in,
 )
-from tapewright.operators.skew import hot_keys
-from tapewright.runtime import materialize
+from tapewright.operators.keyed_table import KeyedTable
 from tapewright.sources.database import Database
 
 
@@ -69,29 +66,15 @@ def load_incrementally(
     """Build the table from the source if it is absent or to be refreshed, else apply the rule.
 
     Rows without a key are left out, as no later run could recognize them. With that, repeating a
-    run changes nothing. The source may be counted; only admitted rows are then written out. Its
-    `hot` keys, if they are known, are salted.
+    run changes nothing. The source is computed once and may be counted; only admitted rows are then
+    written out. Its `hot` keys, if they are known, are salted. Replacing is left to a `KeyedTable`.
     """
     source = source.dropna(subset=[quoted(key)])
-    if full_refresh or table not in database:
+    if full_refresh or not database.stores(table):
         database.replace(table, repeat_rows(source))
         return
-    stored = database[table]
-    admitted = admitted_rows(source, stored, key, rule, hot)
-    if rule.only_appends:
+    admitted = admitted_rows(source, database[table], key, rule, hot)
+    if rule.only_appends and not database.layout(table):
         database.append(table, repeat_measured_rows(admitted))
     else:
-        untouched = _untouched_rows(stored, source, key)
-        database.replace(table, untouched.unionByName(repeat_rows(admitted)))
-
-
-def _untouched_rows(stored: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The stored rows that have no key, or one that the source lacks.
-
-    Usually there are few or none, yet an anti join would shuffle the whole table to find them. So
-    their keys are found first, from the key columns alone, and Spark plans by how many those are.
-    """
-    counts = match_counts({"_n_stored": stored, "_n_source": source}, key)
-    keys = materialize(counts.where("_n_source = 0").select(quoted(key)), "untouched-keys")
-    keyless = stored.where(F.col(quoted(key)).isNull())
-    return lookup(stored, keys, key, "left_semi", hot_keys(stored, key)).union(keyless)
+        KeyedTable(database, table, key).replace_keys(admitted)

@@ -8,19 +8,19 @@ Each join takes the `hot` keys of its first table, from `skew.hot_keys`, and sal
 splits other hot keys at run time, which is enough for a table of distinct rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from tapewright.functions.names import quoted
-from tapewright.operators.skew import SALT, largest_keys, salted
+from tapewright.operators.skew import SALT, largest_keys, lot_of, salted
 from tapewright.runtime import materialize, task_count, union_all
 
 COPIES = "_copies"
+COPIES_PER_RUN = 65_536
 
-_COPIES_PER_RUN = 65_536
 _MATCHES_PER_SHARD = 1024
 
 
@@ -126,14 +126,25 @@ def chain_join(
     return _multiplied(base, match_counts(links, key), key, factor, hot, keep_unmatched=True)
 
 
-def left_join(rows: DataFrame, other: DataFrame, key: str, hot: Sequence = ()) -> DataFrame:
+def left_join(
+    rows: DataFrame, other: DataFrame, key: str, hot: Sequence = (), crowded: Sequence | None = None
+) -> DataFrame:
     """A counted left join that brings the other table's columns. `rows` may be counted already.
 
     Either side may repeat the key, and Spark never splits the right side of a left join. So there
     equal rows are counted, and the matches of a key that has very many are dealt into shards. A row
-    with such a key goes to each of its shards; any other row is shuffled just once.
+    with such a key goes to each of its shards; any other row is shuffled just once. A caller that
+    knows the other table's hot keys passes them as `crowded`, which saves a scan.
     """
-    sharded = F.broadcast(_sharded_keys(other, key))
+    if crowded is None:
+        sharded = F.broadcast(_sharded_keys(other, key))
+
+    def with_shards(table: DataFrame) -> DataFrame:
+        if crowded is None:
+            return table.join(sharded, key, "left")
+        n_shards = F.when(F.col(quoted(key)).isin(*crowded), task_count(table.sparkSession))
+        return table.withColumn("_n_shards", n_shards)
+
     columns = [quoted(column) for column in other.columns]
     kept = [column for column in dict.fromkeys([*rows.columns, *other.columns]) if column != COPIES]
     before = COPIES if COPIES in rows.columns else "1"
@@ -141,12 +152,12 @@ def left_join(rows: DataFrame, other: DataFrame, key: str, hot: Sequence = ()) -
     matches = (
         other.groupBy(*columns)
         .agg(F.count("*").alias("_matches"))
-        .join(sharded, key, "left")
+        .transform(with_shards)
         .withColumn("_shard", F.expr(f"pmod(hash({', '.join(columns)}), coalesce(_n_shards, 1))"))
         .drop("_n_shards")
     )
     every_shard = F.expr("explode(sequence(0, coalesce(_n_shards, 1) - 1))")
-    rows = rows.join(sharded, key, "left").withColumn("_shard", every_shard)
+    rows = with_shards(rows).withColumn("_shard", every_shard)
     rows, matches = salted(rows, matches, key, hot)
     return (
         rows.join(matches, [key, "_shard", SALT], "left")
@@ -156,22 +167,31 @@ def left_join(rows: DataFrame, other: DataFrame, key: str, hot: Sequence = ()) -
     )
 
 
-def repeat_rows(counted: DataFrame, n_tasks: int | None = None) -> DataFrame:
+def as_counted(rows: DataFrame) -> DataFrame:
+    """A counted table as it is, and any other with one copy of each row."""
+    return rows if COPIES in rows.columns else rows.withColumn(COPIES, F.lit(1).cast("long"))
+
+
+def repeat_rows(
+    counted: DataFrame, n_tasks: int | None = None, task: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Write out each row of a counted table as often as it occurs. Other tables pass unchanged.
 
     Copies are cut into runs of bounded length and dealt out before they are made, so the work is
-    even although a single row may stand for billions.
+    even although a single row may stand for billions. They are dealt in turn, unless `task` gives
+    the number of a run's task from its columns and an arbitrary integer.
     """
     if COPIES not in counted.columns:
         return counted
     columns = [quoted(column) for column in counted.columns if column != COPIES]
-    return (
-        counted.selectExpr("*", f"explode(sequence({COPIES}, 1L, -{_COPIES_PER_RUN}L)) AS _left")
-        .selectExpr(*columns, f"CAST(least(_left, {_COPIES_PER_RUN}) AS INT) AS _run")
-        .repartition(n_tasks or task_count(counted.sparkSession))
-        .selectExpr(*columns, "explode(array_repeat(true, _run)) AS _copy")
-        .drop("_copy")
-    )
+    n_tasks = n_tasks or task_count(counted.sparkSession)
+    copies_left = f"explode(sequence({COPIES}, 1L, -{COPIES_PER_RUN}L)) AS _left"
+    runs = counted.selectExpr(*columns, copies_left)
+    if task:
+        runs = runs.withColumn("_task", task(lot_of(runs)).cast("int"))
+    dealt = runs.repartitionById(n_tasks, "_task") if task else runs.repartition(n_tasks)
+    copies = f"explode(array_repeat(true, CAST(least(_left, {COPIES_PER_RUN}) AS INT))) AS _copy"
+    return dealt.selectExpr(*columns, copies).drop("_copy")
 
 
 def repeat_measured_rows(counted: DataFrame) -> DataFrame:
@@ -180,7 +200,7 @@ def repeat_measured_rows(counted: DataFrame) -> DataFrame:
         return counted
     counted = materialize(counted, "counted-rows")
     n_rows = counted.agg(F.sum(COPIES)).collect()[0][0] or 0
-    n_needed = n_rows // _COPIES_PER_RUN + 1
+    n_needed = n_rows // COPIES_PER_RUN + 1
     return repeat_rows(counted, min(n_needed, task_count(counted.sparkSession)))
 
 

@@ -1,35 +1,71 @@
-"""A stored table for small, frequent replacements by an integer key."""
+"""A stored table for replacements by key, whose cost follows the size of the change."""
 
+import math
 from collections.abc import Callable
+from dataclasses import asdict, dataclass
+from itertools import accumulate, pairwise
+from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tapewright.functions.names import quoted
-from tapewright.operators.joins import with_key_not_in
-from tapewright.operators.skew import SALT, hot_keys
+from tapewright.operators.joins import COPIES, as_counted, counted_lookup, repeat_rows
+from tapewright.runtime import materialize, task_count
 from tapewright.sources.database import Database
 
 KEY_RANGE = "key_range"
-KEYS_PER_RANGE = 2**20
 
-_WRITERS_PER_RANGE = 16
+_FEWEST_RANGES, _MOST_RANGES = 16, 4096
+_FEWEST_ROWS_PER_WRITER = 20_000
+_QUANTILES = 20
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """How keys fall into `n_ranges`: integers `width` at a time and in turn, others by hash."""
+
+    key: str
+    n_ranges: int
+    width: int | None
+
+    @classmethod
+    def fitted_to(cls, counted: DataFrame, key: str) -> "_Layout":
+        """Both the number of ranges and their size grow as the root of the number of rows."""
+        is_integer = isinstance(counted.schema[key].dataType, IntegralType)
+        steps = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES + 1))
+        quantiles = f"percentile_approx({quoted(key) if is_integer else 0}, array({steps}), 200)"
+        n_rows, marks = counted.selectExpr(f"coalesce(sum({COPIES}), 0)", quantiles).first()
+        wanted = math.sqrt(n_rows / _MOST_RANGES) or 1
+        n_ranges = min(max(round(2 * wanted), _FEWEST_RANGES), _MOST_RANGES)
+        # The usual step between quantiles gives a span that hot and stray keys don't distort.
+        span = _QUANTILES * median(high - low for low, high in pairwise(marks or [0, 0]))
+        return cls(key, n_ranges, math.ceil((span + 1) / wanted) if is_integer else None)
+
+    @property
+    def range(self) -> Column:
+        key = quoted(self.key)
+        place = f"{key} DIV {self.width}" if self.width else f"xxhash64({key})"
+        return F.expr(f"CAST(coalesce(pmod({place}, {self.n_ranges}), 0) AS INT)")
 
 
 class KeyedTable:
-    """A table that is partitioned into ranges of a non-null INT key.
+    """A table that is partitioned into ranges of a key of any type, which its readers don't see.
 
     A change rewrites only the ranges that it touches, and readers see all of it or none. Loan ids
-    rise over time, so the ranges of settled loans come to rest.
+    rise over time, so the ranges of settled loans come to rest. The ranges are fitted to the rows
+    of each full build, unless `keys_per_range` fixes their width, and are stored with the table.
+
+    A table that was stored without ranges gets them at the first change that leaves some of its
+    keys alone. All rows that are given may be counted; their copies are made as they are written.
     """
 
-    def __init__(
-        self, database: Database, name: str, key: str, keys_per_range: int = KEYS_PER_RANGE
-    ):
+    def __init__(self, database: Database, name: str, key: str, keys_per_range: int | None = None):
         self.database = database
         self.name = name
         self.key = key
-        self._range = F.expr(f"CAST({quoted(key)} DIV {keys_per_range} AS INT)")
+        self._fixed = keys_per_range and _Layout(key, _MOST_RANGES, keys_per_range)
 
     def exists(self) -> bool:
         """Whether anything was stored yet."""
@@ -37,41 +73,77 @@ class KeyedTable:
 
     def read(self, ranges: list[int] | None = None) -> DataFrame:
         """The stored rows, by default all. Files outside the given ranges are not opened."""
-        rows = self.database[self.name]
-        if ranges is not None:
-            rows = rows.where(F.col(KEY_RANGE).isin(ranges))
-        return rows.drop(KEY_RANGE)
+        if ranges is None:
+            return self.database[self.name]
+        return self.database.read_partitions(self.name, ranges).drop(KEY_RANGE)
 
-    def ranges_of(self, keys: DataFrame) -> list[int]:
-        """The ranges that some keys fall into: at most 4,097 of the default width."""
-        return [row[0] for row in keys.select(self._range).distinct().collect()]
+    def ranges_of(self, keys: DataFrame) -> list[int] | None:
+        """The ranges, at most 4,096, that some keys fall into; None if the table has no ranges."""
+        layout = self._layout()
+        return layout and [row[0] for row in keys.select(layout.range).distinct().collect()]
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, ranges=None)
+        self._write(materialize(rows, "keyed-rows"), ranges=None)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Remove the stored rows of `keys`, by default those of `rows`, and add all of `rows`."""
-        keys = rows if keys is None else keys
-
-        def replace(stored: DataFrame) -> DataFrame:
-            untouched = with_key_not_in(stored, keys, self.key, hot_keys(stored, self.key))
-            return untouched.unionByName(rows)
-
-        if self.exists():
-            self.rewrite(keys, replace)
-        else:
+        if not self.exists():
             self.rebuild(rows)
+            return
+        rows = materialize(rows, "changed-rows")
+        keys = rows if keys is None else keys
+        ranges = self.ranges_of(keys)
+        untouched = self._without_keys(self.read(ranges), keys)
+        if untouched is None and ranges is None:
+            self.database.replace(self.name, repeat_rows(rows))
+        elif not keys.isEmpty():
+            if untouched is not None:
+                rows = as_counted(untouched).unionByName(as_counted(rows))
+            self._write(rows, ranges)
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the ranges that `keys` fall into with `change` of the rows stored in them."""
-        if ranges := self.ranges_of(keys):
-            self._write(change(self.read(ranges)), ranges)
+        if (ranges := self.ranges_of(keys)) != []:
+            self._write(materialize(change(self.read(ranges)), "changed-rows"), ranges)
+
+    def _layout(self) -> _Layout | None:
+        stored = self.database.layout(self.name) or {}
+        return _Layout(**stored) if stored.get("key") == self.key else None
+
+    def _without_keys(self, stored: DataFrame, keys: DataFrame) -> DataFrame | None:
+        """The stored rows with another key or none, or None if there is no such row.
+
+        Often there is none, yet an anti join would shuffle all rows to see that. So their keys are
+        found first, from the key columns alone, and the rows are then joined by exact counts.
+        """
+        key = quoted(self.key)
+        mentions = stored.selectExpr(key, "1 AS _stored").union(keys.selectExpr(key, "0"))
+        counts = mentions.groupBy(key).agg(F.expr("sum(_stored) AS _n"), F.expr("count(*) AS _all"))
+        others = counts.where(f"_n = _all OR {key} IS NULL").drop("_all")
+        others = materialize(others, "untouched-keys")
+        if others.isEmpty():
+            return None
+        keyless = stored.where(f"{key} IS NULL")
+        return counted_lookup(stored, others, self.key, "_n", "left_semi").union(keyless)
 
     def _write(self, rows: DataFrame, ranges: list[int] | None) -> None:
-        # Rebalancing gives each task few ranges to write, and splits a large range over many. The
-        # salt also splits a range full of copies, which compress too well to look large.
-        salt = F.spark_partition_id() % _WRITERS_PER_RANGE
-        ranged = rows.withColumns({KEY_RANGE: self._range, SALT: salt})
-        ranged = ranged.hint("rebalance", KEY_RANGE, SALT).drop(SALT)
-        self.database.replace_partitions(self.name, ranged, KEY_RANGE, ranges)
+        """Give each range as many tasks, and so files, as its number of rows calls for."""
+        rows = as_counted(rows)
+        if ranges is None:
+            layout = self._fixed or _Layout.fitted_to(rows, self.key)
+        else:
+            layout = self._layout()
+        rows = rows.withColumn(KEY_RANGE, layout.range)
+        sizes = dict(rows.groupBy(KEY_RANGE).agg(F.sum(COPIES)).collect())
+        share = max(sum(sizes.values()) / task_count(self.database.spark), _FEWEST_ROWS_PER_WRITER)
+        n_writers = [math.ceil(sizes.get(number, 0) / share) for number in range(layout.n_ranges)]
+
+        def for_range(values: list[int]) -> Column:
+            return F.expr(f"array({', '.join(map(str, values))})[{KEY_RANGE}]")
+
+        def writer(lot: Column) -> Column:
+            return for_range([0, *accumulate(n_writers)]) + F.pmod(lot, for_range(n_writers))
+
+        dealt = repeat_rows(rows, sum(n_writers) or 1, writer)
+        self.database.replace_partitions(self.name, dealt, KEY_RANGE, ranges, asdict(layout))

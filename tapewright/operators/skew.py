@@ -7,7 +7,7 @@ task joins a row: the result is the same whichever keys are taken for hot.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.names import quoted
@@ -43,21 +43,26 @@ def largest_keys(counts: DataFrame, key: str, count: str) -> list:
     return [row[0] for row in large.select(quoted(key)).take(task_count(counts.sparkSession))]
 
 
+def lot_of(rows: DataFrame) -> Column:
+    """An integer to deal rows by. Only equal rows of one input split are sure to get the same.
+
+    It doesn't depend on the order of rows, so a task that is run again gives the same.
+    """
+    return F.hash(*map(quoted, rows.columns)).cast("long") + F.spark_partition_id()
+
+
 def salted(
     rows: DataFrame, matches: DataFrame, key: str, hot: Sequence
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join with a `SALT` column, on which they are to be joined too.
 
-    A hot key's rows are dealt by their values and by the task that read them, so only equal rows
-    of one input split stay together. Its matches go to all of them. The salt doesn't depend on the
-    order of rows, so a task that is run again gives the same.
+    A hot key's rows are dealt over as many salts as there are tasks, and its matches go to all.
     """
     if not hot:
         return rows.withColumn(SALT, F.lit(0)), matches.withColumn(SALT, F.lit(0))
     is_hot = F.col(quoted(key)).isin(*hot) | F.col(quoted(key)).isNull()
     n_salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
-    dealt = F.hash(*map(quoted, rows.columns)).cast("long") + F.spark_partition_id()
     return (
-        rows.withColumn(SALT, F.pmod(dealt, n_salts).cast("int")),
+        rows.withColumn(SALT, F.pmod(lot_of(rows), n_salts).cast("int")),
         matches.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )

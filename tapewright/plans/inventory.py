@@ -12,11 +12,9 @@ from tapewright.sources.database import Database
 
 def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     """One row per table or view: its `name`, and its `columns` in order as `(name, type)`."""
-    if not spark.catalog.databaseExists(database):
-        raise ValueError(f"There is no database {database!r}")
     tables = [
         (table, [(given_name(field), field.dataType.simpleString()) for field in rows.schema])
-        for table, rows in Database(spark, database).items()
+        for table, rows in Database.existing(spark, database).items()
     ]
     schema = "name STRING, columns ARRAY<STRUCT<name: STRING, type: STRING>>"
     return metadata_table(spark, tables, schema)

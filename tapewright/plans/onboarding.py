@@ -36,17 +36,19 @@ def onboard(
     """Rename and type each sound file by its own header, and replace the table's rows by key.
 
     A tape restates the loans on it, so each key keeps all of its records from the latest file that
-    holds it. That file's `object_key` is stored after the schema's columns.
+    holds it. That file's `object_key` is stored after the schema's columns. The key may have any
+    type of the schema; records in which it is empty or invalid are left out.
     """
     headers = delivery.header_names()
     renames = Renames.for_names(registry, headers)
     new_names = {header: renames.mapped(header) for header in headers}
 
-    rows = materialize(_typed_records(delivery, new_names, schema), "tape")
+    rows = _typed_records(delivery, new_names, schema)
+    rows = materialize(rows, "tape").where(F.col(quoted(table.key)).cast("string") != "")
     latest = rows.groupBy(quoted(table.key)).agg(F.max(F.struct(*_ORIGIN)).alias("_latest"))
     dated = lookup(rows, latest, table.key, "inner", hot_keys(rows, table.key))
     restated = dated.where("object_key = _latest.object_key").drop("last_modified", "_latest")
-    table.replace_keys(restated, keys=rows.select(quoted(table.key)).dropna())
+    table.replace_keys(restated)
 
     unsound = delivery.inspected.where("defect IS NOT NULL")
     refused = unsound.selectExpr("object_key", "defect AS reason")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tapewright.functions.casts import money_total, typed
 from tapewright.functions.times import utc_day
-from tapewright.operators.joins import lookup, repeat_rows, with_key_in
+from tapewright.operators.joins import lookup, with_key_in
 from tapewright.operators.keyed_table import KeyedTable
 from tapewright.plans.models import MODELS, ModelInputs
 from tapewright.plans.raw_rows import RawRows
@@ -75,7 +75,7 @@ def refresh_models(
 
     def write(name: str) -> None:
         table = KeyedTable(database, name, LOAN_ID)
-        rows = repeat_rows(MODELS[name].rows(inputs).dropna(subset=[LOAN_ID]))
+        rows = MODELS[name].rows(inputs).dropna(subset=[LOAN_ID])
         if touched is None:
             table.rebuild(rows)
         else:

@@ -1,6 +1,7 @@
 """Session set-up and the few execution helpers that all jobs share."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -108,6 +109,17 @@ def concurrently(
         return [job.result() for job in jobs]
 
 
+def once_each(compute: Callable[..., Result]) -> Callable[..., Result]:
+    """Like `functools.cache`, but concurrent jobs that ask the same wait for one answer."""
+    cached, locks = cache(compute), {}
+
+    def answer(*arguments: object) -> Result:
+        with locks.setdefault(arguments, threading.Lock()):
+            return cached(*arguments)
+
+    return answer
+
+
 def in_dependency_order(
     spark: SparkSession,
     action: Callable[[str], None],

@@ -5,6 +5,10 @@ the table. So a replacement goes to a new folder, `<database>/<table>/v000002`,
 pointed at it once it is complete. A definition file in that folder lets a session without a
 metastore find the table again.
 
+The catalog moves only one partition at a time, and cannot change columns together with a location.
+A version that needs either gets a table of its own in the database `<name>__versions`, and the
+public name is a view that one `ALTER VIEW` turns to it.
+
 A table has one writer at a time. Nothing is ever deleted: `unused_folders` lists what a retention
 job may remove once no reader needs it.
 """
@@ -12,31 +16,37 @@ job may remove once no reader needs it.
 import json
 import re
 from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tapewright.functions.names import catalog_name, quoted, sql_string
 from tapewright.sources.folders import Folder
 
 _DEFINITION_FILE = "_definition.json"
+# A reader that is slow to start may still use the catalog entry of so many earlier versions.
+_VERSIONS_IN_CATALOG = 16
 
 
 @dataclass(frozen=True)
 class _Version:
-    """A complete state of a table. Folders are relative to the database."""
+    """A complete state of a table, or a view's `query`. Folders are relative to the database."""
 
     table: str
     folder: str
     schema: dict
     partition_column: str | None = None
     partition_folders: dict[str, str] = field(default_factory=dict)
+    layout: dict | None = None
+    query: str | None = None
 
     def only_adds_to(self, earlier: "_Version") -> bool:
         return (
             self.schema == earlier.schema
-            and self.partition_column == earlier.partition_column
+            and (self.partition_column, self.layout) == (earlier.partition_column, earlier.layout)
             and self.partition_folders.items() >= earlier.partition_folders.items()
         )
 
@@ -58,11 +68,19 @@ class Database(Mapping[str, DataFrame]):
         self.spark = spark
         self.name = name
         self._before_publish = before_publish
+        self._holders = quoted(f"{name}__versions".lower())
         place = f"LOCATION {sql_string(Folder(spark, location).location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {place}")
         self._root = Folder(spark, spark.catalog.getDatabase(name).locationUri)
         self._register_stored_tables()
 
+    @classmethod
+    def existing(cls, spark: SparkSession, name: str) -> "Database":
+        """Open a database of the catalog, and fail if there is none of that name."""
+        if not spark.catalog.databaseExists(name):
+            raise ValueError(f"There is no database {name!r}")
+        return cls(spark, name)
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self:
             raise KeyError(f"{self.name} has no table {table!r}")
@@ -88,10 +106,15 @@ class Database(Mapping[str, DataFrame]):
         """How SQL refers to a table of this database."""
         return f"{quoted(self.name)}.{quoted(catalog_name(table))}"
 
-    def attach(self, table: str, path: str, schema: str) -> None:
-        """Register existing Parquet files as a table, without copying them."""
+    def stores(self, table: str) -> bool:
+        """Whether a name stands for stored rows: it is neither absent nor from `create_view`."""
+        version = self._newest_version(catalog_name(table))
+        return table in self and not (version and version.query)
+
+    def attach(self, table: str, path: str, schema: str | None = None) -> None:
+        """Register Parquet files as a table, by default with their own columns, without copying."""
         self.spark.sql(
-            f"CREATE TABLE {self.identifier(table)} ({schema}) "
+            f"CREATE TABLE {self.identifier(table)} {f'({schema})' if schema else ''} "
             f"USING parquet LOCATION {sql_string(path)}"
         )
 
@@ -102,18 +125,35 @@ class Database(Mapping[str, DataFrame]):
 
     def create_view(self, view: str, query: str) -> None:
         """Define a view. It refers to tables by name, so it follows when they are replaced."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(view)} AS {query}")
+        earlier = self._current_version(view)
+        if not earlier or earlier.query != query:
+            schema = {"view_of": self.spark.sql(query).columns}
+            self._commit(_Version(view, self._new_folder(view), schema, query=query), earlier)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows, matched to the table's columns by name. The first rows create the table."""
+        """Add rows, matched to the table's columns by name. The first rows create the table.
+
+        This is as atomic as Spark's output committer. `append_run` is so on any file system.
+        """
         if table not in self:
             self.replace(table, rows)
             return
-        columns = self[table].columns
-        if sorted(columns) != sorted(rows.columns):
-            raise ValueError(f"{table} has the columns {columns}, not {rows.columns}")
-        rows.select([quoted(column) for column in columns]).write.insertInto(self.identifier(table))
-        self.spark.catalog.refreshTable(self.identifier(table))
+        holder = self._holder(table)
+        rows = _in_columns_of(self.spark.table(holder), rows, table)
+        rows.write.insertInto(holder)
+        self.spark.catalog.refreshTable(holder)
+
+    def append_run(self, table: str, rows: DataFrame, run_no: int) -> None:
+        """Like `append`, in one step: the rows get a folder of their own, which is then published.
+
+        Runs are numbered from 1, and one that is repeated takes its own place.
+        """
+        rows = _in_columns_of(self[table], rows, table) if table in self else rows
+        column = "run"
+        while column in map(str.lower, rows.columns):
+            column += "_"
+        rows = rows.selectExpr("*", f"{run_no} AS {column}")
+        self.replace_partitions(table, rows, column, [run_no], layout={"by": "run"})
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return it. The rows may be computed from the table."""
@@ -124,19 +164,30 @@ class Database(Mapping[str, DataFrame]):
         return self[table]
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, column: str, values: Collection[int] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        column: str,
+        values: Collection[int] | None = None,
+        layout: dict | None = None,
     ) -> None:
         """Put `rows` in place of some partitions, by default all, in one step.
 
         The table is partitioned by `column`, a non-null integer. The files of the other partitions
         are neither read nor rewritten. A partition in `values` that gets no rows ends up empty.
+
+        A `layout` notes how the column is worked out, and hides it from readers. With one, the rows
+        of a table that had no partitions so far become its partition 0.
         """
         earlier = self._current_version(table)
-        if earlier and earlier.partition_column != column:
-            raise ValueError(f"{table} is not partitioned by {column}")
         partitions = {}
         if earlier and values is not None:
-            partitions = dict(earlier.partition_folders)
+            if earlier.partition_column == column:
+                partitions = dict(earlier.partition_folders)
+            elif layout and not earlier.partition_column and not earlier.query:
+                partitions = {"0": earlier.folder}
+            else:
+                raise ValueError(f"{table} is not partitioned by {column}")
             for value in values:
                 partitions.pop(str(value), None)
 
@@ -145,20 +196,31 @@ class Database(Mapping[str, DataFrame]):
         for name in self._root.names(folder):
             if name.startswith(f"{column}="):
                 partitions[name.removeprefix(f"{column}=")] = f"{folder}/{name}"
-        self._commit(_Version(table, folder, _stored(rows.schema), column, partitions), earlier)
+        version = _Version(table, folder, _stored(rows.schema), column, partitions, layout)
+        self._commit(version, earlier)
+
+    def read_partitions(self, table: str, values: Collection[int]) -> DataFrame:
+        """The rows of some partitions, with the column that tells them apart."""
+        rows = self.spark.table(self._holder(table))
+        return rows.where(rows[rows.columns[-1]].isin(*values))
 
     def partition_values(self, table: str) -> list[int]:
         """The partitions that hold rows; none if the table is absent."""
         current = self._current_version(table)
         return sorted(map(int, current.partition_folders)) if current else []
 
+    def layout(self, table: str) -> dict | None:
+        """What was noted when the table's partitions were last written, if anything."""
+        version = self._newest_version(catalog_name(table)) and self._current_version(table)
+        return version and version.layout
+
     def unused_folders(self, table: str) -> list[str]:
         """The folders of a table's earlier or abandoned versions that it no longer reads."""
         folders = self._version_folders(catalog_name(table))
         current = self._current_version(table) if folders else None
         if current is None:
             return []
-        used = {folder.rpartition("/")[0] for folder in current.partition_folders.values()}
+        used = {"/".join(folder.split("/")[:2]) for folder in current.partition_folders.values()}
         older = folders[: folders.index(current.folder)]
         return [self._root.path(folder) for folder in older if folder not in used]
 
@@ -173,8 +235,7 @@ class Database(Mapping[str, DataFrame]):
     def _new_folder(self, table: str) -> str:
         name = catalog_name(table)
         folders = self._version_folders(name)
-        number = int(folders[-1].rpartition("/v")[2]) + 1 if folders else 1
-        return f"{name}/v{number:06d}"
+        return f"{name}/v{_number(folders[-1]) + 1 if folders else 1:06d}"
 
     def _read_version(self, folder: str) -> _Version | None:
         text = self._root.read_text(f"{folder}/{_DEFINITION_FILE}")
@@ -184,12 +245,22 @@ class Database(Mapping[str, DataFrame]):
         versions = map(self._read_version, reversed(self._version_folders(name)))
         return next(filter(None, versions), None)
 
+    def _details(self, identifier: str) -> dict[str, str]:
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {identifier}").collect()
+        return {row.col_name: row.data_type for row in described}
+
+    def _holder(self, table: str) -> str:
+        """The catalog table that holds a table's rows: itself, or the one behind its view."""
+        source = self._details(self.identifier(table)).get("View Text", "").rpartition(" ")[2]
+        return source if source.startswith(self._holders) else self.identifier(table)
+
     def _current_version(self, table: str) -> _Version | None:
         """The version that the catalog points at. Tables that others made are not ours to swap."""
         if table not in self:
             return None
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier(table)}").collect()
-        location = {row.col_name: row.data_type for row in described}.get("Location", "")
+        if not self.stores(table):
+            return self._newest_version(catalog_name(table))
+        location = self._details(self._holder(table)).get("Location", "")
         inside = self._root.path("")
         version = location.startswith(inside) and self._read_version(location.removeprefix(inside))
         if not version:
@@ -197,10 +268,17 @@ class Database(Mapping[str, DataFrame]):
         return version
 
     def _register_stored_tables(self) -> None:
-        for name in self._root.names():
-            version = self._newest_version(name)
-            if version and version.table not in self:
+        """A view waits for what it reads, and stays absent while that is."""
+        versions = filter(None, map(self._newest_version, self._root.names()))
+        absent = [version for version in versions if version.table not in self]
+        views = [version for version in absent if version.query]
+        for version in absent:
+            if not version.query:
                 self._register(version, earlier=None)
+        for view in views * len(views):
+            with suppress(AnalysisException):
+                if view.table not in self:
+                    self._register(view, earlier=None)
 
     def _commit(self, version: _Version, earlier: _Version | None) -> None:
         if self._before_publish:
@@ -209,27 +287,35 @@ class Database(Mapping[str, DataFrame]):
         self._register(version, earlier)
 
     def _register(self, version: _Version, earlier: _Version | None) -> None:
-        """Point the catalog at a version.
-
-        The catalog can move only one partition at a time, and cannot change columns together with
-        the location. Such versions are prepared under another name and then take the table's. For
-        that moment the name is absent; if the job dies in it, reopening the database restores it.
-        The tables are external, so dropping one removes no file.
-        """
-        table = self.identifier(version.table)
-        if earlier and version.only_adds_to(earlier):
-            self._add_partitions(table, version, known=earlier.partition_folders)
-            self.spark.sql(f"ALTER TABLE {table} SET {self._location_clause(version.folder)}")
+        """Point the catalog at a version. Its tables are external: dropping one removes no file."""
+        if version.query:
+            self._define_view(version.table, version.query)
+        elif earlier and version.only_adds_to(earlier):
+            holder = self._holder(version.table)
+            self._add_partitions(holder, version, known=earlier.partition_folders)
+            self.spark.sql(f"ALTER TABLE {holder} SET {self._location_clause(version.folder)}")
+            self.spark.catalog.refreshTable(holder)
         elif earlier or version.partition_column:
-            prepared = self.identifier(f"{version.table}.next")
-            self.spark.sql(f"DROP TABLE IF EXISTS {prepared}")
-            self._create(prepared, version)
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.sql(f"ALTER TABLE {prepared} RENAME TO {table}")
+            stem = f"{self._holders}.t_{catalog_name(version.table)}"
+            number, place = _number(version.folder), self._location_clause(".versions")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._holders} {place}")
+            for stale in range(number, 0, -_VERSIONS_IN_CATALOG)[:2]:
+                self.spark.sql(f"DROP TABLE IF EXISTS {stem}_{stale}")
+            self._create(f"{stem}_{number}", version)
+            hidden = f"EXCEPT ({version.partition_column})" if version.layout else ""
+            self._define_view(version.table, f"SELECT * {hidden} FROM {stem}_{number}")
         else:
-            self._create(table, version)
-        if earlier:
-            self.spark.catalog.refreshTable(table)
+            self._create(self.identifier(version.table), version)
+
+    def _define_view(self, name: str, query: str) -> None:
+        """Only a plain table that becomes a view is absent for a moment, and it stays a view.
+
+        If the job dies in that moment, reopening the database restores the name.
+        """
+        view = self.identifier(name)
+        if name in self and self._details(view)["Type"] != "VIEW":
+            self.spark.sql(f"DROP TABLE {view}")
+        self.spark.sql(f"{'ALTER' if name in self else 'CREATE'} VIEW {view} AS {query}")
 
     def _create(self, identifier: str, version: _Version) -> None:
         schema = StructType.fromJson(version.schema)
@@ -238,7 +324,7 @@ class Database(Mapping[str, DataFrame]):
             self.spark.catalog.createTable(identifier, path, "parquet", schema)
             return
         self.spark.sql(
-            f"CREATE TABLE {identifier} ({schema.toDDL()}) USING parquet "
+            f"CREATE TABLE {identifier} ({', '.join(map(_column_clause, schema))}) USING parquet "
             f"PARTITIONED BY ({version.partition_column}) {self._location_clause(version.folder)}"
         )
         self._add_partitions(identifier, version, known=())
@@ -258,3 +344,19 @@ class Database(Mapping[str, DataFrame]):
 
 def _stored(schema: StructType) -> dict:
     return schema.toNullable().jsonValue()
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/v")[2])
+
+
+def _column_clause(column: StructField) -> str:
+    clause = f"{quoted(column.name)} {column.dataType.simpleString()}"
+    comment = column.metadata.get("comment")
+    return f"{clause} COMMENT {sql_string(comment)}" if comment else clause
+
+
+def _in_columns_of(stored: DataFrame, rows: DataFrame, table: str) -> DataFrame:
+    if sorted(stored.columns) != sorted(rows.columns):
+        raise ValueError(f"{table} has the columns {stored.columns}, not {rows.columns}")
+    return rows.select([quoted(column) for column in stored.columns])

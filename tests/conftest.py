@@ -12,6 +12,10 @@ def spark(tmp_path_factory):
     session = start_session(
         "local[*]",
         {
+            # Thousands of tiny jobs gain nothing from the slower, optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.sql.shuffle.partitions": "8",

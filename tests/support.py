@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewright.runtime import metadata_table
@@ -17,9 +18,25 @@ from tapewright.sources.bucket import Bucket
 from tapewright.sources.csv_files import CsvFiles
 from tapewright.sources.snapshot import SCHEMAS
 
+# Sizes at which a few thousand rows behave as a large table does on a cluster.
+SMALL_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.shuffle.partitions": "32",
+}
+# The same without Spark's own splitting, so that only the library's salts can spread a key.
+SALTS_ONLY = SMALL_CLUSTER | {
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
 
 def data_dir(scale: str) -> str:
     """The folder of one of the shared snapshots."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -76,6 +93,12 @@ def bag(rows: DataFrame | pa.Table | Iterable[Sequence]) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task makes."""
+    per_task = bag(rows.selectExpr("spark_partition_id() AS task", "*").toArrow().select(["task"]))
+    return max(per_task.values(), default=0) / (per_task.total() or 1)
+
+
 def run_in_duckdb(sql: str, folder: str) -> pa.Table:
     """The result of a statement over a snapshot's tables."""
     with duckdb.connect() as connection:

@@ -2,10 +2,11 @@ import random
 
 import pytest
 
+from tapewright.operators import components, joins
 from tapewright.operators.components import connected_groups
 from tapewright.runtime import metadata_table
 from tests import brute_force
-from tests.support import bag
+from tests.support import SALTS_ONLY, bag, largest_task_share
 
 _chance = random.Random(4)
 _shuffled = _chance.sample(range(300), 300)
@@ -28,3 +29,22 @@ SHAPES = {
 def test_groups_equal_those_merged_by_hand(spark, mentions):
     found = connected_groups(metadata_table(spark, mentions, "member INT, link INT"))
     assert bag(found) == bag(brute_force.groups(mentions))
+
+
+def test_every_join_spreads_a_link_that_a_third_of_the_rows_have(spark, settings, monkeypatch):
+    settings(SALTS_ONLY)
+    lookup, shares = joins.lookup, []
+
+    def measured_lookup(*arguments, **options):
+        joined = lookup(*arguments, **options)
+        shares.append(largest_task_share(joined))
+        return joined
+
+    for module in (components, joins):
+        monkeypatch.setattr(module, "lookup", measured_lookup)
+    numbers = spark.range(0, 9000, 1, 1)
+    mentions = numbers.selectExpr("id AS member", "IF(id < 3000, 0, id DIV 2) AS link")
+    further = metadata_table(spark, [(-1, -1), (7, -1)], "member LONG, link LONG")
+    groups = connected_groups(mentions.union(further))
+    assert bag(groups.where("group = -1").select("size")) == {(3001,): 3001}
+    assert len(shares) > 4 and max(shares) < 0.2

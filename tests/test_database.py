@@ -1,3 +1,5 @@
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -5,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tapewright.functions.names import text_columns, with_names
+from tapewright.operators.joins import COPIES
 from tapewright.operators.keyed_table import KeyedTable
 from tapewright.runtime import metadata_table
 from tapewright.sources.database import Database
-from tests.support import bag, failing_midway
+from tests.support import SALTS_ONLY, bag, failing_midway
 
 
 def rows(spark, *pairs):
@@ -107,3 +110,46 @@ def test_a_keyed_change_that_stops_is_not_seen_in_any_range(spark, database):
     with pytest.raises(PySparkException):
         table.replace_keys(failing_midway(change), keys=change)
     assert bag(table.read()) == bag([(1, "a"), (11, "b")])
+
+
+def test_a_reader_never_finds_a_keyed_table_absent_or_half_changed(spark, database):
+    table = KeyedTable(database, "t", "id", keys_per_range=10)
+    table.rebuild(rows(spark, (1, "a"), (11, "a"), (12, "a")))
+    with ThreadPoolExecutor(1) as pool:
+        changes = [pool.submit(table.replace_keys, rows(spark, (1, n), (11, n))) for n in "bcd"]
+        while not changes[-1].done():
+            assert all("t" in database for _ in range(200))
+            assert list(bag(table.read().where("id < 12").select("note")).values()) == [2]
+    assert bag(table.read()) == bag([(1, "d"), (11, "d"), (12, "a")])
+
+
+@pytest.mark.parametrize("key", ["int(id DIV 10 * 70)", "'A-' || id DIV 10"])
+def test_a_change_of_one_key_leaves_most_files_in_place(spark, database, key):
+    stored = spark.range(300_000).selectExpr(f"{key} AS k", "id")
+    KeyedTable(database, "t", "k").rebuild(stored)
+    table = KeyedTable(reopened_without_catalog(database), "t", "k")
+    table.replace_keys(stored.where("id = 5"))
+    files = bag(table.read().selectExpr("input_file_name() LIKE '%/v000001/%'"))
+    assert files.total() == 300_000 - 9 and files[True,] > 0.85 * files.total()
+    assert table.read().columns == ["k", "id"]
+
+
+def test_a_key_with_a_third_of_the_rows_is_written_by_many_tasks(spark, settings, database):
+    settings(SALTS_ONLY)
+    table, numbers = KeyedTable(database, "t", "k"), spark.range(0, 300_000, 1, 1)
+    table.rebuild(numbers.selectExpr("IF(id % 3 = 0, 0, id) AS k", "id"))
+    table.replace_keys(spark.sql(f"SELECT 1L AS k, 1L AS id, 3L AS {COPIES}"))
+    files = bag(table.read().selectExpr("input_file_name()"))
+    assert files.total() == 300_002 and max(files.values()) < 0.1 * files.total()
+
+
+def test_stored_views_are_found_again_after_what_they_read(spark, tmp_path):
+    name = f"test_{uuid.uuid4().hex}"
+    database = Database(spark, name, str(tmp_path))
+    database.replace("t", rows(spark, (1, "a")))
+    for view, source in ("z", "t"), ("a", "z"):
+        database.create_view(view, f"SELECT * FROM {database.identifier(source)}")
+    for kind, dropped in ("VIEW", "a"), ("VIEW", "z"), ("TABLE", "t"):
+        spark.sql(f"DROP {kind} {database.identifier(dropped)}")
+    assert bag(Database(spark, name)["a"]) == bag([(1, "a")])
+    assert list(map(database.stores, "atz")) == [False, True, False]

@@ -7,16 +7,7 @@ from tapewright.operators.joins import COPIES, repeat_rows
 from tapewright.operators.skew import hot_keys
 from tapewright.plans.quality import without_redeliveries
 from tapewright.runtime import metadata_table, task_count
-from tests.support import bag
-
-# Sizes at which a few thousand rows behave as a large table does on a cluster.
-SMALL_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.shuffle.partitions": "32",
-}
+from tests.support import SMALL_CLUSTER, bag, largest_task_share
 
 
 @pytest.fixture(scope="module")
@@ -38,11 +29,6 @@ def with_hot_key(spark, column):
     return numbers.selectExpr("int(IF(id % 3 = 0, 0, id)) AS k", f"id AS {column}")
 
 
-def largest_task_share(rows):
-    per_task = bag(rows.selectExpr("spark_partition_id() AS task", "*").toArrow().select(["task"]))
-    return max(per_task.values()) / per_task.total()
-
-
 @pytest.mark.parametrize("n_inner", [0, 1, 3])
 def test_a_star_join_equals_the_joins_written_out(tables, n_inner):
     base, *others = tables
@@ -93,8 +79,10 @@ def test_a_lookup_gives_the_same_whichever_keys_are_salted(tables, how):
     assert bag(salted) == bag(rows.join(per_key, "k", how))
 
 
-def test_a_left_join_gives_the_same_whichever_keys_are_salted(tables):
-    counted = joins.left_join(tables[0], tables[1], "k", hot=[None, 0, 2, 4, 6, 99])
+@pytest.mark.parametrize("crowded", [None, [], [None, 0, 1, 5, 6]])
+def test_a_left_join_gives_the_same_whichever_keys_are_salted(tables, crowded):
+    crowded = crowded and [key for key in crowded if (key,) in bag(tables[1].select("k"))]
+    counted = joins.left_join(tables[0], tables[1], "k", [None, 0, 2, 4, 6, 99], crowded)
     assert bag(repeat_rows(counted)) == bag(tables[0].join(tables[1], "k", "left"))
 
 
