@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructType, TimestampType
 
 from tapewright.functions.names import quoted, schema_of, text_columns
 from tapewright.functions.times import current_load_time
-from tapewright.operators.joins import with_key_not_in
+from tapewright.operators.joins import with_key_in, with_key_not_in
 from tapewright.plans.deliveries import first_headers, judge_files
 from tapewright.runtime import (
     COMPILABLE_CODE,
@@ -89,9 +89,10 @@ def ingest_once(
     """Like `ingest`, but only for files that no earlier run loaded, so it can be restarted freely.
 
     The `LEDGER` table of the audit database records each loaded file with the number of its run.
+    A run's rows reach each table in one step, so a stop never leaves a part of a file there.
     With `stop_at_bad_file`, just the files whose keys sort before the first refused one are loaded.
     """
-    run_no = _settle_ledger(database, audit) + 1
+    run_no = _settle_ledger(delivery, database, audit) + 1
     pending = with_key_not_in(delivery.files, audit[LEDGER], "object_key")
     delivery = delivery.narrowed_to(materialize(pending, "pending-files"))
     columns = _table_columns(delivery, database)
@@ -111,7 +112,7 @@ def ingest_once(
     chosen = report.files.where("loaded").withColumn("places", places_of(F.col("expected")))
     _append_files(delivery, chosen, database, columns, load_time or current_load_time(), run_no)
     entry = ["object_key", f"{run_no} AS run_no", "table_name", "n_records AS n_rows"]
-    audit.append(LEDGER, chosen.selectExpr(*entry))
+    audit.append_run(LEDGER, chosen.selectExpr(*entry), run_no)
     if stopped_at is None:
         log_refusals(report.refused)
     return report
@@ -203,7 +204,11 @@ def _append_files(
             schema = landing_schema(columns[table], with_origin=run_no is not None)
         own_files = files.where(F.col("table_name") == table)
         records = delivery.records(own_files, Volume(*volumes[table]))
-        database.append(table, _landed_rows(records, schema, load_time, run_no))
+        rows = _landed_rows(records, schema, load_time, run_no)
+        if run_no is None:
+            database.append(table, rows)
+        else:
+            database.append_run(table, rows, run_no)
 
     with session_defaults(database.spark, COMPILABLE_CODE):
         concurrently(database.spark, append, volumes)
@@ -232,7 +237,7 @@ def _origin_column(rows: DataFrame) -> str | None:
     return next((field.name for field in rows.schema if field.dataType == _ORIGIN_TYPE), None)
 
 
-def _settle_ledger(database: Database, audit: Database) -> int:
+def _settle_ledger(delivery: CsvFiles, database: Database, audit: Database) -> int:
     """Return the number of the last run, after recording what it may have left unrecorded.
 
     The ledger is written last, so a run that died can have rows in some tables only. They carry a
@@ -243,9 +248,23 @@ def _settle_ledger(database: Database, audit: Database) -> int:
     unrecorded = rows_by_origin(database).where(F.col("run_no") > recorded)
     died = _last_run(unrecorded)
     if died:
-        audit.append(LEDGER, unrecorded)
+        unrecorded = materialize(unrecorded, "unrecorded-files")
+        torn = _remove_torn_files(unrecorded, delivery, database)
+        audit.append_run(LEDGER, with_key_not_in(unrecorded, torn, "object_key"), died)
     return max(recorded, died)
 
 
+def _remove_torn_files(stored: DataFrame, delivery: CsvFiles, database: Database) -> DataFrame:
+    """Of some counted files, take those that lack records out of their tables, and return them."""
+    files = delivery.narrowed_to(with_key_in(delivery.files, stored, "object_key")).inspected
+    compared = stored.join(files.select("object_key", "n_records"), "object_key")
+    torn = compared.where("n_rows < n_records")
+    for (table,) in torn.select("table_name").distinct().collect():
+        rows, keys = database[table], torn.select("object_key")
+        same_file = rows[quoted(_origin_column(rows))].object_key == keys.object_key
+        database.replace(table, rows.join(keys, same_file, "left_anti"))
+    return torn
+
+
 def _last_run(entries: DataFrame) -> int:
     return entries.agg(F.max("run_no")).collect()[0][0] or 0

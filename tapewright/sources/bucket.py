@@ -1,6 +1,7 @@
 """A bucket: a folder of delivered files, each routed to a table by its name."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from tapewright.runtime import materialize, metadata_table, task_count
+from tapewright.runtime import materialize, metadata_table, task_count, union_all
 from tapewright.sources import object_store
 from tapewright.sources.folders import Folder
 
+LISTING_SCHEMA = "object_key STRING, n_bytes BIGINT, last_modified TIMESTAMP, table_name STRING"
+
 # Opening a file counts as reading this many bytes when files are dealt out to tasks.
 _OPEN_COST_BYTES = 64 * 2**10
 _MIN_TASK_BYTES = 16 * 2**20
@@ -58,26 +61,24 @@ class Bucket:
         self._folder = Folder(spark, folder)
         self.location = self._folder.location
 
-    def list_files(self, prefix: str = "") -> DataFrame:
+    def list_files(self, prefix: str = "", inventory: DataFrame | None = None) -> DataFrame:
         """`object_key`, `n_bytes`, `last_modified` and `table_name` of every file that has bytes.
 
-        Subfolders are listed side by side, to any depth. The listing is stored, so that all steps
-        of a run see the same files whatever arrives meanwhile.
+        The folders of each level are listed side by side, but a store hands out one folder's names
+        only one after another. For a flat bucket of very many files, pass the store's `inventory`
+        report with the first three of these columns, and nothing is listed. The result is stored,
+        so that all steps of a run see the same files whatever arrives meanwhile.
         """
-        top = partial(object_store.list_folders, location=self.location, recursive=False)
-        below = partial(object_store.list_folders, location=self.location, recursive=True)
+        if inventory is None:
+            entries = union_all(self._levels(prefix))
+        else:
+            state = F.expr("struct(timestamp(last_modified), bigint(n_bytes))")
+            latest = inventory.groupBy("object_key").agg(F.inline(F.array(F.max(state))))
+            entries = materialize(latest.toDF("object_key", "last_modified", "n_bytes"), "listing")
         key = F.col("object_key")
-        on_the_way = key.startswith(prefix) | F.lit(prefix).startswith(key)
-        files = (
-            metadata_table(self.spark, [("", None, None, True)], object_store.ENTRY_SCHEMA)
-            .mapInArrow(top, object_store.ENTRY_SCHEMA)
-            .where(on_the_way)
-            .repartition(task_count(self.spark))
-            .mapInArrow(below, object_store.ENTRY_SCHEMA)
-            .where(F.expr("NOT is_folder AND n_bytes > 0") & key.startswith(prefix))
-            .select("object_key", "n_bytes", "last_modified", route(key).alias("table_name"))
+        return entries.where((F.col("n_bytes") > 0) & key.startswith(prefix)).select(
+            "object_key", "n_bytes", "last_modified", route(key).alias("table_name")
         )
-        return materialize(files, "listing")
 
     def read_lines(
         self, ranges: DataFrame, volume: Volume, parse: object_store.Parser
@@ -98,3 +99,18 @@ class Bucket:
         contents = archive.selectExpr("object_key", "CAST(csv_text AS BINARY) AS content")
         write = partial(object_store.write_files, location=self.location)
         contents.mapInArrow(write, "object_key STRING").write.format("noop").mode("append").save()
+
+    def _levels(self, prefix: str) -> Iterator[DataFrame]:
+        """The stored entries of the files at each depth, on the way to the prefix and below it."""
+        list_folders = partial(object_store.list_folders, location=self.location)
+        key = F.col("object_key")
+        folders = metadata_table(self.spark, [("", None, None, True)], object_store.ENTRY_SCHEMA)
+        while True:
+            entries = folders.mapInArrow(list_folders, object_store.ENTRY_SCHEMA)
+            entries = entries.where(key.startswith(prefix) | F.lit(prefix).startswith(key))
+            entries = materialize(entries, "listing")
+            yield entries.where("NOT is_folder")
+            folders = entries.where("is_folder")
+            if not (n_folders := folders.count()):
+                return
+            folders = folders.repartition(min(n_folders, task_count(self.spark)))

@@ -30,14 +30,12 @@ _BYTES_PER_BATCH = 2 * 2**20
 _LINE_SEARCH_BYTES = 64 * 2**10
 
 
-def list_folders(batches: Batches, location: str, recursive: bool) -> Batches:
-    """Replace each folder among the entries with the entries in it; files pass through."""
+def list_folders(batches: Batches, location: str) -> Batches:
+    """Replace each of the entries, which are folders, with the entries right in it."""
     store, root = _connect(location)
     for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder)
-        for folder in batch["object_key"].filter(is_folder).to_pylist():
-            found = store.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
+        for folder in batch["object_key"].to_pylist():
+            found = store.get_file_info(fs.FileSelector(f"{root}/{folder}"))
             for first in range(0, len(found), _ENTRIES_PER_BATCH):
                 entries = [_entry(info, root) for info in found[first : first + _ENTRIES_PER_BATCH]]
                 yield pa.RecordBatch.from_pylist(entries, batch.schema)

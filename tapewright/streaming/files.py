@@ -1,46 +1,46 @@
-"""Landing each of a bucket's files once, as it arrives."""
+"""Landing each of a bucket's files once, as it arrives.
+
+Spark's file stream would pass over names that start with `_` or `.`, and keep all others on one
+machine. So each trigger adds the bucket's unseen files to a manifest table, and that is streamed.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.functions.times import current_load_time
-from tapewright.runtime import materialize, metadata_table, task_count
+from tapewright.operators.joins import with_key_not_in
+from tapewright.runtime import materialize, metadata_table
 from tapewright.schemas import LOAD_TIME, RAW_TABLES, raw_schema
-from tapewright.sources.bucket import Bucket, route
+from tapewright.sources.bucket import LISTING_SCHEMA, Bucket
 from tapewright.sources.csv_files import CsvFiles
 from tapewright.sources.database import Database
+from tapewright.sources.folders import Folder
 from tapewright.streaming.feeds import NO_AGE_LIMIT, append_once, drain
 
-_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
-def land_new_files(bucket: Bucket, table: str, database: Database, checkpoint: str) -> None:
+def land_new_files(
+    bucket: Bucket, table: str, database: Database, checkpoint: str, files: DataFrame | None = None
+) -> None:
     """Append a raw table's files that no earlier trigger saw, with their `object_key`, and stop.
 
-    A file is loaded if it is sound and has just the table's declared columns. Spark's file stream
-    keeps track of the names; it takes those that start with `_` or `.` for unfinished uploads.
+    A file of any name is loaded if it is sound and has just the table's declared columns. `files`
+    can take the place of the bucket's listing. The manifest is kept in the `checkpoint` folder.
     """
-    reader = bucket.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    arrivals = reader.options(**NO_AGE_LIMIT, recursiveFileLookup=True).load(bucket.location)
-    object_key = F.substr("path", F.lit(len(bucket.location) + 2))
-    files = arrivals.select(
-        object_key.alias("object_key"),
-        F.col("length").alias("n_bytes"),
-        F.col("modificationTime").alias("last_modified"),
-        route(object_key).alias("table_name"),
-    ).where((F.col("table_name") == table) & (F.col("n_bytes") > 0))
-    n_tasks = task_count(bucket.spark)
+    spark, manifest = bucket.spark, Folder(bucket.spark, f"{checkpoint}/manifest")
+    manifest.create()
+    present = (bucket.list_files() if files is None else files).where(F.col("table_name") == table)
+    seen = spark.read.schema(LISTING_SCHEMA).parquet(manifest.location)
+    unseen = materialize(with_key_not_in(present, seen, "object_key"), "arrivals")
+    if not unseen.isEmpty():
+        unseen.hint("rebalance").write.mode("append").parquet(manifest.location)
 
     def land(new_files: DataFrame, batch_id: int) -> None:
-        # Spark sizes the tasks by the files' bytes, although this batch holds only their names.
-        delivery = CsvFiles(bucket, materialize(new_files.coalesce(n_tasks), "arrivals"))
-        rows = delivery.scan(list(RAW_TABLES[table]))
+        rows = CsvFiles(bucket, materialize(new_files, "arrivals")).scan(list(RAW_TABLES[table]))
         stamped = rows.withColumn(LOAD_TIME, F.lit(current_load_time()))
         append_once(database, table, stamped, batch_id)
 
-    # Spark would otherwise start a task of its own to look up each new file.
-    lookups = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}
-    drain(files, checkpoint, land, defaults=lookups)
+    reader = spark.readStream.schema(LISTING_SCHEMA).options(**NO_AGE_LIMIT)
+    drain(reader.parquet(manifest.location), checkpoint, land)
     if table not in database:
-        no_rows = metadata_table(bucket.spark, [], f"object_key STRING, {raw_schema(table)}")
+        no_rows = metadata_table(spark, [], f"object_key STRING, {raw_schema(table)}")
         append_once(database, table, no_rows, batch_id=0)

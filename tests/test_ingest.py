@@ -5,6 +5,8 @@ import pytest
 from tapewright.functions.names import text_columns
 from tapewright.plans import ingest as landing
 from tapewright.plans.ingest import LEDGER, UNIFIED_TABLE, ingest, ingest_once, ingest_unified
+from tapewright.runtime import metadata_table
+from tapewright.sources.database import Database
 from tests.support import at, bag, deliver
 
 FILES = {
@@ -85,3 +87,40 @@ def test_the_unified_table_tells_absent_columns_from_empty_fields(spark, tmp_pat
 def test_an_empty_bucket_lands_nothing(spark, tmp_path, database):
     assert ingest(deliver(spark, tmp_path, {}), database).files.isEmpty()
     assert list(database) == []
+
+
+def test_a_restart_after_a_torn_append_stores_every_record_once(spark, tmp_path, new_database):
+    database, audit = new_database(), new_database()
+    torn = "SELECT '1' n, now() ingestion_timestamp, struct('t.1' object_key, 1 run_no) origin"
+    database.append("t", spark.sql(torn))
+    delivery = deliver(spark, tmp_path, {"t.1": "n\n1\n2\n3\n", "t.2": "n\n4\n"})
+    ingest_once(delivery, database, audit)
+    assert bag(database["t"].select("n")) == bag("1234")
+    assert bag(audit[LEDGER]) == bag([("t.1", 2, "t", 3), ("t.2", 2, "t", 1)])
+
+
+def test_rows_that_were_written_but_not_published_are_not_seen(spark, tmp_path, new_database):
+    database, audit = new_database(), new_database()
+    ingest_once(deliver(spark, tmp_path, {"t.1": "Run\n1\n"}), database, audit)
+
+    def stop(_table, _folder):
+        raise InterruptedError
+
+    delivery = deliver(spark, tmp_path, {"t.2": "Run\n2\n3\n"})
+    with pytest.raises(InterruptedError):
+        ingest_once(delivery, Database(spark, database.name, before_publish=stop), audit)
+    assert bag(database["t"].select("Run")) == bag("1")
+    ingest_once(delivery, database, audit)
+    assert bag(database["t"].select("Run")) == bag("123")
+
+
+def test_folders_are_listed_to_any_depth_unless_there_is_an_inventory(spark, tmp_path):
+    keys = ["top", "a/1", "a/b/_2", "a/b/c/.3", "ab/d/4", "z/5"]
+    bucket = deliver(spark, tmp_path, dict.fromkeys(keys, "n\n") | {"a/empty": ""}).bucket
+    assert bag(bucket.list_files().select("object_key")) == bag(zip(keys))
+    assert bag(bucket.list_files("a/b").select("object_key")) == bag(zip(keys[2:4]))
+
+    reported = [("a/1", 9, at(2024)), ("a/1", 2, at(2025)), ("a/empty", 0, None), ("z/5", 2, None)]
+    columns = "object_key STRING, n_bytes INT, last_modified TIMESTAMP"
+    inventory = metadata_table(spark, reported, columns)
+    assert bag(bucket.list_files("a", inventory)) == bag([("a/1", 2, at(2025), "a_1")])

@@ -1,5 +1,6 @@
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -68,6 +69,23 @@ def test_each_file_lands_once_however_old_it_is(spark, tmp_path, database, check
     assert bag(database[PAYMENTS].drop("ingestion_timestamp", "batch_id")) == bag(landed)
 
 
+def test_names_that_look_hidden_land_once(spark, tmp_path, database, checkpoint, replayed):
+    keys = ["payment_history.2025/_part1.csv", "payment_history.2025/.p.csv"]
+    keys.append("payment_history.csv._COPYING_")
+
+    def trigger(new_keys):
+        new_files = dict.fromkeys(new_keys, "loan_id,payment_date,payment_amount\n7,,1\n")
+        bucket = Bucket(spark, write_files(tmp_path / "bucket", new_files))
+        files.land_new_files(bucket, PAYMENTS, database, checkpoint)
+
+    trigger(keys[:1])
+    replayed(files, lambda: trigger(keys[1:]))
+    trigger([])
+    assert bag(database[PAYMENTS].select("object_key")) == bag(zip(keys))
+    progress = (path.read_text() for path in Path(checkpoint, "sources", "0").glob("[0-9]*"))
+    assert "payment_history" not in "".join(progress)
+
+
 def test_a_replayed_batch_doubles_no_payment(spark, arrive, database, checkpoint, replayed):
     loans = [{"loan_id": "1"}, {"loan_id": "1"}, {"loan_id": "2"}]
     raw = RawRows(raw_tables(spark, loan_master_data=loans, borrowers_data=loans[:2]))
