@@ -5,8 +5,9 @@ from a join. In the other five the joins merely drop rows without a match and re
 several, which inflates any total. `keep_grain` keeps the dropping and leaves out the repeating.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from tapewright.operators import joins
 from tapewright.operators.data_tests import NOT_NULL, UNIQUE, DataTest
 from tapewright.operators.incremental import LoadRule
 from tapewright.operators.skew import hot_keys
+from tapewright.plans import views
 from tapewright.plans.raw_rows import RawRows
 from tapewright.schemas import (
     BORROWERS,
@@ -62,15 +64,17 @@ class Model:
 
     An update loads it by its `rule`, or rebuilds it if it has none. `base` names the raw table that
     its rows come from, `amount_column` the column that summaries add up, and `upstream` the models
-    whose stored tables it reads.
+    that it reads. A model with a `view` stores nothing: every run publishes the query that this
+    gives under the model's name, and it needs no `rows`.
     """
 
     name: str
-    rows: Callable[[ModelInputs], DataFrame]
+    rows: Callable[[ModelInputs], DataFrame] | None = None
     rule: LoadRule | None = None
     base: str | None = None
     amount_column: str | None = None
     upstream: Sequence[str] = ()
+    view: Callable[[views.ViewInputs], str] | None = None
 
 
 def borrowers(inputs: ModelInputs) -> DataFrame:
@@ -149,3 +153,17 @@ MODELS = {
 }
 
 MODEL_TESTS = [DataTest(model, LOAN_ID, kind) for model in MODELS for kind in (UNIQUE, NOT_NULL)]
+
+VIEWS = {
+    BORROWERS_CLEANSED: views.borrowers,
+    DOCUMENTS_CLEANSED: views.documents,
+    LOAN_MASTER_CLEANSED: partial(views.loan_master, collateral=COLLATERAL_CLEANSED),
+}
+
+
+def with_views(names: Collection[str] = tuple(VIEWS)) -> list[Model]:
+    """The six models, with some of those in `VIEWS`, by default all, declared as views."""
+    return [
+        replace(model, view=VIEWS[name], rule=None) if name in names else model
+        for name, model in MODELS.items()
+    ]

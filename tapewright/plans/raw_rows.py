@@ -1,7 +1,6 @@
 """Typed readings of the raw loan tables, which models and reports start from."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,21 +9,29 @@ from pyspark.sql import functions as F
 from tapewright.functions import casts
 from tapewright.operators.conform import conform
 from tapewright.operators.skew import hot_keys
+from tapewright.runtime import once_each
 from tapewright.schemas import LOAD_TIME, LOAN_ID, RAW_TABLES
 
 
-@dataclass(frozen=True)
 class RawRows:
     """The raw tables as one run sees them.
 
     `landed_before` turns the clock back: later loads are not seen. With `strict`, an invalid value
-    fails the run instead of becoming null.
+    fails the run instead of becoming null. Each column is then checked in full as soon as it is
+    asked for, so that it doesn't matter which of its rows a plan goes on to use.
     """
 
-    tables: Mapping[str, DataFrame]
-    landed_before: datetime | None = None
-    strict: bool = False
-    _hot_loans: dict[str, list] = field(default_factory=dict, init=False, repr=False)
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        landed_before: datetime | None = None,
+        strict: bool = False,
+    ):
+        self.tables = tables
+        self.landed_before = landed_before
+        self.strict = strict
+        self._hot_keys = once_each(lambda table, key: hot_keys(self.typed(table, key), key))
+        self._check_once = once_each(self._check)
 
     def text(self, table: str) -> DataFrame:
         """A table's rows as they were landed."""
@@ -46,9 +53,7 @@ class RawRows:
 
     def hot_loans(self, table: str) -> list:
         """The loan ids to salt when a table's rows are joined. They are looked for only once."""
-        if table not in self._hot_loans:
-            self._hot_loans[table] = hot_keys(self.typed(table, LOAN_ID), LOAN_ID)
-        return self._hot_loans[table]
+        return self._hot_keys(table, LOAN_ID)
 
     def current(self, table: str, *columns: str) -> DataFrame:
         """Like `typed`, with only the row of each loan that landed last.
@@ -69,4 +74,11 @@ class RawRows:
         types = RAW_TABLES[table]
         schema = {column: types[column] for column in columns or types if column in types}
         keep = [column for column in columns if column not in types]
-        return conform(rows, schema, strict=self.strict, keep=keep)
+        if self.strict:
+            self._check_once(table, *schema)
+        return conform(rows, schema, keep=keep)
+
+    def _check(self, table: str, *columns: str) -> None:
+        types = RAW_TABLES[table]
+        if schema := {column: types[column] for column in columns if types[column] != "STRING"}:
+            conform(self.text(table), schema, strict=True).agg(*map(F.count, schema)).collect()

@@ -13,6 +13,7 @@ from tapewright.operators.joins import repeat_rows
 from tapewright.plans.ingest import IngestReport, ingest, ingest_once, landing_schema
 from tapewright.plans.models import MODEL_TESTS, MODELS, Model, ModelInputs
 from tapewright.plans.raw_rows import RawRows
+from tapewright.plans.views import ViewInputs
 from tapewright.runtime import in_dependency_order, metadata_table, union_all
 from tapewright.schemas import LOAN_ID, RAW_TABLES
 from tapewright.sources.bucket import Bucket
@@ -74,9 +75,13 @@ class Warehouse:
         strict: bool = False,
         landed_before: datetime | None = None,
     ) -> None:
-        """Replace the tables of some models, by default all, and first those that they read."""
+        """Replace the tables of some models, by default all, and first those that they read.
+
+        Views are published in their turn. They always show all raw rows, with null for an invalid
+        value, but a `strict` run checks those of the ready-made ones too.
+        """
         inputs = ModelInputs(RawRows(self.raw, landed_before, strict), self.cleansed, keep_grain)
-        self._write_each(models, lambda model: self._rebuild(model, inputs))
+        self._write_each(models, inputs, lambda model: self._rebuild(model, inputs))
 
     def update(
         self,
@@ -104,7 +109,7 @@ class Warehouse:
                 hot=inputs.raw.hot_loans(model.base) if model.base else (),
             )
 
-        self._write_each(models, load)
+        self._write_each(models, inputs, load)
 
     def test(self) -> DataTestReport:
         """Run the declared tests on the cleansed tables."""
@@ -115,6 +120,7 @@ class Warehouse:
         bucket_folder: str,
         *,
         prefix: str = "",
+        inventory: DataFrame | None = None,
         keep_grain: bool = False,
         audit: Database | None = None,
     ) -> RunReport:
@@ -127,7 +133,7 @@ class Warehouse:
         for table, columns in RAW_TABLES.items():
             self.raw.create_if_absent(table, landing_schema(columns, with_origin=once))
         bucket = Bucket(self.spark, bucket_folder)
-        delivery = CsvFiles(bucket, bucket.list_files(prefix)).routed_to(*RAW_TABLES)
+        delivery = CsvFiles(bucket, bucket.list_files(prefix, inventory)).routed_to(*RAW_TABLES)
         landed = ingest_once(delivery, self.raw, audit) if once else ingest(delivery, self.raw)
         self.update(keep_grain=keep_grain)
         return RunReport(landed, self.test())
@@ -145,10 +151,21 @@ class Warehouse:
     def _rebuild(self, model: Model, inputs: ModelInputs) -> None:
         self.cleansed.replace(model.name, repeat_rows(model.rows(inputs)))
 
-    def _write_each(self, names: Iterable[str] | None, write: Callable[[Model], None]) -> None:
+    def _write_each(
+        self, names: Iterable[str] | None, inputs: ModelInputs, write: Callable[[Model], None]
+    ) -> None:
+        def publish(model: Model) -> None:
+            if not model.view:
+                write(model)
+                return
+            if inputs.raw.strict and model.rows:
+                model.rows(inputs)
+            query = model.view(ViewInputs(self.raw, self.cleansed, inputs.keep_grain))
+            self.cleansed.create_view(model.name, query)
+
         in_dependency_order(
             self.spark,
-            lambda name: write(self.models[name]),
+            lambda name: publish(self.models[name]),
             self.models if names is None else names,
             needs=lambda name: self.models[name].upstream,
         )

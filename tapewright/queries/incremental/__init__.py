@@ -13,13 +13,11 @@ from tapewright.plans import models, refresh
 from tapewright.plans.raw_rows import RawRows
 from tapewright.plans.warehouse import Warehouse, model_summary
 from tapewright.queries.models import with_copies
-from tapewright.queries.workspace import EARLIER_RUN, Workspace, utc_date
+from tapewright.queries.workspace import EARLIER_RUN, LAST_REFRESH, Workspace
 from tapewright.schemas import LOAN_ID
 
 logger = logging.getLogger(__name__)
 
-LAST_REFRESH = utc_date(2024, 12)
-
 
 def borrowers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers after each loan's rows were replaced as a group; `replaced` marks known loans."""
@@ -68,11 +66,11 @@ def payments_refresh_touched_loans(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def models_refresh_touched_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize all six models, each row kept once, after only the touched loans were rebuilt."""
+    """Summarize all six models, with their copies, after only the touched loans were rebuilt."""
     workspace = Workspace(spark, data_dir)
     current = workspace.database("current")
-    refresh.refresh_models(RawRows(workspace.snapshot, LAST_REFRESH), current, keep_grain=True)
-    refresh.refresh_models(workspace.raw, current, since=LAST_REFRESH, keep_grain=True)
+    refresh.refresh_models(RawRows(workspace.snapshot, LAST_REFRESH), current)
+    refresh.refresh_models(workspace.raw, current, since=LAST_REFRESH)
     return model_summary(spark, current).select("model", "n_rows", "n_loans", "amount_total")
 
 

@@ -7,8 +7,8 @@ from tapewright.operators.profiling import row_counts
 from tapewright.plans import models, portfolio
 from tapewright.plans.raw_rows import RawRows
 from tapewright.plans.warehouse import model_summary
-from tapewright.queries.workspace import EARLIER_RUN, Workspace
-from tapewright.runtime import metadata_table
+from tapewright.queries.workspace import EARLIER_RUN, Workspace, split_at
+from tapewright.runtime import concurrently, materialize, metadata_table, union_all
 from tapewright.schemas import LOANS, RAW_TABLES
 
 
@@ -98,6 +98,32 @@ def active_loans_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansed["active_loans"]
 
 
+def run_view_and_table_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three views and three tables show after a run, a further landing, and a second run."""
+    workspace = Workspace(spark, data_dir)
+    warehouse = workspace.warehouse(attached=(), models=models.with_views())
+    early, later = split_at(workspace.snapshot.raw_tables(), EARLIER_RUN)
+    is_view = F.col("model").isin([name for name, model in warehouse.models.items() if model.view])
+
+    def land(tables: dict[str, DataFrame]) -> None:
+        concurrently(spark, lambda table: warehouse.raw.append(table, tables[table]), tables)
+
+    def shown(stage: str) -> DataFrame:
+        kind = F.when(is_view, "view").otherwise("table").alias("kind")
+        summary = model_summary(spark, warehouse.cleansed).select(
+            F.lit(stage).alias("stage"), "model", kind, "n_rows", "n_loans", "n_null_keys"
+        )
+        return materialize(summary, stage)
+
+    land(early)
+    warehouse.update()
+    built = shown("built")
+    land(later)
+    landed = shown("landed")
+    warehouse.update()
+    return union_all([built, landed, shown("updated")])
+
+
 def with_copies(rows: DataFrame) -> DataFrame:
     """A table's distinct rows, each with its number of `copies`."""
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))

@@ -1,14 +1,15 @@
 """A private place in the cluster's shared folder for one run over a snapshot."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapewright.plans.raw_rows import RawRows
 from tapewright.plans.warehouse import Warehouse
 from tapewright.runtime import concurrently, scratch_folder
-from tapewright.schemas import RAW_TABLES
+from tapewright.schemas import LOAD_TIME, RAW_TABLES
 from tapewright.sources.bucket import Bucket
 from tapewright.sources.csv_files import CsvFiles
 from tapewright.sources.database import Database
@@ -22,6 +23,19 @@ def utc_date(year: int, month: int = 1) -> datetime:
 
 # Runs that show an update first build their table from what had landed before this time.
 EARLIER_RUN = utc_date(2024)
+# Those that show a refresh of just the touched keys start later.
+LAST_REFRESH = utc_date(2024, 12)
+
+
+def split_at(
+    tables: Mapping[str, DataFrame], time: datetime
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The rows of some raw tables that landed before a time, and all their others."""
+    is_early = F.col(LOAD_TIME) < F.lit(time)
+    return (
+        {name: rows.where(is_early) for name, rows in tables.items()},
+        {name: rows.where(~is_early) for name, rows in tables.items()},
+    )
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> RawRows:
@@ -49,10 +63,16 @@ class Workspace:
         concurrently(self.spark, lambda name: database.replace(name, self.snapshot[name]), tables)
         return database
 
-    def warehouse(self, attached: Iterable[str] = tuple(RAW_TABLES)) -> Warehouse:
+    def database_over(self, layer: str, tables: Iterable[str]) -> Database:
+        """A database that reads snapshot tables in place, with the columns of their files."""
+        database, path = self.database(layer), self.snapshot.path
+        concurrently(self.spark, lambda name: database.attach(name, path(name)), tables)
+        return database
+
+    def warehouse(self, attached: Iterable[str] = tuple(RAW_TABLES), **options) -> Warehouse:
         """The workspace's warehouse, whose raw database reads some snapshot tables in place."""
         names = map(self._database_name, ("raw", "cleansed"))
-        warehouse = Warehouse(self.spark, *names, root=self.folder)
+        warehouse = Warehouse(self.spark, *names, root=self.folder, **options)
         for table in attached:
             warehouse.raw.attach(table, self.snapshot.path(table), SCHEMAS[table])
         return warehouse

@@ -1,20 +1,29 @@
 import uuid
+from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tapewright.operators.data_tests import NOT_NULL, UNIQUE, DataTest, run_tests
+from tapewright.operators.joins import repeat_rows
 from tapewright.plans import inventory
 from tapewright.plans.models import (
     COLLATERAL_CLEANSED,
     LOAN_MASTER_CLEANSED,
     MODELS,
     PAYMENTS_CLEANSED,
+    VIEWS,
     Model,
+    ModelInputs,
+    with_views,
 )
+from tapewright.plans.raw_rows import RawRows
 from tapewright.plans.warehouse import Warehouse, model_summary
+from tapewright.queries.workspace import Workspace
 from tapewright.runtime import union_all
-from tests.support import bag, failing_midway, raw_tables
+from tapewright.schemas import RAW_TABLES
+from tests.support import assert_same_table, bag, data_dir, failing_midway, raw_tables
 
 
 @pytest.fixture
@@ -88,6 +97,37 @@ def test_a_strict_build_fails_and_keeps_the_earlier_table(warehouse_of):
     assert bag(warehouse.cleansed[PAYMENTS_CLEANSED]) == bag([(7, None, None)])
 
 
+def test_strict_runs_fail_on_matched_and_unmatched_rows_whatever_the_plan(warehouse_of, settings):
+    warehouse = warehouse_of(**dict.fromkeys(RAW_TABLES, [{"loan_id": "7"}]))
+    warehouse.build(strict=True)
+    warehouse.models = {name: replace(model, upstream=()) for name, model in MODELS.items()}
+    for name, model in MODELS.items():
+        sound, earlier = warehouse.raw[model.base], warehouse.cleansed[name].inputFiles()
+        column = [column for column, kind in RAW_TABLES[model.base].items() if kind != "STRING"][-1]
+        for loan_id in "78":
+            row = {"loan_id": loan_id, column: "$5"}
+            spoilt = raw_tables(warehouse.spark, **{model.base: [row]})
+            warehouse.raw.replace(model.base, sound.union(spoilt[model.base]))
+            for threshold, run in product(["10m", "-1"], [warehouse.build, warehouse.update]):
+                settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+                with pytest.raises(PySparkException, match=rf"{column}: \[\$5\]"):
+                    run([name], strict=True)
+        assert warehouse.cleansed[name].inputFiles() == earlier
+        warehouse.raw.replace(model.base, sound)
+
+
+@pytest.mark.parametrize("keep_grain", [False, True])
+def test_a_view_shows_what_its_model_would_store(spark, keep_grain):
+    warehouse = Workspace(spark, data_dir("sf0.001")).warehouse(models=with_views())
+    warehouse.cleansed.replace(LOAN_MASTER_CLEANSED, spark.range(1))
+    warehouse.build(VIEWS, keep_grain=keep_grain)
+    inputs = ModelInputs(RawRows(warehouse.raw), warehouse.cleansed, keep_grain)
+    for name in VIEWS:
+        assert not warehouse.cleansed.stores(name)
+        stored = repeat_rows(MODELS[name].rows(inputs))
+        assert_same_table(warehouse.cleansed[name].toArrow(), stored.toArrow())
+
+
 def test_empty_models_are_summarized_and_pass_their_tests(spark, warehouse_of):
     warehouse = warehouse_of()
     warehouse.build(strict=True)
