@@ -6,10 +6,10 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from tapewright import commands
-from tapewright.plans.models import MODELS
+from tapewright.plans.models import MODELS, VIEWS, with_views
 from tapewright.plans.warehouse import Warehouse
 from tapewright.runtime import start_session
-from tapewright.schemas import RAW_TABLES
+from tapewright.schemas import LOAN_ID, RAW_TABLES
 
 AddCommand = Callable[[Callable], ArgumentParser]
 
@@ -21,7 +21,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tapewright").setLevel(logging.INFO)
-    warehouse = Warehouse(start_session(), options.raw, options.cleansed, options.root)
+    names, models = (options.raw, options.cleansed), with_views(options.view)
+    warehouse = Warehouse(start_session(), *names, options.root, models=models)
 
     report, succeeded = options.command(warehouse, options)
     if report is not None and options.report:
@@ -37,6 +38,9 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--raw", default="raw", help="name of the raw database")
     parser.add_argument("--cleansed", default="cleansed", help="name of the cleansed database")
     parser.add_argument("--report", help="write the whole report to this new Parquet folder")
+    parser.add_argument(
+        "--view", action="append", default=[], choices=VIEWS, help="publish this model as a view"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable) -> ArgumentParser:
@@ -86,7 +90,21 @@ def _add_mapping(add: AddCommand) -> None:
     build = add(commands.build_targets)
     build.add_argument("--infer", action="store_true", help="find keys, joins and load rules")
     build.add_argument("--strict", action="store_true", help="fail on a rename that can't be used")
+    build.add_argument("--target", action="append", help="build only this one (default: all)")
+    build.add_argument("--base", help="raw table of the rows (default: the one with most columns)")
+    build.add_argument("--key", default=LOAN_ID, metavar="COLUMN[:TYPE]", help="joins and loads")
+    for option, form, purpose in (
+        ("--join-key", "TABLE=COLUMN[:TYPE]", "join this table on another key"),
+        ("--pin", "COLUMN=TABLE", "take this column only from this table"),
+        ("--default", "COLUMN=TEXT", "store this in place of the column's nulls"),
+    ):
+        repeated = {"action": "append", "default": [], "type": _pair}
+        build.add_argument(option, metavar=form, help=purpose, **repeated)
+    build.add_argument("--since", type=_utc_time, help="rebuild only the keys touched since then")
+    build.add_argument("--audit", default="audit", help="database of the rows without a valid key")
+
     onboard = _with_bucket(add(commands.onboard))
+    onboard.add_argument("--key", default=LOAN_ID, help="the target column to replace rows by")
     onboard.add_argument("target", help="the target whose columns and name the table gets")
     onboard.add_argument("--into", default="onboarded", help="database of the table")
     for command in (add(commands.coverage), build, onboard):
@@ -118,7 +136,7 @@ def _add_streams(add: AddCommand) -> None:
         stream.add_argument("--checkpoint", required=True, help="shared folder for the progress")
         return stream
 
-    files = add_stream(commands.stream_files, "folder of delivered CSV files")
+    files = _with_inventory(add_stream(commands.stream_files, "folder of delivered CSV files"))
     files.add_argument("table", choices=RAW_TABLES)
     for command in (
         commands.stream_payments,
@@ -133,6 +151,12 @@ def _add_streams(add: AddCommand) -> None:
 def _with_bucket(command: ArgumentParser) -> ArgumentParser:
     command.add_argument("bucket", help="folder of delivered CSV files")
     command.add_argument("--prefix", default="", help="only keys that start with this")
+    return _with_inventory(command)
+
+
+def _with_inventory(command: ArgumentParser) -> ArgumentParser:
+    columns = "object_key, n_bytes and last_modified"
+    command.add_argument("--inventory", help=f"Parquet table of {columns}, in place of a listing")
     return command
 
 
@@ -141,6 +165,11 @@ def _with_ledger(command: ArgumentParser) -> ArgumentParser:
     return command
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)

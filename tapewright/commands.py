@@ -29,8 +29,8 @@ from tapewright.plans import (
 )
 from tapewright.plans.coverage import column_coverage
 from tapewright.plans.inference import infer_targets
-from tapewright.plans.models import MODELS
 from tapewright.plans.raw_rows import RawRows
+from tapewright.plans.recipes import Key
 from tapewright.plans.refresh import refresh_models
 from tapewright.plans.renaming import MappedTables
 from tapewright.plans.suggestions import ColumnClassifier
@@ -140,6 +140,7 @@ def run(warehouse: Warehouse, options: Namespace) -> Outcome:
     done = warehouse.run(
         options.bucket,
         prefix=options.prefix,
+        inventory=_inventory(warehouse, options),
         keep_grain=options.keep_grain,
         audit=warehouse.database(options.audit) if options.once else None,
     )
@@ -185,19 +186,33 @@ def suggest_mappings(warehouse: Warehouse, options: Namespace) -> Outcome:
 
 def coverage(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Show which raw columns could fill each target column, and how many values would fail."""
-    mapped = MappedTables(_feeds(warehouse), registry.open_registry(warehouse.raw))
+    mapped = MappedTables(targets.feeds(warehouse.raw), registry.open_registry(warehouse.raw))
     return Outcome(column_coverage(warehouse.spark, mapped, _definitions(warehouse, options)))
 
 
 def build_targets(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Fill defined target tables from the raw tables, and report where each column came from."""
     definitions = _definitions(warehouse, options)
-    mapped = MappedTables(_feeds(warehouse), registry.open_registry(warehouse.raw), options.strict)
+    definitions = {table: definitions[table] for table in options.target or definitions}
+    renames = registry.open_registry(warehouse.raw)
+    mapped = MappedTables(targets.feeds(warehouse.raw), renames, options.strict)
     if options.infer:
         planned = infer_targets(warehouse.spark, mapped, definitions)
     else:
-        planned = targets.plan_targets(mapped, definitions)
-    targets.load_targets(planned, mapped.tables, warehouse.cleansed)
+        planned = targets.plan_targets(
+            mapped,
+            definitions,
+            base=options.base,
+            key=_key(options.key),
+            pinned=dict(options.pin),
+            join_keys={table: _key(key) for table, key in options.join_key},
+            defaults=dict(options.default),
+        )
+    if options.since:
+        targets.refresh_targets(planned, mapped.tables, warehouse.cleansed, options.since)
+    else:
+        targets.load_targets(planned, mapped.tables, warehouse.cleansed)
+    targets.set_aside_keyless_rows(planned, mapped.tables, warehouse.database(options.audit))
     return Outcome(targets.lineage(warehouse.spark, planned))
 
 
@@ -207,19 +222,19 @@ def onboard(warehouse: Warehouse, options: Namespace) -> Outcome:
         _delivery(warehouse, options),
         registry.open_registry(warehouse.raw),
         _definitions(warehouse, options)[options.target],
-        KeyedTable(warehouse.database(options.into), options.target, LOAN_ID),
+        KeyedTable(warehouse.database(options.into), options.target, options.key),
     )
     return Outcome(loaded.refused)
 
 
 def profile(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Measure every text column of the raw tables."""
-    return Outcome(PROFILES[options.kind](Cells(warehouse.spark, _feeds(warehouse))))
+    return Outcome(PROFILES[options.kind](Cells(warehouse.spark, targets.feeds(warehouse.raw))))
 
 
 def join_keys(warehouse: Warehouse, _options: Namespace) -> Outcome:
     """Measure how well each column that two raw tables share would join them."""
-    return Outcome(profiling.join_candidates(warehouse.spark, _feeds(warehouse)))
+    return Outcome(profiling.join_candidates(warehouse.spark, targets.feeds(warehouse.raw)))
 
 
 def quarantine(warehouse: Warehouse, options: Namespace) -> Outcome:
@@ -237,7 +252,8 @@ def report(warehouse: Warehouse, options: Namespace) -> Outcome:
 def stream_files(warehouse: Warehouse, options: Namespace) -> Outcome:
     """Land one raw table's files that the checkpoint hasn't seen."""
     bucket = Bucket(warehouse.spark, options.folder)
-    files.land_new_files(bucket, options.table, warehouse.raw, options.checkpoint)
+    present = bucket.list_files(inventory=_inventory(warehouse, options))
+    files.land_new_files(bucket, options.table, warehouse.raw, options.checkpoint, present)
     return Outcome()
 
 
@@ -273,17 +289,19 @@ def stream_documents(warehouse: Warehouse, options: Namespace) -> Outcome:
 
 def _delivery(warehouse: Warehouse, options: Namespace) -> CsvFiles:
     bucket = Bucket(warehouse.spark, options.bucket)
-    return CsvFiles(bucket, bucket.list_files(options.prefix))
+    return CsvFiles(bucket, bucket.list_files(options.prefix, _inventory(warehouse, options)))
 
 
 def _named(warehouse: Warehouse, options: Namespace) -> Database:
     return warehouse.existing_database(options.database or options.raw)
 
 
-def _feeds(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The raw tables that files were routed to."""
-    others = (registry.FIELD_MAPPINGS, registry.SCHEMA_MAPPINGS, ingest.UNIFIED_TABLE)
-    return {name: warehouse.raw[name] for name in warehouse.raw if name not in others}
+def _inventory(warehouse: Warehouse, options: Namespace) -> DataFrame | None:
+    return warehouse.spark.read.parquet(options.inventory) if options.inventory else None
+
+
+def _key(text: str) -> Key:
+    return Key(*text.rsplit(":", 1))
 
 
 def _loan_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -296,5 +314,4 @@ def _loan_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 def _definitions(warehouse: Warehouse, options: Namespace) -> dict[str, dict[str, str]]:
     if options.definitions:
         return targets.read_definitions(warehouse.spark.read.parquet(options.definitions))
-    cleansed = warehouse.cleansed
-    return targets.definitions_of({name: cleansed[name] for name in cleansed if name not in MODELS})
+    return targets.stored_definitions(warehouse.cleansed)

@@ -4,38 +4,41 @@ Names alone mislead: two tables may share `first_name`, which is no key. So ever
 measurements of the values. These are taken in Spark; the choosing sees one row per pair of columns.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapewright.functions import casts
 from tapewright.functions.names import by_position, with_names
 from tapewright.operators.cells import Cells
 from tapewright.operators.conform import TargetSchema
 from tapewright.operators.incremental import LoadRule
+from tapewright.operators.joins import with_key_in
 from tapewright.operators.profiling import infer_types, join_candidates, shared_columns
+from tapewright.plans.recipes import (
+    Key,
+    Link,
+    Recipe,
+    Source,
+    best_base,
+    first_suppliers,
+    key_value,
+)
 from tapewright.plans.renaming import MappedTables
-from tapewright.plans.targets import Key, Link, Recipe, Source, Target, best_base, first_suppliers
+from tapewright.plans.targets import Target
 from tapewright.runtime import concurrently, union_all
 from tapewright.schemas import LOAD_TIME
 
 # Amounts and dates coincide by chance, so only these types can be keys.
 KEY_TYPES = ("INT", "UUID", "STRING")
-# A key tells most rows apart in some table, and two tables that it joins share most of its values.
+# A key tells most rows apart in some table. It means the same in two tables that share most of
+# its values, and so also in any two that a chain of such pairs connects.
 MIN_DISTINCT_SHARE = 0.5
 MIN_OVERLAP = 0.5
-# Of two paths that find about as many keys, the shorter wins.
-_HOP_DISCOUNT = 0.9
 
-
-@dataclass(frozen=True)
-class Path:
-    """Joins that lead from a base to another table, and the share of keys expected to get there."""
-
-    links: tuple[Link, ...] = ()
-    reach: float = 1.0
+Path = tuple[Link, ...]
 
 
 def infer_targets(
@@ -43,11 +46,20 @@ def infer_targets(
 ) -> dict[str, Target]:
     """Choose each target's base tables, key, joins and load rule.
 
-    A join takes only the latest match, so a target has just the rows of its bases.
+    A key has the type that the target gives it, or else one that takes its values in all tables.
+    A join takes only the latest match, so a target has just the rows of its bases. If it holds
+    their key, it lacks those in which that is missing or invalid.
     """
-    links = discover_links(spark, mapped)
+    safe = safe_key_types(spark, mapped)
+
+    def keys_for(schema: TargetSchema) -> set[Key]:
+        declared = {name: kind for name, kind in schema.items() if kind in KEY_TYPES}
+        return {Key(name, declared.get(name, kind)) for name, kind in safe.items()}
+
+    found = discover_links(spark, mapped, set().union(*map(keys_for, definitions.values())))
 
     def infer(schema: TargetSchema) -> Target:
+        links = dict(sorted(link for key in keys_for(schema) for link in found[key].items()))
         main = _recipe(mapped, links, schema, best_base(mapped, schema, among=mapped.tables))
         others = [_recipe(mapped, links, schema, table) for table in _same_kind(mapped, main)]
         recipes = (main, *(recipe for recipe in others if recipe.key_column == main.key_column))
@@ -56,49 +68,89 @@ def infer_targets(
     return dict(zip(definitions, concurrently(spark, infer, definitions.values())))
 
 
-def discover_links(spark: SparkSession, mapped: MappedTables) -> dict[Link, float]:
-    """The joins that the values support, each with the share of left keys that find a match."""
+def safe_key_types(spark: SparkSession, mapped: MappedTables) -> dict[str, str]:
+    """The shared names that could be keys, each with the type that loses none of its values."""
     renamed = {table: mapped.renamed(table) for table in mapped.tables}
     cells = Cells(spark, renamed, shared_columns(renamed))
-    measured = infer_types(cells.rows, ["column_id"]).orderBy("n_values", "column_id").collect()
-    n_values = {cells.columns[row.column_id][:2]: row.n_values for row in measured}
-    # The table with the most values of a column decides its type for all.
-    types = {cells.columns[row.column_id].column_name: row.likely_type for row in measured}
-    key_types = {name: kind for name, kind in types.items() if kind in KEY_TYPES}
-
-    keys = {table: _aligned_keys(rows, key_types) for table, rows in renamed.items()}
-    directed = []
-    for row in join_candidates(spark, keys).where("n_shared > 0").collect():
-        directed.append((row.left_table, row.right_table, row.left_distinct, row))
-        directed.append((row.right_table, row.left_table, row.right_distinct, row))
-    identifying = {
-        row.column_name
-        for table, _, n_distinct, row in directed
-        if n_distinct >= MIN_DISTINCT_SHARE * n_values[table, row.column_name]
-    }
-
-    links = {}
-    for left, right, n_distinct, row in directed:
-        name = row.column_name
-        if name in identifying and row.overlap >= MIN_OVERLAP:
-            ends = (Source(table, mapped.suppliers[table][name]) for table in (left, right))
-            links[Link(*ends, key_types[name])] = row.n_shared / n_distinct
-    return dict(sorted(links.items()))
-
-
-def best_paths(links: Mapping[Link, float], base: str) -> dict[str, Path]:
-    """For each table that can be reached from the base, the path that loses the fewest keys."""
-    paths = {base: Path()}
-    while onward := [
-        Path((*before.links, link), before.reach * share * _HOP_DISCOUNT)
-        for link, share in links.items()
-        if (before := paths.get(link.left.table)) and link.right.table not in paths
-    ]:
-        best = max(onward, key=lambda path: path.reach)
-        paths[best.links[-1].right.table] = best
+    profiles = defaultdict(list)
+    for row in infer_types(cells.rows, ["column_id"]).where("n_values > 0").collect():
+        profiles[cells.columns[row.column_id].column_name].append(row)
+
+    types = {}
+    for name, rows in profiles.items():
+        if sum(row.n_values * (1 if row.likely_type in KEY_TYPES else -1) for row in rows) > 0:
+            safe = {row.safe_type for row in rows}
+            types[name] = next((kind for kind in KEY_TYPES if safe == {kind}), "STRING")
+    return types
+
+
+def discover_links(
+    spark: SparkSession, mapped: MappedTables, keys: Collection[Key]
+) -> dict[Key, dict[Link, int]]:
+    """For each mapped name and type, the joins that its values support, and how many they share."""
+    keys = sorted(keys)
+    aligned = {table: _aligned_keys(mapped.renamed(table), keys) for table in mapped.tables}
+    filled = Cells(spark, aligned).measure("count(value) AS n").collect()
+    n_values = {(row.table_name, row.column_name): row.n for row in filled}
+    pairs = defaultdict(list)
+    for row in join_candidates(spark, aligned).where("n_shared > 0").collect():
+        pairs[row.column_name].append((row.left_table, row.right_table, row.left_distinct, row))
+        pairs[row.column_name].append((row.right_table, row.left_table, row.right_distinct, row))
+
+    links = {key: {} for key in keys}
+    for number, directed in pairs.items():
+        if all(n < MIN_DISTINCT_SHARE * n_values[table, number] for table, _, n, _ in directed):
+            continue
+        kin = {table: {table} for table in mapped.tables}
+        for left, right, _, row in directed:
+            if row.overlap >= MIN_OVERLAP:
+                kin |= dict.fromkeys(kin[left] | kin[right], kin[left] | kin[right])
+        name, kind = key = keys[int(number)]
+        for left, right, _, row in directed:
+            if right in kin[left]:
+                ends = (Source(table, mapped.suppliers[table][name]) for table in (left, right))
+                links[key][Link(*ends, kind)] = row.n_shared
+    return links
+
+
+def shortest_paths(links: Collection[Link], base: str) -> dict[str, list[Path]]:
+    """For each table that the base leads to, all ways there that have the fewest joins.
+
+    Tables with one key are all linked directly, so no way leaves a table by the key it came by.
+    """
+    paths, last = {base: [()]}, [(link,) for link in links if link.left.table == base]
+    while last:
+        for path in last:
+            paths.setdefault(path[-1].right.table, []).append(path)
+        last = [
+            (*path, link)
+            for path in last
+            for link in links
+            if link.left.table == path[-1].right.table
+            and link.left != path[-1].right
+            and link.right.table not in paths
+        ]
     return paths
 
 
+def measure_reach(raw: Mapping[str, DataFrame], path: Path) -> int:
+    """How many distinct keys of a path's first table get through to its last."""
+
+    def keys(table: str, **ends: tuple[Source, str]) -> DataFrame:
+        rows, places = by_position(raw[table])
+        values = [key_value(places[end.column], kind) for end, kind in ends.values()]
+        return rows.selectExpr(*values).toDF(*ends).distinct()
+
+    arriving = keys(path[-1].right.table, out=(path[-1].right, path[-1].type_name))
+    for before, link in reversed(list(zip(path, path[1:]))):
+        ends = {"into": (before.right, before.type_name), "out": (link.left, link.type_name)}
+        arriving = with_key_in(keys(link.left.table, **ends), arriving, "out")
+        arriving = arriving.select(F.col("into").alias("out"))
+    first = path[0]
+    starting = keys(first.left.table, out=(first.left, first.type_name))
+    return with_key_in(starting, arriving, "out").count()
+
+
 def infer_load_rule(raw: Mapping[str, DataFrame], recipes: Sequence[Recipe]) -> LoadRule | None:
     """The cheapest rule that would have missed nothing in the loads so far; None without a key.
 
@@ -129,17 +181,30 @@ def infer_load_rule(raw: Mapping[str, DataFrame], recipes: Sequence[Recipe]) ->
 
 
 def _recipe(
-    mapped: MappedTables, links: Mapping[Link, float], schema: TargetSchema, base: str
+    mapped: MappedTables, links: Mapping[Link, int], schema: TargetSchema, base: str
 ) -> Recipe:
-    """Take each column from the supplier that is reached best, which is the base if it has it."""
-    paths = best_paths(links, base)
-    sources = first_suppliers(mapped, schema, paths)
-    joins = [link for source in sources.values() for link in paths[source.table].links]
-
-    # The base's key is the column that links it to the most tables.
+    """Take each column that the base lacks from the supplier that the most keys get through to."""
+    lacking = schema.keys() - mapped.suppliers[base].keys()
+    reach = {
+        path: links[path[0]] if len(path) == 1 else measure_reach(mapped.tables, path)
+        for table, paths in shortest_paths(links, base).items()
+        if lacking & mapped.suppliers[table].keys()
+        for path in paths
+    }
+    best: dict[str, Path] = {base: ()}
+    for path in sorted(reach, key=reach.get, reverse=True):
+        best.setdefault(path[-1].right.table, path)
+    sources = first_suppliers(mapped, schema, best)
+    joins: dict[str, Link] = {}
+    for source in sources.values():
+        for link in best[source.table]:
+            joins.setdefault(link.right.table, link)
+    keyless = Recipe(schema, base, None, sources, tuple(joins.values()), latest_match_only=True)
+
+    # Of the columns that the target holds, the key is the one that links the base most often.
     keys = [Key(link.left.column, link.type_name) for link in links if link.left.table == base]
-    key = max(keys, key=keys.count, default=None)
-    return Recipe(schema, base, key, sources, tuple(dict.fromkeys(joins)), latest_match_only=True)
+    keys = [key for key in keys if replace(keyless, key=key).key_column]
+    return replace(keyless, key=max(keys, key=keys.count, default=None))
 
 
 def _same_kind(mapped: MappedTables, main: Recipe) -> list[str]:
@@ -152,15 +217,18 @@ def _same_kind(mapped: MappedTables, main: Recipe) -> list[str]:
     ]
 
 
-def _aligned_keys(rows: DataFrame, key_types: Mapping[str, str]) -> DataFrame:
-    """A table's possible keys, each value in its one spelling."""
+def _aligned_keys(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:
+    """A table's possible keys, named by their numbers, with each value in its one spelling."""
     rows, places = by_position(rows)
-    names = [name for name in key_types if name in places]
-    spelled = [f"string({casts.typed(places[name], key_types[name])})" for name in names]
-    return with_names(rows.selectExpr(*spelled), names)
+    spelled = {
+        str(number): f"string({key_value(places[name], kind)})"
+        for number, (name, kind) in enumerate(keys)
+        if name in places
+    }
+    return with_names(rows.selectExpr(*spelled.values()), list(spelled))
 
 
 def _key_arrivals(rows: DataFrame, key: Key) -> DataFrame:
     rows, places = by_position(rows)
-    value = casts.typed(places[key.column], key.type_name)
+    value = key_value(places[key.column], key.type_name)
     return rows.selectExpr(f"{value} AS key", f"{places[LOAD_TIME]} AS load")

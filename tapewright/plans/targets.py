@@ -2,130 +2,48 @@
 
 import logging
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapewright.functions import casts
-from tapewright.functions.names import by_position, given_name, schema_of, with_names
+from tapewright.functions.names import given_name, given_type, schema_of
 from tapewright.operators.conform import TargetSchema
 from tapewright.operators.incremental import LoadRule, load_incrementally
-from tapewright.operators.joins import left_join, lookup, repeat_rows
-from tapewright.operators.skew import hot_keys
+from tapewright.operators.joins import COPIES, as_counted, repeat_rows
+from tapewright.operators.keyed_table import KeyedTable
+from tapewright.plans.ingest import UNIFIED_TABLE
+from tapewright.plans.models import MODELS
+from tapewright.plans.recipes import Probe, Recipe, key_probe, recipe_for
+from tapewright.plans.registry import FIELD_MAPPINGS, SCHEMA_MAPPINGS, open_registry
 from tapewright.plans.renaming import MappedTables
-from tapewright.runtime import concurrently, metadata_table, union_all
-from tapewright.schemas import LOAD_TIME, LOAN_ID
+from tapewright.runtime import concurrently, materialize, metadata_table, union_all
 from tapewright.sources.database import Database
 
 logger = logging.getLogger(__name__)
 
 
-class Source(NamedTuple):
-    """A text column of a raw table, by its raw name."""
-
-    table: str
-    column: str
-
-
-class Key(NamedTuple):
-    """A raw column that identifies rows, and the one type that it is read as in every table."""
-
-    column: str
-    type_name: str
-
-
-class Link(NamedTuple):
-    """A left join from a table that is joined already to a further one."""
-
-    left: Source
-    right: Source
-    type_name: str
-
-    def __str__(self) -> str:
-        return f"{'.'.join(self.left)} = {'.'.join(self.right)}"
-
-
-LOAN_KEY = Key(LOAN_ID, "INT")
-
-
-@dataclass(frozen=True)
-class Recipe:
-    """How a target's rows are made.
-
-    Each row of the `base` whose `key` is valid is joined along the `links`, and `sources` says
-    where each column of the `schema` comes from; the others are null. Matches multiply rows unless
-    `latest_match_only` takes just the one that landed last.
-    """
-
-    schema: TargetSchema
-    base: str
-    key: Key | None
-    sources: dict[str, Source]
-    links: tuple[Link, ...] = ()
-    latest_match_only: bool = False
-
-    @property
-    def key_column(self) -> str | None:
-        """The target column that holds the key, if there is one."""
-        for column, source in self.sources.items():
-            if source.table == self.base and (source.column, self.schema[column]) == self.key:
-                return column
-        return None
-
-    def path_to(self, table: str) -> list[Link]:
-        """The links that lead from the base to a joined table."""
-        link = next((link for link in self.links if link.right.table == table), None)
-        return [*self.path_to(link.left.table), link] if link else []
-
-    def rows(self, raw: Mapping[str, DataFrame]) -> DataFrame:
-        """The target's rows, with exactly its columns, order and types."""
-        rows = self._typed_part(raw, self.base)
-        if self.key:
-            rows = rows.where("base_key IS NOT NULL")
-        for place, link in enumerate(self.links):
-            part, key = self._typed_part(raw, link.right.table), f"key{place}"
-            hot = hot_keys(self._typed_part(raw, link.left.table), key)
-            if self.latest_match_only:
-                rows = lookup(rows, _latest_per_key(part, key), key, hot=hot)
-            else:
-                rows = left_join(rows, part, key, hot)
-        values = [
-            f"value{place}" if name in self.sources else f"CAST(NULL AS {casts.storage_type(kind)})"
-            for place, (name, kind) in enumerate(self.schema.items())
-        ]
-        return with_names(repeat_rows(rows).selectExpr(*values), list(self.schema))
-
-    def _typed_part(self, raw: Mapping[str, DataFrame], table: str) -> DataFrame:
-        """What one raw table contributes: its values and join keys, typed, under numbered names."""
-        wanted = [
-            (f"value{place}", self.sources[column], kind)
-            for place, (column, kind) in enumerate(self.schema.items())
-            if column in self.sources
-        ]
-        for place, link in enumerate(self.links):
-            wanted += [(f"key{place}", end, link.type_name) for end in (link.left, link.right)]
-        if self.key:
-            wanted.append(("base_key", Source(self.base, self.key.column), self.key.type_name))
-
-        rows, places = by_position(raw[table])
-        columns = [
-            f"{casts.typed(places[source.column], kind)} AS {name}"
-            for name, source, kind in wanted
-            if source.table == table
-        ]
-        if self.latest_match_only and table != self.base and LOAD_TIME in places:
-            columns.insert(0, f"{places[LOAD_TIME]} AS {LOAD_TIME}")
-        return rows.selectExpr(*columns)
-
-
 class Target(NamedTuple):
     """A target table: the rows of one or more recipes, stacked, and the rule that loads them."""
 
     recipes: tuple[Recipe, ...]
     rule: LoadRule | None = LoadRule.REPLACE_BY_KEY
 
+    @property
+    def stored_key(self) -> str | None:
+        """The name under which the key is stored, if it is one of the columns."""
+        schema, key = self.recipes[0].schema, self.recipes[0].key_column
+        return key and schema_of(list(schema.items())).names[list(schema).index(key)]
+
+    def counted_rows(
+        self, raw: Mapping[str, DataFrame], hot: Probe, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The `Recipe.counted_rows` of all recipes."""
+        parts = [recipe.counted_rows(raw, hot, keys) for recipe in self.recipes]
+        is_counted = any(COPIES in part.columns for part in parts)
+        return union_all(map(as_counted, parts) if is_counted else parts)
+
 
 def read_definitions(target_columns: DataFrame) -> dict[str, dict[str, str]]:
     """The schema of each target, from rows of its table, column number, column name and type."""
@@ -136,77 +54,44 @@ def read_definitions(target_columns: DataFrame) -> dict[str, dict[str, str]]:
     return definitions
 
 
-def definitions_of(tables: Mapping[str, DataFrame]) -> dict[str, dict[str, str]]:
-    """The schemas of typed tables that exist already, to be filled as targets."""
+def stored_definitions(
+    database: Database, excluded: Collection[str] = tuple(MODELS)
+) -> dict[str, dict[str, str]]:
+    """The schemas, UUID columns included, of a database's tables, by default but for the models."""
     return {
         table: {
-            given_name(field): casts.canonical_type(field.dataType.simpleString())
-            for field in rows.schema
+            given_name(field): casts.canonical_type(given_type(field))
+            for field in database[table].schema
         }
-        for table, rows in tables.items()
+        for table in database
+        if table not in excluded and database.stores(table)
     }
 
 
 def create_targets(database: Database, definitions: Mapping[str, TargetSchema]) -> None:
     """Create each target that is absent as an empty table."""
     for table, schema in definitions.items():
-        columns = [(column, casts.storage_type(kind)) for column, kind in schema.items()]
+        columns = [(column, casts.canonical_type(kind)) for column, kind in schema.items()]
         database.create_if_absent(table, schema_of(columns))
 
 
-def best_base(mapped: MappedTables, schema: TargetSchema, among: Collection[str]) -> str:
-    """The table that supplies most of a target's columns; ties go to the first by name."""
-    if not among:
-        raise ValueError("There are no raw tables to build from")
-    return max(sorted(among), key=lambda table: len(mapped.suppliers[table].keys() & schema))
-
-
-def first_suppliers(
-    mapped: MappedTables, schema: TargetSchema, tables: Collection[str]
-) -> dict[str, Source]:
-    """The source of each target column that any of the tables supplies: the first that does."""
-    sources: dict[str, Source] = {}
-    for column in schema:
-        for table in tables:
-            if column in mapped.suppliers[table]:
-                sources.setdefault(column, Source(table, mapped.suppliers[table][column]))
-    return sources
-
-
-def recipe_for(
-    mapped: MappedTables,
-    schema: TargetSchema,
-    *,
-    base: str | None = None,
-    key: Key = LOAN_KEY,
-    pinned: Mapping[str, Source] | None = None,
-    join_keys: Mapping[str, Key] | None = None,
-) -> Recipe:
-    """Take each column from the base if it can, else from the first table by name that has it.
-
-    `pinned` names a column's source outright. Tables are joined to the base on `key`, unless
-    `join_keys` names another for them; those that lack their key are not considered.
-    """
-    keys = dict.fromkeys(sorted(mapped.tables), key) | dict(join_keys or {})
-    joinable = [table for table in keys if keys[table].column in mapped.columns[table]]
-    base = base or best_base(mapped, schema, among=joinable)
-    sources = first_suppliers(mapped, schema, [base, *joinable]) | dict(pinned or {})
-
-    links = []
-    for table in sorted({source.table for source in sources.values()} - {base}):
-        column, type_name = keys[table]
-        links.append(Link(Source(base, column), Source(table, column), type_name))
-    return Recipe(schema, base, key, sources, tuple(links))
+def feeds(raw: Database) -> dict[str, DataFrame]:
+    """The raw tables that files were routed to."""
+    others = (FIELD_MAPPINGS, SCHEMA_MAPPINGS, UNIFIED_TABLE)
+    return {name: raw[name] for name in raw if name not in others}
 
 
 def plan_targets(
-    mapped: MappedTables, definitions: Mapping[str, TargetSchema], key: Key = LOAN_KEY
+    mapped: MappedTables, definitions: Mapping[str, TargetSchema], **choices
 ) -> dict[str, Target]:
-    """The `recipe_for` every defined target, joined and loaded by one key."""
+    """The `recipe_for` every defined target.
+
+    All get the same choices: `base`, `key`, `pinned`, `join_keys` and `defaults`.
+    """
     if not definitions:
         raise ValueError("There are no target definitions to build")
     return {
-        table: Target((recipe_for(mapped, schema, key=key),))
+        table: Target((recipe_for(mapped, schema, **choices),))
         for table, schema in definitions.items()
     }
 
@@ -215,21 +100,78 @@ def load_targets(
     targets: Mapping[str, Target], raw: Mapping[str, DataFrame], database: Database
 ) -> None:
     """Store each target by its rule, or in full if its key is none of its columns."""
+    hot = key_probe(raw)
 
     def load(table: str) -> None:
-        recipes, rule = targets[table]
-        columns, key = list(recipes[0].schema), recipes[0].key_column
-        if unsupplied := [name for name in columns if all(name not in r.sources for r in recipes)]:
-            logger.warning("No raw table supplies these columns of %s: %s", table, unsupplied)
-        rows = union_all(recipe.rows(raw) for recipe in recipes)
-        if key is None or rule is None:
-            database.replace(table, rows)
+        target = targets[table]
+        _log_unsupplied(table, target)
+        rows, key = target.counted_rows(raw, hot), target.stored_key
+        if key is None or target.rule is None:
+            database.replace(table, repeat_rows(rows))
         else:
-            load_incrementally(database, table, rows, rows.columns[columns.index(key)], rule)
+            load_incrementally(database, table, rows, key, target.rule)
 
     concurrently(database.spark, load, targets)
 
 
+def refresh_targets(
+    targets: Mapping[str, Target],
+    raw: Mapping[str, DataFrame],
+    database: Database,
+    since: datetime | None = None,
+) -> dict[str, DataFrame | None]:
+    """Keep each target equal to a full build by rebuilding only the keys that later loads touch.
+
+    Returns those keys for each target. Without `since`, or if it is absent, a target is built anew,
+    in ranges of its key, and has None.
+    """
+    if keyless := [table for table, target in targets.items() if not target.stored_key]:
+        raise ValueError(f"These targets don't hold their key: {keyless}")
+    hot = key_probe(raw)
+
+    def refresh(table: str) -> DataFrame | None:
+        target = targets[table]
+        _log_unsupplied(table, target)
+        stored = KeyedTable(database, table, target.stored_key)
+        if since is None or not stored.exists():
+            stored.rebuild(target.counted_rows(raw, hot))
+            return None
+        keys = union_all(recipe.touched_keys(raw, hot, since) for recipe in target.recipes)
+        keys = materialize(keys.distinct().toDF(stored.key), "touched-keys")
+        stored.replace_keys(target.counted_rows(raw, hot, keys), keys)
+        return keys
+
+    return dict(zip(targets, concurrently(database.spark, refresh, targets)))
+
+
+def fill_existing(spark: SparkSession, raw_name: str, cleansed_name: str) -> dict[str, Target]:
+    """Load the tables of a cleansed database, each as it defines itself, from a raw database.
+
+    The renames are those of the raw database's registry. Returns what was planned for each table.
+    """
+    raw, cleansed = (Database.existing(spark, name) for name in (raw_name, cleansed_name))
+    if raw.location == cleansed.location:
+        raise ValueError("Results must not be written to the database of their raw inputs")
+    mapped = MappedTables(feeds(raw), open_registry(raw))
+    planned = plan_targets(mapped, stored_definitions(cleansed))
+    load_targets(planned, mapped.tables, cleansed)
+    return planned
+
+
+def set_aside_keyless_rows(
+    targets: Mapping[str, Target], raw: Mapping[str, DataFrame], audit: Database
+) -> dict[str, int]:
+    """Count the rows that a target leaves out for their key, and store `<target>_set_aside`."""
+
+    def store(table: str) -> int:
+        rows = union_all(recipe.rows_set_aside(raw) for recipe in targets[table].recipes)
+        if n_rows := audit.replace(f"{table}_set_aside", rows).count():
+            logger.warning("Set aside %d row(s) of %s, which have no valid key", n_rows, table)
+        return n_rows
+
+    return dict(zip(targets, concurrently(audit.spark, store, targets)))
+
+
 def lineage(spark: SparkSession, targets: Mapping[str, Target]) -> DataFrame:
     """For each target column and each of its target's bases: where it comes from, and how."""
     rows = []
@@ -248,8 +190,7 @@ def lineage(spark: SparkSession, targets: Mapping[str, Target]) -> DataFrame:
     )
 
 
-def _latest_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Each key's greatest row; the load time, if there is one, is the first column."""
-    others = ", ".join(column for column in rows.columns if column != key)
-    latest = rows.groupBy(key).agg(F.expr(f"max(struct({others})) AS latest"))
-    return latest.select(key, "latest.*").drop(LOAD_TIME)
+def _log_unsupplied(table: str, target: Target) -> None:
+    supplied = {column for recipe in target.recipes for column in recipe.sources}
+    if unsupplied := [column for column in target.recipes[0].schema if column not in supplied]:
+        logger.warning("No raw table supplies these columns of %s: %s", table, unsupplied)

@@ -5,9 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewright.functions.names import text_columns
+from tapewright.functions.casts import money_total
+from tapewright.functions.names import quoted, text_columns
 from tapewright.operators.cells import Cells
 from tapewright.operators.conform import conform, invalid_values
+from tapewright.operators.joins import lookup, match_counts
 from tapewright.operators.keyed_table import KeyedTable
 from tapewright.operators.profiling import column_profile
 from tapewright.plans import inventory, registry, targets
@@ -16,12 +18,24 @@ from tapewright.plans.deliveries import file_values
 from tapewright.plans.inference import infer_targets
 from tapewright.plans.ingest import create_missing_tables, ingest
 from tapewright.plans.onboarding import onboard
+from tapewright.plans.recipes import LOAN_KEY, Key, Source, key_probe, recipe_for
 from tapewright.plans.registry import FIELD_MAPPINGS, SCHEMA_MAPPINGS
 from tapewright.plans.renaming import MappedTables
 from tapewright.plans.suggestions import ColumnClassifier
-from tapewright.queries.workspace import Workspace
-from tapewright.runtime import concurrently, metadata_table, union_all
-from tapewright.schemas import BORROWERS, COLLATERAL, LOAN_ID, LOANS, RAW_TABLES
+from tapewright.queries.workspace import EARLIER_RUN, LAST_REFRESH, Workspace, split_at
+from tapewright.runtime import concurrently, materialize, metadata_table, union_all
+from tapewright.schemas import (
+    ACCOUNTS,
+    AGENTS,
+    BORROWERS,
+    CO_BORROWERS,
+    COLLATERAL,
+    FEES,
+    LOAN_ID,
+    LOANS,
+    RAW_TABLES,
+    SERVICER_TABLES,
+)
 from tapewright.sources.database import Database
 from tapewright.sources.snapshot import Snapshot
 
@@ -52,24 +66,43 @@ LOAN_TERMS = {
     "maturity_date": "DATE",
     "loan_status": "STRING",
 }
+BORROWER_PARTNERS = {
+    "borrower_id": "UUID",
+    "co_borrower_id": "UUID",
+    "loan_id": "INT",
+    "first_name": "STRING",
+    "last_name": "STRING",
+    "birth_date": "DATE",
+    "annual_income": "DECIMAL(9,2)",
+    "credit_score": "INT",
+    "relationship_to_borrower": "STRING",
+    "product": "STRING",
+}
 LENDER_TAPE = "north_loan_tape"
 
+# Two of the servicer's targets, each with its base, its second table, its key and its main amount.
+TEXT_KEY_TARGETS = {
+    "account_fees": (FEES, ACCOUNTS, "account_no", "fee_amount"),
+    "agent_caseloads": (ACCOUNTS, AGENTS, "agent_id", "boarded_balance"),
+}
+
 
 def table_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of every raw table and every defined target, as the catalog holds them."""
     workspace = Workspace(spark, data_dir)
-    warehouse = workspace.warehouse([*RAW_TABLES, FIELD_MAPPINGS])
-    targets.create_targets(warehouse.cleansed, _definitions(workspace.snapshot))
+    raw = workspace.database_over("raw", [*RAW_TABLES, FIELD_MAPPINGS])
+    cleansed = workspace.database("cleansed")
+    targets.create_targets(cleansed, _definitions(workspace.snapshot))
     return union_all(
         inventory.describe_columns(spark, database.name).select(F.lit(layer).alias("layer"), "*")
-        for layer, database in (("raw", warehouse.raw), ("cleansed", warehouse.cleansed))
+        for layer, database in (("raw", raw), ("cleansed", cleansed))
     )
 
 
 def distinct_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names to choose from for a mapping, once every feed of the bucket has its table."""
     workspace = Workspace(spark, data_dir)
-    raw = workspace.warehouse([*RAW_TABLES, FIELD_MAPPINGS]).raw
+    raw = workspace.database_over("raw", [*RAW_TABLES, FIELD_MAPPINGS])
     create_missing_tables(workspace.delivery(), raw)
     return inventory.column_choices(spark, raw.name)
 
@@ -78,7 +111,7 @@ def append_field_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after the well-formed posted requests were stored; `is_new` marks their rows."""
     workspace = Workspace(spark, data_dir)
     raw = workspace.database_with("raw", [FIELD_MAPPINGS])
-    earlier_files = raw[FIELD_MAPPINGS].inputFiles()
+    earlier_files = _files_of(raw[FIELD_MAPPINGS])
     registry.store_requests(raw, workspace.snapshot["mapping_requests"])
     return registry.read_renames(_marked_new(raw[FIELD_MAPPINGS], earlier_files))
 
@@ -88,7 +121,7 @@ def store_schema_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     snapshot = workspace.snapshot
     raw = workspace.database_with("raw", [SCHEMA_MAPPINGS])
-    earlier_files = raw[SCHEMA_MAPPINGS].inputFiles()
+    earlier_files = _files_of(raw[SCHEMA_MAPPINGS])
     implied = registry.implied_renames(
         snapshot[FIELD_MAPPINGS], snapshot.raw_tables(), snapshot["target_columns"]
     )
@@ -159,12 +192,12 @@ def build_secured_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     raw = {table: workspace.snapshot[table] for table in (COLLATERAL, LOANS)}
     mapped = MappedTables(raw, workspace.snapshot[FIELD_MAPPINGS])
-    recipe = targets.recipe_for(
+    recipe = recipe_for(
         mapped,
         SECURED_ASSETS,
         base=COLLATERAL,
-        key=targets.LOAN_KEY,
-        pinned={LOAN_ID: targets.Source(COLLATERAL, LOAN_ID)},
+        key=LOAN_KEY,
+        pinned={LOAN_ID: Source(COLLATERAL, LOAN_ID)},
     )
     cleansed = workspace.database("cleansed")
     targets.load_targets({"secured_assets": targets.Target((recipe,))}, raw, cleansed)
@@ -175,7 +208,7 @@ def build_mapped_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every defined target, and show where each column came from and what it holds."""
     workspace = Workspace(spark, data_dir)
     mapped = _mapped_raw_tables(workspace.snapshot)
-    planned = targets.plan_targets(mapped, _definitions(workspace.snapshot))
+    planned = targets.plan_targets(mapped, _definitions(workspace.snapshot), key=LOAN_KEY)
     built = _load_and_describe(planned, mapped, workspace.database("cleansed"))
     return built.select(
         "target_table", "target_column", "source_table", "n_rows", "n_null", "n_distinct"
@@ -186,14 +219,129 @@ def build_targets_inferred_joins(spark: SparkSession, data_dir: str) -> DataFram
     """Land the bucket, then build every target from all feeds with no key, join or rule named.
 
     There is a row for each target column and each base table that feeds the target. It shows the
-    choices that were made, and the counts of the stored column.
+    choices that were made, the counts of the stored column, and how many rows of the target were
+    set aside for their key.
     """
     workspace = Workspace(spark, data_dir)
     raw = workspace.database_with("raw", RAW_TABLES)
     ingest(workspace.delivery(), raw)
+    return _infer_and_describe(workspace, raw, _definitions(workspace.snapshot))
+
+
+def build_servicer_targets_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `build_targets_inferred_joins`, for the servicer's targets.
+
+    Their keys are text and UUIDs, and fees reach loans and agents only through accounts.
+    """
+    workspace = Workspace(spark, data_dir)
+    raw = workspace.snapshot.raw_tables([*SERVICER_TABLES, LOANS])
+    definitions = targets.read_definitions(workspace.snapshot["servicer_targets"])
+    return _infer_and_describe(workspace, raw, definitions)
+
+
+def build_target_pinned_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored target of borrowers with their loan's product and their partner's relationship.
+
+    Borrowers have a column of that name too, so it is pinned to the co-borrowers, who are joined on
+    their own id and not on the loan's.
+    """
+    workspace = Workspace(spark, data_dir)
+    raw = workspace.snapshot.raw_tables([BORROWERS, CO_BORROWERS, LOANS])
     mapped = MappedTables(raw, workspace.snapshot[FIELD_MAPPINGS])
-    inferred = infer_targets(spark, mapped, _definitions(workspace.snapshot))
-    return _load_and_describe(inferred, mapped, workspace.database("cleansed"))
+    partner, relationship = Key("co_borrower_id"), "relationship_to_borrower"
+    pinned = {column: LOANS for column in BORROWER_PARTNERS.keys() - mapped.suppliers[BORROWERS]}
+    pinned |= {key: Source(BORROWERS, key) for key in (LOAN_ID, partner.column)}
+    planned = targets.plan_targets(
+        mapped,
+        {"borrower_partners": BORROWER_PARTNERS},
+        base=BORROWERS,
+        pinned=pinned | {relationship: CO_BORROWERS},
+        join_keys={CO_BORROWERS: partner},
+        defaults={relationship: ""},
+    )
+    cleansed = workspace.database("cleansed")
+    targets.load_targets(planned, raw, cleansed)
+    return cleansed["borrower_partners"]
+
+
+def fill_existing_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load later raw rows into targets that exist already, and describe each column afterwards.
+
+    The job is told only the names of the two databases. `n_kept` counts a table's earlier rows that
+    it left in place, which are those of the loans without new rows.
+    """
+    workspace = Workspace(spark, data_dir)
+    early, later = split_at(workspace.snapshot.raw_tables(), EARLIER_RUN)
+    raw, cleansed = workspace.database_with("raw", [FIELD_MAPPINGS]), workspace.database("cleansed")
+    first = MappedTables(early, raw[FIELD_MAPPINGS])
+    built = targets.plan_targets(first, _definitions(workspace.snapshot), key=LOAN_KEY)
+    targets.load_targets(built, early, cleansed)
+    concurrently(spark, lambda table: raw.replace(table, later[table]), later)
+    # A replaced table's files stay where they are, so these go on reading the earlier rows.
+    before = dict(cleansed)
+
+    filled, hot = targets.fill_existing(spark, raw.name, cleansed.name), key_probe(raw)
+
+    def n_kept(table: str) -> int:
+        if (key := filled[table].stored_key) is None:
+            return 0
+        sides = {"_was": before[table], "_new": filled[table].counted_rows(raw, hot)}
+        return match_counts(sides, key).where("_new = 0").agg(F.sum("_was")).first()[0] or 0
+
+    kept = dict(zip(filled, concurrently(spark, n_kept, filled)))
+    defined = metadata_table(
+        spark,
+        [
+            (table, column, number, kind, kept[table])
+            for table, schema in targets.stored_definitions(cleansed).items()
+            for number, (column, kind) in enumerate(schema.items(), 1)
+        ],
+        "target_table STRING, target_column STRING, column_no INT, target_type STRING, n_kept LONG",
+    )
+    described = defined.join(_column_counts(filled, cleansed), ["target_table", "target_column"])
+    return described.select(*defined.columns[:-1], "n_rows", "n_kept", "n_null", "n_distinct")
+
+
+def load_text_key_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build two targets keyed by text and by UUID, then rebuild only the keys that new rows touch.
+
+    There is a row for each stored key, with its rows before and after, null cells and total.
+    """
+    workspace = Workspace(spark, data_dir)
+    snapshot, cleansed = workspace.snapshot, workspace.database("cleansed")
+    raw = snapshot.raw_tables(list(SERVICER_TABLES))
+    definitions, planned = targets.read_definitions(snapshot["servicer_targets"]), {}
+    for table, (base, second, key, _) in TEXT_KEY_TARGETS.items():
+        mapped = MappedTables({base: raw[base], second: raw[second]}, snapshot[FIELD_MAPPINGS])
+        choices = {"base": base, "key": Key(key), "pinned": {key: Source(base, key)}}
+        planned |= targets.plan_targets(mapped, {table: definitions[table]}, **choices)
+
+    def per_key(table: str, *figures: str) -> DataFrame:
+        return cleansed[table].groupBy(planned[table].stored_key).agg(*map(F.expr, figures))
+
+    targets.refresh_targets(planned, split_at(raw, LAST_REFRESH)[0], cleansed)
+    before = {t: materialize(per_key(t, "count(*) AS n_before"), "rows-before") for t in planned}
+    touched = targets.refresh_targets(planned, raw, cleansed, since=LAST_REFRESH)
+    targets.set_aside_keyless_rows(planned, raw, workspace.database("audit"))
+
+    def describe(table: str) -> DataFrame:
+        *_, key, amount = TEXT_KEY_TARGETS[table]
+        nulls = " + ".join(f"count_if({quoted(name)} IS NULL)" for name in cleansed[table].columns)
+        after = per_key(
+            table, "count(*) AS n_after", f"{nulls} AS n_null", f"{money_total(amount)} AS total"
+        )
+        flags = touched[table].withColumn("touched", F.lit(True))
+        return lookup(lookup(after, before[table], key), flags, key).selectExpr(
+            f"'{table}' AS target_table",
+            f"string({key}) AS key_value",
+            "touched IS NOT NULL AS touched",
+            "coalesce(n_before, 0) AS rows_before",
+            "n_after AS rows_after",
+            "n_null",
+            "total AS amount_total",
+        )
+
+    return union_all(map(describe, planned))
 
 
 def onboard_lender_tape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,22 +369,42 @@ def _mapped_raw_tables(snapshot: Snapshot) -> MappedTables:
     return MappedTables(snapshot.raw_tables(), snapshot[FIELD_MAPPINGS])
 
 
-def _marked_new(table: DataFrame, earlier_files: list[str]) -> DataFrame:
+def _files_of(table: DataFrame) -> DataFrame:
+    return materialize(table.selectExpr("_metadata.file_name AS _file").distinct(), "files")
+
+
+def _marked_new(table: DataFrame, earlier_files: DataFrame) -> DataFrame:
     """Appending adds files, so a stored row is new if it is in none of the earlier ones."""
-    names = [path.rpartition("/")[2] for path in earlier_files]
-    return table.withColumn("is_new", ~F.col("_metadata.file_name").isin(*names))
+    rows = table.withColumn("_file", F.col("_metadata.file_name"))
+    marked = lookup(rows, earlier_files.withColumn("is_new", F.lit(False)), "_file")
+    return marked.drop("_file").fillna({"is_new": True})
+
+
+def _infer_and_describe(
+    workspace: Workspace, raw: Mapping[str, DataFrame], definitions: Mapping[str, dict[str, str]]
+) -> DataFrame:
+    mapped = MappedTables(raw, workspace.snapshot[FIELD_MAPPINGS])
+    inferred = infer_targets(workspace.spark, mapped, definitions)
+    counts = targets.set_aside_keyless_rows(inferred, mapped.tables, workspace.database("audit"))
+    schema = "target_table STRING, n_set_aside BIGINT"
+    described = _load_and_describe(inferred, mapped, workspace.database("cleansed"))
+    return described.join(metadata_table(workspace.spark, counts.items(), schema), "target_table")
 
 
 def _load_and_describe(
     planned: Mapping[str, targets.Target], mapped: MappedTables, cleansed: Database
 ) -> DataFrame:
     targets.load_targets(planned, mapped.tables, cleansed)
+    stored = _column_counts(planned, cleansed)
+    return targets.lineage(cleansed.spark, planned).join(stored, ["target_table", "target_column"])
+
+
+def _column_counts(planned: Mapping[str, targets.Target], cleansed: Database) -> DataFrame:
     columns = {table: list(target.recipes[0].schema) for table, target in planned.items()}
-    stored = column_profile(Cells(cleansed.spark, cleansed, columns)).selectExpr(
+    return column_profile(Cells(cleansed.spark, cleansed, columns)).selectExpr(
         "table_name AS target_table",
         "column_name AS target_column",
         "n_rows",
         "n_null",
         "n_distinct",
     )
-    return targets.lineage(cleansed.spark, planned).join(stored, ["target_table", "target_column"])

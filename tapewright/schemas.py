@@ -57,8 +57,40 @@ RAW_TABLES: dict[str, dict[str, str]] = {
     DOCUMENTS: {"loan_id": "INT", "document_type": "STRING", "document_link": "STRING"},
 }
 
+ACCOUNTS = "servicer_accounts"
+AGENTS = "servicer_agents"
+FEES = "servicer_fees"
+
+# A servicer's tables are landed in the same way, but only mapped targets read them.
+SERVICER_TABLES: dict[str, dict[str, str]] = {
+    ACCOUNTS: {
+        "account_no": "STRING",
+        "loan_id": "INT",
+        "agent_id": "UUID",
+        "boarded_on": "DATE",
+        "boarded_balance": "DECIMAL(18,2)",
+        "service_tier": "STRING",
+    },
+    AGENTS: {
+        "agent_id": "UUID",
+        "first_name": "STRING",
+        "last_name": "STRING",
+        "servicer_code": "STRING",
+        "team": "STRING",
+        "channel": "STRING",
+        "fax_number": "STRING",
+    },
+    FEES: {
+        "account_no": "STRING",
+        "charged_on": "DATE",
+        "fee_kind": "STRING",
+        "fee_amount": "DECIMAL(18,2)",
+        "channel": "STRING",
+    },
+}
+
 
 def raw_schema(table: str) -> str:
     """The schema that a raw table is stored with, as DDL."""
-    text_columns = [f"{column} STRING" for column in RAW_TABLES[table]]
+    text_columns = [f"{column} STRING" for column in (RAW_TABLES | SERVICER_TABLES)[table]]
     return ", ".join([*text_columns, f"{LOAD_TIME} TIMESTAMP"])

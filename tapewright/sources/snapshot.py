@@ -1,20 +1,22 @@
 """A snapshot of the warehouse's inputs: a folder with one Parquet table for each of them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapewright.schemas import RAW_TABLES, raw_schema
+from tapewright.runtime import concurrently
+from tapewright.schemas import RAW_TABLES, SERVICER_TABLES, raw_schema
+
+_DEFINITIONS = "target_table STRING, column_no INT, target_column STRING, target_type STRING"
 
 SCHEMAS = {
-    **{table: raw_schema(table) for table in RAW_TABLES},
+    **{table: raw_schema(table) for table in RAW_TABLES | SERVICER_TABLES},
     "bucket_objects": "object_key STRING, last_modified TIMESTAMP, csv_text STRING",
     "mapping_requests": "request_id BIGINT, received_at TIMESTAMP, payload STRING",
     "field_mappings": "id STRING, source_column STRING, target_column STRING",
     "schema_mappings": "raw_table STRING, internal_table STRING, mappings STRING",
-    "target_columns": (
-        "target_table STRING, column_no INT, target_column STRING, target_type STRING"
-    ),
+    "target_columns": _DEFINITIONS,
+    "servicer_targets": _DEFINITIONS,
 }
 
 
@@ -38,6 +40,10 @@ class Snapshot(Mapping[str, DataFrame]):
         """Where a table's Parquet file or folder is."""
         return f"{self._folder}/{table}.parquet"
 
-    def raw_tables(self) -> dict[str, DataFrame]:
-        """The seven raw loan tables."""
-        return {table: self[table] for table in RAW_TABLES}
+    def raw_tables(self, tables: Sequence[str] = tuple(RAW_TABLES)) -> dict[str, DataFrame]:
+        """Raw tables, by default the seven about loans, with whatever columns their files have."""
+
+        def read(table: str) -> DataFrame:
+            return self._spark.read.parquet(self.path(table), mergeSchema=True)
+
+        return dict(zip(tables, concurrently(self._spark, read, tables)))

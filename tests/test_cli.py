@@ -9,6 +9,7 @@ import pytest
 from tapewright.cli import main
 from tapewright.plans.targets import create_targets
 from tapewright.plans.warehouse import Warehouse
+from tapewright.runtime import metadata_table
 from tapewright.schemas import BORROWERS, DELINQUENCY, DOCUMENTS, LOANS, PAYMENTS, RAW_TABLES
 from tests.support import at, bag, raw_tables, write_files
 
@@ -76,7 +77,8 @@ def test_posted_mappings_fill_a_target(tapewright, report_of, warehouse, databas
     assert tapewright("add-mappings", write_files(tmp_path / "requests", {"1.json": request})) == 0
 
     create_targets(warehouse.cleansed, {"loan_fees": {"loan_id": "INT", "fee": "DECIMAL(9,2)"}})
-    lineage = report_of("build-targets").select("target_column", "source_column")
+    lineage = report_of("build-targets", "--audit", database.name)
+    lineage = lineage.select("target_column", "source_column")
     assert bag(warehouse.cleansed["loan_fees"]) == bag([(7, Decimal("1.23"))])
     assert bag(lineage) == bag([("loan_id", "loan_id"), ("fee", "Sum")])
     assert bag(report_of("coverage").select(lineage.columns)) == bag(lineage)
@@ -86,6 +88,28 @@ def test_posted_mappings_fill_a_target(tapewright, report_of, warehouse, databas
     assert bag(database["loan_fees"].drop("key_range")) == bag([(7, Decimal("1.23"), "fees.csv")])
 
 
+def test_a_target_takes_its_keys_pins_and_defaults_from_options(
+    spark, report_of, warehouse, database
+):
+    def land(table, columns, year, *rows):
+        schema = "".join(f"{name} STRING, " for name in columns) + "ingestion_timestamp TIMESTAMP"
+        warehouse.raw.append(table, metadata_table(spark, [(*r, at(year)) for r in rows], schema))
+
+    land("fees", ["acct", "desk", "team"], 2023, ("07", "01", "x"), ("7", "2", "x"), ("", "", ""))
+    land("desks", ["desk", "team"], 2023, ("1", "north"))
+    create_targets(warehouse.cleansed, {"t": {"acct": "STRING", "team": "STRING"}})
+    options = ["--base", "fees", "--key", "acct", "--join-key", "desks=desk:INT"]
+    options += ["--pin", "team=desks", "--default", "team=none", "--audit", database.name]
+    report_of("build-targets", *options)
+    assert bag(warehouse.cleansed["t"]) == bag([("07", "north"), ("7", "none")])
+    assert database["t_set_aside"].count() == 1
+
+    land("desks", ["desk", "team"], 2024, ("2", "south"))
+    for _ in range(2):
+        report_of("build-targets", *options, "--since", "2024-01-01")
+        assert bag(warehouse.cleansed["t"]) == bag([("07", "north"), ("7", "south")])
+
+
 @pytest.mark.parametrize("command", ["describe", "columns", "mappings"])
 def test_listings_show_what_is_stored(spark, tapewright, warehouse, capsys, command):
     warehouse.raw.append("t", spark.sql("SELECT 'x' AS some_name"))

@@ -1,5 +1,8 @@
+from collections import defaultdict
+from datetime import timezone
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapewright.functions.names import given_name
@@ -9,10 +12,11 @@ from tapewright.operators.keyed_table import KeyedTable
 from tapewright.plans import inference, models, targets
 from tapewright.plans.onboarding import onboard
 from tapewright.plans.raw_rows import RawRows
+from tapewright.plans.recipes import Key, Recipe, Source, recipe_for
 from tapewright.plans.renaming import MappedTables, MappingError
 from tapewright.queries import mapping
 from tapewright.runtime import metadata_table
-from tapewright.schemas import BORROWERS, CO_BORROWERS, LOAD_TIME, RAW_TABLES
+from tapewright.schemas import BORROWERS, CO_BORROWERS, FEES, LOAD_TIME, LOANS, PAYMENTS, RAW_TABLES
 from tapewright.sources.snapshot import Snapshot
 from tests import brute_force
 from tests.odd_snapshot import odd_tables, write_snapshot
@@ -25,6 +29,10 @@ def text_table(spark, columns, rows):
     return metadata_table(spark, [(*map(str, row[:-1]), at(row[-1])) for row in rows], schema)
 
 
+def stored_records(table):
+    return pq.read_table(f"{data_dir('sf0.001')}/{table}.parquet").to_pylist()
+
+
 def target_by_hand(tables, suppliers, schema):
     """A target's source table for each column, and its rows from nested loops."""
     base = min(suppliers, key=lambda table: (-len(suppliers[table].keys() & schema), table))
@@ -68,11 +76,11 @@ def test_mapped_targets_equal_nested_loops_and_a_rerun_changes_nothing(spark, tm
 def test_a_recipe_with_a_pinned_column_rebuilds_the_borrowers_model(spark):
     snapshot = Snapshot(spark, data_dir("sf0.001"))
     relationship = "relationship_to_borrower"
-    recipe = targets.recipe_for(
+    recipe = recipe_for(
         MappedTables(snapshot.raw_tables(), registry_of(spark)),
         RAW_TABLES[BORROWERS],
-        pinned={relationship: targets.Source(CO_BORROWERS, relationship)},
-        join_keys={CO_BORROWERS: targets.Key("co_borrower_id", "UUID")},
+        pinned={relationship: Source(CO_BORROWERS, relationship)},
+        join_keys={CO_BORROWERS: Key("co_borrower_id", "UUID")},
     )
     model = repeat_rows(models.borrowers(models.ModelInputs(RawRows(snapshot))))
     rebuilt = recipe.rows(snapshot).fillna({relationship: ""})
@@ -151,15 +159,156 @@ def test_joins_are_inferred_over_two_hops_and_past_false_friends(spark, database
     ],
 )
 def test_the_load_rule_follows_how_keys_have_arrived(spark, arrivals, rule):
-    sources = {"id": targets.Source("t", "id")}
-    recipe = targets.Recipe({"id": "INT"}, "t", targets.Key("id", "INT"), sources)
+    sources = {"id": Source("t", "id")}
+    recipe = Recipe({"id": "INT"}, "t", Key("id", "INT"), sources)
     assert inference.infer_load_rule({"t": text_table(spark, "id", arrivals)}, [recipe]) is rule
 
 
 def test_inference_finds_the_loan_key_and_the_lenders_own_feeds(spark):
-    described = mapping.build_targets_inferred_joins(spark, data_dir("sf0.001")).collect()
+    described = mapping.build_targets_inferred_joins(spark, data_dir("sf0.01")).collect()
     assert {row.key_column for row in described} == {"loan_id"}
     feeds = {row.base_table for row in described if row.target_table == "loan_payments"}
     assert feeds == {"payment_history", "south_remit_daily"}
     paths = {row.join_path for row in described if row.target_table == "secured_assets"}
     assert paths == {None, "collateral_details.loan_id = loan_master_data.loan_id"}
+    paths = {row.join_path for row in described if row.target_table == "loan_terms"}
+    assert paths == {None, "north_loan_tape.LoanNo = loan_master_data.loan_id"}
+
+
+@pytest.mark.parametrize(("n_lettered", "n_others"), [(4, 300), (6, 50)])
+def test_no_row_is_lost_to_the_type_of_its_key(spark, new_database, n_lettered, n_others):
+    ids = [f"A-{n}" if n < n_lettered else str(n) for n in range(100)]
+    raw = {
+        "terms": text_table(spark, "id amount rate", [(key, 1.5, 2.5, 2023) for key in ids]),
+        "notes": text_table(spark, "id note", [(10 + n % 50, "x", 2023) for n in range(n_others)]),
+    }
+    figures = {"amount": "DOUBLE", "rate": "DOUBLE", "note": "STRING"}
+    keys = {"text": {"id": "STRING"}, "number": {"id": "INT"}, "none": {}}
+    schemas = {table: key | figures for table, key in keys.items()}
+    inferred = inference.infer_targets(spark, MappedTables(raw, registry_of(spark)), schemas)
+    cleansed, audit = new_database(), new_database()
+    targets.load_targets(inferred, raw, cleansed)
+
+    n_set_aside = targets.set_aside_keyless_rows(inferred, raw, audit)
+    assert n_set_aside == {"text": 0, "number": n_lettered, "none": 0}
+    assert bag(audit["number_set_aside"].select("key_text")) == bag(zip(ids[:n_lettered]))
+    assert bag(cleansed["text"].select("id")) == bag(zip(ids))
+    for table, n in n_set_aside.items():
+        assert bag(cleansed[table].select("note")) == {("x",): 50, (None,): 50 - n}
+
+
+def test_tables_with_one_key_are_joined_directly_however_little_they_overlap(spark, database):
+    """Loans 8 and 9 are on the tape and in the master, but have no payment."""
+    raw = {
+        "tape": text_table(spark, "id rate fee", [(n, 0.5, 1.5, 2023) for n in range(10)]),
+        "master": text_table(spark, "id town", [(n, f"T{n}", 2023) for n in range(6, 30)]),
+        "payments": text_table(spark, "id", [(n, 2023) for n in range(30) if n not in (8, 9)]),
+    }
+    schema = {"id": "INT", "rate": "DOUBLE", "fee": "DOUBLE", "town": "STRING"}
+    inferred = inference.infer_targets(spark, MappedTables(raw, registry_of(spark)), {"t": schema})
+    targets.load_targets(inferred, raw, database)
+    direct = raw["tape"].join(raw["master"], "id", "left").selectExpr("int(id)", "town")
+    assert bag(database["t"].select("id", "town")) == bag(direct)
+
+
+def test_fees_are_found_to_reach_loans_and_agents_through_accounts(spark):
+    described = mapping.build_servicer_targets_inferred(spark, data_dir("sf0.001"))
+    income = {row.target_column: row for row in described.collect() if row[0] == "fee_income"}
+    first = "servicer_fees.account_no = servicer_accounts.account_no, servicer_accounts."
+    assert income["product"].join_path == first + "loan_id = loan_master_data.loan_id"
+    assert income["team"].join_path == first + "agent_id = servicer_agents.agent_id"
+    has_key = [bool(fee["account_no"]) for fee in stored_records(FEES)]
+    counts = income["team"].n_rows, income["team"].n_set_aside
+    assert counts == (has_key.count(True), has_key.count(False))
+
+
+def test_existing_targets_keep_their_definitions_and_the_rows_of_other_loans(spark, tmp_path):
+    tables = odd_tables()
+    snapshot = Snapshot(spark, write_snapshot(tmp_path, tables))
+    suppliers = MappedTables(snapshot.raw_tables(), snapshot["field_mappings"]).suppliers
+    early = {t: [row for row in tables[t] if row[-1] < at(2024)] for t in RAW_TABLES}
+    later = {t: [row for row in tables[t] if row[-1] >= at(2024)] for t in RAW_TABLES}
+
+    expected = []
+    for table, schema in targets.read_definitions(snapshot["target_columns"]).items():
+        old, new = (target_by_hand(part, suppliers, schema)[1] for part in (early, later))
+        kept = []
+        if "loan_id" in schema:
+            key = list(schema).index("loan_id")
+            kept = [row for row in old if row[key] not in {other[key] for other in new}]
+            assert kept
+        for number, (column, values) in enumerate(zip(schema, zip(*bag(kept + new).elements())), 1):
+            counts = len(values), len(kept), values.count(None), len(set(values) - {None})
+            expected.append((table, column, number, schema[column], *counts))
+    assert bag(mapping.fill_existing_targets(spark, str(tmp_path))) == bag(expected)
+
+
+def test_existing_targets_need_both_databases(spark, database):
+    for names in (database.name, "absent"), ("absent", database.name):
+        with pytest.raises(ValueError, match="no database 'absent'"):
+            targets.fill_existing(spark, *names)
+
+
+def test_pinned_columns_equal_nested_loops(spark):
+    def matches(row, others, key, kind):
+        own = brute_force.typed(row[key], kind)
+        found = [other for other in others if brute_force.typed(other[key], kind) == own]
+        return found if found and own is not None else [{}]
+
+    own = "borrower_id co_borrower_id loan_id first_name last_name dob income credit_score".split()
+    loans, partners, expected = stored_records(LOANS), stored_records(CO_BORROWERS), []
+    for row in stored_records(BORROWERS):
+        for loan in matches(row, loans, "loan_id", "INT"):
+            for partner in matches(row, partners, "co_borrower_id", "UUID"):
+                joined = partner.get("relationship_to_borrower") or "", loan.get("loan_type")
+                texts, kinds = [*map(row.get, own), *joined], mapping.BORROWER_PARTNERS.values()
+                expected.append(tuple(map(brute_force.typed, texts, kinds)))
+    found = mapping.build_target_pinned_columns(spark, data_dir("sf0.001"))
+    assert bag(found) == bag(row for row in expected if row[2] is not None)
+
+
+def test_targets_with_text_keys_equal_full_builds_by_hand(spark):
+    raw_columns = {
+        "account_fees": ("charged_on fee_kind fee_amount", "service_tier"),
+        "agent_caseloads": ("boarded_on boarded_balance service_tier", "team fax_number"),
+    }
+    definitions = targets.read_definitions(Snapshot(spark, data_dir("sf0.001"))["servicer_targets"])
+
+    def is_old(row):
+        return row[LOAD_TIME].replace(tzinfo=timezone.utc) < at(2024, 12)
+
+    expected = []
+    for target, (*tables, key, amount) in mapping.TEXT_KEY_TARGETS.items():
+        schema, sides = definitions[target], (defaultdict(list), defaultdict(list))
+        for table, side in zip(tables, sides):
+            for row in stored_records(table):
+                side[brute_force.typed(row[key], schema[key])].append(row)
+        for value in filter(None, sides[0]):
+            ours, theirs = sides[0][value], sides[1][value]
+            cells = [
+                (column, brute_force.typed(row.get(column), schema.get(column, "STRING")))
+                for pair in product(ours, theirs or [{}])
+                for row, columns in zip(pair, raw_columns[target])
+                for column in columns.split()
+            ]
+            touched = not all(map(is_old, ours + theirs))
+            before = sum(map(is_old, ours)) * max(sum(map(is_old, theirs)), 1)
+            after, n_null = len(ours) * max(len(theirs), 1), sum(cell is None for _, cell in cells)
+            total = sum(cell or 0 for column, cell in cells if column == amount)
+            expected.append((target, value, touched, before, after, n_null, total))
+    assert bag(mapping.load_text_key_targets(spark, data_dir("sf0.001"))) == bag(expected)
+
+
+def test_a_tape_may_have_text_keys(spark, tmp_path, database):
+    table, schema = KeyedTable(database, "t", "ref"), {"ref": "STRING", "n": "INT"}
+    for name, text in {"a": "ref,n\nA-7,1\n007,1\n7,1\n,1\n", "b": "ref,n\n7,2\n"}.items():
+        onboard(deliver(spark, tmp_path / name, {name: text}), registry_of(spark), schema, table)
+    assert bag(table.read()) == bag([("A-7", 1, "a"), ("007", 1, "a"), ("7", 2, "b")])
+
+
+def test_the_inventory_shows_a_column_that_was_added_to_the_files(spark, tmp_path):
+    folder, path = write_snapshot(tmp_path, odd_tables()), tmp_path / f"{PAYMENTS}.parquet"
+    payments = pq.read_table(path)
+    pq.write_table(payments.add_column(1, "fee", payments["loan_id"]), path)
+    assert ("raw", PAYMENTS, 2, "fee", "string") in bag(mapping.table_definitions(spark, folder))
+    assert ("fee",) in bag(mapping.distinct_column_names(spark, folder))
