@@ -5,6 +5,7 @@ nothing. So where rows may repeat, the hot keys are looked for beforehand. They
 task joins a row: the result is the same whichever keys are taken for hot.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +49,8 @@ def lot_of(rows: DataFrame) -> Column:
 
     It doesn't depend on the order of rows, so a task that is run again gives the same.
     """
-    return F.hash(*map(quoted, rows.columns)).cast("long") + F.spark_partition_id()
+    hashable = [quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    return F.hash(*hashable).cast("long") + F.spark_partition_id()
 
 
 def salted(

@@ -82,8 +82,8 @@ def borrowers(inputs: ModelInputs) -> DataFrame:
     relationship = "relationship_to_borrower"
     own = inputs.raw.typed(BORROWERS).drop(relationship)
     partners = inputs.raw.typed(CO_BORROWERS, "co_borrower_id", relationship)
-    matched = joins.left_join(own, partners, "co_borrower_id", hot_keys(own, "co_borrower_id"))
-    return matched.fillna({relationship: ""})
+    hot, crowded = (hot_keys(side, "co_borrower_id") for side in (own, partners))
+    return joins.left_join(own, partners, "co_borrower_id", hot, crowded).fillna({relationship: ""})
 
 
 def collateral(inputs: ModelInputs) -> DataFrame:

@@ -147,7 +147,8 @@ def vintage_curves(raw: RawRows) -> DataFrame:
     a row for every age from 0 to the greatest at which any of its loans was reported on at all.
     """
     is_serious = F.col("delinquency_status") >= SERIOUS_DAYS_PAST_DUE
-    reports = raw.typed(DELINQUENCY).groupBy(LOAN_ID).agg(
+    by_loan = raw.typed(DELINQUENCY).groupBy(LOAN_ID)
+    reports = by_loan.agg(
         F.min(F.when(is_serious, F.col("last_reported_date"))).alias("first_serious"),
         F.max("last_reported_date").alias("last_report"),
     )
