@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from tapewright.llm.frames import store
 _ROWS_PER_BLOCK = 2048
 _QUERIES_PER_BLOCK = 512
 _COMPONENTS_AT_ONCE = 1 << 21
+_CANDIDATES_AT_ONCE = 1 << 19
 _MOST_PROBES = 1 << 14
 
 
@@ -149,10 +151,17 @@ def _search(items: DataFrame, entries: DataFrame, k: int) -> DataFrame:
     """Rank, for each query, the rows that share a key with it."""
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A query meets many buckets in one task, which passes on only its best of them."""
+        found, n_found = [], 0
         for batch in batches:
             for queries, rows in zip(batch["left"], batch["right"]):
-                nearest = _nearest_in_block(queries.values, rows.values, k)
-                yield pa.record_batch(nearest, names=["query_id", "vec_id", "score"])
+                if n_found > _CANDIDATES_AT_ONCE:
+                    yield _best(*pa.concat_batches(found).columns, k)
+                    found, n_found = [], 0
+                found.append(_nearest_in_block(queries.values, rows.values, k))
+                n_found += len(found[-1])
+        if found:
+            yield _best(*pa.concat_batches(found).columns, k)
 
     load = F.when(F.col("is_left"), 1 / _QUERIES_PER_BLOCK).otherwise(1 / _ROWS_PER_BLOCK)
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -165,7 +174,7 @@ def _search(items: DataFrame, entries: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _nearest_in_block(queries: pa.StructArray, rows: pa.StructArray, k: int) -> list[np.ndarray]:
+def _nearest_in_block(queries: pa.StructArray, rows: pa.StructArray, k: int) -> pa.RecordBatch:
     """A matrix product shortlists, allowing for its rounding, and plain differences decide."""
     query_ids, row_ids = queries.field("id").to_numpy(), rows.field("id").to_numpy()
     vectors = _matrix(pa.concat_arrays([queries.field("vector"), rows.field("vector")]))
@@ -180,9 +189,17 @@ def _nearest_in_block(queries: pa.StructArray, rows: pa.StructArray, k: int) ->
     n_parts = len(asking) * vectors.shape[1] // _COMPONENTS_AT_ONCE + 1
     parts = zip(np.array_split(asking, n_parts), np.array_split(listed, n_parts))
     scores = np.concatenate([np.linalg.norm(ours[i] - theirs[j], axis=1) for i, j in parts])
-    order = np.lexsort((row_ids[listed], scores, asking))
-    best = order[np.arange(len(asking)) - np.searchsorted(asking, asking) < k]
-    return [query_ids[asking[best]], row_ids[listed[best]], scores[best]]
+    return _best(query_ids[asking], row_ids[listed], scores, k)
+
+
+def _best(query_ids: ArrayLike, row_ids: ArrayLike, scores: ArrayLike, k: int) -> pa.RecordBatch:
+    """The `k` nearest distinct candidates of each query."""
+    columns = [np.asarray(column) for column in (query_ids, row_ids, scores)]
+    order = np.lexsort((columns[1], columns[2], columns[0]))
+    order = order[run_starts(columns[0][order], columns[1][order])]
+    asking = columns[0][order]
+    order = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
+    return pa.record_batch([column[order] for column in columns], ["query_id", "vec_id", "score"])
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -40,7 +40,7 @@ def prose(rng: random.Random, n_words: int, syllables: str = "ba ke lo mi nu ra
 def corpus(spark: SparkSession, rows: Mapping[int, str | None] | Iterable[tuple]) -> DataFrame:
     """Documents from their leading columns, with extra columns of clashing names."""
     rows = rows.items() if isinstance(rows, Mapping) else rows
-    docs = metadata_table(spark, [(*row, None, None)[:4] for row in rows], DOCUMENTS)
+    docs = metadata_table(spark, [(*row, None, None, None)[:4] for row in rows], DOCUMENTS)
     return docs.coalesce(3).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
