@@ -22,6 +22,7 @@ from tapewright.llm.frames import arrow_schema, beside, chunks, map_chunks, stor
 from tapewright.llm.tokenization import TextEncoder
 from tapewright.llm.words import cut
 from tapewright.operators.running_totals import total_before
+from tapewright.runtime import task_count
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long,"
@@ -73,7 +74,8 @@ def pack_documents(
         )
 
     sharded = beside(rows, _shards(rows, weighting, shard_bytes))
-    return sharded.groupBy("shard").applyInArrow(pack, _PIECES)
+    dealt = sharded.repartitionById(task_count(docs.sparkSession), "shard")
+    return dealt.groupBy("shard").applyInArrow(pack, _PIECES)
 
 
 def training_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -127,7 +129,7 @@ def _shards(rows: DataFrame, weighting: Weighting, shard_bytes: int) -> DataFram
     sized = sized.agg(F.min("subject").alias("subject"), F.sum("n_bytes").alias("n_bytes"))
     load = F.col("n_bytes") + _BYTES_PER_DOCUMENT
     lined_up = total_before(store(sized, "subjects"), "ahead", load, ["subject", "doc_id"])
-    return lined_up.selectExpr("doc_id", f"ahead DIV {shard_bytes} AS shard")
+    return lined_up.selectExpr("doc_id", f"int(ahead DIV {shard_bytes}) AS shard")
 
 
 def _read_shard(

@@ -2,8 +2,10 @@
 
 import json
 import os
+import re
+from array import array
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,14 +28,21 @@ _CLASSES = bytes(
     for byte in range(256)
 )
 
+# Latin letters up to U+017F, in UTF-8, after at most one space.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[^\x97\xB7]|[\xC4\xC5].)++")
+
+# A byte-level vocabulary spells visible bytes as themselves, and the others in turn from U+0100.
+_INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_ALPHABET = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+
 
 class TextEncoder:
     """A file of the `tokenizers` library, by default `DEFAULT_TOKENIZER` in `$TOKENIZER_DIR`.
 
     The file is read where the job is submitted, and broadcast. A plain byte-level tokenizer never
-    joins a visible character to the blank after it, or a letter to a full stop or comma. So for one
-    of those, texts are cut there and the pieces are cached. Any other gets the texts whole. The ids
-    are those of `Tokenizer.encode(text, add_special_tokens=False)` either way.
+    joins a visible character to the blank after it, or a letter to a full stop, a comma or a lone
+    line feed. So for one of those, texts are cut there and the pieces are cached. Any other gets
+    the texts whole. The ids are those of `encode(text, add_special_tokens=False)` either way.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -62,14 +71,15 @@ class TextEncoder:
             definition["parsed"] = Tokenizer.from_str(definition["json"])
         return definition["parsed"]
 
-    def _encode_each(self, pieces: list[bytes]) -> list[bytes]:
-        # Spark already gives each core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        strings = [piece.decode() for piece in pieces]
-        ids = [each.ids for each in self._tokenizer.encode_batch_fast(strings, False, False)]
-        packed = np.fromiter(chain.from_iterable(ids), np.uint32).tobytes()
-        offsets = 4 * offsets_of(np.fromiter(map(len, ids), np.int64))
-        return [packed[start:end] for start, end in pairwise(offsets.tolist())]
+    def _encode_each(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """A plain word needs no splitting, and goes straight to the tokenizer's model."""
+        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
+        for piece in pieces:
+            if self._by_words and _PLAIN_WORD.fullmatch(piece):
+                ids = [token.id for token in merge(piece.decode("latin-1").translate(_ALPHABET))]
+            else:
+                ids = tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+            yield array("I", ids).tobytes()
 
 
 def _keeps_words_apart(definition: dict) -> bool:
@@ -80,7 +90,7 @@ def _keeps_words_apart(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not any(definition.get(step) for step in ("normalizer", "truncation", "padding"))
         and not any(
-            token["rstrip"] or set(token["content"]) & set(" \n.,")
+            token["rstrip"] or token["content"].isalpha() or set(token["content"]) & set(" \n.,")
             for token in definition.get("added_tokens", ())
         )
     )
@@ -92,5 +102,6 @@ def _word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     kinds[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_edge = np.ones(len(data) + 1, bool)
     is_edge[1:-1] = kinds[:-1] & (kinds[1:] // _BLANK)
+    is_edge[1:-1] |= is_edge[:-2] & (data[:-1] == ord("\n")) & (kinds[1:] & _LETTER > 0)
     is_edge[bounds] = True
     return np.flatnonzero(is_edge)

@@ -56,7 +56,7 @@ def sequence_lengths(pieces, texts, window):
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_cached_words_give_the_ids_of_whole_texts(spark, name):
     rng = random.Random(4)
-    parts = [*"ab.,'s1é  \n\n\t\r\x85\xa0 　\x1c字😀", "'ll", "...", "<|endoftext|>"]
+    parts = [*"ab.,'s1éł×  \n\n\t\r\x85\xa0 　\x1c字😀", "'ll", "...", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(20_000)]
     path = tokenizer_path(name)
     encoder, plain = TextEncoder(spark, path), Tokenizer.from_file(path)
@@ -66,7 +66,7 @@ def test_cached_words_give_the_ids_of_whole_texts(spark, name):
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
-def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark):
+def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, capsys):
     rng = random.Random(5)
     texts = dict(enumerate([*ODD_TEXTS, " a" * 63, *["same text"] * 200]))
     texts |= {n: prose(rng, rng.randrange(60)) for n in range(300, 400)}
@@ -77,6 +77,8 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark):
     assert n_shards > 3 and sum(length < 64 for length in lengths) <= n_shards
     again = pack_documents(docs.repartition(7), window=64, shard_bytes=20_000)
     assert bag(again) == bag(piece.values() for piece in pieces)
+    again.explain()
+    assert "hashpartitioning(shard" not in capsys.readouterr().out
 
 
 def test_documents_on_one_subject_share_their_sequences(spark):
