@@ -12,11 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.llm.arrays import scramble
-from tapewright.llm.frames import map_chunks, store, sum_over_chunks, texts
+from tapewright.llm.frames import map_chunks, only, store, sum_over_chunks, texts
 from tapewright.llm.words import WITH_PUNCTUATION, Words
 from tapewright.operators.running_totals import total_before
 
 N_BUCKETS = 1 << 14
+MOST_BROADCAST_IDS = 2_000_000
+
+
+def target_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is among the chosen, such as those with a good label.
+
+    These are usually few, and then no text is shuffled to find them.
+    """
+    ids = chosen.select("doc_id")
+    if ids.count() > MOST_BROADCAST_IDS:
+        return only(docs, ids)
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi")
 
 
 def importance_weights(docs: DataFrame, target: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewright.llm.frames import only
-from tapewright.llm.importance import resample
+from tapewright.llm.importance import resample, target_documents
 from tapewright.llm.jaccard_join import near_duplicate_groups
 from tapewright.llm.license_scan import scan_licenses
 from tapewright.llm.mixing import mix_sources
@@ -106,7 +105,7 @@ def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
     [share] = labels.selectExpr("coalesce(avg(CAST(quality = 1 AS INT)), 1)").first()
-    drawn = resample(docs, only(docs, labels.where("quality = 1")), share)
+    drawn = resample(docs, target_documents(docs, labels.where("quality = 1")), share)
     return drawn.withColumn("held_out", is_held_out())
 
 
