@@ -41,7 +41,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     suspects = store(_suspects(texts(docs), window), "suspects")
     walks = _walks(suspects, window)
     paths = store(compact(store(repeated_edges(walks), "edges")), "paths")
-    occurrences = counted_lookup(walks.drop("follower"), paths, "edge", "n")
+    occurrences = counted_lookup(walks.drop("follower"), paths.hint("shuffle_hash"), "edge", "n")
     read_back = _digests(beside(suspects.drop("runs"), _runs(occurrences)), window)
     read_back = store(read_back, "occurrences")
     repeats = counted_lookup(read_back, _shared(read_back, "digest"), "digest", "n")
