@@ -8,6 +8,7 @@ Each join takes the `hot` keys of its first table, from `skew.hot_keys`, and sal
 splits other hot keys at run time, which is enough for a table of distinct rows.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ COPIES = "_copies"
 COPIES_PER_RUN = 65_536
 
 _MATCHES_PER_SHARD = 1024
+_MOST_COPIES_IN_PLACE = 16
+_MOST_COPIES_PER_TASK = 1024 * COPIES_PER_RUN
 
 
 def lookup(
@@ -190,18 +193,41 @@ def repeat_rows(
     if task:
         runs = runs.withColumn("_task", task(lot_of(runs)).cast("int"))
     dealt = runs.repartitionById(n_tasks, "_task") if task else runs.repartition(n_tasks)
-    copies = f"explode(array_repeat(true, CAST(least(_left, {COPIES_PER_RUN}) AS INT))) AS _copy"
-    return dealt.selectExpr(*columns, copies).drop("_copy")
+    return _copied(dealt, columns, f"least(_left, {COPIES_PER_RUN})")
+
+
+def repeat_stored_rows(counted: DataFrame) -> DataFrame:
+    """Like `repeat_rows`, for a stored table, which is cheap to measure and to read in two parts.
+
+    Rows with few copies are written out where they are read. Only the others are shuffled, to as
+    many tasks as their copies need. A result that fits one run takes one task, and so one file.
+    """
+    if COPIES not in counted.columns:
+        return counted
+    columns = [quoted(column) for column in counted.columns if column != COPIES]
+    is_heavy = F.col(COPIES) > _MOST_COPIES_IN_PLACE
+    sums = counted.agg(F.sum(COPIES), F.sum(F.when(is_heavy, F.col(COPIES)))).collect()[0]
+    n_rows, n_heavy = (total or 0 for total in sums)
+    if n_rows <= COPIES_PER_RUN:
+        return _copied(counted, columns, COPIES).coalesce(1)
+    light = _copied(counted.where(~is_heavy), columns, COPIES)
+    if not n_heavy:
+        return light
+    n_busy = min(math.ceil(n_heavy / COPIES_PER_RUN), task_count(counted.sparkSession))
+    n_tasks = max(n_busy, math.ceil(n_heavy / _MOST_COPIES_PER_TASK))
+    return light.union(repeat_rows(counted.where(is_heavy), n_tasks))
 
 
 def repeat_measured_rows(counted: DataFrame) -> DataFrame:
-    """Like `repeat_rows`, with no more tasks than the rows need, so few rows make few files."""
+    """Like `repeat_stored_rows`, for a table that is not stored yet."""
     if COPIES not in counted.columns:
         return counted
-    counted = materialize(counted, "counted-rows")
-    n_rows = counted.agg(F.sum(COPIES)).collect()[0][0] or 0
-    n_needed = n_rows // COPIES_PER_RUN + 1
-    return repeat_rows(counted, min(n_needed, task_count(counted.sparkSession)))
+    return repeat_stored_rows(materialize(counted, "counted-rows"))
+
+
+def _copied(rows: DataFrame, columns: Sequence[str], count: str) -> DataFrame:
+    copies = f"explode(array_repeat(true, CAST({count} AS INT))) AS _copy"
+    return rows.selectExpr(*columns, copies).drop("_copy")
 
 
 def _sharded_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tapewright.functions.names import quoted
-from tapewright.operators.joins import COPIES, as_counted, counted_lookup, repeat_rows
+from tapewright.operators.joins import (
+    COPIES,
+    as_counted,
+    counted_lookup,
+    repeat_rows,
+    repeat_stored_rows,
+)
 from tapewright.runtime import materialize, task_count
 from tapewright.sources.database import Database
 
@@ -96,7 +102,7 @@ class KeyedTable:
         ranges = self.ranges_of(keys)
         untouched = self._without_keys(self.read(ranges), keys)
         if untouched is None and ranges is None:
-            self.database.replace(self.name, repeat_rows(rows))
+            self.database.replace(self.name, repeat_stored_rows(rows))
         elif not keys.isEmpty():
             if untouched is not None:
                 rows = as_counted(untouched).unionByName(as_counted(rows))

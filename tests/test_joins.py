@@ -146,3 +146,22 @@ def test_the_copies_of_a_single_row_are_made_by_many_tasks(spark):
     rows = repeat_rows(counted)
     assert bag(rows.groupBy("v").count()) == bag([("a", 1_000_003), ("b", 1)])
     assert largest_task_share(rows) < 0.2
+
+
+def test_of_a_stored_table_only_rows_with_many_copies_are_shuffled(spark, capsys):
+    light = spark.range(50_000).selectExpr("id AS v", f"id % 3 + 1 AS {COPIES}")
+    joins.repeat_measured_rows(light).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    counted = light.union(spark.sql("VALUES (-1L, 1000003L), (-2L, 16L), (NULL, 17L)"))
+    rows = joins.repeat_measured_rows(counted)
+    assert bag(rows.groupBy("v").count()) == bag(counted)
+    assert largest_task_share(rows) < 0.2
+
+
+@pytest.mark.parametrize("n_rows", [0, 100])
+def test_few_copies_are_written_by_one_task(spark, n_rows):
+    counted = spark.range(n_rows).selectExpr("id AS v", f"id + 1 AS {COPIES}")
+    rows = joins.repeat_measured_rows(counted)
+    assert bag(rows.groupBy("v").count()) == bag(counted)
+    assert rows.rdd.getNumPartitions() == 1
