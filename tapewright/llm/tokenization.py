@@ -2,19 +2,19 @@
 
 import json
 import os
-import re
 from array import array
-from collections.abc import Iterator
-from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tapewright.llm.arrays import offsets_of, ranges
-from tapewright.llm.words import WordCache, cut, distinct, utf8
+from tapewright.llm.arrays import offsets_of
+from tapewright.llm.id_cache import Encoded, IdCache
+from tapewright.llm.words import cut, utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -28,12 +28,17 @@ _CLASSES = bytes(
     for byte in range(256)
 )
 
-# Latin letters up to U+017F, in UTF-8, after at most one space.
-_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[^\x97\xB7]|[\xC4\xC5].)++")
+# Latin letters up to U+017F, after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſ]+$"
+_WORDS_PER_CALL = 32
+# A byte that UTF-8 never uses.
+_SEPARATOR = 0xFF
 
 # A byte-level vocabulary spells visible bytes as themselves, and the others in turn from U+0100.
 _INVISIBLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
-_ALPHABET = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
+_ALPHABET = np.array(
+    [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)], "<u2"
+)
 
 
 class TextEncoder:
@@ -48,38 +53,68 @@ class TextEncoder:
     def __init__(self, spark: SparkSession, path: str | None = None):
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         definition = Path(path).read_text(encoding="utf-8")
-        self._by_words = _keeps_words_apart(json.loads(definition))
-        self._definition = spark.sparkContext.broadcast({"json": definition})
-        self._cache = WordCache(spark)
+        parsed = json.loads(definition)
+        self._by_words, self._separator_id = _keeps_words_apart(parsed), _separator_id(parsed)
+        # A worker keeps a broadcast value from task to task, and with it what is added there.
+        self._shared = spark.sparkContext.broadcast({"json": definition})
 
     def encode(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, end to end, and each text's offset in them."""
+        if not self._by_words:
+            ids, counts = self._encode_singly(values)
+            return ids, offsets_of(counts)
         data, bounds = utf8(values)
-        edges = _word_edges(data, bounds) if self._by_words else bounds
-        pieces, numbers = distinct(cut(data, edges))
-        packed, offsets = utf8(pa.array(self._cache.map(self._encode_each, pieces), pa.binary()))
-        offsets //= 4
-        lengths = np.diff(offsets)[numbers]
-        ids = packed.view(np.uint32)[ranges(offsets[numbers], lengths)]
-        firsts = np.searchsorted(edges, bounds) if self._by_words else np.arange(len(bounds))
-        return ids, offsets_of(lengths)[firsts]
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        definition = self._definition.value
-        if "parsed" not in definition:
-            definition["parsed"] = Tokenizer.from_str(definition["json"])
-        return definition["parsed"]
-
-    def _encode_each(self, pieces: list[bytes]) -> Iterator[bytes]:
-        """A plain word needs no splitting, and goes straight to the tokenizer's model."""
-        tokenizer, merge = self._tokenizer, self._tokenizer.model.tokenize
-        for piece in pieces:
-            if self._by_words and _PLAIN_WORD.fullmatch(piece):
-                ids = [token.id for token in merge(piece.decode("latin-1").translate(_ALPHABET))]
-            else:
-                ids = tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-            yield array("I", ids).tobytes()
+        edges = _word_edges(data, bounds)
+        ids, counts = self._worker["cache"].encode(cut(data, edges), self._encode_pieces)
+        return ids, offsets_of(counts)[np.searchsorted(edges, bounds)]
+
+    @property
+    def _worker(self) -> dict:
+        state = self._shared.value
+        if "cache" not in state:
+            tokenizer = Tokenizer.from_str(state["json"])
+            state.update(whole=tokenizer, model_only=Tokenizer(tokenizer.model), cache=IdCache())
+        return state
+
+    def _encode_pieces(self, pieces: pa.Array) -> Encoded:
+        if self._separator_id is None:
+            return self._encode_singly(pieces)
+        is_plain = pc.match_substring_regex(pieces.cast(pa.large_string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        counts = np.empty(len(pieces), np.int64)
+        plain_ids, counts[is_plain] = self._encode_together(pieces.filter(is_plain))
+        other_ids, counts[~is_plain] = self._encode_singly(pieces.filter(~is_plain))
+        ids, from_plain = np.empty(counts.sum(), np.uint32), np.repeat(is_plain, counts)
+        ids[from_plain], ids[~from_plain] = plain_ids, other_ids
+        return ids, counts
+
+    def _encode_singly(self, values: pa.Array) -> Encoded:
+        tokenizer, ids, ends = self._worker["whole"], array("I"), [0]
+        for text in values.cast(pa.large_string()).to_pylist():
+            ids.fromlist(tokenizer.encode(text, add_special_tokens=False).ids)
+            ends.append(len(ids))
+        return np.asarray(ids), np.diff(ends)
+
+    def _encode_together(self, words: pa.Array) -> Encoded:
+        """Plain words need no splitting, so the model gets many at once, with separators."""
+        (data, bounds), model, ids = utf8(words), self._worker["model_only"], array("I")
+        spelled = _ALPHABET[np.insert(data, bounds[1:], _SEPARATOR)].tobytes().decode("utf-16-le")
+        starts = (bounds + np.arange(len(bounds)))[:-1:_WORDS_PER_CALL]
+        for start, end in pairwise([*starts.tolist(), len(spelled)]):
+            ids.fromlist(model.encode(spelled[start:end]).ids)
+        ids = np.asarray(ids)
+        is_end = ids == self._separator_id
+        return ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+
+
+def _separator_id(definition: dict) -> int | None:
+    """The id of `_SEPARATOR`, if the model does nothing but merge, and merges it with nothing."""
+    model, symbol = definition["model"], chr(_ALPHABET[_SEPARATOR])
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if "merges" not in model or any(map(model.get, options)):
+        return None
+    stands_alone = [token for token in model["vocab"] if symbol in token] == [symbol]
+    return model["vocab"][symbol] if stands_alone else None
 
 
 def _keeps_words_apart(definition: dict) -> bool:

@@ -17,8 +17,10 @@ AT_BLANKS = bytes(chr(byte) not in string.whitespace for byte in range(256))
 AT_PUNCTUATION = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 WITH_PUNCTUATION = bytes(map(sum, zip(AT_BLANKS, AT_PUNCTUATION)))
 
+# The masks that keep from none to all eight bytes of a number.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 _BASE = 0x9E3779B97F4A7C15
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def utf8(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +72,7 @@ class Words:
         """A 64-bit hash of each word. One of up to 16 bytes is just its first and its last 8."""
         padded, lengths = self.data.tobytes() + bytes(8), self.ends - self.starts
         eights = np.ndarray(len(self.data), "<u8", padded, strides=1)
-        own = _LOW_BYTES.take(lengths, mode="clip")
+        own = LOW_BYTES.take(lengths, mode="clip")
         head, tail = eights[self.starts] & own, eights[np.maximum(self.starts, self.ends - 8)] & own
         hashes = scramble(scramble(head) + tail + lengths.view(np.uint64) * np.uint64(_BASE))
         long = np.flatnonzero(lengths > 16)

@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tapewright.llm import queries
+from tapewright.llm.id_cache import IdCache
 from tapewright.llm.packing import pack_documents, training_sequences
 from tapewright.llm.tokenization import DEFAULT_TOKENIZER, TextEncoder
 from tapewright.runtime import metadata_table
@@ -66,6 +67,33 @@ def test_cached_words_give_the_ids_of_whole_texts(spark, name):
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_plain_words_that_are_encoded_together_keep_their_own_ids(spark):
+    rng = random.Random(7)
+    letters = [chr(code) for code in range(0x180) if chr(code).isalpha()] + [*"etaoin" * 60]
+    words = ["".join(rng.choices(letters, k=rng.randrange(1, 25))) for _ in range(5000)]
+    texts = [*words, " ".join(words), "a" * 100_000]
+    ids, offsets = TextEncoder(spark).encode(pa.array(texts))
+    expected = Tokenizer.from_file(tokenizer_path()).encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [own.ids for own in expected]
+
+
+@pytest.mark.parametrize("slot_bits, pool_size", [(0, 10**6), (4, 10), (4, 3000), (20, 10**6)])
+def test_the_cache_confuses_no_pieces_however_crowded_it_is(slot_bits, pool_size):
+    rng, cache, computed = random.Random(8), IdCache(slot_bits, pool_size), []
+    alike = [b"\0" * size + end for size in range(20) for end in (b"", b"a", b"\x10")]
+
+    def bytes_as_ids(pieces):
+        pieces = pieces.to_pylist()
+        computed.extend(pieces)
+        return np.frombuffer(b"".join(pieces), np.uint8), np.array([*map(len, pieces)], np.int64)
+
+    for _ in range(30):
+        pieces = rng.choices(alike, k=rng.randrange(100))
+        ids, counts = cache.encode(pa.array(pieces, pa.large_binary()), bytes_as_ids)
+        assert (bytes(ids.tolist()), counts.tolist()) == (b"".join(pieces), [*map(len, pieces)])
+    assert (computed.count(b"a") == 1) == (slot_bits == 20)
+
+
 def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, capsys):
     rng = random.Random(5)
     texts = dict(enumerate([*ODD_TEXTS, " a" * 63, *["same text"] * 200]))
