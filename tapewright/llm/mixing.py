@@ -1,16 +1,15 @@
 """Interleave sources so that every prefix of the stream has their target weights.
 
 Each source's documents are shuffled and cut into blocks, and the stream has one block in each slot.
-Block j, from 0, of a source with weight w is released at slot floor(j / w) and is due before slot
-ceil((j + 1) / w). Serving the released block with the earliest deadline meets every deadline, so
-no source is ever a whole block ahead or behind. See Baruah et al., "Proportionate Progress: A
-Notion of Fairness in Resource Allocation" (1996).
+A source's weight gives each of its blocks a release time and a deadline, and serving the earliest
+deadline first meets them all (Pfair scheduling). So no source is ever a whole block ahead or
+behind, however long the stream is.
 
-With weights as whole shares of a period, that order repeats in every period. So it is worked out
-for one period, of bounded length, and each block finds its slot by a join.
+With weights as whole shares of a period, that order repeats in every period. `pfair` works out one
+period on the cluster, and each block finds its slot by a join. Only a count for each source is
+collected and broadcast.
 """
 
-import heapq
 import math
 from collections.abc import Mapping
 from fractions import Fraction
@@ -19,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewright.llm.frames import beside, store
+from tapewright.llm.pfair import timetable
 from tapewright.operators.running_totals import total_before
 from tapewright.runtime import metadata_table
 
-MAX_PERIOD = 1 << 16
-MAX_SOURCES = 1 << 14
+SHORT_PERIOD = 1 << 16
+MAX_SOURCES = 1 << 18
 
 Source = str | None
 
@@ -44,7 +44,8 @@ def mix_sources(
 
     With `weights`, the mixture ends where the first source would run out. Sources that they omit
     or give 0 have no slot and are not kept; weights of absent sources are ignored. Without them it
-    takes a share `budget` of all blocks, by `even_weights`. No document is used twice.
+    takes a share `budget` of all blocks, by `even_weights`. No document is used twice. A weight is
+    rounded only if it is finer than one block in the whole corpus.
 
     A block is `block_size` documents, or so much of `size`, such as a number of tokens; a document
     belongs to the block in which it starts, and a null size is 0. Null is a source like any other.
@@ -54,41 +55,34 @@ def mix_sources(
     blocks = store(_cut_blocks(docs, block_size, size, seed), "blocks")
     supply = _blocks_by_source(blocks)
     wanted = even_weights(supply, budget) if weights is None else weights
-    shares = whole_shares({source: wanted.get(source, 0) for source in supply})
-    slots, period = earliest_deadline_first(shares), sum(shares.values())
-
-    def slot_of(source: Source, block: int) -> int:
-        return block // shares[source] * period + slots[source][block % shares[source]]
+    longest = max(SHORT_PERIOD, sum(supply.values()))
+    shares = whole_shares({source: wanted.get(source, 0) for source in supply}, longest)
+    period = sum(shares.values())
+    turns = store(timetable(docs.sparkSession, list(shares.values())), "timetable")
+    quotas = metadata_table(
+        docs.sparkSession,
+        [(source, owner, shares[source], supply[source]) for owner, source in enumerate(shares)],
+        "holder string, owner long, share long, supply long",
+    )
 
     if weights is None:
         end = sum(wanted.values())
     else:
-        end = min((slot_of(source, supply[source]) for source in shares), default=0)
-
-    timetable = metadata_table(
-        docs.sparkSession,
-        [(source, shares[source], *turn) for source in slots for turn in enumerate(slots[source])],
-        "owner string, share long, turn long, first_slot long",
-    )
-    quotas = timetable.where("turn = 0").selectExpr("owner AS holder", "share")
-    return (
-        blocks.join(F.broadcast(quotas), F.expr("source <=> holder"), "left")
-        .join(
-            F.broadcast(timetable.drop("share")),
-            F.expr("source <=> owner AND block % share = turn"),
-            "left",
-        )
-        .selectExpr(
-            "doc_id",
-            "source",
-            f"coalesce(share / {period}, 0) AS weight",
-            "block",
-            "offset",
-            f"block * {period} DIV share AS release",
-            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
-            f"block DIV share * {period} + first_slot AS slot",
-        )
-        .withColumn("kept", F.coalesce(F.col("slot") < end, F.lit(False)))
+        lacking = _scheduled(quotas.withColumnRenamed("supply", "block"), turns, period)
+        [end] = lacking.selectExpr("coalesce(min(slot), 0)").first()
+
+    owned = blocks.join(F.broadcast(quotas), F.expr("source <=> holder"), "left")
+    placed = _scheduled(owned.where("owner IS NOT NULL"), turns, period)
+    return placed.unionByName(owned.where("owner IS NULL"), allowMissingColumns=True).selectExpr(
+        "doc_id",
+        "source",
+        f"coalesce(try_divide(share, {period}), 0) AS weight",
+        "block",
+        "offset",
+        "release",
+        "deadline",
+        "slot",
+        f"coalesce(slot < {end}, false) AS kept",
     )
 
 
@@ -117,35 +111,25 @@ def even_weights(supply: Mapping[Source, int], budget: float) -> dict[Source, in
     return {source: min(size, cap) for source, size in supply.items()}
 
 
-def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
-    """The positive weights as whole numbers: exact if `MAX_PERIOD` allows, and else rounded."""
+def whole_shares(weights: Mapping[Source, float], longest: int = SHORT_PERIOD) -> dict[Source, int]:
+    """The positive weights as whole numbers: exact if a sum of `longest` allows, else rounded."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     exact = {source: Fraction(str(weight)) for source, weight in weights.items() if weight}
     total = sum(exact.values())
-    period = min(math.lcm(*((part / total).denominator for part in exact.values())), MAX_PERIOD)
+    period = min(math.lcm(*((part / total).denominator for part in exact.values())), longest)
     return {source: max(1, round(part / total * period)) for source, part in exact.items()}
 
 
-def earliest_deadline_first(shares: Mapping[Source, int]) -> dict[Source, list[int]]:
-    """The slots of each source within one period. Equal deadlines go to the earlier source."""
-    sources, period = list(shares), sum(shares.values())
-    slots = {source: [] for source in sources}
-    waiting, released = [(0, number) for number in range(len(sources))], []
-
-    def due(source: Source, block: int) -> Fraction:
-        return Fraction(block * period, shares[source])
-
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            number = heapq.heappop(waiting)[1]
-            source = sources[number]
-            heapq.heappush(released, (math.ceil(due(source, len(slots[source]) + 1)), number))
-        number = heapq.heappop(released)[1]
-        source = sources[number]
-        slots[source].append(slot)
-        heapq.heappush(waiting, (math.floor(due(source, len(slots[source]))), number))
-    return slots
+def _scheduled(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
+    """Add each block's `release`, `deadline` and `slot`.
+
+    A short period is broadcast, since each of its turns is that of very many blocks.
+    """
+    turns = turns.hint("broadcast" if period <= SHORT_PERIOD else "merge")
+    placed = blocks.withColumn("turn", F.expr("block % share")).join(turns, ["owner", "turn"])
+    passed = F.expr(f"block DIV share * {period}")
+    return placed.withColumns({at: passed + F.col(at) for at in ("release", "deadline", "slot")})
 
 
 def _cut_blocks(docs: DataFrame, block_size: int, size: Column, seed: int) -> DataFrame:

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -5,7 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tapewright.llm import mixing, queries
+from tapewright.llm import mixing, pfair, queries
 from tapewright.llm.mixing import in_stream_order, mix_sources
 from tests.llm.support import ODD_TEXTS, corpus, records
 from tests.support import bag, data_dir
@@ -24,18 +25,46 @@ def stream_of(places):
     return slots.values()
 
 
+def slot_by_slot(shares):
+    """The owner of each slot of a period, straight from the rule."""
+    weights, served, stream = [Fraction(share, sum(shares)) for share in shares], Counter(), []
+    for slot in range(sum(shares)):
+        ready = [n for n, weight in enumerate(weights) if math.floor(served[n] / weight) <= slot]
+        stream.append(min(ready, key=lambda n: math.ceil((served[n] + 1) / weights[n])))
+        served[stream[-1]] += 1
+    return stream
+
+
 def test_no_source_is_ever_a_block_ahead_or_behind():
     rng = random.Random(1)
     for _ in range(200):
         shares = {n: rng.choice([1, 1, 2, 3, 7, 40]) for n in range(rng.randint(1, 12))}
-        slots, period = mixing.earliest_deadline_first(shares), sum(shares.values())
-        stream = [source for _, source in sorted((at, n) for n in slots for at in slots[n])]
+        period = sum(shares.values())
+        stream = [turn.owner for turn in pfair.Period(shares.values()).serve(0, period)]
+        assert stream == slot_by_slot(list(shares.values()))
         assert_proportionate(2 * stream, {n: Fraction(shares[n], period) for n in shares})
 
 
+def test_the_order_can_be_taken_up_at_any_slot():
+    rng = random.Random(2)
+    for _ in range(300):
+        period = pfair.Period(rng.choices([1, 1, 2, 3, 7, 11, 40], k=rng.randint(1, 12)))
+        whole = list(period.serve(0, period.length))
+        for border in range(1, period.length):
+            waiting = period.waiting(period.rooms(0, border))
+            assert list(period.serve(border, period.length, waiting)) == whole[border:]
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 64, None])
+def test_the_timetable_does_not_depend_on_its_stretches(spark, stretch):
+    shares = [1, 211, 2, 1, 3, 97, 1, 5, 1, 40, 2, 13, 1]
+    rows = records(pfair.timetable(spark, shares, stretch).orderBy("slot"))
+    assert [(row["slot"], row["owner"]) for row in rows] == list(enumerate(slot_by_slot(shares)))
+
+
 def test_weights_become_whole_shares_and_large_sources_are_capped():
     assert mixing.whole_shares({"a": 0.6, "b": 0.3, "c": 0}) == {"a": 2, "b": 1}
-    assert mixing.whole_shares({"a": 1e9, "b": 1}) == {"a": mixing.MAX_PERIOD, "b": 1}
+    assert mixing.whole_shares({"a": 1e9, "b": 1}) == {"a": mixing.SHORT_PERIOD, "b": 1}
     assert mixing.even_weights({"a": 70, "b": 25, "c": 5}, 0.6) == {"a": 30, "b": 25, "c": 5}
     with pytest.raises(ValueError, match="negative"):
         mixing.whole_shares({"a": -1})
@@ -76,7 +105,28 @@ def test_an_empty_table(spark):
     assert mix_sources(corpus(spark, {})).collect() == []
 
 
+def test_without_a_weighted_source_nothing_is_kept(spark):
+    [row] = records(mix_sources(corpus(spark, {1: "text"}), {"absent": 1}))
+    assert (row["weight"], row["slot"], row["kept"]) == (0, None, False)
+
+
 def test_the_query_places_every_document(spark):
     places = records(queries.source_mixing(spark, data_dir("sf0.01")))
     assert len({(row["slot"], row["offset"]) for row in places}) == len(places) == 1000
     assert_proportionate(stream_of(places), {row["source"]: row["weight"] for row in places})
+
+
+def test_a_long_stream_keeps_its_exact_weights_and_has_no_gap(spark):
+    source = "CASE WHEN id = 0 THEN 'lone' WHEN id < 8 THEN 'few' WHEN id % 3 = 0 THEN 'a' END"
+    docs = spark.range(300_000).selectExpr("id AS doc_id", f"{source} AS source")
+    stream = stream_of(records(mix_sources(docs, block_size=1).select("source", "slot", "kept")))
+    given = {"lone": 1, "few": 7, "a": 99_997, None: 139_995}
+    assert Counter(stream) == given
+    assert_proportionate(stream, {source: Fraction(n, 240_000) for source, n in given.items()})
+
+
+def test_tens_of_thousands_of_sources_each_get_their_turn(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, -1, id) AS source")
+    places = mix_sources(docs, budget=1, block_size=1)
+    assert sorted(places.where("kept").toArrow()["slot"].to_pylist()) == list(range(60_000))
+    assert places.where("slot < release OR slot >= deadline").isEmpty()
