@@ -14,17 +14,19 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewright.llm.frames import beside, store
 from tapewright.llm.pfair import timetable
 from tapewright.operators.running_totals import total_before
-from tapewright.runtime import metadata_table
+from tapewright.runtime import metadata_table, task_count
 
 SHORT_PERIOD = 1 << 16
 MAX_SOURCES = 1 << 18
 
+_BLOCKS_PER_SALT = 256
+
 Source = str | None
 
 
@@ -58,11 +60,11 @@ def mix_sources(
     longest = max(SHORT_PERIOD, sum(supply.values()))
     shares = whole_shares({source: wanted.get(source, 0) for source in supply}, longest)
     period = sum(shares.values())
-    turns = store(timetable(docs.sparkSession, list(shares.values())), "timetable")
-    quotas = metadata_table(
-        docs.sparkSession,
-        [(source, owner, shares[source], supply[source]) for owner, source in enumerate(shares)],
-        "holder string, owner long, share long, supply long",
+    quotas = _quotas(docs.sparkSession, shares, supply)
+    turns = (
+        store(timetable(docs.sparkSession, list(shares.values())), "timetable")
+        .join(F.broadcast(quotas.select("owner", "n_salts")), "owner")
+        .selectExpr("* EXCEPT (n_salts)", "explode(sequence(0L, n_salts - 1)) AS salt")
     )
 
     if weights is None:
@@ -121,13 +123,20 @@ def whole_shares(weights: Mapping[Source, float], longest: int = SHORT_PERIOD) -
     return {source: max(1, round(part / total * period)) for source, part in exact.items()}
 
 
-def _scheduled(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
-    """Add each block's `release`, `deadline` and `slot`.
+def _quotas(
+    spark: SparkSession, shares: Mapping[Source, int], supply: Mapping[Source, int]
+) -> DataFrame:
+    """One row for each weighted source. One with many blocks to a turn gets several salts."""
+    rows = [(source, owner, shares[source], supply[source]) for owner, source in enumerate(shares)]
+    quotas = metadata_table(spark, rows, "holder string, owner long, share long, supply long")
+    n_salts = f"least(ceil(supply / share / {_BLOCKS_PER_SALT}), {task_count(spark)})"
+    return quotas.withColumn("n_salts", F.expr(n_salts))
 
-    A short period is broadcast, since each of its turns is that of very many blocks.
-    """
-    turns = turns.hint("broadcast" if period <= SHORT_PERIOD else "merge")
-    placed = blocks.withColumn("turn", F.expr("block % share")).join(turns, ["owner", "turn"])
+
+def _scheduled(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
+    """Add `release`, `deadline` and `slot` to blocks that have their source's quota."""
+    keys = {"turn": F.expr("block % share"), "salt": F.expr("block DIV share % n_salts")}
+    placed = blocks.withColumns(keys).join(turns.hint("merge"), ["owner", *keys])
     passed = F.expr(f"block DIV share * {period}")
     return placed.withColumns({at: passed + F.col(at) for at in ("release", "deadline", "slot")})
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapewright.llm import mixing, pfair, queries
 from tapewright.llm.mixing import in_stream_order, mix_sources
 from tests.llm.support import ODD_TEXTS, corpus, records
-from tests.support import bag, data_dir
+from tests.support import bag, data_dir, largest_task_share
 
 
 def assert_proportionate(stream, weights):
@@ -130,3 +130,10 @@ def test_tens_of_thousands_of_sources_each_get_their_turn(spark):
     places = mix_sources(docs, budget=1, block_size=1)
     assert sorted(places.where("kept").toArrow()["slot"].to_pylist()) == list(range(60_000))
     assert places.where("slot < release OR slot >= deadline").isEmpty()
+
+
+def test_a_large_source_with_a_tiny_weight_is_spread_over_the_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', 'a') AS source")
+    places = mix_sources(docs, {"hot": 1, "a": 65_535}, block_size=1)
+    assert places.count() == 30_000 and largest_task_share(places) < 0.2
