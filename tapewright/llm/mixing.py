@@ -11,7 +11,7 @@ collected and broadcast.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,12 +28,13 @@ MAX_SOURCES = 1 << 18
 _BLOCKS_PER_SALT = 256
 
 Source = str | None
+Weights = Mapping[Source, float]
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[Source, float] | None = None,
-    budget: float = 0.8,
+    weights: Weights | Callable[[Mapping[Source, int]], Weights] | None = None,
+    budget: float = 1.0,
     block_size: int = 4,
     size: Column | None = None,
     seed: int = 0,
@@ -44,10 +45,11 @@ def mix_sources(
     block, the block's `release`, `deadline` and `slot`, and `kept`. The stream is the kept rows in
     the order of slot and offset.
 
-    With `weights`, the mixture ends where the first source would run out. Sources that they omit
-    or give 0 have no slot and are not kept; weights of absent sources are ignored. Without them it
-    takes a share `budget` of all blocks, by `even_weights`. No document is used twice. A weight is
-    rounded only if it is finer than one block in the whole corpus.
+    `weights` are given outright, or as a function of each source's number of blocks. The mixture
+    ends where the first source would run out, so input that is at its targets is kept whole.
+    Sources that they omit or give 0 have no slot and are not kept; weights of absent sources are
+    ignored. Without them it takes all blocks, or the share `budget` of them by `even_weights`. No
+    document is used twice. A weight is rounded only if it is finer than one block in the corpus.
 
     A block is `block_size` documents, or so much of `size`, such as a number of tokens; a document
     belongs to the block in which it starts, and a null size is 0. Null is a source like any other.
@@ -56,6 +58,7 @@ def mix_sources(
     size = F.lit(1) if size is None else size
     blocks = store(_cut_blocks(docs, block_size, size, seed), "blocks")
     supply = _blocks_by_source(blocks)
+    weights = weights(supply) if callable(weights) else weights
     wanted = even_weights(supply, budget) if weights is None else weights
     longest = max(SHORT_PERIOD, sum(supply.values()))
     shares = whole_shares({source: wanted.get(source, 0) for source in supply}, longest)
@@ -98,6 +101,11 @@ def in_stream_order(docs: DataFrame, places: DataFrame) -> DataFrame:
     return beside(rows, store(first, "stream")).orderBy("at", "doc_id").select("row.*")
 
 
+def proportional_weights(supply: Mapping[Source, int]) -> dict[Source, int]:
+    """Each source's own share of the blocks: all run out together, and none has a surplus."""
+    return dict(supply)
+
+
 def even_weights(supply: Mapping[Source, int], budget: float) -> dict[Source, int]:
     """How many blocks each source gives to a mixture of a share `budget` of all of them.
 

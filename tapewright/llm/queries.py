@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapewright.llm.importance import resample, target_documents
 from tapewright.llm.jaccard_join import near_duplicate_groups
 from tapewright.llm.license_scan import scan_licenses
-from tapewright.llm.mixing import mix_sources
+from tapewright.llm.mixing import mix_sources, proportional_weights
 from tapewright.llm.neighbours import nearest_neighbours
 from tapewright.llm.packing import pack_documents
 from tapewright.llm.quality_rules import judge_quality
@@ -82,8 +82,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's slot in a stream that evens out the sources, and whether it is used."""
-    return mix_sources(read_table(spark, data_dir, "documents"))
+    """Each document's slot in a stream whose every prefix has the sources' shares of the corpus."""
+    return mix_sources(read_table(spark, data_dir, "documents"), proportional_weights)
 
 
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:

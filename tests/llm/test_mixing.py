@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tapewright.llm import mixing, pfair, queries
 from tapewright.llm.mixing import in_stream_order, mix_sources
 from tests.llm.support import ODD_TEXTS, corpus, records
@@ -116,13 +117,26 @@ def test_the_query_places_every_document(spark):
     assert_proportionate(stream_of(places), {row["source"]: row["weight"] for row in places})
 
 
-def test_a_long_stream_keeps_its_exact_weights_and_has_no_gap(spark):
+def test_the_query_keeps_every_document(spark):
+    assert queries.source_mixing(spark, data_dir("sf0.01")).where("kept").count() == 1000
+
+
+@pytest.mark.parametrize("sizes", [[100], [40, 40, 40], [203, 37, 1]])
+def test_the_mixing_stage_passes_on_every_document(spark, sizes):
+    sources = [f"source{n}" for n, size in enumerate(sizes) for _ in range(size)]
+    docs = corpus(spark, [(number, "text", None, source) for number, source in enumerate(sources)])
+    assert bag(corpus_pipeline.mix(spark, docs, "")) == bag(docs)
+
+
+@pytest.mark.parametrize("options, largest", [({}, 199_995), ({"budget": 0.8}, 139_995)])
+def test_a_long_stream_keeps_its_exact_weights_and_has_no_gap(spark, options, largest):
     source = "CASE WHEN id = 0 THEN 'lone' WHEN id < 8 THEN 'few' WHEN id % 3 = 0 THEN 'a' END"
     docs = spark.range(300_000).selectExpr("id AS doc_id", f"{source} AS source")
-    stream = stream_of(records(mix_sources(docs, block_size=1).select("source", "slot", "kept")))
-    given = {"lone": 1, "few": 7, "a": 99_997, None: 139_995}
+    places = mix_sources(docs, block_size=1, **options)
+    stream = stream_of(records(places.select("source", "slot", "kept")))
+    given = {"lone": 1, "few": 7, "a": 99_997, None: largest}
     assert Counter(stream) == given
-    assert_proportionate(stream, {source: Fraction(n, 240_000) for source, n in given.items()})
+    assert_proportionate(stream, {source: Fraction(n, len(stream)) for source, n in given.items()})
 
 
 def test_tens_of_thousands_of_sources_each_get_their_turn(spark):
