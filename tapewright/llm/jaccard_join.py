@@ -228,11 +228,12 @@ def _meetings(plans: DataFrame, followers: DataFrame, large: list) -> DataFrame:
     """For each party, its members on one side, and those of all its guests on the other.
 
     Sets that failed against their leader gather, unconnected, under that one's leader, so that the
-    fringe of a large group is one party. A guest probes a list that the host is posted in. Similar
-    sets find each other from both sides, so the larger party is the host, and is never copied.
+    fringe of a large group is one party; if it follows nobody, they gather under that one itself.
+    A guest probes a list that the host is posted in. Similar sets find each other from both sides,
+    so the larger party is the host, and is never copied.
     """
     above = followers.selectExpr("id AS leader", "struct(n_followers, leader, false linked) AS up")
-    party = "IF(linked, struct(n_followers, leader, linked), up) AS party"
+    party = "IF(linked OR up IS NULL, struct(n_followers, leader, linked), up) AS party"
     members = lookup(followers, above, "leader", hot=large).selectExpr("id", "load", party)
     members = store(members, "parties")
     plans = plans.join(members.hint("shuffle_hash"), "id")

@@ -8,6 +8,7 @@ import pytest
 from tapewright.llm import jaccard_join, queries
 from tapewright.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tapewright.llm.shingle_sets import Bands, spanning_links
+from tapewright.runtime import metadata_table
 from tests.llm.support import ODD_TEXTS, corpus, prose, snapshot_texts, words_of
 from tests.support import bag, data_dir
 
@@ -68,6 +69,18 @@ def test_one_row_stays_of_a_huge_group_and_of_very_long_texts(spark):
     assert bag(drop_near_duplicates(docs)) == bag(docs.where("doc_id IN (1, 3, 4, 5)"))
 
 
+def test_similar_sets_meet_although_their_leader_follows_nobody(spark, monkeypatch):
+    # Set 3 leads list 7, which 1 and 2 probe. Its own probe, list 8, has no set posted in it.
+    rows = [(1, 1.0, 7), (2, 1.0, 7), (3, 9.0, 8)]
+    plans = metadata_table(spark, rows, "id long, centrality double, probe long")
+    plans = plans.selectExpr("id", "centrality", "array(7L) AS postings", "array(probe) AS probes")
+    monkeypatch.setattr(jaccard_join, "_allocate", lambda *_: plans)
+    monkeypatch.setattr(jaccard_join, "_loners", lambda rows, *_: rows.limit(0))
+    texts = {1: "a b c d e f g h i", 2: "a b c d e f g h i j", 3: "a b c t u v w x y z"}
+    found = near_duplicate_groups(corpus(spark, texts), 1, 0.8)
+    assert bag(found) == bag(all_pairs_groups(texts, 1, 80))
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(corpus(spark, {})).collect() == []
 
