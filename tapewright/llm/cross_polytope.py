@@ -3,6 +3,7 @@
 See Andoni et al., "Practical and Optimal LSH for Angular Distance" (2015).
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,7 @@ class CrossPolytopeHash:
         self._width = 1 << (dimension - 1).bit_length()
         whole = self._width.bit_length()
         self._axes = [1 << min(left, whole) - 1 for left in range(max(n_bits, whole), 0, -whole)]
+        self.n_buckets = math.prod(2 * n_axes for n_axes in self._axes)
         shape = (n_tables, len(self._axes), _ROUNDS, self._width, 1)
         self._signs = np.random.default_rng(seed).choice([-1.0, 1.0], shape)
 

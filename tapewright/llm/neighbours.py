@@ -28,7 +28,7 @@ _ROWS_PER_BLOCK = 2048
 _QUERIES_PER_BLOCK = 512
 _COMPONENTS_AT_ONCE = 1 << 21
 _CANDIDATES_AT_ONCE = 1 << 19
-_MOST_PROBES = 1 << 14
+_PROBES_AT_ONCE = 1 << 14
 
 
 def nearest_neighbours(
@@ -44,8 +44,8 @@ def nearest_neighbours(
     """Each query's `k` nearest rows found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     The score is the distance, in double precision. A row with the query's own id is no candidate,
-    and ties go to the smaller id. A query that finds fewer than `k` is searched exactly, and so are
-    all if the data defy the tables, which see only directions.
+    and ties go to the smaller id. A query that finds fewer than `k` is searched exactly. The
+    tables see only directions; if the data defy them, the probes may grow to all their buckets.
     """
     items = _items(rows, queries, k)
     n_rows, dimension = items.agg(F.count_if(~F.col("is_left")), F.max(F.size("vector"))).first()
@@ -116,15 +116,16 @@ def _fit_probes(
     queries = _matrix(pairs["query"].take(firsts).combine_chunks())
     homes = np.split(tables.probes(_matrix(pairs["vector"].combine_chunks()), 1), firsts[1:])
     depth = 16
-    while depth <= _MOST_PROBES:
+    while True:
         n_found = sum(
             np.logical_or.accumulate((tables.probes(query[None], depth) == own).any(1), 1).sum(0)
             for query, own in zip(queries, homes)
         )
         if n_found[-1] >= recall * len(pairs):
             return int(np.searchsorted(n_found, recall * len(pairs))) + 1
+        if depth >= tables.n_buckets:
+            return None
         depth *= 4
-    return None
 
 
 def _bucket_entries(items: DataFrame, tables: CrossPolytopeHash, n_probes: int) -> DataFrame:
@@ -132,7 +133,7 @@ def _bucket_entries(items: DataFrame, tables: CrossPolytopeHash, n_probes: int)
         for batch in batches:
             is_query = batch["is_left"].to_numpy(zero_copy_only=False)
             for side, depth in (batch.filter(is_query), n_probes), (batch.filter(~is_query), 1):
-                for part in pa.table(side).to_batches(max(1, _MOST_PROBES // depth)):
+                for part in pa.table(side).to_batches(max(1, _PROBES_AT_ONCE // depth)):
                     if len(part):
                         keys = tables.probes(_matrix(part["vector"]), depth).ravel()
                         each = np.repeat(np.arange(len(part)), len(keys) // len(part))

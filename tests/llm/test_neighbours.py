@@ -70,6 +70,14 @@ def test_unusable_vectors_repeats_and_too_few_candidates(spark, search):
     assert bag(search(rows, rows)) == bag(brute_force(vectors, vectors, 10))
 
 
+def test_probes_are_fitted_however_many_buckets_they_take(spark):
+    query = np.random.default_rng(3).normal(size=16)
+    rows, asked = table(spark, [(1, (-query).tolist())]), table(spark, [(2, query.tolist())])
+    items, tables = neighbours._items(rows, asked, 1), CrossPolytopeHash(16, 15, 2, seed=0)
+    # The only neighbour points the other way, so its bucket is the last to be probed.
+    assert neighbours._fit_probes(items, tables, k=1, recall=0.97, sample_queries=1) == 1 << 15
+
+
 def test_copies_tie_towards_smaller_ids(spark):
     vectors = {n: [1.0, float(n % 2)] for n in range(2000)}
     rows = table(spark, vectors.items())
