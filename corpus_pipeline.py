@@ -14,6 +14,9 @@ from tapewright.llm.quality_rules import judge_quality
 from tapewright.llm.queries import read_table
 from tapewright.llm.secret_scan import redact_secrets
 
+# Where mixing puts a document in the stream, which packing then follows.
+SLOT = "stream_slot"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short or repetitive, or an outlier for its language and source."""
@@ -32,12 +35,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave all documents, with each source's share of them as its target weight."""
-    return in_stream_order(docs, mix_sources(docs, proportional_weights))
+    return in_stream_order(docs, mix_sources(docs, proportional_weights), slot_as=SLOT)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and fill sequences of 1024 tokens with pieces of related documents."""
-    return pack_documents(docs)
+    """Fill sequences of 1024 tokens with related documents, stretch by stretch of a mixture."""
+    return pack_documents(docs, order=SLOT if SLOT in docs.columns else None)
 
 
 STAGES = [

@@ -91,14 +91,16 @@ def mix_sources(
     )
 
 
-def in_stream_order(docs: DataFrame, places: DataFrame) -> DataFrame:
+def in_stream_order(docs: DataFrame, places: DataFrame, slot_as: str | None = None) -> DataFrame:
     """The rows that `mix_sources` keeps, with all their columns and in the order of the stream.
 
-    All repeats of a row stand at the first of their places.
+    All repeats of a row stand at the first of their places. Storing or shuffling rows loses their
+    order, so for later steps `slot_as` names a column to add, or replace, with each row's slot.
     """
     first = places.where("kept").groupBy("doc_id").agg(F.expr("min(struct(slot, offset)) AS at"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return beside(rows, store(first, "stream")).orderBy("at", "doc_id").select("row.*")
+    rows = (docs.drop(slot_as) if slot_as else docs).select("doc_id", F.struct("*").alias("row"))
+    added = [F.col("at.slot").alias(slot_as)] if slot_as else []
+    return beside(rows, store(first, "stream")).orderBy("at", "doc_id").select("row.*", *added)
 
 
 def proportional_weights(supply: Mapping[Source, int]) -> dict[Source, int]:

@@ -40,6 +40,7 @@ def pack_documents(
     end_id: int = 0,
     query_terms: int = 32,
     shard_bytes: int = 1 << 22,
+    order: str | None = None,
 ) -> DataFrame:
     """Cut each document's ids, with `end_id` after them, into pieces that fill sequences.
 
@@ -48,13 +49,18 @@ def pack_documents(
     long document first fills whole sequences of its own. A null or empty text is `end_id` alone, a
     repeated row is packed once, and equal scores go to the smaller `doc_id`. The result doesn't
     depend on how the table is partitioned.
+
+    `order` names an integer column, such as the slot in a mixture, that goes before subject and
+    `doc_id`; null counts as 0. Each shard is then one stretch of that order, in which neighbours
+    are sought, and the shards follow each other by `sequence_id`.
     """
-    rows = texts(docs)
+    turn = F.coalesce(order, F.lit(0)) if order else F.lit(0)
+    rows = texts(docs, turn.cast("long").alias("turn"))
     encoder, weighting = TextEncoder(docs.sparkSession, tokenizer_path), Weighting(rows)
     schema = arrow_schema(_PIECES)
 
     def pack(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        shard = shard.sort_by([(column, "ascending") for column in ("turn", "doc_id", "text")])
         shard = shard.take(run_starts(shard["doc_id"].to_numpy()))
         ids, sizes, postings = _read_shard(shard, encoder, weighting, end_id)
         index = InvertedIndex(postings, len(sizes), query_terms)
@@ -73,7 +79,7 @@ def pack_documents(
             schema=schema,
         )
 
-    sharded = beside(rows, _shards(rows, weighting, shard_bytes))
+    sharded = beside(rows.drop("turn"), _shards(rows, weighting, shard_bytes))
     dealt = sharded.repartitionById(task_count(docs.sparkSession), "shard")
     return dealt.groupBy("shard").applyInArrow(pack, _PIECES)
 
@@ -117,19 +123,21 @@ def fill_windows(sizes: np.ndarray, index: InvertedIndex, window: int) -> Iterat
 
 
 def _shards(rows: DataFrame, weighting: Weighting, shard_bytes: int) -> DataFrame:
-    """Each document's `shard`, which exceeds `shard_bytes` by less than its last document."""
+    """Each document's first `turn`, and its `shard`: `shard_bytes` and less than one document."""
 
     def subjects(chunk: pa.RecordBatch) -> list:
         postings, heaviest = weighting.postings(chunk["text"]), np.zeros(len(chunk), np.int64)
         ranked = postings.weights.view(np.int32).astype(np.int64) << TERM_BITS | postings.terms
         np.maximum.at(heaviest, postings.rows, ranked)
-        return [chunk["doc_id"], heaviest % (1 << TERM_BITS), pc.binary_length(chunk["text"])]
+        n_bytes = pc.binary_length(chunk["text"])
+        return [chunk["doc_id"], chunk["turn"], heaviest % (1 << TERM_BITS), n_bytes]
 
-    sized = map_chunks(rows, subjects, "doc_id long, subject int, n_bytes long").groupBy("doc_id")
-    sized = sized.agg(F.min("subject").alias("subject"), F.sum("n_bytes").alias("n_bytes"))
+    sized = map_chunks(rows, subjects, "doc_id long, turn long, subject int, n_bytes long")
+    firsts = [F.min(column).alias(column) for column in ("turn", "subject")]
+    sized = sized.groupBy("doc_id").agg(*firsts, F.sum("n_bytes").alias("n_bytes"))
     load = F.col("n_bytes") + _BYTES_PER_DOCUMENT
-    lined_up = total_before(store(sized, "subjects"), "ahead", load, ["subject", "doc_id"])
-    return lined_up.selectExpr("doc_id", f"int(ahead DIV {shard_bytes}) AS shard")
+    lined_up = total_before(store(sized, "subjects"), "ahead", load, ["turn", "subject", "doc_id"])
+    return lined_up.selectExpr("doc_id", "turn", f"int(ahead DIV {shard_bytes}) AS shard")
 
 
 def _read_shard(

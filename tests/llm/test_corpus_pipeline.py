@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import corpus_pipeline
 from tapewright.llm.frames import store
+from tapewright.llm.packing import pack_documents
 from tests.llm.support import ODD_TEXTS, by_doc, corpus, prose
 
 
@@ -19,7 +21,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark):
 
     results, columns = [], docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == columns
+        assert docs.dtypes == columns + ([("stream_slot", "bigint")] if name == "packing" else [])
         docs = store(stage(spark, docs, "unused"), name)
         results.append(by_doc(docs))
     sound, distinct, redacted, mixed, packed = results
@@ -30,10 +32,31 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark):
     assert redacted[150]["text"].endswith("password = [REDACTED]")
     assert redacted[150]["n_chars"] == len(redacted[150]["text"])
     assert Counter(row["source"] for row in mixed.values()) == {"hot": 144, "a": 28, None: 28}
+    assert Counter(row.pop("stream_slot") for row in mixed.values()) == dict.fromkeys(range(50), 4)
     assert mixed == redacted
     assert set(packed) == set(mixed)
 
 
+def test_the_packed_sequences_follow_the_mixture(spark, monkeypatch):
+    rng, syllables = random.Random(2), {"large": "ba ke lo", "small": "zu xi qo"}
+    sources = ["large"] * 180 + ["small"] * 60
+    rows = [(n, prose(rng, 40, syllables[name]), None, name) for n, name in enumerate(sources)]
+    in_small_shards = partial(pack_documents, shard_bytes=20_000)
+    monkeypatch.setattr(corpus_pipeline, "pack_documents", in_small_shards)
+
+    mixed = store(corpus_pipeline.mix(spark, corpus(spark, rows), "unused"), "mixed")
+    packed = by_doc(corpus_pipeline.pack(spark, mixed, "unused"))
+    shards = {doc_id: piece["sequence_id"] >> 32 for doc_id, piece in packed.items()}
+
+    assert len(shards) == 240 and max(shards.values()) >= 4
+    for last in set(shards.values()):
+        seen = Counter(sources[doc_id] for doc_id, shard in shards.items() if shard <= last)
+        assert abs(seen["small"] - seen.total() / 4) < 4
+    slots = by_doc(mixed)
+    in_stream = sorted((slots[doc_id]["stream_slot"], shard) for doc_id, shard in shards.items())
+    assert [shard for _, shard in in_stream] == sorted(shards.values())
+
+
 def test_a_run_over_nothing_but_junk_packs_nothing(spark, tmp_path):
     corpus(spark, enumerate(ODD_TEXTS)).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
