@@ -1,7 +1,7 @@
 """Exact profiles of columns: how full they are, which types they allow, and which could be keys."""
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -124,12 +124,15 @@ def shared_columns(tables: Mapping[str, DataFrame]) -> dict[str, list[str]]:
     }
 
 
-def join_candidates(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+def join_candidates(
+    spark: SparkSession, tables: Mapping[str, DataFrame], with_totals: bool = False
+) -> DataFrame:
     """For every two tables and each text column name they share, how well it would join them.
 
     `overlap` is the share of the smaller side's distinct values that both sides have. The two
     `max_matches` are the most rows that one of those has on a side. Null and empty values don't
     count. Values are shuffled once, with a count for each table, however many pairs there are.
+    `with_totals` adds `left_values` and `right_values`, which count repeats too.
     """
     cells = Cells(spark, tables, shared_columns(tables))
     count_in = {table: f"n{place}" for place, table in enumerate(sorted(tables))}
@@ -139,23 +142,37 @@ def join_candidates(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     candidates = [(*pair, name) for name in holders for pair in combinations(holders[name], 2)]
     pairs = sorted({(left, right) for left, right, _ in candidates})
 
-    counts = [f"count_if(table_name = {sql_string(table)}) AS {n}" for table, n in count_in.items()]
+    def of_column(numbers: Iterable[int], name: str) -> str:
+        return f"CAST(array({', '.join(map(str, numbers))}) AS ARRAY<INT>)[column_id] AS {name}"
+
+    # Every value is grouped by its column's name and counted by its table, so both go by number.
+    names, ordered = list(holders), list(count_in)
+    name_no = of_column((names.index(column.column_name) for column in cells.columns), "name_no")
+    table_no = of_column((ordered.index(column.table_name) for column in cells.columns), "table_no")
+    counts = [f"count_if(table_no = {no}) AS {n}" for no, n in enumerate(count_in.values())]
     figures = [_pair_figures(count_in[left], count_in[right]) for left, right in pairs]
     measured = (
         cells.rows.where("value != ''")
-        .join(cells.names(), "column_id")
-        .groupBy("column_name", "value")
+        .selectExpr(name_no, table_no, "value")
+        .groupBy("name_no", "value")
         .agg(F.count("*"), *map(F.expr, counts))
-        .groupBy("column_name")
+        # Values with the same counts add the same to every pair, so they are weighed together.
+        .groupBy("name_no", *count_in.values())
+        .agg(F.count("*").alias("weight"))
+        .groupBy("name_no")
         .agg(F.expr(f"CAST(array({', '.join(figures)}) AS ARRAY<ARRAY<BIGINT>>) AS pairs"))
     )
     listed = metadata_table(
         spark,
-        [(left, right, name, pairs.index((left, right))) for left, right, name in candidates],
-        "left_table STRING, right_table STRING, column_name STRING, pair INT",
+        [(*pair, name, names.index(name), pairs.index(tuple(pair))) for *pair, name in candidates],
+        "left_table STRING, right_table STRING, column_name STRING, name_no INT, pair INT",
     )
+    totals = [
+        "coalesce(pairs[pair][5], 0) AS left_values",
+        "coalesce(pairs[pair][6], 0) AS right_values",
+    ]
     # The broadcast side has one row per column name.
-    return listed.join(F.broadcast(measured), "column_name", "left").selectExpr(
+    return listed.join(F.broadcast(measured), "name_no", "left").selectExpr(
         "left_table",
         "right_table",
         "column_name",
@@ -165,6 +182,7 @@ def join_candidates(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
         "try_divide(n_shared, least(left_distinct, right_distinct)) AS overlap",
         "coalesce(pairs[pair][3], 0) AS left_max_matches",
         "coalesce(pairs[pair][4], 0) AS right_max_matches",
+        *(totals if with_totals else ()),
     )
 
 
@@ -244,7 +262,7 @@ def _validity(measured: DataFrame) -> DataFrame:
 
 def _pair_figures(left: str, right: str) -> str:
     shared = f"{left} > 0 AND {right} > 0"
-    return (
-        f"array(count_if({left} > 0), count_if({right} > 0), count_if({shared}), "
-        f"max(IF({shared}, {left}, 0)), max(IF({shared}, {right}, 0)))"
-    )
+    distinct = [f"sum(IF({held}, weight, 0))" for held in (f"{left} > 0", f"{right} > 0", shared)]
+    most = [f"max(IF({shared}, {side}, 0))" for side in (left, right)]
+    totals = [f"sum({side} * weight)" for side in (left, right)]
+    return f"array({', '.join([*distinct, *most, *totals])})"

@@ -90,10 +90,10 @@ def discover_links(
     """For each mapped name and type, the joins that its values support, and how many they share."""
     keys = sorted(keys)
     aligned = {table: _aligned_keys(mapped.renamed(table), keys) for table in mapped.tables}
-    filled = Cells(spark, aligned).measure("count(value) AS n").collect()
-    n_values = {(row.table_name, row.column_name): row.n for row in filled}
-    pairs = defaultdict(list)
-    for row in join_candidates(spark, aligned).where("n_shared > 0").collect():
+    n_values, pairs = {}, defaultdict(list)
+    for row in join_candidates(spark, aligned, with_totals=True).where("n_shared > 0").collect():
+        n_values[row.left_table, row.column_name] = row.left_values
+        n_values[row.right_table, row.column_name] = row.right_values
         pairs[row.column_name].append((row.left_table, row.right_table, row.left_distinct, row))
         pairs[row.column_name].append((row.right_table, row.left_table, row.right_distinct, row))
 
