@@ -125,7 +125,9 @@ def test_the_query_keeps_every_document(spark):
 def test_the_mixing_stage_passes_on_every_document(spark, sizes):
     sources = [f"source{n}" for n, size in enumerate(sizes) for _ in range(size)]
     docs = corpus(spark, [(number, "text", None, source) for number, source in enumerate(sources)])
-    assert bag(corpus_pipeline.mix(spark, docs, "")) == bag(docs)
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.dtypes == [*docs.dtypes, ("stream_slot", "bigint")]
+    assert bag(mixed.where("stream_slot >= 0").drop("stream_slot")) == bag(docs)
 
 
 @pytest.mark.parametrize("options, largest", [({}, 199_995), ({"budget": 0.8}, 139_995)])
